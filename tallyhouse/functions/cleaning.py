@@ -19,6 +19,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 
 
 def finite(number: Column) -> Column:
@@ -43,7 +44,9 @@ def is_completed(status: Column | str = "status") -> Column:
 
 def currency_code(currency: Column | str) -> Column:
     """A currency in upper case without surrounding white space of any kind."""
-    return F.upper(F.btrim(currency, F.lit(WHITE_SPACE)))
+    # Trimming takes time for each character listed, and nearly all currencies are plain ASCII.
+    is_ascii = F.length(currency) == F.octet_length(currency)
+    return F.upper(F.btrim(currency, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)))
 
 
 def is_dollar(code: Column) -> Column:

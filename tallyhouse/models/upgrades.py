@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import KYC_LEVELS
 from tallyhouse.models.logistic import fit_probability, indicator
+from tallyhouse.operators.enrichment import user_id_like
 from tallyhouse.operators.intervals import in_force_at
 
 
@@ -27,7 +28,7 @@ def score_upgrades(
     features = [indicator(F.col("kyc_level") == KYC_LEVELS[0]), F.log1p("recent_transactions")]
     score = fit_probability(_candidates(transactions, history, learn_at, horizon), features)
     return _candidates(transactions, history, score_at, horizon).select(
-        "user_id", "kyc_level", "label", score.alias("score")
+        F.col("user_id").cast("string"), "kyc_level", "label", score.alias("score")
     )
 
 
@@ -41,7 +42,7 @@ def _candidates(
         transactions.where(F.col("created_at").between(F.lit(cutoff - horizon), F.lit(cutoff)))
         .groupBy("user_id")
         .agg(F.count("*").alias("recent_transactions"))
-        .withColumn("user_id", F.col("user_id").cast("string"))
+        .withColumn("user_id", user_id_like(history))
     )
     return (
         candidates.select("user_id", level)

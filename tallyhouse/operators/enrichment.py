@@ -30,7 +30,7 @@ FACT_COLUMNS = (
 
 
 def user_id_like(rows: DataFrame) -> Column:
-    """The history's text `user_id` in the type that it has in `rows`, the larger side of a join."""
+    """`user_id` in the type that it has in `rows`, so that a join casts only its smaller side."""
     return F.col("user_id").try_cast(rows.schema["user_id"].dataType).alias("user_id")
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 # An event is compared with every version of its key, up to this many versions.
 MAX_PLAIN_VERSIONS = 64
 
-_VERSIONS_PER_CELL = 4
+# The most, as measured uncompressed, that is worth broadcasting to spare the events a shuffle.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-# A grid row is four numbers, so this many are a few tens of megabytes.
-_MAX_BROADCAST_GRIDS = 1_000_000
+_VERSIONS_PER_CELL = 4
+_GRID_ROW_BYTES = 40
 
 
 def in_force_at(instant: Column) -> Column:
@@ -21,39 +22,52 @@ def in_force_at(instant: Column) -> Column:
 def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     """Left-join each event to its key's version in force at the event's `time`.
 
-    A key's versions must not overlap, so the join never adds or removes events. It is an
-    equi-join on the key, which Spark broadcasts if the versions are small, and otherwise
-    shuffles, splitting the partitions of hot keys.
+    A key's versions must not overlap, so the join never adds or removes events. One job measures
+    the versions now, which should therefore be a stored table, and decides two things:
 
-    A key with many events and also many versions would make that join quadratic. One small job
-    looks for such long histories. If there are any, their time lines are cut into cells of a few
-    versions each, and the cell becomes part of the join key.
+    * Small versions are broadcast. Otherwise both sides are shuffled by key, and adaptive
+      execution splits the partitions of keys with very many events.
+    * A key with many events and also many versions would make the join quadratic. So the time
+      lines of long histories are cut into cells of a few versions, which join the key.
     """
+    start = F.unix_micros("valid_from")
+    histories = versions.groupBy(key).agg(
+        F.count("*").alias("_versions"),
+        F.sum(_row_bytes(versions)).alias("_bytes"),
+        F.min(start).alias("_grid_start"),
+        F.max(start).alias("_grid_end"),
+    )
+    is_long = F.col("_versions") > MAX_PLAIN_VERSIONS
+    num_bytes, num_long = histories.agg(F.sum("_bytes"), F.count_if(is_long)).first()
+
     output = [*events.columns, *(name for name in versions.columns if name != key)]
     matches = (F.col(key) == F.col("_version_key")) & in_force_at(F.col(time))
-    grids = _grids_of_long_histories(versions, key)
-    if num_grids := grids.count():
-        if num_grids <= _MAX_BROADCAST_GRIDS:
-            grids = F.broadcast(grids)
-        last_instant = F.coalesce(F.unix_micros("valid_to"), F.col("_grid_end"))
-        cells = F.sequence(_cell(F.unix_micros("valid_from")), _cell(last_instant))
-        versions = versions.join(grids, key, "left").withColumn("_version_cell", F.explode(cells))
+    if num_long:
+        grids = _broadcast_if_small(_grids(histories.where(is_long), key), num_long * _GRID_ROW_BYTES)
+        end = F.coalesce(F.unix_micros("valid_to"), F.col("_grid_end"))
+        cells = F.explode(F.sequence(_cell(start), _cell(end)))
+        versions = versions.join(grids, key, "left").withColumn("_version_cell", cells)
         events = events.join(grids, key, "left").withColumn("_cell", _cell(F.unix_micros(time)))
         matches &= F.col("_cell") == F.col("_version_cell")
-    versions = versions.withColumnRenamed(key, "_version_key")
+    versions = _broadcast_if_small(versions.withColumnRenamed(key, "_version_key"), num_bytes or 0)
     return events.join(versions, matches, "left").select(*output)
 
 
-def _grids_of_long_histories(versions: DataFrame, key: str) -> DataFrame:
-    """Per key with a long history, the span of its changes and the width of its cells."""
-    start = F.unix_micros("valid_from")
-    spans = versions.groupBy(key).agg(
-        F.count("*").alias("_versions"),
-        F.min(start).alias("_grid_start"),
-        F.max(start).alias("_grid_end"),
-    )
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the size of a row in memory: a word for each column and one more, plus its text."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1)
+
+
+def _broadcast_if_small(rows: DataFrame, num_bytes: int) -> DataFrame:
+    is_allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(rows) if is_allowed and num_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def _grids(histories: DataFrame, key: str) -> DataFrame:
+    """Per key, the span of its changes and the width of its cells."""
     width = (F.col("_grid_end") - F.col("_grid_start")) / F.col("_versions") * _VERSIONS_PER_CELL
-    return spans.where(F.col("_versions") > MAX_PLAIN_VERSIONS).select(
+    return histories.select(
         key, "_grid_start", "_grid_end", (F.floor(width) + 1).alias("_cell_width")
     )
 

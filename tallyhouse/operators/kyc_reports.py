@@ -11,11 +11,15 @@ from tallyhouse.functions.periods import days_between, period_start
 from tallyhouse.operators.enrichment import LEVEL, user_id_like, with_current_level
 from tallyhouse.operators.intervals import in_force_at
 from tallyhouse.operators.ordering import with_previous
-from tallyhouse.operators.trailing import trailing_totals
+from tallyhouse.operators.skew import split_by_group_size
+from tallyhouse.operators.trailing import as_events, trailing_totals
 from tallyhouse.sources.scratch import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
 
+# A fact is compared with every upgrade of its user, up to this many upgrades.
+MAX_PLAIN_UPGRADES = 16
+
 
 def levels_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
     """Per user known at `as_of`: the version then in force, and the latest level beside it."""
@@ -122,54 +126,62 @@ def upgrades(history: DataFrame) -> DataFrame:
     versions = history.select(
         "user_id", F.col("valid_from").alias("upgraded_at"), F.col("kyc_level").alias("to_level")
     )
-    # Versions leave no gaps, so the one before ends where this one starts.
-    before = history.select(
-        "user_id", F.col("valid_to").alias("upgraded_at"), F.col("kyc_level").alias("from_level")
-    )
+    versions = with_previous(versions, "user_id", "upgraded_at", {"from_level": "to_level"})
     old, new = F.col("from_level"), F.col("to_level")
-    return before.join(versions, ["user_id", "upgraded_at"]).where(
-        old.isin(*KYC_LEVELS) & new.isin(*KYC_LEVELS) & (new > old)
-    )
+    is_upgrade = old.isin(*KYC_LEVELS) & new.isin(*KYC_LEVELS) & (new > old)
+    return versions.where(is_upgrade).select("user_id", "upgraded_at", old, new)
 
 
 def upgrade_effect(
     priced: DataFrame, history: DataFrame, window: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Per upgrade, the user's count and volume in the `window` before it and the one from it on.
-
-    Both are trailing windows, so each is read off the user's time line at its last instant.
-    Unlike a range join, that never pairs all of a user's facts with all of their upgrades.
-    """
-    moves = materialize(upgrades(history), "upgrades")
-    last_instants = {"before": -_MICROSECOND, "after": window - _MICROSECOND}
-    sides = [
-        F.struct(F.lit(side).alias("side"), (F.col("upgraded_at") + F.lit(shift)).alias("instant"))
-        for side, shift in last_instants.items()
-    ]
-    readings = moves.withColumn("user_id", user_id_like(priced)).select(
-        "*", F.inline(F.array(*sides))
-    )
-    trades = (
-        priced.where(F.col("transaction_date").isNotNull())
-        .join(moves.select(user_id_like(priced)).distinct(), "user_id", "left_semi")
-        .select(
-            "user_id",
-            F.col("transaction_date").alias("instant"),
-            F.lit(1).alias("count"),
-            F.col("amount_usd").alias("usd"),
+    """Per upgrade, the user's count and volume in the `window` before it and the one from it on."""
+    moves = materialize(upgrades(history).withColumn("user_id", user_id_like(priced)), "upgrades")
+    trades = as_events(priced)
+    occasional, frequent = split_by_group_size(moves, "user_id", MAX_PLAIN_UPGRADES)
+    totals = _totals_by_range_join(occasional, trades, window)
+    if frequent is not None:
+        totals = totals.unionByName(_totals_by_trailing_windows(frequent, trades, window))
+    sides = {"before": ~F.col("is_after"), "after": F.col("is_after")}
+    per_upgrade = totals.groupBy("user_id", "upgraded_at").agg(
+        *(
+            F.sum(F.when(is_on_side, F.col(measure))).alias(f"{measure}_{side}")
+            for measure in ("count", "usd")
+            for side, is_on_side in sides.items()
         )
     )
-    markers = readings.select("user_id", "instant", F.lit(0).alias("count"))
-    events = trades.unionByName(markers, allowMissingColumns=True)
-    totals = trailing_totals(events, {"in_window": window})
-    measures = [
-        F.max(F.when(F.col("side") == side, F.col(f"{name}_in_window"))).alias(f"{name}_{side}")
-        for name in ("count", "usd")
-        for side in last_instants
-    ]
     return (
-        readings.join(totals, ["user_id", "instant"])
-        .groupBy(*moves.columns)
-        .agg(*measures)
+        moves.join(per_upgrade, ["user_id", "upgraded_at"], "left")
+        .fillna(0, ["count_before", "count_after"])
         .withColumn("user_id", F.col("user_id").cast("string"))
     )
+
+
+def _totals_by_range_join(moves: DataFrame, trades: DataFrame, window: timedelta) -> DataFrame:
+    """Each trade once for every upgrade of its user that is near it."""
+    instant, upgraded_at, length = F.col("instant"), F.col("upgraded_at"), F.lit(window)
+    return (
+        trades.join(moves, "user_id")
+        .where((instant >= upgraded_at - length) & (instant < upgraded_at + length))
+        .select("user_id", upgraded_at, (instant >= upgraded_at).alias("is_after"), "count", "usd")
+    )
+
+
+def _totals_by_trailing_windows(
+    moves: DataFrame, trades: DataFrame, window: timedelta
+) -> DataFrame:
+    """The same totals without pairing trades with upgrades, for users whose level keeps flipping.
+
+    Both sides of an upgrade are trailing windows, read off the time line at their last instants.
+    """
+    shift = F.when(F.col("is_after"), F.lit(window - _MICROSECOND)).otherwise(F.lit(-_MICROSECOND))
+    readings = moves.withColumn("is_after", F.explode(F.lit([False, True]))).withColumn(
+        "instant", F.col("upgraded_at") + shift
+    )
+    markers = readings.select("user_id", "instant", F.lit(0).alias("count"))
+    own_trades = trades.join(moves.select("user_id").distinct(), "user_id", "left_semi")
+    events = own_trades.unionByName(markers, allowMissingColumns=True)
+    totals = trailing_totals(events, {"near": window}).toDF("user_id", "instant", "count", "usd")
+    return readings.join(totals, ["user_id", "instant"]).select(
+        "user_id", "upgraded_at", "is_after", "count", "usd"
+    )

@@ -19,12 +19,13 @@ def distinct_currencies(transactions: DataFrame, side: str = "destination") -> D
 
 def needed_symbols(transactions: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     """Each `currency` that needs a rate, its `symbol`, and whether it occurs `as_<side>`."""
+    columns = {side: F.col(f"{side}_currency") for side in sides}
     by_side = [
-        F.struct(F.col(f"{side}_currency").alias("spelling"), F.lit(side).alias("side"))
-        for side in sides
+        F.struct(column.alias("spelling"), F.lit(side).alias("side"))
+        for side, column in columns.items()
     ]
-    # Distinct first, so that the text is cleaned once per spelling rather than once per row.
-    spellings = transactions.select(F.inline(F.array(*by_side))).distinct()
+    # Distinct first, so that the rest runs once per spelling rather than once per transaction.
+    spellings = transactions.select(*columns.values()).distinct().select(F.inline(F.array(*by_side)))
     codes = spellings.groupBy(currency_code("spelling").alias("currency")).agg(
         *(F.bool_or(F.col("side") == side).alias(f"as_{side}") for side in sides)
     )

@@ -29,31 +29,28 @@ def _with_values(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _is_unfit(name: str) -> Column:
+    return _text(name).isNotNull() & F.col(name).isNull()
+
+
 def _entry(column: Column, value: Column) -> Column:
     return F.struct(column.alias("column"), value.alias("value"))
 
 
 def _misfits(schema: StructType) -> Column:
-    """The (column, value) entries of the texts that do not fit their declared type."""
-    candidates = [
-        F.when(
-            _text(field.name).isNotNull() & F.col(field.name).isNull(),
-            _entry(F.lit(field.name), _text(field.name)),
-        )
-        for field in schema
-        if field.dataType != StringType()
-    ]
-    return F.array_compact(F.array(*candidates)).cast("array<struct<column:string,value:string>>")
+    """Per declared column, a (column, value) entry if its text does not fit its type, else null."""
+    entries = [F.when(_is_unfit(name), _entry(F.lit(name), _text(name))) for name in schema.names]
+    return F.array(*entries)
 
 
 def _strays(schema: StructType) -> Column:
-    """The (column, value) entries of the texts under an unknown name or beyond the header."""
+    """Per field, an entry if it has text under an unknown name or beyond the header, else null."""
 
     def stray(text: Column, index: Column) -> Column:
         name = F.coalesce(F.get("header", index), F.concat(F.lit("_c"), index.cast("string")))
         return F.when((text != "") & ~name.isin(_lower_names(schema)), _entry(name, text))
 
-    return F.array_compact(F.transform("fields", stray))
+    return F.transform("fields", stray)
 
 
 def _lower_names(schema: StructType) -> list[str]:
@@ -76,8 +73,9 @@ def conform_with_rescue(records: DataFrame, schema: StructType) -> DataFrame:
     or null if there are none. `num_rescued` counts them.
     """
     rescued = F.col("_rescued")
-    rows = _with_values(records, schema)
-    return rows.withColumn("_rescued", F.concat(_misfits(schema), _strays(schema))).select(
+    entries = F.array_compact(F.concat(_misfits(schema), _strays(schema)))
+    rows = _with_values(records, schema).withColumn("_rescued", entries)
+    return rows.select(
         "file_name",
         *schema.names,
         F.size(rescued).alias("num_rescued"),
@@ -101,14 +99,15 @@ def validate(records: DataFrame, schema: StructType) -> DataFrame:
     A line is refused if its file lacks a declared column, if it has more or fewer fields than the
     header, or if a value does not fit its type. `reason` and `line` are null for a valid one.
     """
-    missing = F.array_except(F.lit(_lower_names(schema)), F.col("header"))
-    unfit = F.col("_misfits")["column"]
+    lacked = [F.when(~F.array_contains("header", name), name) for name in _lower_names(schema)]
+    missing = F.concat_ws(",", *lacked)
+    unfit = F.concat_ws(",", *(F.when(_is_unfit(name), name) for name in schema.names))
     reason = (
-        F.when(F.size(missing) > 0, F.concat(F.lit("header lacks "), F.array_join(missing, ",")))
+        F.when(missing != "", F.concat(F.lit("header lacks "), missing))
         .when(_is_ragged(), "wrong number of fields")
-        .when(F.size(unfit) > 0, F.concat(F.lit("unfit value in "), F.array_join(unfit, ",")))
+        .when(unfit != "", F.concat(F.lit("unfit value in "), unfit))
     )
-    rows = _with_values(records, schema).withColumn("_misfits", _misfits(schema))
+    rows = _with_values(records, schema)
     refused_line = F.when(F.col("reason").isNotNull(), F.col("line"))
     return rows.withColumn("reason", reason).select(
         *schema.names, "file_name", "reason", refused_line.alias("line")

@@ -30,11 +30,20 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name in doubles})
 
 
+def clean_users(raw_users: DataFrame) -> DataFrame:
+    """Users with an id, with their level in its standard spelling."""
+    with_id = raw_users.where(F.col("user_id").isNotNull())
+    return with_id.withColumn("kyc_level", clean_level("kyc_level"))
+
+
+def with_text_user_id(rows: DataFrame) -> DataFrame:
+    """Turn `user_id` into text, the form in which users and their history are published."""
+    return rows.withColumn("user_id", F.col("user_id").cast("string"))
+
+
 def stage_users(raw_users: DataFrame) -> DataFrame:
-    """Users with an id, which becomes text, and with their level in its standard spelling."""
-    return raw_users.where(F.col("user_id").isNotNull()).withColumns(
-        {"user_id": F.col("user_id").cast("string"), "kyc_level": clean_level("kyc_level")}
-    )
+    """`clean_users` in their published form. The operators on users take either."""
+    return with_text_user_id(clean_users(raw_users))
 
 
 def stage_transactions(raw_transactions: DataFrame) -> DataFrame:

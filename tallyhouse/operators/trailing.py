@@ -1,24 +1,31 @@
 """Exact trailing counts and USD sums per user, however many events one user has.
 
-Spark re-adds a sliding frame for every row, in one task per user. That is the cheapest way for
-ordinary users and hopeless for a market maker, so busy users take another path. Their window
-is put together from three parts, each of which needs only one hour of their events:
+Spark adds a sliding frame up anew for every row, in one task per user. That is the cheapest way
+for ordinary users and hopeless for a market maker. So a busy user's time line is cut into blocks,
+and each window is put together from three parts:
 
-    (the rest of the hour where the window starts) + (whole hours) + (this hour so far)
+    (the rest of the block where it starts) + (whole blocks) + (the current block so far)
 
-Nothing is subtracted, so a huge amount cannot blur the small ones that follow it.
+The outer parts need only one block of events each. The whole blocks are the same problem over far
+fewer rows, and are solved in the same way with larger blocks: first minutes, then days. Nothing
+is ever subtracted, so a huge amount cannot blur the small ones that follow it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import HOUR, floor_hour, micros
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.functions.periods import micros
+from tallyhouse.operators.skew import split_by_group_size
 
 _MEASURES = ("count", "usd")
+_BLOCKS = (timedelta(minutes=1), timedelta(days=1))
+
+# Maps the name of each output column to its measure and its window's length in microseconds.
+_Totals = Mapping[str, tuple[str, int]]
 
 
 def trailing_totals(
@@ -26,86 +33,91 @@ def trailing_totals(
 ) -> DataFrame:
     """Total each user's events over windows that end at each of the user's instants.
 
-    `events` has `user_id`, `instant`, `count` and `usd`, the first two not null. The result has
-    one row per user and instant, with `count_<name>` and `usd_<name>` for each named window. A
-    window lasts whole hours; it includes its end and excludes its start.
+    `events` has `user_id`, `instant`, `count` and `usd`, of which only `usd` may be null. The
+    result has one row per user and instant, with `count_<name>` and `usd_<name>` for each named
+    window. A window includes its end and excludes its start.
     """
-    if any(length < HOUR or length % HOUR for length in windows.values()):
-        raise ValueError("windows must last a whole number of hours")
-    lengths = {name: micros(length) for name, length in windows.items()}
-    counts = events.groupBy("user_id").agg(F.count("*").alias("events"))
-    busy_users = materialize(counts.where(F.col("events") > busy_events).select("user_id"), "busy")
-    ordinary = _by_sliding_frames(events.join(busy_users, "user_id", "left_anti"), lengths)
-    busy = _by_hours(events.join(busy_users, "user_id", "left_semi"), lengths)
-    return ordinary.unionByName(busy)
-
-
-def _sum_by(events: DataFrame, time: str) -> DataFrame:
-    return events.groupBy("user_id", time).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-
-
-def _by_sliding_frames(events: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    # One shuffle by user serves both the grouping and the frames.
-    instants = _sum_by(events.repartition("user_id"), "instant")
-    in_time = Window.partitionBy("user_id").orderBy("at")
-    totals = [
-        F.sum(measure).over(in_time.rangeBetween(1 - length, 0)).alias(f"{measure}_{name}")
-        for name, length in lengths.items()
+    totals = {
+        f"{measure}_{name}": (measure, micros(length))
+        for name, length in windows.items()
         for measure in _MEASURES
-    ]
-    return instants.withColumn("at", F.unix_micros("instant")).select("user_id", "instant", *totals)
-
-
-def _by_hours(events: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    instants = _sum_by(events, "instant").withColumn("hour", F.unix_micros(floor_hour("instant")))
-    parts = _partial_hours(instants, lengths).join(
-        _whole_hours(instants, lengths), ["user_id", "hour"]
+    }
+    timed = events.withColumn("at", F.unix_micros("instant"))
+    ordinary, busy = split_by_group_size(timed, "user_id", busy_events)
+    # For ordinary users, one shuffle serves both the grouping and the frames.
+    earlier = _with_earlier(_sum_per(ordinary.repartition("user_id"), F.col("at")), totals, [])
+    if busy is not None:
+        blocks = [gcd(micros(block), *map(micros, windows.values())) for block in _BLOCKS]
+        earlier = earlier.unionByName(_with_earlier(_sum_per(busy, F.col("at")), totals, blocks))
+    return earlier.select(
+        "user_id",
+        F.timestamp_micros("at").alias("instant"),
+        *(_sum_of(name, measure).alias(name) for name, (measure, _) in totals.items()),
     )
-    totals = [
-        _sum_of(f"{measure}_{name}_rest", f"{measure}_{name}_whole", f"{measure}_so_far").alias(
-            f"{measure}_{name}"
-        )
-        for name in lengths
-        for measure in _MEASURES
-    ]
-    return parts.select("user_id", "instant", *totals)
 
 
-def _whole_hours(instants: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    """Per user and hour, the totals of the earlier hours that every window from it covers."""
-    in_time = Window.partitionBy("user_id").orderBy("hour")
-    totals = [
-        F.sum(measure).over(in_time.rangeBetween(1 - length, -1)).alias(f"{measure}_{name}_whole")
-        for name, length in lengths.items()
-        for measure in _MEASURES
+def _with_earlier(points: DataFrame, totals: _Totals, blocks: Sequence[int]) -> DataFrame:
+    """Add to each point the totals of the user's points less than a window's length before it."""
+    if not blocks:
+        in_time = Window.partitionBy("user_id").orderBy("at")
+        return points.withColumns(
+            {
+                name: F.sum(measure).over(in_time.rangeBetween(1 - length, -1))
+                for name, (measure, length) in totals.items()
+            }
+        )
+    block_start = F.col("at") - F.pmod("at", F.lit(blocks[0]))
+    whole = _with_earlier(_sum_per(points, block_start), totals, blocks[1:])
+    parts = _with_partial_blocks(points, totals, block_start).join(
+        whole.select("user_id", F.col("at").alias("block"), *totals), ["user_id", "block"]
+    )
+    sums = [
+        _sum_of(f"{name}_rest", name, f"{measure}_so_far").alias(name)
+        for name, (measure, _) in totals.items()
     ]
-    return _sum_by(instants, "hour").select("user_id", "hour", *totals)
+    return parts.select(*points.columns, *sums)
 
 
-def _partial_hours(instants: DataFrame, lengths: Mapping[str, int]) -> DataFrame:
-    """Per instant, the totals of its own hour so far and of the rest of each window's first hour.
+def _with_partial_blocks(points: DataFrame, totals: _Totals, block_start: Column) -> DataFrame:
+    """Add the totals of a point's own block so far, and of the rest of each window's first block.
 
-    Every instant is echoed one window length later, at the moment when it drops out. The echoes
-    still to come in an hour are then exactly the rest of the window's first hour.
+    Every point is echoed one window's length later, at the moment when it drops out. The echoes
+    still to come in a block are then exactly the rest of the window's first block.
     """
-    delays = F.array(*(F.lit(delay).cast("long") for delay in sorted({0, *lengths.values()})))
+    delays = sorted({0, *(length for _, length in totals.values())})
     delay = F.col("delay")
-    echoed = instants.withColumn("delay", F.explode(delays)).withColumns(
-        {"at": F.unix_micros("instant") + delay, "hour": F.col("hour") + delay}
+    echoed = (
+        points.withColumn("delay", F.explode(F.lit(delays)))
+        .withColumn("at", F.col("at") + delay)
+        .withColumn("block", block_start)
     )
-    same_hour = Window.partitionBy("user_id", "hour")
-    so_far = same_hour.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    to_come = same_hour.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    totals = {}
-    for measure in _MEASURES:
-        totals[f"{measure}_so_far"] = F.sum(F.when(delay == 0, F.col(measure))).over(so_far)
-        for name, length in lengths.items():
-            echo = F.when(delay == length, F.col(measure))
-            totals[f"{measure}_{name}_rest"] = F.sum(echo).over(to_come)
-    return echoed.withColumns(totals).where(delay == 0)
+    same_block = Window.partitionBy("user_id", "block")
+    so_far = same_block.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    to_come = same_block.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    rests = {
+        f"{name}_rest": F.sum(F.when(delay == length, F.col(measure))).over(to_come)
+        for name, (measure, length) in totals.items()
+    }
+    originals = echoed.withColumns(rests).where(delay == 0)
+    return originals.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in _MEASURES})
+
+
+def _sum_per(points: DataFrame, at: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
+    return points.groupBy("user_id", at.alias("at")).agg(*sums)
 
 
 def _sum_of(*parts: str) -> Column:
     """The sum of the parts that are not null; null if all are."""
     total = sum(F.coalesce(part, F.lit(0)) for part in parts)
     return F.when(F.coalesce(*parts).isNotNull(), total)
+
+
+def as_events(priced: DataFrame) -> DataFrame:
+    """Priced transactions that have a user and a time, in the form that `trailing_totals` takes."""
+    return priced.dropna(subset=["user_id", "transaction_date"]).select(
+        "user_id",
+        F.col("transaction_date").alias("instant"),
+        F.lit(1).alias("count"),
+        F.col("amount_usd").alias("usd"),
+    )

@@ -9,7 +9,7 @@ from tallyhouse.functions.cleaning import currency_code
 from tallyhouse.functions.measures import VOLUME_MEASURES, summed_volume_measures, volume_measures
 from tallyhouse.functions.periods import each_grain, period_start
 from tallyhouse.operators.enrichment import LEVEL, with_level_at_transaction
-from tallyhouse.operators.trailing import trailing_totals
+from tallyhouse.operators.trailing import as_events, trailing_totals
 
 ROLLING_WINDOWS = {"24h": timedelta(hours=24), "30d": timedelta(days=30)}
 
@@ -67,13 +67,7 @@ def top_users(facts: DataFrame, count: int = 10) -> DataFrame:
 
 def rolling_by_user(priced: DataFrame, history: DataFrame) -> DataFrame:
     """At each instant when a user traded: the level held, and the volume in `ROLLING_WINDOWS`."""
-    events = priced.dropna(subset=["user_id", "transaction_date"]).select(
-        "user_id",
-        F.col("transaction_date").alias("instant"),
-        F.lit(1).alias("count"),
-        F.col("amount_usd").alias("usd"),
-    )
-    totals = trailing_totals(events, ROLLING_WINDOWS)
+    totals = trailing_totals(as_events(priced), ROLLING_WINDOWS)
     totals = totals.withColumnRenamed("instant", "transaction_date")
     return with_level_at_transaction(totals, history).select(
         "user_id", "transaction_date", LEVEL, *totals.columns[2:]

@@ -43,17 +43,22 @@ class Inputs(InputTables):
 
     def history(self) -> DataFrame:
         """The KYC history of all extracts."""
-        return history_from_extracts(self.extracts())
+        return staging.with_text_user_id(history_from_extracts(self._numbered_extracts()))
 
     def stored_history(self) -> DataFrame:
-        """The history's levels and periods, computed once for a job that reads them repeatedly."""
-        return materialize(self.history().select(*_LEVEL_PERIODS), "history")
+        """The history's levels and periods, computed once for a job that joins or rereads them."""
+        history = history_from_extracts(self._numbered_extracts())
+        return materialize(history.select(*_LEVEL_PERIODS), "history")
 
     def stored_snapshot(self) -> DataFrame:
         """Like `stored_history`, with only the versions that a snapshot of each extract sees."""
-        snapshot = history_as_snapshotted(self.extracts())
+        snapshot = history_as_snapshotted(self._numbered_extracts())
         return materialize(snapshot.select(*_LEVEL_PERIODS), "history")
 
+    def _numbered_extracts(self) -> DataFrame:
+        """The extracts with their ids still numbers, which sort and join faster than text."""
+        return staging.clean_users(self.read("user_extracts"))
+
     def dated(self) -> DataFrame:
         """The staged transactions, with their time as `transaction_date`."""
         return pricing.with_transaction_date(self.transactions().drop("loaded_at"))

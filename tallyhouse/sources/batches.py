@@ -36,7 +36,7 @@ class BatchTable:
         """Store one batch."""
         rows = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH))
         if self.partitioning:
-            rows = rows.withColumn(PERIOD, self.partitioning.period()).hint("rebalance", PERIOD)
+            rows = self.partitioning.arrange(rows.withColumn(PERIOD, self.partitioning.period()))
         writer = rows.write.partitionBy(self.stored_schema().names[len(self.schema) :])
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 

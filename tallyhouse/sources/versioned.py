@@ -38,6 +38,15 @@ class Partitioning:
         """The first date of a row's partition; null for a row without a time."""
         return period_start(self.column, self.grain)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that carry their period for writing.
+
+        Each task writes a file per period that it holds. For months that is cheaper than a
+        shuffle. Days are so many that they are gathered first, by a rebalance, which unlike a
+        repartition splits a large day over many tasks.
+        """
+        return rows.hint("rebalance", PERIOD) if self.grain == "day" else rows
+
     def periods_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` fall into. The calendar bounds their number."""
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
@@ -152,8 +161,7 @@ class VersionedTable:
             rows = spread.repartitionByRange(*order, "_task").drop("_task")
             rows = rows.sortWithinPartitions(*order)
         elif self.partitioning:
-            # Unlike a repartition, this splits a large period over many tasks.
-            rows = rows.hint("rebalance", PERIOD)
+            rows = self.partitioning.arrange(rows)
         rows.write.partitionBy(*partition_columns).parquet(path)
 
     def _folders_in(self, write: str) -> list[str]:
