@@ -12,6 +12,9 @@ FEATURES = ("log_count", "mean_log_usd", "dollar_share")
 
 _CELLS_PER_DEVIATION = 20
 
+# The fit ends once no centre moves further than this.
+_SETTLED_DEVIATIONS = 0.005
+
 # Below this, a feature's spread is only the noise of floating-point sums.
 _LEAST_DEVIATION = 1e-9
 
@@ -45,15 +48,17 @@ def segment_users(facts: DataFrame, num_segments: int = 5, seed: int = 0) -> Dat
         .select("centre", "users"),
         "cells",
     )
-    if num_cells < 2:
-        return profiles.withColumn("segment", F.lit(0))
-
-    k_means = KMeans(k=num_segments, weightCol="users", maxIter=100, tol=0.005, seed=seed)
-    model = k_means.fit(grid.withColumn("features", array_to_vector("centre")))
+    if num_cells <= num_segments:
+        centres = [row.centre for row in grid.collect()] or [[0.0] * len(FEATURES)]
+    else:
+        k_means = KMeans(k=num_segments, weightCol="users", initSteps=num_segments, seed=seed)
+        k_means.setParams(maxIter=100, tol=_SETTLED_DEVIATIONS)
+        model = k_means.fit(grid.withColumn("features", array_to_vector("centre")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     distances = F.array(
         *(
             sum((value - at) ** 2 for value, at in zip(position, centre, strict=True))
-            for centre in sorted(centre.tolist() for centre in model.clusterCenters())
+            for centre in sorted(centres)
         )
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1

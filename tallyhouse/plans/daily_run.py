@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from tallyhouse.operators.history import history_from_files
 from tallyhouse.plans.data_tests import log_verdict, run_data_tests
+from tallyhouse.plans.raw_loads import RAW_RATES
 from tallyhouse.plans.warehouse import RawTables, build_warehouse
-from tallyhouse.schemas import TRANSACTIONS, USERS
+from tallyhouse.schemas import CANDLES, TRANSACTIONS, USERS
 from tallyhouse.sources.batches import BATCH
 from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.tables import stream_parquet
@@ -15,14 +16,20 @@ from tallyhouse.streaming.running import await_all
 BRONZE = RawTables("bronze.raw_transactions", "bronze.raw_users", "bronze.raw_rates")
 TEST_REPORT = "gold.data_test_report"
 
+# All but `ignore`, which means nothing, and is text in downloads but a number in exports.
+_LANDED_CANDLES = CANDLES[:-1]
+
 
 @dataclass(frozen=True)
 class Landing:
-    """Where deliveries arrive: two folders of CSV files, and a Parquet dataset of candles."""
+    """Where deliveries arrive: two folders of CSV files, and a Parquet dataset of candles.
+
+    Without `rates`, every version of the warehouse's raw rates table counts as a delivery.
+    """
 
     transactions: str
     users: str
-    rates: str
+    rates: str | None = None
 
 
 def run_daily(landing: Landing, warehouse: Warehouse) -> bool:
@@ -42,7 +49,8 @@ def _land_deliveries(landing: Landing, warehouse: Warehouse) -> None:
     spark = warehouse.spark
     transactions = bronze_table(spark, warehouse.path(BRONZE.transactions), TRANSACTIONS)
     users = bronze_table(spark, warehouse.path(BRONZE.users), USERS)
-    rates = stream_parquet(spark, landing.rates)
+    rates_path = landing.rates or warehouse.versioned(RAW_RATES).all_writes()
+    rates = stream_parquet(spark, rates_path, _LANDED_CANDLES)
     await_all(
         land_csv_files(landing.transactions, transactions),
         land_csv_files(landing.users, users),

@@ -31,6 +31,8 @@ def snapshot_extracts(history: VersionedTable, extracts: DataFrame) -> None:
         extracts = extracts.where(extract_date > F.lit(merged_through).cast("date"))
     for (day,) in sorted(extracts.select(extract_date).distinct().collect()):
         snapshot_export(history, extracts.where(extract_date == day), progress=day.isoformat())
+    if not history.exists():
+        history.replace(start_history(extracts))
 
 
 def upsert_closes(closes: VersionedTable, rates: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def load_valid_lines(
 
 def combine_rate_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the raw rates with all candle CSV files of a folder. Having none is an error."""
-    candles = conform(read_records(warehouse.spark, folder), CANDLES)
+    candles = conform(read_records(warehouse.spark, folder, required=True), CANDLES)
     return warehouse.replace_table(RAW_RATES, candles)
 
 

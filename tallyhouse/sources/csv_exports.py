@@ -6,10 +6,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.sources.files import to_folder_label
 
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": "true", "escape": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

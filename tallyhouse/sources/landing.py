@@ -45,12 +45,15 @@ def _delivered_name(uri: Column) -> Column:
     return F.when(uri.rlike(_RESTORED_NAME), restored_name).otherwise(F.url_decode(own_name))
 
 
-def read_records(spark: SparkSession, *paths: str) -> DataFrame:
-    """The records of the given CSV files, or of all CSV files under the given folders."""
+def read_records(spark: SparkSession, *paths: str, required: bool = False) -> DataFrame:
+    """The records of the given CSV files, or of all CSV files under the given folders.
+
+    If files are `required`, finding none is an error.
+    """
     patterns = [files.escape_glob(path) for path in paths]
     reader = spark.read.options(**_CSV_FILES)
     all_lines = reader.csv(patterns, header=False, **_WHOLE_LINES)
-    if not all_lines.inputFiles():
+    if required and not all_lines.inputFiles():
         raise FileNotFoundError(f"no CSV file found in {', '.join(paths)}")
     uri = F.col("_metadata.file_path").alias("uri")
     # One task reads the start of a file, and numbers its lines in order.

@@ -1,9 +1,9 @@
 """The raw input tables, kept in one folder as `<name>.parquet` files or directories."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import INPUT_TABLES, schema_of
+from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.session import configure
 from tallyhouse.sources.files import escape_glob
 
@@ -12,25 +12,15 @@ from tallyhouse.sources.files import escape_glob
 NEVER_TOO_OLD = "36500d"
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema of a Parquet dataset, taking times stored without a zone as UTC."""
-    types = {field.name: field.dataType for field in spark.read.parquet(path).schema}
-    zoneless = [name for name, data_type in types.items() if data_type == TimestampNTZType()]
-    return schema_of(**types | dict.fromkeys(zoneless, TimestampType()))
-
-
 def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    max_batch_bytes: int = 256 * 2**30,
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
     """An append-only Parquet dataset as a stream. A backlog is cut into bounded batches."""
     parent, _, name = escape_glob(path.rstrip("/")).rpartition("/")
     # The file source takes a folder or a glob. As a glob, `path` may also be a single file.
     glob = f"{parent}/{{{name}}}" if name.endswith(".parquet") and parent else path
-    reader = spark.readStream.schema(schema or stored_schema(spark, path))
-    return reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=NEVER_TOO_OLD).parquet(glob)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NEVER_TOO_OLD)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(glob)
 
 
 class InputTables:

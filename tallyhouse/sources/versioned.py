@@ -23,6 +23,8 @@ from tallyhouse.sources import files
 
 PERIOD = "period"
 
+_WRITES = "v[0-9]*"
+
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -116,10 +118,14 @@ class VersionedTable:
             raise ValueError(f"the rows to add do not have the columns of {self.path}")
         self._commit(head, rows, kept, progress, ())
 
+    def all_writes(self) -> str:
+        """A glob over the folders of all writes, by which a file stream can follow the table."""
+        return f"{files.escape_glob(self.path)}/{_WRITES}"
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use, for a retention job to remove later."""
         head = self._head()
-        writes = files.child_names(self.spark, self.path, "v[0-9]*")
+        writes = files.child_names(self.spark, self.path, _WRITES)
         finished = [name for name in writes if int(name[1:].split("-")[0]) <= head["version"]]
         written = {folder for name in finished for folder in self._folders_in(name)}
         return [f"{self.path}/{name}" for name in sorted(written - set(head["folders"]))]
