@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import Warehouse
+from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -36,6 +37,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A folder of small input tables full of ties, nulls and broken values."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex[:8]}_")

@@ -3,11 +3,15 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_TABLES
 
@@ -72,6 +76,45 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: Path | str) -
     assert_same_rows(frame, rows)
 
 
+def frame_of(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFrame:
+    """A DataFrame from dictionaries, with nulls for the columns that they leave out."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def raw(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
+    """Rows of one of the input tables."""
+    return frame_of(spark, INPUT_TABLES[table], list(rows))
+
+
+def trade(txn_id, time: str | None, amount=1.0, currency="USD", **others) -> dict:
+    """A raw transaction, by default a completed one of user 1."""
+    usual = {"user_id": 1, "status": "completed", "loaded_at": at("2024-07-01")}
+    given = {"source_amount": amount, "source_currency": currency, "created_at": time and at(time)}
+    return {"txn_id": txn_id, **usual, **given, **others}
+
+
+def user(user_id, level: str | None, updated: str | None, extracted: str = "2024-07-01") -> dict:
+    """A raw user record."""
+    times = {"updated_at": updated and at(updated), "extract_date": at(extracted).date()}
+    return {"user_id": user_id, "kyc_level": level, **times}
+
+
+def candle(opens: str, close: float | None, num_trades=1, symbol="BTCUSDT") -> dict:
+    """A raw hourly candle."""
+    times = {"open_time": at(opens), "close_time": at(opens) + timedelta(milliseconds=3_599_999)}
+    return {"symbol": symbol, "close": close, "num_trades": num_trades, **times}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but any job that computes them stops with an error."""
+    return rows.where(F.when(F.rand() < 2, F.raise_error("stopped")).cast("boolean"))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a DataFrame's plan. After an action, it shows what adaptive execution chose."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change some session settings for the length of a block."""
