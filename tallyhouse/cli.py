@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.records import conform
+from tallyhouse.operators.staging import stage_rates, stage_transactions
 from tallyhouse.plans import raw_loads
-from tallyhouse.plans.daily_run import Landing, run_daily
-from tallyhouse.plans.warehouse import BY_TRANSACTION_MONTH, FACTS, compact_facts
+from tallyhouse.plans.daily_run import BRONZE, Landing, run_daily
+from tallyhouse.plans.warehouse import BY_TRANSACTION_MONTH, FACTS, HISTORY, compact_facts
 from tallyhouse.queries.listing import all_queries
 from tallyhouse.schemas import ATTEMPTS, TRANSACTIONS, USERS
 from tallyhouse.session import build_session
@@ -18,11 +19,15 @@ from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.landing import read_records
 from tallyhouse.sources.rate_client import PUBLIC_CANDLES_URL, RateClient
 from tallyhouse.sources.rate_endpoints import LiveEndpoint, RecordedEndpoint
+from tallyhouse.sources.tables import stream_parquet
+from tallyhouse.streaming.running import CONTINUOUSLY, FIVE_MINUTES, await_all
+from tallyhouse.streaming.transactions import Dimensions, enrich_stream, enriched_table
 
 _EXPORTS = {
     "users": (raw_loads.RAW_USERS, USERS),
     "transactions": (raw_loads.RAW_TRANSACTIONS, TRANSACTIONS),
 }
+_CADENCES = {"five-minutes": FIVE_MINUTES, "continuous": CONTINUOUSLY, "until-done": None}
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -89,6 +94,20 @@ def _compact_facts(options: argparse.Namespace) -> int:
     return 0
 
 
+def _enrich_stream(options: argparse.Namespace) -> int:
+    """Enrich transactions as they arrive, from the history and rates that `daily-run` keeps."""
+    warehouse = _warehouse(options)
+    spark = warehouse.spark
+    dimensions = Dimensions(
+        history=warehouse.versioned(HISTORY).read,
+        rates=lambda: stage_rates(spark.read.parquet(warehouse.path(BRONZE.rates))),
+    )
+    stream = stage_transactions(stream_parquet(spark, options.transactions, TRANSACTIONS))
+    table = enriched_table(spark, options.output)
+    await_all(enrich_stream(stream, dimensions, table, _CADENCES[options.cadence]))
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     with_spark = argparse.ArgumentParser(add_help=False)
     with_spark.add_argument(
@@ -136,6 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--csv", required=True, help="a CSV file or folder, with headers")
 
     add(_compact_facts, with_warehouse)
+
+    command = add(_enrich_stream, with_warehouse)
+    command.add_argument("--transactions", required=True, help="a growing Parquet dataset")
+    command.add_argument("--output", required=True, help="the folder of the enriched table")
+    command.add_argument("--cadence", choices=_CADENCES, default="five-minutes")
     return parser
 
 

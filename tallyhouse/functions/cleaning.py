@@ -57,3 +57,9 @@ def is_dollar(code: Column) -> Column:
 def pair_symbol(code: Column | str) -> Column:
     """The traded pair that prices a currency code, such as BTCUSDT for BTC."""
     return F.concat(code, F.lit(QUOTE_CURRENCY))
+
+
+def base_currency(symbol: Column) -> Column:
+    """The currency code that a pair prices; null if the pair is not quoted in USDT."""
+    code = F.left(symbol, F.length(symbol) - len(QUOTE_CURRENCY))
+    return F.when(symbol.endswith(QUOTE_CURRENCY), code)

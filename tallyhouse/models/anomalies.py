@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrichment import LEVEL
+from tallyhouse.sources.lookups import as_lookup
 from tallyhouse.sources.scratch import materialize
 
 # A user's own habits count as much as their level's once they have this many other trading days.
@@ -36,7 +37,7 @@ def score_trading_days(facts: DataFrame, threshold: float = 3.0) -> DataFrame:
         *(F.avg(signal).alias(f"{signal}_mean") for signal in _SIGNALS),
         *(F.var_pop(signal).alias(f"{signal}_variance") for signal in _SIGNALS),
     )
-    compared = measured.join(materialize(norms, "norms"), F.col(LEVEL).eqNullSafe(F.col("level")))
+    compared = measured.join(as_lookup(norms, "norms"), F.col(LEVEL).eqNullSafe(F.col("level")))
     scored = compared.select(
         *days.columns,
         F.greatest(F.lit(0.0), *map(_above_own_days, _SIGNALS)).alias("user_score"),

@@ -14,18 +14,14 @@ _MEASURES = ("count", "usd")
 _LEAST_WEEKS_FOR_SLOPE = 4
 
 
-def forecast_daily_volume(
-    facts: DataFrame, first_day: date, num_days: int = 30, training_weeks: int = 26
-) -> DataFrame:
-    """Forecast `num_days` from `first_day` out of the weeks before it, beside the actual figures.
+def forecast_daily_volume(facts: DataFrame, first_day: date, num_days: int = 30) -> DataFrame:
+    """Forecast `num_days` from `first_day` out of all days before it, beside the actual figures.
 
     The facts are read once, into daily totals. Everything after that has one row per day.
     """
-    totals = daily_totals(facts).toDF("day", *_MEASURES)
-    totals = materialize(totals, "daily-totals")
-    start, end = first_day - timedelta(weeks=training_weeks), first_day + timedelta(num_days - 1)
-    since = F.greatest(F.least(F.min("day"), F.lit(first_day)), F.lit(start))
-    calendar = totals.agg(F.sequence(since, F.lit(end)).alias("days"))
+    totals = materialize(daily_totals(facts).toDF("day", *_MEASURES), "daily-totals")
+    since, until = F.least(F.min("day"), F.lit(first_day)), first_day + timedelta(num_days - 1)
+    calendar = totals.agg(F.sequence(since, F.lit(until)).alias("days"))
     series = (
         calendar.select(F.explode("days").alias("day"))
         .join(totals, "day", "left")
@@ -65,7 +61,10 @@ def _weekday_factors(training: DataFrame) -> DataFrame:
 
 
 def _trend_lines(training: DataFrame, factors: DataFrame) -> DataFrame:
-    """Per measure, the least-squares line through the weeks' median levels."""
+    """Per measure, the least-squares line through the weeks' median levels.
+
+    Idle weeks are left out: they come from an outage or a stray early date, not from demand.
+    """
     weeks = (
         training.join(factors, ["measure", "weekday"])
         .groupBy("measure", "week")
@@ -73,6 +72,7 @@ def _trend_lines(training: DataFrame, factors: DataFrame) -> DataFrame:
             F.median(F.try_divide("actual", "factor")).alias("level"),
             F.avg("offset").alias("offset"),
         )
+        .where(F.col("level") > 0)
     )
     has_slope = F.count("level") >= _LEAST_WEEKS_FOR_SLOPE
     intercept = F.when(has_slope, F.regr_intercept("level", "offset")).otherwise(F.avg("level"))

@@ -67,8 +67,8 @@ def segment_users(facts: DataFrame, num_segments: int = 5, seed: int = 0) -> Dat
 
 def _standardized(profiles: DataFrame) -> list[Column]:
     """Each feature in standard deviations from its mean; 0 for one that does not vary."""
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES))
     return [
         (F.col(name) - mean) / deviation if (deviation or 0) > _LEAST_DEVIATION else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
+        for name, (mean, deviation) in zip(FEATURES, moments.first(), strict=True)
     ]

@@ -10,6 +10,8 @@ from tallyhouse.operators.ordering import greatest_per_key
 from tallyhouse.operators.pricing import (
     RATE,
     hourly_closes,
+    price_as_of,
+    price_at_daily_close,
     price_hourly,
     with_hourly_rate,
     with_transaction_date,
@@ -95,3 +97,14 @@ def off_market(
         received,
         ratio.alias("value_ratio"),
     )
+
+
+def compare_pricing_methods(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per month, how many completed transactions each pricing method values, and at what total."""
+    methods = {"hourly": price_hourly, "as_of": price_as_of, "daily_close": price_at_daily_close}
+    rows, measures = completed(transactions), []
+    for name, price in methods.items():
+        rows = price(rows, rates).withColumnRenamed("amount_usd", name)
+        measures += [F.count(name).alias(f"{name}_priced"), F.sum(name).alias(f"{name}_usd")]
+    month = period_start("transaction_date", "month").alias("month")
+    return rows.groupBy(month).agg(F.count("*").alias("num_transactions"), *measures)

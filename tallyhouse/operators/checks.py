@@ -13,6 +13,7 @@ from tallyhouse.functions.periods import floor_hour, seconds_between
 from tallyhouse.operators.enrichment import user_id_like
 from tallyhouse.operators.history import state_per_extract
 from tallyhouse.operators.staging import null_non_finite
+from tallyhouse.sources.lookups import key_set
 
 
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -46,8 +47,7 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null `key` does not occur in `parents`."""
-    known = parents.select(key).distinct()
-    return rows.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+    return rows.where(F.col(key).isNotNull()).join(key_set(parents, key), key, "left_anti")
 
 
 def unknown_users(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def ignored_changes(extracts: DataFrame, extract_dates: DataFrame) -> DataFrame:
     """
     # Both windows hold one row per extract.
     following = F.lead("extract_date").over(Window.orderBy("extract_date"))
-    successions = extract_dates.select("extract_date").distinct().withColumn("next_date", following)
+    successions = key_set(extract_dates, "extract_date").withColumn("next_date", following)
     users_next = F.lead(F.struct("extract_date", "kyc_level", "updated_at")).over(
         Window.partitionBy("user_id").orderBy("extract_date")
     )

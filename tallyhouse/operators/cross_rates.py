@@ -1,5 +1,6 @@
 """Daily dollar prices for currencies without a USDT pair, implied by the trades against them."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -24,16 +25,17 @@ def discover_prices(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     links = materialize(_links(transactions), "links")
     traded = links.select(*_NODE).distinct()
     quoted = with_daily_rate(traded, daily_closes(rates), "currency", "day", "usd_price")
-    frontier = quoted.where(F.col("usd_price") > 0).withColumn("hops", F.lit(0))
-    priced = frontier = materialize(frontier, "prices")
+    quoted = quoted.where(F.col("usd_price") > 0).withColumn("hops", F.lit(0))
+    by_hops = [materialize(quoted, "prices")]
     for hops in count(1):
-        unpriced_links = links.join(priced, _NODE, "left_anti")
-        found = _implied_prices(unpriced_links, frontier).withColumn("hops", F.lit(hops))
-        frontier, num_found = materialize_counted(found, "prices")
-        if not num_found:
+        reached = _implied_prices(links, by_hops[-1]).withColumn("hops", F.lit(hops))
+        # Links run both ways, so a currency reached again was priced in the last two passes.
+        new = reached.join(reduce(DataFrame.unionByName, by_hops[-2:]), _NODE, "left_anti")
+        prices, num_new = materialize_counted(new, "prices")
+        if not num_new:
             break
-        priced = priced.unionByName(frontier)
-    return traded.join(priced, _NODE, "left")
+        by_hops.append(prices)
+    return traded.join(reduce(DataFrame.unionByName, by_hops), _NODE, "left")
 
 
 def _links(transactions: DataFrame) -> DataFrame:

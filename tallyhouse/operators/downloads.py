@@ -17,7 +17,7 @@ def page_outcomes(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     `outcome` is 'ok', 'empty' or 'failed', and `wait_seconds` the back-off owed. An answered page
     keeps its `body`, and has in `last_open_ms` the time of its last candle.
     """
-    attempt, candles = F.col("attempt"), F.col("candles")
+    attempt, http_status, candles = F.col("attempt"), F.col("http_status"), F.col("candles")
     tries = range(1, MAX_ATTEMPTS + 1)
     answer = F.struct(
         attempt,
@@ -27,11 +27,11 @@ def page_outcomes(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     )
     tried = (
         attempts.where(attempt.between(1, MAX_ATTEMPTS))
-        .withColumn("candles", F.when(F.col("http_status") == 200, json_rows(F.col("body"))))
+        .withColumn("candles", F.when(http_status == 200, json_rows(F.col("body"))))
         .groupBy(*PAGE_KEY)
         .agg(
             F.min(F.when(candles.isNotNull(), answer)).alias("answer"),
-            *(F.max(F.when(attempt == k, F.col("http_status"))).alias(f"status_{k}") for k in tries),
+            *(F.max(F.when(attempt == k, http_status)).alias(f"status_{k}") for k in tries),
         )
     )
     statuses = [F.col(f"status_{k}") for k in tries]

@@ -8,6 +8,7 @@ from tallyhouse.operators.history import open_versions
 from tallyhouse.operators.intervals import join_version_in_force
 from tallyhouse.operators.pricing import RATE, price_hourly
 from tallyhouse.schemas import ENRICHED_TRANSACTIONS
+from tallyhouse.sources.lookups import as_lookup
 
 LEVEL = "kyc_level_at_transaction"
 
@@ -58,7 +59,8 @@ def with_current_level(rows: DataFrame, history: DataFrame) -> DataFrame:
         F.col("kyc_level").alias("current_kyc_level"),
         F.col("valid_from").alias("kyc_valid_from"),
     )
-    return rows.join(current, "user_id", "left").select(*rows.columns, *current.columns[1:])
+    joined = rows.join(as_lookup(current, "current-levels"), "user_id", "left")
+    return joined.select(*rows.columns, *current.columns[1:])
 
 
 def _leading(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.lookups import as_lookup, broadcast_if_small, total_bytes
+
 # An event is compared with every version of its key, up to this many versions.
 MAX_PLAIN_VERSIONS = 64
 
-# The most, as measured uncompressed, that is worth broadcasting to spare the events a shuffle.
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 _VERSIONS_PER_CELL = 4
-_GRID_ROW_BYTES = 40
 
 
 def in_force_at(instant: Column) -> Column:
@@ -28,12 +26,12 @@ def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, time
     * Small versions are broadcast. Otherwise both sides are shuffled by key, and adaptive
       execution splits the partitions of keys with very many events.
     * A key with many events and also many versions would make the join quadratic. So the time
-      lines of long histories are cut into cells of a few versions, which join the key.
+      lines of long histories are cut into cells of a few versions, and joined by key and cell.
     """
     start = F.unix_micros("valid_from")
     histories = versions.groupBy(key).agg(
         F.count("*").alias("_versions"),
-        F.sum(_row_bytes(versions)).alias("_bytes"),
+        total_bytes(versions).alias("_bytes"),
         F.min(start).alias("_grid_start"),
         F.max(start).alias("_grid_end"),
     )
@@ -43,27 +41,16 @@ def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, time
     output = [*events.columns, *(name for name in versions.columns if name != key)]
     matches = (F.col(key) == F.col("_version_key")) & in_force_at(F.col(time))
     if num_long:
-        grids = _broadcast_if_small(_grids(histories.where(is_long), key), num_long * _GRID_ROW_BYTES)
+        grids = as_lookup(_grids(histories.where(is_long), key), "grids")
         end = F.coalesce(F.unix_micros("valid_to"), F.col("_grid_end"))
         cells = F.explode(F.sequence(_cell(start), _cell(end)))
         versions = versions.join(grids, key, "left").withColumn("_version_cell", cells)
         events = events.join(grids, key, "left").withColumn("_cell", _cell(F.unix_micros(time)))
         matches &= F.col("_cell") == F.col("_version_cell")
-    versions = _broadcast_if_small(versions.withColumnRenamed(key, "_version_key"), num_bytes or 0)
+    versions = broadcast_if_small(versions.withColumnRenamed(key, "_version_key"), num_bytes)
     return events.join(versions, matches, "left").select(*output)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """About the size of a row in memory: a word for each column and one more, plus its text."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1)
-
-
-def _broadcast_if_small(rows: DataFrame, num_bytes: int) -> DataFrame:
-    is_allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(rows) if is_allowed and num_bytes <= MAX_BROADCAST_BYTES else rows
-
-
 def _grids(histories: DataFrame, key: str) -> DataFrame:
     """Per key, the span of its changes and the width of its cells."""
     width = (F.col("_grid_end") - F.col("_grid_start")) / F.col("_versions") * _VERSIONS_PER_CELL

@@ -13,6 +13,7 @@ from tallyhouse.operators.intervals import in_force_at
 from tallyhouse.operators.ordering import with_previous
 from tallyhouse.operators.skew import split_by_group_size
 from tallyhouse.operators.trailing import as_events, trailing_totals
+from tallyhouse.sources.lookups import as_lookup, key_set
 from tallyhouse.sources.scratch import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -161,7 +162,7 @@ def _totals_by_range_join(moves: DataFrame, trades: DataFrame, window: timedelta
     """Each trade once for every upgrade of its user that is near it."""
     instant, upgraded_at, length = F.col("instant"), F.col("upgraded_at"), F.lit(window)
     return (
-        trades.join(moves, "user_id")
+        trades.join(as_lookup(moves, "upgrades"), "user_id")
         .where((instant >= upgraded_at - length) & (instant < upgraded_at + length))
         .select("user_id", upgraded_at, (instant >= upgraded_at).alias("is_after"), "count", "usd")
     )
@@ -179,7 +180,7 @@ def _totals_by_trailing_windows(
         "instant", F.col("upgraded_at") + shift
     )
     markers = readings.select("user_id", "instant", F.lit(0).alias("count"))
-    own_trades = trades.join(moves.select("user_id").distinct(), "user_id", "left_semi")
+    own_trades = trades.join(key_set(moves, "user_id"), "user_id", "left_semi")
     events = own_trades.unionByName(markers, allowMissingColumns=True)
     totals = trailing_totals(events, {"near": window}).toDF("user_id", "instant", "count", "usd")
     return readings.join(totals, ["user_id", "instant"]).select(

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import currency_code, is_dollar, pair_symbol
+from tallyhouse.functions.cleaning import base_currency, currency_code, is_dollar
 from tallyhouse.functions.periods import HOUR, floor_hour
 from tallyhouse.operators.ordering import greatest_per_key, with_next
 
@@ -54,11 +54,13 @@ def _join_rate(
     rows: DataFrame, prices: DataFrame, currency: str, in_time: Column, name: str
 ) -> DataFrame:
     """Add the rate `name`: 1 for dollars, else the `close_price` that matches in pair and time."""
-    code = F.col("_code")
-    matches = (pair_symbol(code) == F.col("symbol")) & ~is_dollar(code) & in_time
-    joined = rows.withColumn("_code", currency_code(currency)).join(prices, matches, "left")
+    # The prices are keyed by currency, so that no pair's name is built for each transaction.
+    quoted, code = F.col("_quoted"), F.col("_code")
+    prices = prices.withColumn("_quoted", base_currency(F.col("symbol"))).where(~is_dollar(quoted))
+    coded = rows.withColumn("_code", currency_code(currency))
+    joined = coded.join(prices.drop("symbol"), (code == quoted) & in_time, "left")
     rate = F.when(is_dollar(code), 1.0).otherwise(F.col("close_price"))
-    return joined.withColumn(name, rate).drop("_code", "symbol", "close_price")
+    return joined.withColumn(name, rate).drop("_code", "_quoted", "close_price")
 
 
 def with_hourly_rate(

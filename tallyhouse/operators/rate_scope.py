@@ -25,7 +25,8 @@ def needed_symbols(transactions: DataFrame, sides: Sequence[str] = SIDES) -> Dat
         for side, column in columns.items()
     ]
     # Distinct first, so that the rest runs once per spelling rather than once per transaction.
-    spellings = transactions.select(*columns.values()).distinct().select(F.inline(F.array(*by_side)))
+    traded = transactions.select(*columns.values()).distinct()
+    spellings = traded.select(F.inline(F.array(*by_side)))
     codes = spellings.groupBy(currency_code("spelling").alias("currency")).agg(
         *(F.bool_or(F.col("side") == side).alias(f"as_{side}") for side in sides)
     )

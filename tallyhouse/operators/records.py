@@ -7,7 +7,7 @@ the reason for refusing its line.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import parse_as
 
@@ -115,18 +115,22 @@ def validate(records: DataFrame, schema: StructType) -> DataFrame:
 
 
 def drift_report(headers: DataFrame, records: DataFrame, schema: StructType) -> DataFrame:
-    """Per file, how its header departs from the schema and how many lines depart from the header."""
+    """Per file, how its header departs from the schema, and how many lines from the header."""
     expected, header = F.lit(_lower_names(schema)), F.col("header")
-    counts = records.groupBy("file_name").agg(
-        F.count("*").alias("num_lines"), F.count_if(_is_ragged()).alias("num_ragged")
+    # A row without a verdict stands for each file, so that one with only a header gets zeros.
+    lines = records.select("file_name", _is_ragged().alias("is_ragged"))
+    counts = (
+        lines.unionByName(headers.select("file_name"), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(F.count("is_ragged").alias("num_lines"), F.count_if("is_ragged").alias("num_ragged"))
     )
     # array_intersect keeps the order of its first argument.
     is_reordered = F.array_intersect(header, expected) != F.array_intersect(expected, header)
-    return headers.join(counts, "file_name", "left").select(
+    return counts.join(headers, "file_name").select(
         "file_name",
         F.array_join(F.sort_array(F.array_except(expected, header)), ",").alias("missing_columns"),
         F.array_join(F.sort_array(F.array_except(header, expected)), ",").alias("extra_columns"),
         is_reordered.alias("is_reordered"),
-        F.coalesce("num_lines", F.lit(0)).alias("num_lines"),
-        F.coalesce("num_ragged", F.lit(0)).alias("num_ragged"),
+        "num_lines",
+        "num_ragged",
     )

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_counted
+from tallyhouse.sources.lookups import measured_lookup
 
 
-def split_by_group_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_group_size(
+    rows: DataFrame, key: str, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most `limit` rows, and all other rows, or None if there are none.
 
-    One job counts the keys now. Spark broadcasts the list of large ones if it turns out short.
+    One job counts the keys now.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    large, num_large = materialize_counted(sizes.where(F.col("_rows") > limit).select(key), "keys")
-    if not num_large:
+    large, num_bytes = measured_lookup(sizes.where(F.col("_rows") > limit).select(key), "keys")
+    if not num_bytes:
         return rows, None
     return rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")

@@ -1,6 +1,6 @@
 """Updating time-partitioned tables with new loads, rewriting only the periods that they touch."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +10,35 @@ from tallyhouse.operators.enrichment import completed, enrich, to_facts
 from tallyhouse.operators.marts import user_mart
 from tallyhouse.operators.pricing import with_transaction_date
 from tallyhouse.operators.staging import latest_transactions
+from tallyhouse.sources.lookups import key_set
+from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.versioned import Partitioning, VersionedTable
+from tallyhouse.sources.versioned import VersionedTable
 
 
-def append_newer(table: VersionedTable, enriched: DataFrame, run_no: int) -> None:
+def append_newer(
+    table: VersionedTable, enriched: DataFrame, run_no: int, look_back: timedelta | None = None
+) -> None:
     """Append the enriched rows that are strictly newer than the table's latest.
 
-    This is the cheapest refresh, but it misses late rows and corrections, which `merge_facts`
-    takes in. While the table has no row with a time, it is replaced by all of `enriched`.
+    This is the cheapest refresh, but it misses late rows. With a `look_back`, rows up to that much
+    older are taken too, unless their id is already stored in that span. Corrections need
+    `merge_facts`. While the table has no row with a time, all of `enriched` replaces it.
     """
-    rows = enriched.withColumn("run_no", F.lit(run_no))
+    rows, time = enriched.withColumn("run_no", F.lit(run_no)), F.col("transaction_date")
     periods = {period for period, _ in table.folders()} - {None}
     if not periods:
         table.replace(rows)
         return
-    (latest,) = table.read([max(periods)]).agg(F.unix_micros(F.max("transaction_date"))).first()
-    # Spark moves this filter below the enrichment's joins, into the scan.
-    table.add(rows.where(F.col("transaction_date") > F.timestamp_micros(F.lit(latest))))
+    (latest_micros,) = table.read([max(periods)]).agg(F.unix_micros(F.max(time))).first()
+    latest = F.timestamp_micros(F.lit(latest_micros))
+    # Spark moves these time filters below the enrichment's joins, into the scans.
+    if look_back is None:
+        table.add(rows.where(time > latest))
+    else:
+        is_recent = time >= latest - F.lit(look_back)
+        stored_ids = key_set(table.read().where(is_recent), "transaction_id")
+        table.add(rows.where(is_recent).join(stored_ids, "transaction_id", "left_anti"))
 
 
 def merge_facts(

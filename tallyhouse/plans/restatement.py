@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrichment import LEVEL, with_level_at_transaction
 from tallyhouse.operators.pricing import RATE, with_hourly_rate, with_usd_amount
+from tallyhouse.sources.lookups import as_lookup
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -53,6 +54,7 @@ def restate_levels(facts: VersionedTable, history: DataFrame) -> DataFrame:
     if periods := facts.partitioning.periods_of(changes):
         # Far fewer rows than the history, so this second join can usually be a broadcast.
         corrections = changes.select(*moment, F.struct("new_level").alias("correction")).distinct()
+        corrections = as_lookup(corrections, "corrections")
         level = F.when(F.col("correction").isNull(), F.col(LEVEL)).otherwise(
             F.col("correction.new_level")
         )

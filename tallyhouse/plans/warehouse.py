@@ -16,7 +16,8 @@ from tallyhouse.operators.history import history_as_snapshotted, history_from_ex
 from tallyhouse.operators.marts import roll_up, stack_marts, user_mart
 from tallyhouse.plans import views
 from tallyhouse.sources.catalog import Warehouse
-from tallyhouse.sources.versioned import PERIOD, Partitioning, VersionedTable
+from tallyhouse.sources.partitioning import PERIOD, Partitioning
+from tallyhouse.sources.versioned import VersionedTable
 
 STAGED_USERS = "bronze.stg_users"
 STAGED_TRANSACTIONS = "bronze.stg_transactions"

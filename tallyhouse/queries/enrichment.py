@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import pricing
+from tallyhouse.operators.audits import compare_pricing_methods
 from tallyhouse.operators.enrichment import LEVEL, with_current_level
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.queries.layers_sql import BEST_CANDLE_FIRST, ENRICHED_COLUMNS, LAYERS
+from tallyhouse.queries.layers_sql import (
+    BEST_CANDLE_FIRST,
+    ENRICHED_COLUMNS,
+    IS_COMPLETED,
+    LAYERS,
+    month,
+)
 
 _IDENTITY = ("transaction_id", "user_id", "transaction_date")
 
@@ -52,19 +59,20 @@ def rate_join_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select(*pricing.PRICED_COLUMNS, "rate_close_time")
 
 
-RATE_JOIN_ASOF_SQL = f"""{LAYERS}, closed AS (
+_PRICED_AS_OF = f"""closed AS (
     SELECT symbol, close_time, close_price FROM rates WHERE close_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol, close_time ORDER BY {BEST_CANDLE_FIRST}) = 1
-), matched AS (
-    SELECT *, code IN ('USD', 'USDT') AS is_dollar,
-           close_time >= transaction_date - INTERVAL 24 HOUR AS is_recent
-    FROM coded ASOF LEFT JOIN closed ON symbol = code || 'USDT' AND close_time <= transaction_date
-)
+), priced_as_of AS (
+    SELECT priced.*, code IN ('USD', 'USDT') AS is_dollar,
+           close_time >= transaction_date - INTERVAL 24 HOUR AS is_recent,
+           CASE WHEN is_dollar THEN 1 WHEN is_recent THEN close_price END AS as_of_rate,
+           CASE WHEN is_recent AND NOT is_dollar THEN close_time END AS rate_close_time
+    FROM priced ASOF LEFT JOIN closed ON symbol = code || 'USDT' AND close_time <= transaction_date
+)"""
+RATE_JOIN_ASOF_SQL = f"""{LAYERS}, {_PRICED_AS_OF}
 SELECT transaction_id, transaction_date, source_currency, source_amount,
-       CASE WHEN is_dollar THEN 1 WHEN is_recent THEN close_price END AS close_rate_to_usd,
-       source_amount * close_rate_to_usd AS amount_usd,
-       CASE WHEN is_recent AND NOT is_dollar THEN close_time END AS rate_close_time
-FROM matched"""
+       as_of_rate AS close_rate_to_usd, source_amount * as_of_rate AS amount_usd, rate_close_time
+FROM priced_as_of"""
 
 
 def rate_join_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,25 @@ FROM coded
 LEFT JOIN daily_closes ON symbol = code || 'USDT' AND day = CAST(transaction_date AS DATE)"""
 
 
+def pricing_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the monthly volume depends on the choice among the three pricing methods."""
+    inputs = Inputs(spark, data_dir)
+    return compare_pricing_methods(inputs.transactions(), inputs.rates())
+
+
+PRICING_METHOD_COMPARISON_SQL = f"""{LAYERS}, {_PRICED_AS_OF}, valued AS (
+    SELECT transaction_date, amount_usd AS hourly, source_amount * as_of_rate AS as_of,
+           source_amount * if(is_dollar, 1, close_price) AS daily
+    FROM priced_as_of
+    LEFT JOIN daily_closes ON symbol = code || 'USDT' AND day = CAST(transaction_date AS DATE)
+    WHERE {IS_COMPLETED}
+)
+SELECT {month()} AS month, count(*) AS num_transactions, count(hourly) AS hourly_priced,
+       sum(hourly) AS hourly_usd, count(as_of) AS as_of_priced, sum(as_of) AS as_of_usd,
+       count(daily) AS daily_close_priced, sum(daily) AS daily_close_usd
+FROM valued GROUP BY 1"""
+
+
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver layer: every transaction once, with its dollar value and its historical level."""
     return Inputs(spark, data_dir).enriched()

@@ -1,7 +1,6 @@
 """Queries that replay the loads of the raw tables through the incremental and restating jobs."""
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from tallyhouse.queries.layers_sql import (
     LAYERS,
 )
 from tallyhouse.queries.rates import UPSERTED_CLOSES
-from tallyhouse.sources.versioned import Partitioning
+from tallyhouse.sources.partitioning import Partitioning
 
 # The times of the runs before the last, which sees everything.
 EARLIER_RUNS = (datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC))
@@ -37,42 +36,61 @@ def _loaded(rows: DataFrame, since: datetime | None, before: datetime | None) ->
     return rows.where(F.col("loaded_at") < F.lit(before)) if before else rows
 
 
-def incremental_append(
-    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = EARLIER_RUNS
-) -> DataFrame:
-    """The enriched table after runs that each append only what is newer than its latest row."""
-    inputs = Inputs(spark, data_dir)
+def _append_in_runs(inputs: Inputs, look_back: timedelta | None) -> DataFrame:
     table = inputs.table_for("enriched", BY_TRANSACTION_MONTH)
     enriched = enrichment.enrich(inputs.transactions(), inputs.stored_history(), inputs.rates())
-    for run_no, run_time in enumerate([*earlier_runs, None], start=1):
-        append_newer(table, _loaded(enriched, None, run_time).drop("loaded_at"), run_no)
+    for run_no, run_time in enumerate([*EARLIER_RUNS, None], start=1):
+        append_newer(table, _loaded(enriched, None, run_time).drop("loaded_at"), run_no, look_back)
     return table.read()
 
 
-def _appended(run_no: int, is_loaded: str) -> str:
-    latest = f"(SELECT max(transaction_date) FROM after_run_{run_no - 1})"
-    return f"""after_run_{run_no} AS (
-    SELECT * FROM after_run_{run_no - 1} WHERE {latest} IS NOT NULL
+def _append_in_runs_sql(is_taken: str) -> str:
+    """`is_taken` may refer to the table so far as `stored`, and to its newest time as `latest`."""
+    later_runs = "".join(
+        f""", after_run_{run_no} AS (
+    WITH stored AS (FROM after_run_{run_no - 1}),
+         newest AS (SELECT max(transaction_date) AS latest FROM stored)
+    SELECT stored.* FROM stored, newest WHERE latest IS NOT NULL
     UNION ALL
-    SELECT *, {run_no} FROM enriched
-    WHERE {is_loaded} AND ({latest} IS NULL OR transaction_date > {latest})
+    SELECT e.*, {run_no} FROM enriched e, newest
+    WHERE loaded_at < '{run_time}' AND (latest IS NULL OR {is_taken})
 )"""
-
-
-INCREMENTAL_APPEND_SQL = f"""{LAYERS}, after_run_1 AS (
+        for run_no, run_time in [(2, "2024-06-01"), (3, "infinity")]
+    )
+    return f"""{LAYERS}, after_run_1 AS (
     SELECT *, 1 AS run_no FROM enriched WHERE loaded_at < '2024-05-01'
-), {_appended(2, "loaded_at < '2024-06-01'")}, {_appended(3, "true")}
+){later_runs}
 SELECT {ENRICHED_COLUMNS}, run_no FROM after_run_3"""
 
 
-def incremental_fact_merge(
-    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = EARLIER_RUNS
+def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table after runs that each append only what is newer than its latest row."""
+    return _append_in_runs(Inputs(spark, data_dir), look_back=None)
+
+
+INCREMENTAL_APPEND_SQL = _append_in_runs_sql("transaction_date > latest")
+
+
+def incremental_append_look_back(
+    spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(days=7)
 ) -> DataFrame:
+    """The enriched table after appending runs that also pick up rows up to a week late."""
+    return _append_in_runs(Inputs(spark, data_dir), look_back)
+
+
+INCREMENTAL_APPEND_LOOK_BACK_SQL = _append_in_runs_sql(
+    """transaction_date >= latest - INTERVAL 7 DAY AND transaction_id NOT IN (
+        SELECT transaction_id FROM stored, newest
+        WHERE transaction_date >= latest - INTERVAL 7 DAY)"""
+)
+
+
+def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after runs that each merge their late, resent and corrected rows by id."""
     inputs = Inputs(spark, data_dir)
     table = inputs.table_for("facts", BY_TRANSACTION_MONTH)
     transactions, history, rates = inputs.transactions(), inputs.stored_history(), inputs.rates()
-    for run_no, span in enumerate(pairwise([None, *earlier_runs, None]), start=1):
+    for run_no, span in enumerate(pairwise([None, *EARLIER_RUNS, None]), start=1):
         merge_facts(table, _loaded(transactions, *span), history, rates, run_no)
     return table.read()
 

@@ -11,9 +11,10 @@ from tallyhouse.plans.warehouse import RawTables
 from tallyhouse.schemas import CANDLES, INPUT_TABLES
 from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.landing import archived_records, restore_archive
+from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import InputTables
-from tallyhouse.sources.versioned import Partitioning, VersionedTable
+from tallyhouse.sources.versioned import VersionedTable
 
 _LEVEL_PERIODS = ("user_id", "kyc_level", "valid_from", "valid_to")
 

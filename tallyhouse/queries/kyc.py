@@ -33,7 +33,7 @@ SCD2_BACKFILL_SQL = f"{LAYERS} SELECT * FROM history"
 
 
 def scd2_merge_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the current users export into the stored history, and say what it did to each version."""
+    """Merge the current users export into the stored history, with the action per version."""
     inputs = Inputs(spark, data_dir)
     history = inputs.table_for("history")
     history.replace(inputs.history())

@@ -33,7 +33,8 @@ VOLUME = """count(*) AS num_transactions, count(*) - count(amount_usd) AS num_un
 
 _USER_COLUMNS = """CAST(user_id AS VARCHAR) AS user_id, upper(trim(kyc_level, ' ')) AS kyc_level,
            created_at, updated_at"""
-NEWEST_USER_FIRST = "updated_at DESC NULLS LAST, kyc_level DESC NULLS LAST, created_at DESC NULLS LAST"
+NEWEST_USER_FIRST = """updated_at DESC NULLS LAST, kyc_level DESC NULLS LAST,
+        created_at DESC NULLS LAST"""
 BEST_CANDLE_FIRST = "num_trades DESC NULLS LAST, close_price DESC"
 LAST_VERSION_FIRST = """loaded_at DESC, user_id DESC NULLS LAST, source_currency DESC NULLS LAST,
         destination_currency DESC NULLS LAST, source_amount DESC NULLS LAST,

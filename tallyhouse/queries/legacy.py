@@ -56,7 +56,7 @@ AGG_DAILY_LITERAL_SQL = f"{_LEGACY_LAYERS} SELECT CAST(transaction_date AS DATE)
 
 
 def agg_monthly_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy monthly mart: the daily one's rows, labelled with the month's first instant."""
+    """The legacy monthly mart: the daily rows, labelled with the month's first instant."""
     return legacy.relabel(agg_daily_literal(spark, data_dir), "month")
 
 
@@ -65,7 +65,7 @@ SELECT CAST(date_trunc('month', transaction_date) AS TIMESTAMP) AS month, {_TOTA
 
 
 def agg_quarterly_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy quarterly mart: the daily one's rows, labelled with the quarter's first instant."""
+    """The legacy quarterly mart: the daily rows, labelled with the quarter's first instant."""
     return legacy.relabel(agg_daily_literal(spark, data_dir), "quarter")
 
 

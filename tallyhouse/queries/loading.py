@@ -59,7 +59,7 @@ SELECT {column_list(CANDLES)} FROM parsed"""
 def csv_sink_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rates as CSV with a folder per symbol, and read the export back."""
     inputs = Inputs(spark, data_dir)
-    export = f"{inputs.folder_for('export')}/rates"
+    export = inputs.folder_for("export")
     write_export_by_symbol(inputs.read("raw_rates"), export)
     return read_export(spark, export, CANDLES)
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import candles, cross_rates, downloads, rate_scope
 from tallyhouse.operators.ordering import with_sort_order
 from tallyhouse.plans.dimensions import upsert_closes
-from tallyhouse.plans.raw_loads import fetch_pages, ingest_rates
+from tallyhouse.plans.raw_loads import RATE_REPORT, fetch_pages, ingest_rates
 from tallyhouse.queries.files_sql import RESPONSES, parsed_archive, typed
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.layers_sql import BEST_CANDLE_FIRST, IS_COMPLETED, LAYERS, code
 from tallyhouse.schemas import CANDLES
+from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.rate_client import PUBLIC_CANDLES_URL, RateClient
 from tallyhouse.sources.rate_endpoints import LiveEndpoint, RecordedEndpoint
 from tallyhouse.sources.scratch import materialize
@@ -129,18 +130,22 @@ DECODE_CANDLES_SQL = f"""WITH {RESPONSES}
 SELECT symbol, {_CANDLE_VALUES} FROM (SELECT symbol, unnest(candles) AS candle FROM answers)"""
 
 
-def rate_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the destination currencies' candles from the recorded service, and publish them."""
-    inputs = Inputs(spark, data_dir)
+def _ingest(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return ingest_rates(
-        inputs.warehouse(),
+        warehouse,
         inputs.read("raw_transactions"),
         RecordedEndpoint(inputs.read("rate_responses")),
-        csv_folder=f"{inputs.folder_for('export')}/rates",
+        csv_folder=inputs.folder_for("export"),
         sides=["destination"],
     )
 
 
+def rate_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the destination currencies' candles from the recorded service, and publish them."""
+    inputs = Inputs(spark, data_dir)
+    return _ingest(inputs, inputs.warehouse())
+
+
 RATE_INGESTION_SQL = f"""WITH {RESPONSES}, {_SCOPE}, decoded AS (
     SELECT symbol, {_CANDLE_VALUES} FROM (SELECT symbol, unnest(candles) AS candle FROM pages)
     WHERE symbol NOT IN (SELECT symbol FROM pages WHERE candles IS NULL)
@@ -149,6 +154,26 @@ SELECT decoded.* FROM decoded JOIN scope USING (symbol)
 WHERE epoch_ms(open_time) BETWEEN first_ms AND last_ms"""
 
 
+def rate_ingestion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingestion made of each needed symbol: loaded, skipped or empty, and why."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    _ingest(inputs, warehouse)
+    return warehouse.table(RATE_REPORT)
+
+
+RATE_INGESTION_REPORT_SQL = f"""WITH {RESPONSES}, {_SCOPE}, loaded AS ({RATE_INGESTION_SQL})
+SELECT symbol, count(start_ms) AS num_pages, num_pages - count(candles) AS num_failed_pages,
+       (SELECT count(*) FROM loaded WHERE loaded.symbol = scope.symbol) AS num_candles,
+       CASE WHEN num_failed_pages > 0 THEN 'skipped'
+            WHEN symbol IN (SELECT symbol FROM loaded) THEN 'loaded' ELSE 'empty' END AS outcome,
+       CASE WHEN num_failed_pages > 0 THEN 'a page had no answer after 5 attempts'
+            WHEN num_pages = 0 THEN 'the endpoint has no page for the symbol'
+            WHEN symbol NOT IN (SELECT symbol FROM loaded)
+            THEN 'the endpoint has no candle in the range' END AS reason
+FROM scope LEFT JOIN pages USING (symbol) WHERE first_ms IS NOT NULL GROUP BY symbol"""
+
+
 def candle_cursor_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each symbol's recorded download got, page by page, and why it stopped."""
     return downloads.walk_cursors(Inputs(spark, data_dir).read("rate_responses"))
@@ -208,11 +233,12 @@ def rate_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RATE_BACKFILL_PLAN_SQL = f"""{LAYERS}, hours AS (
-    SELECT unnest(generate_series(date_trunc('hour', min(created_at)),
-                                  date_trunc('hour', max(created_at)), INTERVAL 1 HOUR)) AS open_time
+    SELECT unnest(generate_series(date_trunc('hour', min(created_at)), max(created_at),
+                                  INTERVAL 1 HOUR)) AS open_time
     FROM raw_transactions
 ), missing AS (
-    SELECT *, open_time - to_hours(row_number() OVER (PARTITION BY symbol ORDER BY open_time)) AS run
+    SELECT *,
+           open_time - to_hours(row_number() OVER (PARTITION BY symbol ORDER BY open_time)) AS run
     FROM (SELECT * FROM (SELECT DISTINCT symbol FROM raw_rates WHERE symbol IS NOT NULL), hours)
     ANTI JOIN closes USING (symbol, open_time)
 )

@@ -45,7 +45,8 @@ def top_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_USERS_BY_MONTH_SQL = f"""{LAYERS}
 SELECT month, kyc_level_at_transaction,
        CAST(row_number() OVER (PARTITION BY month, kyc_level_at_transaction
-                               ORDER BY round(total_amount_usd, 6) DESC, user_id) AS INT) AS user_rank,
+                               ORDER BY round(total_amount_usd, 6) DESC, user_id)
+            AS INT) AS user_rank,
        user_id, num_transactions, total_amount_usd
 FROM (SELECT {month()} AS month, kyc_level_at_transaction, user_id, {VOLUME} FROM facts
       WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL AND amount_usd IS NOT NULL

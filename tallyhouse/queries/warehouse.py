@@ -107,7 +107,8 @@ DATA_TEST_SUITE_SQL = f"""{LAYERS}, tested(model, column_name) AS (
     FROM tested t
     UNION ALL
     SELECT *, 'unique', 'warn',
-           (SELECT count(cell) FROM (SELECT model, cell FROM cells GROUP BY ALL HAVING count(*) > 1) c
+           (SELECT count(cell)
+            FROM (SELECT model, cell FROM cells GROUP BY ALL HAVING count(*) > 1) c
             WHERE c.model = t.model)
     FROM tested t
     UNION ALL

@@ -2,25 +2,29 @@
 
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
-    # Hours, days, months and quarters are all UTC periods.
-    "spark.sql.session.timeZone": "UTC",
+# Applied unless the session already has a value of its own.
+DEFAULT_SETTINGS = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One trader can own a third of the rows. Split such join partitions even at the price of a
-    # further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One trader can own a third of the rows. Split such join partitions early, and even at the
+    # price of a further shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # If every shuffled partition of a dimension measures at most this, hash it rather than
+    # sorting the transactions.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM's Unicode case rules suffice, and spare each executor seconds of loading ICU's.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session that was created elsewhere."""
-    for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Prepare a session that was created elsewhere. All periods are UTC, so its zone must be."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

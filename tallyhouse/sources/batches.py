@@ -1,6 +1,5 @@
 """Append-only Parquet tables that a stream fills one batch at a time."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
-from tallyhouse.functions.periods import is_among
 from tallyhouse.schemas import schema_of
-from tallyhouse.sources.versioned import PERIOD, Partitioning
+from tallyhouse.sources.files import child_names, escape_glob
+from tallyhouse.sources.partitioning import PERIOD, Partitioning, period_of
 
 BATCH = "batch"
 
@@ -42,12 +41,14 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All rows stored so far."""
-        return self._stored().select(*self.schema.names)
+        return self._read_folders(self.path).select(*self.schema.names)
 
-    def read_before(self, batch_id: int, periods: Iterable[date | None]) -> DataFrame:
-        """The rows that earlier batches stored in some periods. Only those folders are read."""
-        wanted = (F.col(BATCH) < batch_id) & is_among(F.col(PERIOD), periods)
-        return self._stored().where(wanted).select(*self.schema.names)
+    def read_before(self, batch_id: int, periods: set[date | None]) -> DataFrame:
+        """The rows that earlier batches stored in some periods. Only those folders are listed."""
+        names = child_names(self.spark, self.path, f"{PERIOD}=*")
+        stored = self._read_folders(*(f"{self.path}/{n}" for n in names if period_of(n) in periods))
+        return stored.where(F.col(BATCH) < batch_id).select(*self.schema.names)
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema()).parquet(self.path)
+    def _read_folders(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self.stored_schema()).option("basePath", self.path)
+        return reader.parquet(*map(escape_glob, folders))

@@ -7,7 +7,8 @@ from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.schemas import schema_of
 from tallyhouse.sources.files import qualified
-from tallyhouse.sources.versioned import PERIOD, Partitioning, VersionedTable
+from tallyhouse.sources.partitioning import PERIOD, Partitioning
+from tallyhouse.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.sources.files import to_folder_label
+from tallyhouse.sources.files import child_names, to_folder_label
 
 _DIALECT = {"header": "true", "escape": '"'}
 _WRITE_OPTIONS = {
@@ -19,19 +19,24 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {**_DIALECT, "multiLine": "true", "recursiveFileLookup": "true"}
 
 _LONGEST_FOLDER_LABEL = 100
+_EXPORT_ENTRIES = ("pair=", "_SUCCESS", "_temporary")
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
-    """Replace an export. Nulls become empty fields and times keep their microseconds."""
-    rows.write.options(**_WRITE_OPTIONS).csv(folder, mode="overwrite")
+    """Export to a new folder. Nulls become empty fields and times keep their microseconds."""
+    rows.write.options(**_WRITE_OPTIONS).csv(folder)
 
 
 def write_export_by_symbol(candles: DataFrame, folder: str) -> None:
     """Replace an export that has one subfolder per symbol, such as `pair=BTCUSDT`.
 
     Candles without a symbol are left out, and NaN is written as an empty field. The lines keep
-    their symbol, so any file can be read on its own.
+    their symbol, so any file can be read on its own. A folder that holds anything but an earlier
+    export is refused.
     """
+    present = child_names(candles.sparkSession, folder, "*")
+    if foreign := [name for name in present if not name.startswith(_EXPORT_ENTRIES)]:
+        raise FileExistsError(f"{folder} is not an export of candles: it holds {foreign[0]}")
     label = to_folder_label(F.col("symbol"))
     folder_name = F.when(F.length(label) <= _LONGEST_FOLDER_LABEL, label).otherwise(
         F.sha2("symbol", 256)

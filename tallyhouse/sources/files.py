@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -53,13 +53,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder in `parent` that lasts as long as the application."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

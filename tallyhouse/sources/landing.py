@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import csv_fields
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.lookups import as_lookup
 from tallyhouse.sources.tables import NEVER_TOO_OLD
 
 # Plain CSV files, and the parts in which Spark writes a large one.
@@ -65,7 +65,7 @@ def read_records(spark: SparkSession, *paths: str, required: bool = False) -> Da
         .withColumn("file_name", _delivered_name(F.col("uri")))
     )
     later_lines = reader.csv(patterns, header=True, **_WHOLE_LINES).select(uri, "line")
-    return _as_records(later_lines.join(materialize(headers, "headers"), "uri"))
+    return _as_records(later_lines.join(as_lookup(headers, "headers"), "uri"))
 
 
 def stream_file_paths(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
@@ -82,7 +82,7 @@ def archived_headers(archive: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header_line")
     )
     headers = first_lines.withColumn("header", _header_names(F.col("header_line")))
-    return materialize(headers, "headers")
+    return as_lookup(headers, "headers")
 
 
 def archived_records(archive: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -98,9 +98,10 @@ def restore_archive(archive: DataFrame, folder: str, lines_per_part: int = 250_0
     A long file is written in parts, each with the header, so that no task has to write it all.
     The parts lie in subfolders `delivery=<part>-<file name>`, which the readers here understand.
     """
-    headers = archived_headers(archive).drop("header")
+    label = files.to_folder_label(F.col("file_name"))
+    headers = archived_headers(archive).withColumn("label", label)
     part = F.floor((F.col("line_no") - F.col("header_no")) / lines_per_part)
-    delivery = F.concat_ws("-", part, files.to_folder_label(F.col("file_name")))
+    delivery = F.concat_ws("-", part, "label")
     lines = archive.join(headers, "file_name").withColumn("delivery", delivery)
     part_headers = lines.select("delivery", "header_no", "header_line").distinct()
     later_lines = lines.where(F.col("line_no") > F.col("header_no"))

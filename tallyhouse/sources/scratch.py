@@ -1,14 +1,19 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import create_temporary_folder
+from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,8 +26,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder. It is removed when the application ends."""
-    return create_temporary_folder(spark, _shared_folder(spark), label)
+    """A new, empty shared folder. It lasts until its `scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    if scope := _current_scope.get():
+        scope.callback(folder.release)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made in this block at its end, as a job that never ends must."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -14,54 +14,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.periods import first_day_of, period_start
 from tallyhouse.sources import files
-
-PERIOD = "period"
+from tallyhouse.sources.partitioning import PERIOD, Partitioning, period_of
 
 _WRITES = "v[0-9]*"
 
-# Spark's folder name for a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Splits a table by the day, month or quarter of a time column."""
-
-    column: str
-    grain: str
-
-    def period(self) -> Column:
-        """The first date of a row's partition; null for a row without a time."""
-        return period_start(self.column, self.grain)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows that carry their period for writing.
-
-        Each task writes a file per period that it holds. For months that is cheaper than a
-        shuffle. Days are so many that they are gathered first, by a rebalance, which unlike a
-        repartition splits a large day over many tasks.
-        """
-        return rows.hint("rebalance", PERIOD) if self.grain == "day" else rows
-
-    def periods_of(self, rows: DataFrame) -> set[date | None]:
-        """The partitions that `rows` fall into. The calendar bounds their number."""
-        return {period for (period,) in rows.select(self.period()).distinct().collect()}
-
-    def periods_holding(self, days: Iterable[date | None]) -> set[date | None]:
-        """The partitions that some dates fall into."""
-        return {day and first_day_of(day, self.grain) for day in days}
-
-
-def _period_of(folder: str) -> date | None:
-    _, found, label = folder.rpartition(f"/{PERIOD}=")
-    return date.fromisoformat(label) if found and label != _NULL_PARTITION else None
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -81,7 +42,7 @@ class VersionedTable:
 
     def folders(self) -> list[tuple[date | None, str]]:
         """The period and the location of each folder of the current table."""
-        return [(_period_of(name), f"{self.path}/{name}") for name in self._head()["folders"]]
+        return [(period_of(name), f"{self.path}/{name}") for name in self._head()["folders"]]
 
     def schema(self) -> StructType:
         """The columns of the current table."""
@@ -95,7 +56,7 @@ class VersionedTable:
         names = head["folders"]
         if periods is not None:
             wanted = set(periods)
-            names = [name for name in names if _period_of(name) in wanted]
+            names = [name for name in names if period_of(name) in wanted]
         reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
         return reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
 
@@ -113,9 +74,11 @@ class VersionedTable:
     ) -> None:
         """Add `rows`, and in the same step drop the stored rows of the periods in `replacing`."""
         head, dropped = self._head(), set(replacing)
-        kept = [name for name in head["folders"] if _period_of(name) not in dropped]
+        kept = [name for name in head["folders"] if period_of(name) not in dropped]
         if kept and dict(rows.dtypes) != dict(self.read(periods=()).dtypes):
             raise ValueError(f"the rows to add do not have the columns of {self.path}")
+        if head["folders"] and head["partitioning"] != repr(self.partitioning):
+            raise ValueError(f"{self.path} was written with {head['partitioning']}")
         self._commit(head, rows, kept, progress, ())
 
     def all_writes(self) -> str:
@@ -151,6 +114,7 @@ class VersionedTable:
             "version": version,
             "progress": head["progress"] if progress is None else progress,
             "folders": kept + self._folders_in(name),
+            "partitioning": repr(self.partitioning),
             "schema": rows.schema.jsonValue(),
         }
         commit_path = f"{self.path}/_commits/{version:012d}.json"

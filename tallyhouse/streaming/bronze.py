@@ -10,7 +10,7 @@ from tallyhouse.operators.records import conform_with_rescue
 from tallyhouse.schemas import schema_of
 from tallyhouse.sources.batches import BatchTable
 from tallyhouse.sources.landing import read_records, stream_file_paths
-from tallyhouse.streaming.running import start
+from tallyhouse.streaming.running import start, start_batches
 
 _ORIGIN = schema_of(file_name=StringType())
 _RESCUE = schema_of(num_rescued=IntegerType(), rescued_data=StringType())
@@ -39,7 +39,7 @@ def land_csv_files(
             table.write(conform_with_rescue(read_records(table.spark, *paths), declared), batch_id)
 
     files = stream_file_paths(table.spark, folder, max_files_per_batch)
-    return start(files.writeStream.foreachBatch(land), table.path, every)
+    return start_batches(files, table.path, land, every)
 
 
 def relay(stream: DataFrame, path: str, every: timedelta | None = None) -> StreamingQuery:

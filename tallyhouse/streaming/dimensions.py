@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.history import first_sightings, with_validity
 from tallyhouse.operators.pricing import latest_closes
+from tallyhouse.sources.lookups import key_set
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.running import start_updating
 
@@ -24,7 +25,7 @@ def maintain_history(
         if not table.exists():
             table.replace(with_validity(first_sightings(batch)), progress=batch_id)
             return
-        stored, users = table.read(), batch.select("user_id").distinct()
+        stored, users = table.read(), key_set(batch, "user_id")
         known = stored.join(users, "user_id", "left_semi").select(*batch.columns)
         rebuilt = with_validity(first_sightings(batch.unionByName(known)))
         untouched = stored.join(users, "user_id", "left_anti")

@@ -13,7 +13,8 @@ from tallyhouse.operators.pricing import (
     with_transaction_date,
     with_usd_amount,
 )
-from tallyhouse.sources.versioned import Partitioning, VersionedTable
+from tallyhouse.sources.partitioning import Partitioning
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.running import start_updating
 
 _TRADE = ("transaction_id", "transaction_date", "source_currency", "source_amount")

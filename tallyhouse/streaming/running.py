@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.versioned import VersionedTable
 
 FIVE_MINUTES = timedelta(minutes=5)
@@ -27,6 +28,18 @@ def start(writer: DataStreamWriter, table_path: str, every: timedelta | None) ->
     return writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
 
 
+def start_batches(
+    stream: DataFrame, table_path: str, handle: BatchHandler, every: timedelta | None
+) -> StreamingQuery:
+    """Start a query that passes each batch to `handle`, which must be safe to replay."""
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(handle_and_tidy_up), table_path, every)
+
+
 def start_updating(
     stream: DataFrame, table: VersionedTable, update: BatchHandler, every: timedelta | None
 ) -> StreamingQuery:
@@ -39,7 +52,7 @@ def start_updating(
         if table.progress() != batch_id:
             update(batch, batch_id)
 
-    return start(stream.writeStream.foreachBatch(update_once), table.path, every)
+    return start_batches(stream, table.path, update_once, every)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -17,8 +17,10 @@ from tallyhouse.functions.periods import floor_hour
 from tallyhouse.operators.enrichment import LEVEL, completed, enrich
 from tallyhouse.schemas import ENRICHED_TRANSACTIONS, STAGED_TRANSACTIONS
 from tallyhouse.sources.batches import BatchTable
-from tallyhouse.sources.versioned import Partitioning, VersionedTable
-from tallyhouse.streaming.running import start, start_updating
+from tallyhouse.sources.lookups import key_set
+from tallyhouse.sources.partitioning import Partitioning
+from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.streaming.running import start_batches, start_updating
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,10 @@ def enrich_stream(
     def append(batch: DataFrame, batch_id: int) -> None:
         table.write(dimensions.enrich(batch), batch_id)
 
-    return start(transactions.writeStream.foreachBatch(append), table.path, every)
+    return start_batches(transactions, table.path, append, every)
 
 
-def deliveries_table(spark: SparkSession, path: str, grain: str = "month") -> BatchTable:
+def deliveries_table(spark: SparkSession, path: str, grain: str = "day") -> BatchTable:
     """The table that `drop_redeliveries` fills."""
     return BatchTable(spark, path, STAGED_TRANSACTIONS, Partitioning("created_at", grain))
 
@@ -65,21 +67,23 @@ def drop_redeliveries(
 ) -> StreamingQuery:
     """Append each distinct delivery once. A correction differs somewhere, and so gets through.
 
-    A repeat has the time and the id of its original. So a batch is compared only with the stored
-    periods that it falls into, and within them only with the rows of its own ids.
+    A repeat has the time of its original, so a batch is compared only with the stored periods that
+    it falls into. Their rows are sifted by a hash first, and only the matches compared in full.
     """
     columns = table.schema.names
+    row_hash = F.xxhash64(*columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if batch_id > 0:
             stored = table.read_before(batch_id, table.partitioning.periods_of(batch))
-            seen = stored.join(batch.select("transaction_id"), "transaction_id", "left_semi")
+            hashes = key_set(batch, row_hash.alias("hash"))
+            seen = stored.join(hashes, row_hash == F.col("hash"), "left_semi")
             same = [fresh[name].eqNullSafe(seen[name]) for name in columns]
             fresh = fresh.join(seen, same, "left_anti")
         table.write(fresh, batch_id)
 
-    return start(transactions.select(*columns).writeStream.foreachBatch(append), table.path, every)
+    return start_batches(transactions.select(*columns), table.path, append, every)
 
 
 def maintain_hourly_volume(

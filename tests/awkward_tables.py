@@ -166,8 +166,8 @@ def _files(random: Random, names: list[str]) -> list[tuple]:
         lines = [",".join(header)]
         for _ in range(0 if "only" in file_name else 120):
             fields = [_field(random, name.lower()) for name in header]
-            shapes = [fields] * 15 + [fields[:2], [*fields, "x"], [*fields, ""], header, [""], [" "]]
-            lines.append(",".join(random.choice(shapes)))
+            odd_lines = [fields[:2], [*fields, "x"], [*fields, ""], header, [""], [" "]]
+            lines.append(",".join(random.choice([fields] * 15 + odd_lines)))
         rows += [(file_name, 5 + 2 * index, line) for index, line in enumerate(lines)]
     random.shuffle(rows)
     return rows

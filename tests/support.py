@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_TABLES
+from tallyhouse.sources.lookups import BROADCAST_LIMIT_SETTING
+
+# Makes every table count as too large to broadcast.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
 
 
 def at(text: str) -> datetime:
@@ -118,11 +122,14 @@ def physical_plan(frame: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change some session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -147,11 +147,12 @@ def test_bronze_holds_every_delivered_value(spark, awkward_dir, query, archive,
 
 
 def test_an_export_comes_back_unchanged_and_a_reload_leaves_one_copy(spark, warehouse, tmp_path):
-    levels = [" a ", "\t", '"', "a,b", "\\", '\\"', "a\nb", "a\r\nb\r", "#x", "null", "é" * 9000, None]
+    levels = [" a ", "\t", '"', "a,b", "\\", '\\"', "a\nb", "a\r\nb\r", "#x", "null", None]
+    levels.append("é" * 9000)
     records = [user(n, level, "2024-01-01 00:00:00.000001") for n, level in enumerate(levels)]
     users, export = raw(spark, "raw_users", *records, {}), str(tmp_path / "export")
+    write_export(users, export)
     for _ in range(2):
-        write_export(users, export)
         loaded = load_export(warehouse, export, RAW_USERS, USERS)
     assert loaded.schema == USERS
     assert_same_rows(loaded, users)
@@ -174,8 +175,8 @@ def test_symbols_are_exported_apart_and_can_be_combined_again(spark, warehouse,
     symbols = ["BTCUSDT", "btcusdt", "../é *", "X" * 400]
     candles = [candle("2024-01-01", math.nan, symbol=symbol) for symbol in [*symbols, "", None] * 2]
     export = tmp_path / "export"
-    write_export_by_symbol(raw(spark, "raw_rates", candle("2020-01-01", 1.0, 1, "OLD")), str(export))
-    write_export_by_symbol(raw(spark, "raw_rates", *candles), str(export))
+    for rows in ([candle("2020-01-01", 1.0, symbol="OLD")], candles):
+        write_export_by_symbol(raw(spark, "raw_rates", *rows), str(export))
 
     by_folder = [
         rows_of(read_export(spark, str(folder), CANDLES), "symbol", "close")
@@ -185,3 +186,10 @@ def test_symbols_are_exported_apart_and_can_be_combined_again(spark, warehouse,
     for _ in range(2):
         combine_rate_files(warehouse, str(export))
     assert_same_rows(warehouse.table(RAW_RATES), read_export(spark, str(export), CANDLES))
+
+
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_export_by_symbol(raw(spark, "raw_rates", candle("2024-01-01", 1.0)), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()

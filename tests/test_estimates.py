@@ -228,17 +228,18 @@ def test_the_forecast_beats_the_training_mean(spark, large_dir):
         large_dir,
     )
     training, june = totals[:-30], totals[-30:]
-    assert_same_rows(list(days[["day", "actual_count", "actual_usd"]].itertuples(index=False)), june)
+    assert_same_rows(days[["day", "actual_count", "actual_usd"]].itertuples(index=False), june)
     for place, measure in enumerate(["count", "usd"], start=1):
         actual, mean = days[f"actual_{measure}"], np.mean([day[place] for day in training])
         error = (days[f"forecast_{measure}"] - actual).abs().mean()
         assert error <= 0.7 * (mean - actual).abs().mean()
 
 
-def test_the_forecast_follows_weekdays_and_ignores_spikes_and_the_future(spark):
+def test_the_forecast_follows_weekdays_and_ignores_outliers_and_the_future(spark):
     days = [at("2024-04-01") + timedelta(offset) for offset in range(70)]
     rows = [(1, day, 10.0 if day.weekday() < 5 else 4.0, None) for day in days]
     rows += [(1, at("2024-04-17"), 1e6, None), (1, at("2024-06-04"), 1e9, None)]
+    rows += [(1, at("1970-01-01"), 5.0, None)]
     forecast = forecast_daily_volume(spark.createDataFrame(rows, FACT_SCHEMA), date(2024, 6, 3), 7)
     expected = [10.0] * 5 + [4.0] * 2
     assert [usd for _, usd in rows_of(forecast, "day", "forecast_usd")] == pytest.approx(expected)

@@ -96,6 +96,7 @@ def test_versions_tile_each_users_time_line(spark, users):
             assert all(earlier[2] == later[1] for earlier, later in pairwise(versions))
             assert versions[-1][2] is None
 
-    dated = {(str(u["user_id"]), u["updated_at"]) for u in users if u["user_id"] and u["updated_at"]}
+    keys = {(record["user_id"], record["updated_at"]) for record in users}
+    dated = {(str(user_id), updated_at) for user_id, updated_at in keys if user_id and updated_at}
     assert [version[:2] for version in backfilled] == sorted(dated)
     assert {version[:2] for version in snapshotted} <= dated

@@ -16,11 +16,10 @@ from tallyhouse.operators.ordering import (
     with_sort_order,
 )
 from tallyhouse.operators.trailing import trailing_totals
-from tests.support import assert_same_rows, at, physical_plan, rows_of, settings
+from tests.support import NO_BROADCAST, assert_same_rows, at, physical_plan, rows_of, settings
 
 START = at("1969-12-30")
 TICK = timedelta(microseconds=1)
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def some_instant(random: Random):
@@ -38,7 +37,8 @@ def test_neighbours_match_a_plain_sort(spark):
         for key, own in values.items()
         for row in zip(times[key], own, [*own[1:], None], [None, *own[:-1]], strict=True)
     ]
-    rows = spark.createDataFrame([row[:3] for row in expected], "key int, time timestamp, value int")
+    given = [row[:3] for row in expected]
+    rows = spark.createDataFrame(given, "key int, time timestamp, value int")
     rows = with_next(rows, "key", "time", {"next": "value"})
     assert_same_rows(with_previous(rows, "key", "time", {"previous": "value"}), expected)
 

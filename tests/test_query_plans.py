@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.queries import enrichment, kyc, quality, rates, reports, staging
-from tests.support import physical_plan, settings
+from tests.support import NO_BROADCAST, physical_plan, settings
 
 
 @pytest.fixture
@@ -13,7 +13,7 @@ def plan_of(spark, data_root):
     def plan(query, broadcast: bool = True) -> str:
         changes = {"spark.sql.maxMetadataStringLength": "2000"}
         if not broadcast:
-            changes["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+            changes |= NO_BROADCAST
         with settings(spark, changes):
             return physical_plan(query(spark, str(data_root / "sf0.001")))
 

@@ -1,6 +1,7 @@
 """Versioned tables, their catalog entries, and the jobs that change them in place."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,8 +17,15 @@ from tallyhouse.plans.dimensions import upsert_closes
 from tallyhouse.plans.incremental import append_newer, merge_facts, refresh_days
 from tallyhouse.plans.restatement import restate_levels, restate_rates
 from tallyhouse.plans.warehouse import BY_TRANSACTION_MONTH, FACTS, compact_facts
-from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tallyhouse.sources.versioned import PERIOD, Partitioning, VersionedTable
+from tallyhouse.sources.files import child_names
+from tallyhouse.sources.partitioning import PERIOD, Partitioning
+from tallyhouse.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
+from tallyhouse.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, candle, failing, raw, rows_of, settings, trade, user
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -91,6 +99,9 @@ def test_rows_of_another_shape_are_not_added(table, facts_of):
     table.replace(facts_of(trade(1, "2024-01-01")))
     with pytest.raises(ValueError, match="columns"):
         table.add(facts_of(trade(2, "2024-01-01")).drop("status"))
+    by_day = replace(table, partitioning=Partitioning("transaction_date", "day"))
+    with pytest.raises(ValueError, match="month"):
+        by_day.add(facts_of(trade(2, "2024-01-01")), replacing=[JANUARY])
 
 
 def test_a_table_can_lie_under_an_awkward_path(spark, tmp_path):
@@ -105,6 +116,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert folder.startswith(f"{shared.rstrip('/')}/example-")
 
 
+def test_a_scope_releases_only_its_own_scratch_folders(spark):
+    outer = materialize(spark.range(1), "outer")
+    with scratch_scope():
+        shared, _, inner = scratch_folder(spark, "inner").rpartition("/")
+        assert child_names(spark, shared, inner) == [inner]
+    assert child_names(spark, shared, inner) == []
+    assert outer.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -124,6 +144,15 @@ def test_appending_takes_only_newer_rows_and_rewrites_nothing(table, facts_of):
     assert set(before) < set(table.folders())
 
 
+def test_a_look_back_picks_up_late_rows_once(table, facts_of):
+    trades = [trade(1, "2024-02-01")]
+    append_newer(table, facts_of(*trades), run_no=1)
+    trades += [trade(2, "2024-02-01"), trade(3, "2024-01-30"), trade(4, "2024-01-29 23:59")]
+    for run_no in (2, 3):
+        append_newer(table, facts_of(*trades), run_no, look_back=timedelta(days=2))
+    assert rows_of(table.read(), "transaction_id", "run_no") == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_merging_inserts_moves_and_deletes_by_id(spark, table, dimensions):
     first = [trade(1, "2024-01-01"), trade(2, "2024-02-01"), trade(3, None)]
     merge_facts(table, load(spark, *first), *dimensions, run_no=1)
@@ -176,8 +205,8 @@ def test_a_late_version_relevels_only_its_facts(spark, table, facts_of):
     repeated = trade(2, "2024-02-05")
     table.replace(facts_of(trade(1, "2024-01-05"), repeated, repeated, trade(3, "2024-03-05")))
     before = table.folders()
-    versions = [user(1, "L0", "2023-01-01"), user(1, "L1", "2024-02-01"), user(1, None, "2024-03-01")]
-    history = history_of(spark, *versions)
+    versions = {"2023-01-01": "L0", "2024-02-01": "L1", "2024-03-01": None}
+    history = history_of(spark, *(user(1, level, since) for since, level in versions.items()))
     assert ids(restate_levels(table, history)) == [2, 2, 3]
     levels = [(1, "L0"), (2, "L1"), (2, "L1"), (3, None)]
     assert rows_of(table.read(), "transaction_id", LEVEL) == levels

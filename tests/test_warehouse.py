@@ -13,7 +13,7 @@ from tallyhouse.plans.daily_run import BRONZE, TEST_REPORT, Landing, run_daily
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import ATTEMPTS
 from tallyhouse.sources.catalog import Warehouse
-from tests.support import assert_same_rows, candle, raw, rows_of
+from tests.support import assert_same_rows, candle, raw, rows_of, trade
 
 TRANSACTION_HEADER = "txn_id,user_id,source_currency,source_amount,created_at,status"
 USER_HEADER = "user_id,kyc_level,updated_at"
@@ -65,7 +65,7 @@ def test_the_legacy_view_states_the_legacy_rules(spark, awkward_dir, warehouse):
     assert dict(warehouse.table(layers.FACTS).dtypes)["amount_usd"] == "float"
 
 
-def test_the_daily_job_survives_a_stop_and_takes_new_files(landing, warehouse, deliver, monkeypatch):
+def test_a_daily_run_survives_a_stop_and_takes_new_files(landing, warehouse, deliver, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
 
@@ -113,6 +113,15 @@ def test_the_commands_lead_from_a_download_to_compact_facts(spark, landing, ware
     assert rows_of(warehouse.table(layers.FACTS), "amount_usd") == [(60.0,)]
 
 
+def test_the_stream_command_enriches_from_the_daily_runs_dimensions(spark, landing, warehouse):
+    run_daily(landing, warehouse)
+    feed, output = (f"{warehouse.root}-{name}" for name in ("feed", "enriched"))
+    raw(spark, "raw_transactions", trade(5, "2024-01-05 10:59", 3.0, "BTC")).write.parquet(feed)
+    folders = ["--warehouse", warehouse.root, "--transactions", feed, "--output", output]
+    assert cli.main(["enrich-stream", *folders, "--cadence", "until-done"]) == 0
+    assert rows_of(spark.read.parquet(output), LEVEL, "amount_usd") == [("L0", 150.0)]
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "completed_by_kyc" in capsys.readouterr().out
