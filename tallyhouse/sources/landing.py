@@ -86,7 +86,7 @@ def archived_headers(archive: DataFrame) -> DataFrame:
 
 
 def archived_records(archive: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The records of a line archive, read without restoring its files."""
+    """The records of a line archive, read in place. Pass its `archived_headers` if at hand."""
     lines = archive.join(archived_headers(archive) if headers is None else headers, "file_name")
     is_record = (F.col("line_no") > F.col("header_no")) & F.col("line").rlike(_NOT_BLANK)
     return _as_records(lines.where(is_record))

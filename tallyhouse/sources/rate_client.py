@@ -24,6 +24,9 @@ CANDLES_PER_PAGE = 1000
 MAX_ATTEMPTS = 5
 EXPONENTIAL_BACKOFF_STATUSES = (200, 429)
 
+# This many attempts in a row without any answer mean that the service is out of reach.
+_SILENT_AFTER_ATTEMPTS = 2 * MAX_ATTEMPTS
+
 Page = tuple[str, int, int]
 Attempt = tuple[str, int, int, int, int | None, str | None]
 
@@ -64,11 +67,22 @@ class RateClient:
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, pages: Iterable[Page]) -> Iterator[Attempt]:
-        """Try each (symbol, start_ms, end_ms) page, and yield every attempt as a log row."""
+        """Try each (symbol, start_ms, end_ms) page, and yield every attempt as a log row.
+
+        If the service has gone silent, the remaining pages are not tried. They are missing from
+        the log, which reports them as failed, instead of costing minutes of timeouts each.
+        """
+        unanswered = 0
         for page in pages:
-            yield from self._fetch_page(*page)
+            if unanswered >= _SILENT_AFTER_ATTEMPTS:
+                return
+            for attempt, status, body in self._try_page(*page):
+                unanswered = unanswered + 1 if status is None else 0
+                yield *page, attempt, status, body
 
-    def _fetch_page(self, symbol: str, start_ms: int, end_ms: int) -> Iterator[Attempt]:
+    def _try_page(
+        self, symbol: str, start_ms: int, end_ms: int
+    ) -> Iterator[tuple[int, int | None, str | None]]:
         query = {
             "symbol": symbol,
             "interval": "1h",
@@ -82,11 +96,11 @@ class RateClient:
                 status, body = self.transport(url, self.timeout_seconds)
             except UnknownHost:
                 # Back-off relieves the service. A cluster without a route to it should just fail.
-                yield symbol, start_ms, end_ms, attempt, None, None
+                yield attempt, None, None
                 continue
             except (OSError, HTTPException):
                 status, body = None, None
-            yield symbol, start_ms, end_ms, attempt, status, body
+            yield attempt, status, body
             if status == 200 and _holds_candles(body):
                 self.sleep(self.pause_seconds)
                 return

@@ -11,7 +11,7 @@ A table has one writer at a time. Nothing is ever deleted here; see `superseded_
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,10 @@ from tallyhouse.sources.partitioning import PERIOD, Partitioning, period_of
 _WRITES = "v[0-9]*"
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table at `path` whose changes take effect whole or not at all."""
@@ -46,13 +50,11 @@ class VersionedTable:
 
     def schema(self) -> StructType:
         """The columns of the current table."""
-        return self.read(periods=()).schema
+        return StructType.fromJson(self._written_head()["schema"])
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of some. Later commits do not alter them."""
-        head = self._head()
-        if head["version"] == 0:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+        head = self._written_head()
         names = head["folders"]
         if periods is not None:
             wanted = set(periods)
@@ -75,10 +77,10 @@ class VersionedTable:
         """Add `rows`, and in the same step drop the stored rows of the periods in `replacing`."""
         head, dropped = self._head(), set(replacing)
         kept = [name for name in head["folders"] if period_of(name) not in dropped]
-        if kept and dict(rows.dtypes) != dict(self.read(periods=()).dtypes):
+        if kept and _types(rows.schema) != _types(self.schema()):
             raise ValueError(f"the rows to add do not have the columns of {self.path}")
-        if head["folders"] and head["partitioning"] != repr(self.partitioning):
-            raise ValueError(f"{self.path} was written with {head['partitioning']}")
+        if head["folders"] and head["partitioning"] != self._partitioning_record():
+            raise ValueError(f"{self.path} is partitioned differently: {head['partitioning']}")
         self._commit(head, rows, kept, progress, ())
 
     def all_writes(self) -> str:
@@ -99,6 +101,15 @@ class VersionedTable:
             return {"version": 0, "progress": None, "folders": []}
         return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}"))
 
+    def _written_head(self) -> dict:
+        head = self._head()
+        if head["version"] == 0:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return head
+
+    def _partitioning_record(self) -> dict | None:
+        return asdict(self.partitioning) if self.partitioning else None
+
     def _commit(
         self,
         head: dict,
@@ -114,7 +125,7 @@ class VersionedTable:
             "version": version,
             "progress": head["progress"] if progress is None else progress,
             "folders": kept + self._folders_in(name),
-            "partitioning": repr(self.partitioning),
+            "partitioning": self._partitioning_record(),
             "schema": rows.schema.jsonValue(),
         }
         commit_path = f"{self.path}/_commits/{version:012d}.json"

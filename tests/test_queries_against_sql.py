@@ -1,12 +1,13 @@
 """Every query gives the result of its SQL statement, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.queries.listing import all_queries, sql_of
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, physical_plan, rows_of
 
 # The live download would call the real service. `test_rate_download` gives it a stand-in.
 QUERIES = {name: query for name, query in all_queries().items() if name != "candle_fetch_live"}
@@ -14,6 +15,7 @@ QUERIES = {name: query for name, query in all_queries().items() if name != "cand
 
 def check(spark, query, folder):
     result = query(spark, folder)
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
     if statement := sql_of(query):
         assert_matches_sql(result, statement, folder)
     else:
@@ -30,7 +32,7 @@ def checks(request, spark, data_root, awkward_dir, tmp_path_factory):
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["tables"]): pool.submit(
             check, spark, QUERIES[case["name"]], folders[case["tables"]]

@@ -99,6 +99,18 @@ def test_a_refusal_is_an_answer_and_an_unknown_host_is_not(monkeypatch):
     assert [attempt[3:] for attempt in attempts] == [(number, None, None) for number in range(1, 6)]
 
 
+def test_one_silent_page_spares_the_others_but_a_silent_service_ends_the_download():
+    def transport(url, timeout):
+        if "SILENT" in url:
+            raise TimeoutError
+        return 200, "[]"
+
+    symbols = ["SILENT1", "BTCUSDT", "SILENT2", "SILENT3", "ETHUSDT"]
+    client = RateClient(transport=transport, sleep=lambda seconds: None)
+    attempts = client.fetch((symbol, 0, 1) for symbol in symbols)
+    assert {attempt[0] for attempt in attempts} == set(symbols[:-1])
+
+
 def test_ingestion_skips_incomplete_symbols_and_never_empties_the_table(spark, warehouse, tmp_path):
     endpoint = LiveEndpoint(RateClient(transport=service, sleep=lambda seconds: None))
     export = tmp_path / "export"
