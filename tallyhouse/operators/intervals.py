@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.lookups import as_lookup, broadcast_if_small, total_bytes
 
-# An event is compared with every version of its key, up to this many versions.
-MAX_PLAIN_VERSIONS = 64
+# No event is ever compared with more versions than this. Up to here, the comparisons cost less
+# than the further join that would avoid them.
+MAX_PLAIN_VERSIONS = 256
 
-_VERSIONS_PER_CELL = 4
+_VERSIONS_PER_CELL = 2
+_GRID = ("_grid_start", "_grid_end", "_cell_width")
 
 
 def in_force_at(instant: Column) -> Column:
@@ -26,40 +28,51 @@ def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, time
     * Small versions are broadcast. Otherwise both sides are shuffled by key, and adaptive
       execution splits the partitions of keys with very many events.
     * A key with many events and also many versions would make the join quadratic. So the time
-      lines of long histories are cut into cells of a few versions, and joined by key and cell.
+      lines of long histories are cut into cells of a few versions, and joined by key and cell. A
+      cell that catches a burst of changes is cut again, until no group is long.
     """
-    start = F.unix_micros("valid_from")
-    histories = versions.groupBy(key).agg(
-        F.count("*").alias("_versions"),
-        total_bytes(versions).alias("_bytes"),
-        F.min(start).alias("_grid_start"),
-        F.max(start).alias("_grid_end"),
-    )
-    is_long = F.col("_versions") > MAX_PLAIN_VERSIONS
-    num_bytes, num_long = histories.agg(F.sum("_bytes"), F.count_if(is_long)).first()
-
     output = [*events.columns, *(name for name in versions.columns if name != key)]
-    matches = (F.col(key) == F.col("_version_key")) & in_force_at(F.col(time))
-    if num_long:
-        grids = as_lookup(_grids(histories.where(is_long), key), "grids")
-        end = F.coalesce(F.unix_micros("valid_to"), F.col("_grid_end"))
-        cells = F.explode(F.sequence(_cell(start), _cell(end)))
-        versions = versions.join(grids, key, "left").withColumn("_version_cell", cells)
-        events = events.join(grids, key, "left").withColumn("_cell", _cell(F.unix_micros(time)))
-        matches &= F.col("_cell") == F.col("_version_cell")
-    versions = broadcast_if_small(versions.withColumnRenamed(key, "_version_key"), num_bytes)
-    return events.join(versions, matches, "left").select(*output)
-
-
-def _grids(histories: DataFrame, key: str) -> DataFrame:
-    """Per key, the span of its changes and the width of its cells."""
-    width = (F.col("_grid_end") - F.col("_grid_start")) / F.col("_versions") * _VERSIONS_PER_CELL
-    return histories.select(
-        key, "_grid_start", "_grid_end", (F.floor(width) + 1).alias("_cell_width")
+    versions = versions.withColumn("_change", F.unix_micros("valid_from"))
+    keys = [key]
+    while True:
+        groups = _measure_groups(versions, keys)
+        num_bytes, num_long = groups.agg(F.sum("bytes"), F.count_if("is_long")).first()
+        if not num_long:
+            break
+        grids = as_lookup(groups.where("is_long").select(*keys, *_GRID), "grids")
+        cell = f"_cell_{len(keys)}"
+        versions = _spread_over_cells(versions.join(grids, keys, "left"), cell).drop(*_GRID)
+        events = events.join(grids, keys, "left")
+        events = events.withColumn(cell, _cell_of(F.unix_micros(time))).drop(*_GRID)
+        keys.append(cell)
+
+    versions = versions.withColumnsRenamed({name: f"_version_{name}" for name in keys})
+    matches = [F.col(name) == F.col(f"_version_{name}") for name in keys]
+    matches.append(in_force_at(F.col(time)))
+    return events.join(broadcast_if_small(versions, num_bytes), matches, "left").select(*output)
+
+
+def _measure_groups(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of versions: its size, whether it is long, and the grid that would cut it up."""
+    count, first, last = F.count("*"), F.min("_change"), F.max("_change")
+    return versions.groupBy(*keys).agg(
+        total_bytes(versions.drop("_change")).alias("bytes"),
+        ((count > MAX_PLAIN_VERSIONS) & (first < last)).alias("is_long"),
+        first.alias("_grid_start"),
+        last.alias("_grid_end"),
+        (F.floor((last - first) / count * _VERSIONS_PER_CELL) + 1).alias("_cell_width"),
     )
 
 
-def _cell(instant: Column) -> Column:
-    """The cell of an instant. The outer cells are open-ended; a key without a grid has one."""
+def _spread_over_cells(versions: DataFrame, cell: str) -> DataFrame:
+    """Repeat each version in every cell that it reaches. It is a change only in the first."""
+    first = _cell_of(F.col("_change"))
+    last = _cell_of(F.coalesce(F.unix_micros("valid_to"), F.col("_grid_end")))
+    spread = versions.withColumn(cell, F.explode(F.sequence(first, last)))
+    return spread.withColumn("_change", F.when(F.col(cell) == first, F.col("_change")))
+
+
+def _cell_of(instant: Column) -> Column:
+    """The cell of an instant. The outer ones are open-ended; without a grid or instant it is 0."""
     on_grid = F.least(F.greatest(instant, F.col("_grid_start")), F.col("_grid_end"))
     return F.coalesce(F.floor((on_grid - F.col("_grid_start")) / F.col("_cell_width")), F.lit(0))

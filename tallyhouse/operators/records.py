@@ -72,15 +72,13 @@ def conform_with_rescue(records: DataFrame, schema: StructType) -> DataFrame:
     `rescued_data` is a JSON array of the values that found no place, each with its column name,
     or null if there are none. `num_rescued` counts them.
     """
-    rescued = F.col("_rescued")
+    # Counting is cheap, so the entries are put together only for the few lines that have any.
+    num_delivered = F.size(F.array_remove("fields", ""))
+    num_placed = sum(F.col(name).isNotNull().cast("int") for name in schema.names)
     entries = F.array_compact(F.concat(_misfits(schema), _strays(schema)))
-    rows = _with_values(records, schema).withColumn("_rescued", entries)
-    return rows.select(
-        "file_name",
-        *schema.names,
-        F.size(rescued).alias("num_rescued"),
-        F.when(F.size(rescued) > 0, F.to_json(rescued)).alias("rescued_data"),
-    )
+    rows = _with_values(records, schema).withColumn("num_rescued", num_delivered - num_placed)
+    rescued_data = F.when(F.col("num_rescued") > 0, F.to_json(entries)).alias("rescued_data")
+    return rows.select("file_name", *schema.names, "num_rescued", rescued_data)
 
 
 def rescue_summary(landed: DataFrame) -> DataFrame:

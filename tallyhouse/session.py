@@ -22,7 +22,10 @@ DEFAULT_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was created elsewhere. All periods are UTC, so its zone must be."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in DEFAULT_SETTINGS.items():
+    # Spark would list landed files and day partitions with one task each, up to ten thousand.
+    listing_tasks = max(32, spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for name, value in (DEFAULT_SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -88,7 +88,7 @@ def _users(random: Random, count: int) -> list[tuple]:
 
 
 def _extracts(random: Random) -> list[tuple]:
-    flips = [(1, random.choice(LEVELS), None, _busy_instant(random)) for _ in range(400)]
+    flips = [(1, random.choice(LEVELS), None, _busy_instant(random)) for _ in range(500)]
     dates = [date(2023, 12, 30), date(2024, 2, 1), date(2024, 4, 1), date(2024, 6, 1)]
     rows = [(*row, random.choice(dates)) for row in _users(random, 350) + flips]
     return [*rows, (None, "L0", None, None, date(2024, 5, 1))]

@@ -62,10 +62,10 @@ def test_the_point_in_time_join_matches_a_search(spark, changes):
     random = Random(2)
     starts = {
         key: sorted({some_instant(random) for _ in range(size)})
-        for key, size in {1: 1, 2: 5, 3: 900}.items()
+        for key, size in {1: 1, 2: 5, 3: 3000}.items()
     }
-    starts[4] = [START + index * TICK for index in range(200)]
-    assert len(starts[3]) > MAX_PLAIN_VERSIONS
+    starts[4] = [at("1950-01-01"), *(START + index * TICK for index in range(600))]
+    assert min(len(starts[3]), len(starts[4])) > MAX_PLAIN_VERSIONS
     versions = [
         (key, start, end)
         for key, own in starts.items()
@@ -90,19 +90,19 @@ def test_the_point_in_time_join_matches_a_search(spark, changes):
         assert_same_rows(joined.drop("valid_to"), expected)
 
 
-def test_a_key_with_very_many_events_and_versions_is_not_paired_in_full(spark):
-    start = F.timestamp_seconds(F.col("id") * 10)
+def test_a_burst_of_events_and_versions_is_not_paired_in_full(spark):
+    # All but the first version, and all events, fall within two seconds.
+    number = F.col("id")
+    start = F.when(number == 0, -(10**15)).otherwise(number * 10)
     versions = spark.range(200_000).select(
         F.lit(1).alias("key"),
-        F.col("id").alias("version"),
-        start.alias("valid_from"),
-        (start + F.lit(timedelta(seconds=10))).alias("valid_to"),
-    )
-    events = spark.range(2_000_000).withColumns(
-        {"key": F.lit(1), "time": F.timestamp_seconds("id")}
+        number.alias("version"),
+        F.timestamp_micros(start).alias("valid_from"),
+        F.timestamp_micros(number * 10 + 10).alias("valid_to"),
     )
+    events = spark.range(2_000_000).withColumns({"key": F.lit(1), "time": F.timestamp_micros("id")})
     joined = join_version_in_force(events, versions, "key", "time")
-    assert joined.where(F.col("version") == F.floor(F.col("id") / 10)).count() == 2_000_000
+    assert joined.where(F.col("version") == F.floor(number / 10)).count() == 2_000_000
 
 
 def test_a_shuffled_join_splits_the_partition_of_a_hot_key(spark):
