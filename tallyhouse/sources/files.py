@@ -53,6 +53,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name, which must be unused."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that lasts until it is released or the application ends."""
 

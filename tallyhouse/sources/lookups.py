@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tallyhouse.sources.scratch import materialize
 
@@ -13,7 +13,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the rows' size in memory: a word per column and one more, plus all text."""
-    varying = (StringType, ArrayType, StructType)
+    varying = (StringType, BinaryType, ArrayType, StructType)
     texts = [F.col(f.name).cast("string") for f in rows.schema if isinstance(f.dataType, varying)]
     return F.sum(F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1))
 
@@ -24,11 +24,16 @@ def broadcast_if_small(rows: DataFrame, num_bytes: int | None) -> DataFrame:
     return F.broadcast(rows) if (num_bytes or 0) <= limit else rows
 
 
-def measured_lookup(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`as_lookup`, and the size that it measured, which is 0 if there are no rows."""
+def materialize_measured(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Store `rows` and measure their `total_bytes` on the way, which are 0 if there are none."""
     size = Observation()
     stored = materialize(rows.observe(size, total_bytes(rows).alias("bytes")), label)
-    num_bytes = size.get["bytes"] or 0
+    return stored, size.get["bytes"] or 0
+
+
+def measured_lookup(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`as_lookup`, and the size that it measured, which is 0 if there are no rows."""
+    stored, num_bytes = materialize_measured(rows, label)
     return broadcast_if_small(stored, num_bytes), num_bytes
 
 

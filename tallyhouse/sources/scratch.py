@@ -1,9 +1,9 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,9 @@ _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", defau
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    """The checkpoint folder or, if none is set, one in the SQL warehouse, which is shared too."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch.tmp"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,10 +43,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and it shows the optimizer the true size, on which it decides whether
     the rows may be broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def keeps_only_its_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of DataFrames store its result, and then release its other scratch tables."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        folder = scratch_folder(rows.sparkSession, job.__name__.strip("_"))
+        with scratch_scope():
+            return _stored(job(*args, **kwargs), folder)
+
+    return run
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
