@@ -1,9 +1,10 @@
 """Converting legacy ARC archives to WARC 1.1.
 
 An ARC header line has only a URL, an address, a compact date, a media type and a length, and in
-version 2 five fields more. The rest of a WARC header is synthesised: an identifier from the record's
-place in its file, an ISO timestamp, a record type from the URL and the content, and SHA-256 digests.
-Payloads that were captured before are not stored again, but become `revisit` records.
+version 2 five fields more. The rest of a WARC header is synthesised: an identifier from the
+record's place in its file, an ISO timestamp, a record type from the URL and the content, and
+SHA-256 digests. Payloads that were captured before are not stored again, but become `revisit`
+records.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +35,10 @@ def convert(
     """Convert (archive, content) ARC files into `.warc.gz` files in the new `folder`.
 
     A file description becomes `warcinfo`, an HTTP capture `response`, and any other `resource`. Of
-    whole captures with equal payloads of at least `min_revisit_bytes`, the first stays and the others
-    `revisit` it. `precedence`, a column over the rows of `parse_arc`, says which is first: by default
-    the earliest. Ties go by file and offset. A file that is given twice is converted twice.
+    whole captures with equal payloads of at least `min_revisit_bytes`, the first stays and the
+    others `revisit` it. `precedence`, a column over the rows of `parse_arc`, says which is first:
+    by default the earliest. Ties go by file and offset. A file that is given twice is converted
+    twice.
 
     A cut-off record is kept and marked as truncated, and an impossible date becomes the start of
     1970. Returns what was wrong with the input, as (archive, offset, problem) rows.

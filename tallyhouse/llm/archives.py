@@ -22,10 +22,11 @@ _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under a path or glob as (archive, content) rows.
 
-    A task holds one file's stored bytes at a time, and unpacks them record by record. So a file must
-    fit in an executor's memory, as the customary 100 MB of an ARC file does.
+    A task holds one file's stored bytes at a time, and unpacks them record by record. So a file
+    must fit in an executor's memory, as the customary 100 MB of an ARC file does.
     """
-    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive"), "content")
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("path").alias("archive"), "content")
 
 
 def parse_arc(files: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def parse_warc(files: DataFrame) -> DataFrame:
 def write_records(
     records: DataFrame, folder: str, extension: str, preamble: bytes = b"", level: int = 1
 ) -> None:
-    """Write the binary column `record` to a new folder: a file per partition, a gzip member per row.
+    """Write the binary `record`s to a new folder: a file per partition, a gzip member per row.
 
     Each file opens with `preamble`, if there is one. `level` is zlib's effort, from 1 to 9.
     """

@@ -109,7 +109,8 @@ def _token_bytes(definition: str) -> pa.Array:
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cut before white space that follows something else: no match of the split pattern spans that.
 
-    Where the character before might be white space beyond ASCII, the cut is left out, which is safe.
+    Where the character before might be white space beyond ASCII, the cut is left out, which is
+    safe.
     """
     space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1

@@ -66,7 +66,8 @@ def cycle_schedules(
     sources = docs.select("source").distinct().withColumn("order", order)
     choices = F.array(*(F.lit([float(weight) for weight in weights]) for weights in schedules))
     turn = ((F.col("rank") - 1) % len(schedules)).cast("int")
-    return with_sort_order(sources, "order", "rank").select("source", choices[turn].alias("weights"))
+    ranked = with_sort_order(sources, "order", "rank")
+    return ranked.select("source", choices[turn].alias("weights"))
 
 
 def mix(
@@ -104,7 +105,8 @@ def mix(
 
 def _with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
     other = sources.withColumnRenamed("source", "same_source")
-    return rows.join(other, F.col("source").eqNullSafe(F.col("same_source")), how).drop("same_source")
+    same = F.col("source").eqNullSafe(F.col("same_source"))
+    return rows.join(other, same, how).drop("same_source")
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:

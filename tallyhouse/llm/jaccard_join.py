@@ -5,11 +5,11 @@ every overlap. A row of size s needs an overlap of at least `threshold * s` with
 that bound discards most of the product before it is formed:
 
 1. Equal rows collapse into one class, represented by its least document.
-2. One block of the columns is counted over all rows. A row with too many n-grams there that no other
-   row has cannot reach the bound. Most rows end here.
-3. The others keep only their shared columns, rarest first. Two rows can reach the bound only if they
-   meet within the first `s - bound + 1` columns of both, their *lead*. Boilerplate sorts last, so
-   it alone brings no rows together.
+2. One block of the columns is counted over all rows. A row with too many n-grams there that no
+   other row has cannot reach the bound. Most rows end here.
+3. The others keep only their shared columns, rarest first. Two rows can reach the bound only if
+   they meet within the first `s - bound + 1` columns of both, their *lead*. Boilerplate sorts last,
+   so it alone brings no rows together.
 4. Rows that look alike form a family, cut into tiles of bounded size. A row travels to the tiles
    that its lead meets, and each pair of tiles is multiplied by one task, column block by block.
 

@@ -1,11 +1,11 @@
 """Removing repeated runs of lines, found by winnowing (Schleimer et al., 2003).
 
-In every window of `min_run` line hashes, the least is selected as a fingerprint. Any repeated run of
-that length is a window in each of its places, so all of them are guaranteed to select the same line.
-Only fingerprints selected more than once are looked at further. Their positions are joined and
-extended to both sides, and wherever a position grows into the same run as an earlier one, that run
-is deleted. Positions meet in an aggregate, never in pairs, so boilerplate that a third of the corpus
-carries costs no more than any other line.
+In every window of `min_run` line hashes, the least is selected as a fingerprint. Any repeated run
+of that length is a window in each of its places, so all of them are guaranteed to select the same
+line. Only fingerprints selected more than once are looked at further. Their positions are joined
+and extended to both sides, and wherever a position grows into the same run as an earlier one, that
+run is deleted. Positions meet in an aggregate, never in pairs, so boilerplate that a third of the
+corpus carries costs no more than any other line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +45,9 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """The maximal repeated runs as (doc_id, start, end) line numbers, from 0 and without `end`.
 
     A line is repeated if it lies among `min_run` successive lines that also start earlier: in a
-    document with a smaller id, or further up in its own. Lines are compared by 64-bit hashes, without
-    the white space around them. Blank lines neither count nor interrupt, and go with a run that
-    encloses them.
+    document with a smaller id, or further up in its own. Lines are compared by 64-bit hashes,
+    without the white space around them. Blank lines neither count nor interrupt, and go with a run
+    that encloses them.
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")
@@ -80,7 +80,7 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(hashes: DataFrame, min_run: int) -> DataFrame:
-    """One row per selected line: its `fingerprint`, and the lines `around` that its windows span."""
+    """Per selected line: its `fingerprint`, and the lines `around` that its windows span."""
 
     def least_in_window(start: Column) -> Column:
         window = F.slice("lines", start, min_run)["hash"]
@@ -94,7 +94,8 @@ def _fingerprints(hashes: DataFrame, min_run: int) -> DataFrame:
         )
 
     starts = F.sequence(F.lit(1), F.size("lines") - (min_run - 1))
-    selected = F.transform(F.array_distinct(F.transform(starts, least_in_window)), with_surroundings)
+    minima = F.array_distinct(F.transform(starts, least_in_window))
+    selected = F.transform(minima, with_surroundings)
     return hashes.select("doc_id", F.inline(F.when(F.size("lines") >= min_run, selected)))
 
 

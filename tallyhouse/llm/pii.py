@@ -3,9 +3,9 @@
 Every token that looks like an identifier is a *mention* of an *instance*, its value. The one and
 the two words before a mention are its *patterns*. Instances that a fixed rule describes are the
 seeds. Scores then pass to and fro on the graph of patterns and instances: a pattern is as reliable
-for a kind as its instances are on average, and an instance is as likely as its best trusted pattern.
-So "call me on +44 ..." teaches that "call me on 020 ..." is a phone number as well, and that number
-may in turn reveal another pattern. Everything here is built-in Spark SQL.
+for a kind as its instances are on average, and an instance is as likely as its best trusted
+pattern. So "call me on +44 ..." teaches that "call me on 020 ..." is a phone number as well, and
+that number may in turn reveal another pattern. Everything here is built-in Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -54,10 +54,10 @@ class PiiFinder:
     def spans(self, docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
         """One row per find: doc_id, kind, start, end (code points), `learned` and `confidence`.
 
-        All matches of the fixed rules are returned, with confidence 1. Learned spans are added where
-        they overlap none of these. An instance that fits two kinds equally takes the last by name.
-        `seeds` may add known (kind, value) rows, also of new kinds. Null and empty texts have no
-        spans, and long ones are searched whole.
+        All matches of the fixed rules are returned, with confidence 1. Learned spans are added
+        where they overlap none of these. An instance that fits two kinds equally takes the last by
+        name. `seeds` may add known (kind, value) rows, also of new kinds. Null and empty texts have
+        no spans, and long ones are searched whole.
         """
         texts = one_row_per_id(docs.select("doc_id", "text"))
         matches = materialize(find_matches(texts, (*RULES, _IDENTIFIER)), "matches")
@@ -65,12 +65,12 @@ class PiiFinder:
         mentions = matches.where(is_mention).withColumn("instance", F.lower("value")).drop("kind")
         known = self._bootstrap(self._graph(texts, mentions), _seed_instances(mentions, seeds))
         best = F.max(F.struct("confidence", "kind")).alias("best")
-        known = known.groupBy("instance").agg(best).select("instance", "best.*")
+        known = lookup(known.groupBy("instance").agg(best).select("instance", "best.*"), "known")
 
         columns = "doc_id", "kind", "start", "end", "learned", "confidence"
         ruled = matches.where(~is_mention)
         ruled = ruled.withColumns({"learned": F.lit(False), "confidence": F.lit(1.0)})
-        learned = mentions.join(lookup(known, "known"), "instance").withColumn("learned", F.lit(True))
+        learned = mentions.join(known, "instance").withColumn("learned", F.lit(True))
         return _without_overlapping_learned(ruled.select(*columns).union(learned.select(*columns)))
 
     def redact(self, docs: DataFrame, placeholder: str = "<PII>") -> DataFrame:
@@ -86,7 +86,7 @@ class PiiFinder:
         return marked.select("doc_id", redacted.alias("text"))
 
     def _graph(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
-        """The (pattern, instance) edges of the patterns that could be trusted, with their `degree`."""
+        """The (pattern, instance) edges of patterns that could be trusted, with their `degree`."""
         words = F.col("words")
         last, before = (F.try_element_at(words, F.lit(place)) for place in (-1, -2))
         used = mentions.withColumn("words", _context_words("context")).where(last.isNotNull())
@@ -111,9 +111,8 @@ class PiiFinder:
             # Decimals add up to the same sum in any order.
             evidence = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
             reliability = (evidence / (F.col("degree") + self.doubt)).alias("confidence")
-            trusted = votes.agg(reliability, F.count("*").alias("support")).where(
-                (F.col("confidence") >= self.min_confidence) & (F.col("support") >= self.min_support)
-            )
+            scored = votes.agg(reliability, (F.count("*") >= self.min_support).alias("supported"))
+            trusted = scored.where("supported").where(F.col("confidence") >= self.min_confidence)
             trusted = lookup_if_any(trusted.select("pattern", "kind", "confidence"), "trusted")
             if trusted is None:
                 break
@@ -143,7 +142,7 @@ def _uses_in_corpus(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     pairs = worded.select(F.inline_outer(F.arrays_zip(before, "last")))
     pairs = pairs.join(lookup(endings, "pattern_endings"), "last", "left_semi")
     uses = pairs.select(_each_pattern(F.col("before"), F.col("last")))
-    uses = uses.join(lookup(patterns.select("pattern"), "candidate_patterns"), "pattern", "left_semi")
+    uses = uses.join(lookup(patterns.select("pattern"), "candidates"), "pattern", "left_semi")
     return uses.groupBy("pattern").agg(F.count("*").alias("uses"))
 
 

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Marks a fixed fifth of the documents, from which no model learns, so it can be tested there."""
+    """Marks a fixed fifth of the documents, which is kept from models so as to test them."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
@@ -42,7 +42,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language and its probability, by a model that never saw the held-out ones."""
+    """Every document's language and its probability, by a model that saw no held-out one."""
     docs = read_table(spark, data_dir, "documents")
     predicted = language_id.predict(docs, language_id.train(docs.where(~is_held_out())))
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
@@ -141,7 +141,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words lie in 50-word passages seen before, and a digest of the rest."""
+    """Per document: the words in 50-word passages seen before, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     kept = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(WORD), 0))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

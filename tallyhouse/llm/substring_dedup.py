@@ -57,7 +57,7 @@ def duplicate_spans(
     parser = _BlockParser(min_words, block_words)
     links = _links_to_references(texts, parser)
     schema = "doc_id long, start int, end int, window binary"
-    parsed = map_batches(_blocks_with_references(texts, links, parser), parser.parse, schema)
+    parsed = map_batches(_with_references(texts, links, parser), parser.parse, schema)
     parsed = materialize(parsed, "factors")
 
     at_boundaries = parsed.where(F.col("window").isNotNull())
@@ -89,7 +89,7 @@ def _links_to_references(texts: DataFrame, parser: "_BlockParser") -> DataFrame:
     return materialize(links.groupBy("doc_id", "block", *ref_block).agg(seeds), "links")
 
 
-def _blocks_with_references(texts: DataFrame, links: DataFrame, parser: "_BlockParser") -> DataFrame:
+def _with_references(texts: DataFrame, links: DataFrame, parser: "_BlockParser") -> DataFrame:
     """Per block with links: its text, its `linked` seeds, and its `references` in earlier texts."""
     linked = F.flatten(F.collect_list("seeds.at")).alias("linked")
     targets = links.groupBy("doc_id", "block").agg(linked)

@@ -25,7 +25,9 @@ CELLS = 256
 BLOCK_ROWS = 8192
 
 # One row per block of vectors. `lows` and `highs` bound each cell, dimension by dimension.
-APPROXIMATIONS = "block long, ids array<long>, cells binary, lows array<double>, highs array<double>"
+APPROXIMATIONS = (
+    "block long, ids array<long>, cells binary, lows array<double>, highs array<double>"
+)
 
 _QUERIES_PER_SCAN = 128
 
@@ -40,7 +42,7 @@ _WAVES = 2, 32
 
 
 def to_fixed_point(vectors: DataFrame, scale: int) -> DataFrame:
-    """The usable (vec_id, embedding) rows, with each component x as the integer floor(scale * x)."""
+    """The usable (vec_id, embedding) rows, with each component x as floor(scale * x)."""
     integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return vectors.where(_is_finite()).select("vec_id", integers.alias("embedding"))
 
@@ -72,7 +74,8 @@ def top_k(
     asking = asking.withColumn("block", _each_of(blocks))
     scanned = approximation_file(vectors, blocks, cells)
     scanned = scanned.withColumn("query_block", _each_of(query_blocks))
-    meetings = asking.groupBy("query_block", "block").cogroup(scanned.groupBy("query_block", "block"))
+    pair = "query_block", "block"
+    meetings = asking.groupBy(*pair).cogroup(scanned.groupBy(*pair))
     scan = partial(_scan_block, k=k, exclude_self=exclude_self)
     bounds = meetings.applyInArrow(
         lambda asked, block: scan(asked, block),

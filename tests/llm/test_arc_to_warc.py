@@ -28,7 +28,8 @@ def arc_record(url: str, date: str, block: bytes, extra: str = "") -> bytes:
 
 def description(version: int) -> bytes:
     extra = " 200 - - 0 a.arc" * (version == 2)
-    return arc_record("filedesc://a.arc", "19990101000000", b"%d 0 Origin\nURL ...\n" % version, extra)
+    block = b"%d 0 Origin\nURL ...\n" % version
+    return arc_record("filedesc://a.arc", "19990101000000", block, extra)
 
 
 def converted(spark, folder: Path, files: dict):
@@ -44,7 +45,8 @@ def test_both_versions_become_equivalent_records(spark, tmp_path):
     version_2 = [
         description(2),
         arc_record("http://a.example/", "20010203040506", HTTP + TRICKY, " 200 c0ffee - 77 a.arc"),
-        *(arc_record(f"http://{n}.example/", "20010101000000", HTTP, " 204 - - 0 a.arc") for n in "cd"),
+        arc_record("http://c.example/", "20010101000000", HTTP, " 204 - - 0 a.arc"),
+        arc_record("http://d.example/", "20010101000000", HTTP, " 204 - - 0 a.arc"),
     ]
     files = {"one.arc": version_1, "two.arc.gz": b"".join(map(gzip.compress, version_2))}
     with settings(spark, NO_BROADCAST):

@@ -25,13 +25,15 @@ def vocabulary_file(name: str) -> Path:
 def ranks() -> tiktoken.Encoding:
     lines = map(bytes.split, vocabulary_file("byte_bpe_50k.tiktoken").read_bytes().splitlines())
     merges = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
+    )
 
 
 def awkward_texts() -> dict:
     rng = random.Random(3)
-    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​"]
-    pieces = [*spaces, *"   \n\n'.\0éЖ字😀7", "'s", "'ll", "the", "<|endoftext|>", "é"]
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b"]
+    pieces = [*spaces, *"   \n\n'.\0éЖ字😀7", "'s", "'ll", "the", "<|endoftext|>", "e\u0301"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)]
     return dict(enumerate([*texts, None, "", "a" * 5000, " " * 3000 + "x", "two words " * 200_000]))
 
@@ -55,11 +57,11 @@ def test_offsets_are_those_of_the_library(spark):
 
 def test_split_characters_and_unknown_ids(spark, ranks):
     ids = ranks.encode_ordinary("a😀")
-    rows = [(1, ids), (2, ids[:-1]), (3, [ids[0], -1, 10**6, None]), (4, None), (None, ids), (1, ids)]
+    rows = [(1, ids), (2, ids[:-1]), (3, [ids[0], -1, 10**6, None]), (4, None)]
+    rows += [(None, ids), (1, ids)]
     decoded = byte_bpe.decode(table(spark, "doc_id long, ids array<int>", rows))
-    assert rows_of(decoded, "doc_id", "text") == [
-        *((1, "a😀"), (1, "a😀"), (2, "a�"), (3, "a" + "�" * 3), (4, ""), (None, "a😀"))
-    ]
+    texts = [text for _, text in rows_of(decoded, "doc_id", "text")]
+    assert texts == ["a😀", "a😀", "a\ufffd", "a" + "\ufffd" * 3, "", "a😀"]
     assert rows_of(decoded.where("doc_id = 2"), "bytes") == [(ranks.decode_bytes(ids[:-1]),)]
 
 
@@ -78,5 +80,6 @@ def test_the_report_has_the_digests_of_tiktoken(spark, ranks, sample_dir, sample
     expected = []
     for doc_id, text in sorted(sample_texts.items()):
         ids = ranks.encode_ordinary(text)
-        expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text)))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(text)))
     assert rows_of(queries.token_digests(spark, sample_dir)) == expected

@@ -25,7 +25,8 @@ def run_stages(spark, rows: list[tuple]) -> dict:
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     rng = random.Random(5)
     languages = {i: rng.choice(["aa", "bb"]) for i in range(60)}
-    texts = {i: sentence(rng, language, 20_000 if i == 9 else 60) for i, language in languages.items()}
+    texts = {i: sentence(rng, language, 60) for i, language in languages.items()}
+    texts[9] = sentence(rng, languages[9], 20_000)
     texts |= {100: None, 101: "", 102: "123 456", 103: texts[1].upper(), 104: f"{texts[2]} more"}
     rows = [(i, text, languages.get(i), ["x", "y", None][i % 3], None) for i, text in texts.items()]
     results = run_stages(spark, [*rows, rows[3], (None, texts[4], None, None, None)])

@@ -41,7 +41,8 @@ def assert_mix_meets_its_targets(report: list[tuple], rows: list[tuple]) -> None
     assert [row[0] for row in report] == sorted(source)
     for doc_id, words, source_size, target, words_taken, _ in report:
         name = source[doc_id]
-        assert (words, source_size, target) == (size[doc_id], totals[name], pytest.approx(targets[name]))
+        assert (words, source_size) == (size[doc_id], totals[name])
+        assert target == pytest.approx(targets[name])
         assert words_taken in (0, words, 2 * words, 3 * words)
         taken[name] += words_taken
     assert all(abs(taken[name] - targets[name]) <= largest[name] / 2 + 1e-6 for name in totals)

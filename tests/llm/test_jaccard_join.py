@@ -50,7 +50,8 @@ def mixed_texts() -> dict:
     lists += [drift[start : start + 80] for start in range(0, 120, 8)]
     lists += [boilerplate + prose(rng, rng.randrange(25)) for _ in range(40)]
     texts = [" ".join(words) for words in lists]
-    texts += [None, "", " \n", "a", "A\t", "a b", "a b c d", "a b c d e", "É", "é", "a " * 9, "a " * 5]
+    texts += [None, "", " \n", "a", "A\t", "a b", "a b c d", "a b c d e", "É", "é"]
+    texts += ["a " * 9, "a " * 5]
     rng.shuffle(texts)
     return dict(enumerate(texts, start=-10))
 
@@ -65,7 +66,8 @@ def test_components_and_link_counts_are_exact(spark, join):
 def test_pairs_link_the_representatives_of_different_sets(spark):
     rng = random.Random(5)
     texts = {i: " ".join(prose(rng, rng.randrange(1, 14), vocabulary=4)) for i in range(150)}
-    links, members = JaccardJoin(words=2, threshold=0.6, tile_rows=16).pairs(documents(spark, texts))
+    join = JaccardJoin(words=2, threshold=0.6, tile_rows=16)
+    links, members = join.pairs(documents(spark, texts))
     classes = [(row[0], row[3]) for row in brute_force(texts, 2, Fraction(3, 5))]
     assert rows_of(members) == classes
     sets = {class_id: shingles(texts[class_id], 2) for _, class_id in classes}

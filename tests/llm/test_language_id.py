@@ -87,7 +87,8 @@ def test_models_of_no_or_one_language(spark, rows, answer):
 def test_the_report_is_accurate_and_calibrated_when_held_out(spark, sample_dir, sample_documents):
     truth = {row["doc_id"]: row["lang"] for row in sample_documents}
     report = rows_of(queries.document_languages(spark, sample_dir))
-    assert [row[:2] for row in report] == [(i, zlib.crc32(b"%d" % i) % 5 == 0) for i in sorted(truth)]
+    folds = [(i, zlib.crc32(b"%d" % i) % 5 == 0) for i in sorted(truth)]
+    assert [row[:2] for row in report] == folds
     hits, scores = zip(*((name == truth[i], score) for i, held, name, score in report if held))
     assert np.mean(hits) >= 0.98
     assert np.mean(scores) == pytest.approx(np.mean(hits), abs=0.05)

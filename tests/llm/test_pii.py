@@ -44,8 +44,9 @@ def learned_values(spans, texts: dict) -> set[tuple]:
 
 
 def test_the_rules_match_what_their_plain_forms_match(spark):
-    pieces = ["a@b.c", "x.y_z@m-1.example.org", "10.0.0.255", "1.2.3.256", "0001.2.3.4", "+4", "9" * 25]
-    pieces += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0143", *"@.._-+ ( 07é😀\n"]
+    pieces = ["a@b.c", "x.y_z@m-1.example.org", "10.0.0.255", "1.2.3.256", "0001.2.3.4"]
+    pieces += ["4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0143"]
+    pieces += ["+4", "9" * 25, *"@.._-+ ( 07é😀\n"]
     rng = random.Random(1)
     texts = {i: "".join(rng.choices(pieces, k=rng.randrange(14))) for i in range(1500)}
     texts |= {-1: None, -2: "a@b.c_d@e.f", -3: "١٢٣.٤.٥.٦"}
@@ -56,9 +57,10 @@ def test_the_rules_match_what_their_plain_forms_match(spark):
 
 def test_very_long_runs_need_no_deep_stack_or_quadratic_time(spark):
     size = 200_000
-    texts = {1: "a" * size, 2: "1" * size, 3: "1 " * size, 4: "x@" + "b." * size, 5: "a@b.c " * 20_000}
-    found = PiiFinder().spans(documents(spark, texts))
-    assert rows_of(found.groupBy("doc_id", "kind").count()) == [(4, "email", 1), (5, "email", 20_000)]
+    texts = {1: "a" * size, 2: "1" * size, 3: "1 " * size, 4: "x@" + "b." * size}
+    texts[5] = "a@b.c " * 20_000
+    counts = PiiFinder().spans(documents(spark, texts)).groupBy("doc_id", "kind").count()
+    assert rows_of(counts) == [(4, "email", 1), (5, "email", 20_000)]
 
 
 def test_patterns_lead_to_identifiers_and_these_to_more_patterns(spark):
@@ -72,7 +74,8 @@ def test_patterns_lead_to_identifiers_and_these_to_more_patterns(spark):
     docs = documents(spark, texts)
     assert learned_values(PiiFinder(max_iterations=1).spans(docs), texts) == first_step
     with settings(spark, NO_BROADCAST):
-        assert learned_values(PiiFinder().spans(docs), texts) == first_step | {("phone", "555/0999")}
+        learned = learned_values(PiiFinder().spans(docs), texts)
+    assert learned == first_step | {("phone", "555/0999")}
 
 
 def test_given_seeds_teach_a_new_kind(spark):

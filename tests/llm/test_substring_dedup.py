@@ -29,12 +29,15 @@ def assert_spans_are_exact(spans, texts: dict, n: int) -> None:
     assert found == repeated_words(texts, n)
 
 
-@pytest.mark.parametrize(("n", "block_words", "vocabulary"), [(9, 7, 3), (12, 2048, 2), (1, 3, 900)])
+@pytest.mark.parametrize(
+    ("n", "block_words", "vocabulary"), [(9, 7, 3), (12, 2048, 2), (1, 3, 900)]
+)
 def test_chance_repeats_of_a_tiny_vocabulary(spark, n, block_words, vocabulary):
     rng = random.Random(n)
     texts = {i: " ".join(prose(rng, rng.randrange(60), vocabulary)) for i in range(-5, 75)}
     with settings(spark, NO_BROADCAST):
-        assert_spans_are_exact(duplicate_spans(with_odd_ids(spark, texts), n, block_words), texts, n)
+        spans = duplicate_spans(with_odd_ids(spark, texts), n, block_words)
+    assert_spans_are_exact(spans, texts, n)
 
 
 def test_copies_of_copies_and_a_passage_in_most_documents(spark):
@@ -42,7 +45,8 @@ def test_copies_of_copies_and_a_passage_in_most_documents(spark):
     passage, lists = prose(rng, 70), [prose(rng, 5000)]
     for _ in range(8):
         lists.append(edited(rng, rng.choice(lists), 40))
-    lists += [prose(rng, 30, 2) + passage[rng.randrange(30) :] + prose(rng, 30, 2) for _ in range(60)]
+    for _ in range(60):
+        lists.append(prose(rng, 30, 2) + passage[rng.randrange(30) :] + prose(rng, 30, 2))
     lists += [["same"] * 3000, ["same"] * 49, ["same"] * 2500, ["a", "b"] * 60, ["b", "a"] * 25]
     rng.shuffle(lists)
     texts = {i: rng.choice([" ", "\n", " \t"]).join(words) for i, words in enumerate(lists)}

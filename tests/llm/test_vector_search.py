@@ -50,7 +50,8 @@ def test_floats_and_unusable_vectors(spark):
 def test_fewer_vectors_than_asked_for(spark, count):
     vectors = [(i, [i, -1]) for i in range(count)]
     frame = table(spark, INTEGERS, vectors)
-    assert rows_of(top_k(frame, frame, 5, exclude_self=True)) == brute_force(vectors, vectors, 5, True)
+    found = top_k(frame, frame, 5, exclude_self=True)
+    assert rows_of(found) == brute_force(vectors, vectors, 5, exclude_self=True)
 
 
 def test_fixed_point_takes_the_floor(spark):
