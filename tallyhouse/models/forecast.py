@@ -10,8 +10,9 @@ from tallyhouse.sources.scratch import materialize
 
 _MEASURES = ("count", "usd")
 
-# With fewer weeks than this, a slope would be mostly noise, so the trend is flat.
-_LEAST_WEEKS_FOR_SLOPE = 4
+# The ridge penalty on the slope, in squared days. It halves a slope that rests on three weeks,
+# which is mostly noise, and takes about one percent off one that rests on three months.
+_SLOPE_PENALTY = 100.0
 
 
 def forecast_daily_volume(facts: DataFrame, first_day: date, num_days: int = 30) -> DataFrame:
@@ -61,7 +62,7 @@ def _weekday_factors(training: DataFrame) -> DataFrame:
 
 
 def _trend_lines(training: DataFrame, factors: DataFrame) -> DataFrame:
-    """Per measure, the least-squares line through the weeks' median levels.
+    """Per measure, the ridge-regression line through the weeks' median levels.
 
     Idle weeks are left out: they come from an outage or a stray early date, not from demand.
     """
@@ -74,7 +75,6 @@ def _trend_lines(training: DataFrame, factors: DataFrame) -> DataFrame:
         )
         .where(F.col("level") > 0)
     )
-    has_slope = F.count("level") >= _LEAST_WEEKS_FOR_SLOPE
-    intercept = F.when(has_slope, F.regr_intercept("level", "offset")).otherwise(F.avg("level"))
-    slope = F.when(has_slope, F.regr_slope("level", "offset")).otherwise(0.0)
+    slope = F.regr_sxy("level", "offset") / (F.regr_sxx("level", "offset") + _SLOPE_PENALTY)
+    intercept = F.avg("level") - slope * F.avg("offset")
     return weeks.groupBy("measure").agg(intercept.alias("intercept"), slope.alias("slope"))

@@ -10,10 +10,9 @@ from tallyhouse.sources.scratch import materialize, materialize_counted
 
 FEATURES = ("log_count", "mean_log_usd", "dollar_share")
 
-_CELLS_PER_DEVIATION = 20
-
-# The fit ends once no centre moves further than this.
-_SETTLED_DEVIATIONS = 0.005
+# The fit ends once no centre moves further than this, which is fine enough for tight groups too.
+_SETTLED_DEVIATIONS = 1e-8
+_MAX_ITERATIONS = 40
 
 # Below this, a feature's spread is only the noise of floating-point sums.
 _LEAST_DEVIATION = 1e-9
@@ -35,26 +34,19 @@ def trading_profiles(facts: DataFrame) -> DataFrame:
 def segment_users(facts: DataFrame, num_segments: int = 5, seed: int = 0) -> DataFrame:
     """Each user's trading profile and `segment`, by k-means on the standardized features.
 
-    The centres are fitted to a fine grid weighted by its users, whose size does not depend on
-    their number. Every user then joins the nearest centre. Segments are numbered from the least
-    frequent traders to the most frequent.
+    The centres are fitted to the distinct profiles, weighted by their users. Every user then joins
+    the nearest centre. Segments are numbered from the least frequent traders to the most frequent.
     """
     profiles = materialize(trading_profiles(facts), "profiles")
     position = _standardized(profiles)
-    cell = [F.floor(value * _CELLS_PER_DEVIATION) for value in position]
-    grid, num_cells = materialize_counted(
-        profiles.groupBy(*cell)
-        .agg(F.array(*map(F.avg, position)).alias("centre"), F.count("*").alias("users"))
-        .select("centre", "users"),
-        "cells",
-    )
-    if num_cells <= num_segments:
-        centres = [row.centre for row in grid.collect()] or [[0.0] * len(FEATURES)]
-    else:
-        k_means = KMeans(k=num_segments, weightCol="users", initSteps=num_segments, seed=seed)
-        k_means.setParams(maxIter=100, tol=_SETTLED_DEVIATIONS)
-        model = k_means.fit(grid.withColumn("features", array_to_vector("centre")))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+    points = profiles.groupBy(F.array(*position).alias("point")).agg(F.count("*").alias("users"))
+    points, num_points = materialize_counted(points, "points")
+    if num_points < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=min(num_segments, num_points), weightCol="users", seed=seed)
+    k_means.setParams(initSteps=num_segments, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DEVIATIONS)
+    model = k_means.fit(points.withColumn("features", array_to_vector("point")))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
     distances = F.array(
         *(
             sum((value - at) ** 2 for value, at in zip(position, centre, strict=True))

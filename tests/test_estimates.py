@@ -220,6 +220,21 @@ def test_equal_users_share_a_segment(spark, amounts):
     assert len(set(rows_of(segment_users(facts), "segment"))) == len(amounts)
 
 
+def test_two_tight_groups_still_fill_all_segments(spark):
+    rows = [(index, (5.0, 5000.0)[index % 2] * (1 + index / 1e6), "USD") for index in range(200)]
+    facts = spark.createDataFrame(rows, "user_id long, amount_usd double, source_currency string")
+    assert set(rows_of(segment_users(facts), "segment")) == set(zip(range(5)))
+
+
+@pytest.mark.parametrize(("weeks", "share"), [(1, 0.0), (3, 0.49), (4, 0.71), (13, 0.99)])
+def test_the_trend_is_trusted_more_with_every_week(spark, weeks, share):
+    days = {at("2024-06-03") - timedelta(age + 1): age // 7 for age in range(7 * weeks)}
+    rows = [(1, day, 1000.0 - 70 * weeks_ago, None) for day, weeks_ago in days.items()]
+    forecast = forecast_daily_volume(spark.createDataFrame(rows, FACT_SCHEMA), date(2024, 6, 3), 2)
+    (_, first), (_, second) = rows_of(forecast, "day", "forecast_usd")
+    assert second - first == pytest.approx(10 * share, abs=0.1)
+
+
 def test_the_forecast_beats_the_training_mean(spark, large_dir):
     days = estimates.daily_volume_forecast(spark, large_dir).toPandas().sort_values("day")
     totals = exact(
