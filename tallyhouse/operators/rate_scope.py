@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cleaning import currency_code, finite, is_dollar, pair_symbol
 from tallyhouse.functions.periods import HOUR, HOUR_MS, ceil_hour, floor_hour, seconds_between
-from tallyhouse.sources.rate_client import CANDLES_PER_PAGE
+from tallyhouse.operators.pricing import RATE
+from tallyhouse.sources.rate_client import CANDLE_MINUTES, CANDLES_PER_PAGE
 
 SIDES = ("source", "destination")
 
@@ -58,9 +59,9 @@ def download_scope(transactions: DataFrame, sides: Sequence[str] = SIDES) -> Dat
     return scope.where(F.col("start_ms").isNotNull())
 
 
-def plan_pages(scope: DataFrame) -> DataFrame:
+def plan_pages(scope: DataFrame, interval: str = "1h") -> DataFrame:
     """Cut each symbol's range into requests that do not overlap and can be made in any order."""
-    page_ms = CANDLES_PER_PAGE * HOUR_MS
+    page_ms = CANDLES_PER_PAGE * CANDLE_MINUTES[interval] * HOUR_MS // 60
     starts = F.sequence("start_ms", "end_ms", F.lit(page_ms).cast("long"))
     pages = scope.select("symbol", "end_ms", F.posexplode(starts).alias("index", "start_ms"))
     end_ms = F.least(F.col("start_ms") + (page_ms - 1), F.col("end_ms"))
@@ -73,6 +74,21 @@ def plan_pages(scope: DataFrame) -> DataFrame:
     )
 
 
+def rate_gaps(facts: DataFrame) -> DataFrame:
+    """The facts that lack a rate, each with the `symbol` and `open_time` of the candle it needs."""
+    code = currency_code("source_currency")
+    unpriced = facts.where(F.col(RATE).isNull() & (code != "")).dropna(subset="transaction_date")
+    needed = {"symbol": pair_symbol(code), "open_time": floor_hour("transaction_date")}
+    return unpriced.withColumns(needed)
+
+
+def scope_of_hours(hours: DataFrame) -> DataFrame:
+    """Ranges to download, of a page at most, that cover some (`symbol`, `open_time`) hours."""
+    open_ms = F.unix_millis("open_time")
+    pages = hours.groupBy("symbol", F.floor(open_ms / (CANDLES_PER_PAGE * HOUR_MS)).alias("page"))
+    return pages.agg(F.min(open_ms).alias("start_ms"), F.max(open_ms).alias("end_ms")).drop("page")
+
+
 def missing_runs(raw_transactions: DataFrame, raw_rates: DataFrame) -> DataFrame:
     """Each symbol's runs of hours without a usable candle, and the transactions in each run.
 

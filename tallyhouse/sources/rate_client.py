@@ -6,7 +6,7 @@ This module uses only the standard library, and is shipped to executors together
 import json
 import socket
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -24,8 +24,8 @@ CANDLES_PER_PAGE = 1000
 MAX_ATTEMPTS = 5
 EXPONENTIAL_BACKOFF_STATUSES = (200, 429)
 
-# This many attempts in a row without any answer mean that the service is out of reach.
-_SILENT_AFTER_ATTEMPTS = 2 * MAX_ATTEMPTS
+# The lengths of candles that the service offers, in minutes by name.
+CANDLE_MINUTES = {"1m": 1, "5m": 5, "15m": 15, "30m": 30, "1h": 60, "4h": 240, "1d": 1440}
 
 Page = tuple[str, int, int]
 Attempt = tuple[str, int, int, int, int | None, str | None]
@@ -61,47 +61,50 @@ class RateClient:
     """Fetches pages one after another. `transport` and `sleep` can be replaced, as in tests."""
 
     url: str = PUBLIC_CANDLES_URL
+    interval: str = "1h"
     timeout_seconds: float = 20.0
     pause_seconds: float = 0.5
     transport: Callable[[str, float], tuple[int, str]] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, pages: Iterable[Page]) -> Iterator[Attempt]:
-        """Try each (symbol, start_ms, end_ms) page, and yield every attempt as a log row.
+        """Try every (symbol, start_ms, end_ms) page, and yield each attempt as a log row.
 
-        If the service has gone silent, the remaining pages are not tried. They are missing from
-        the log, which reports them as failed, instead of costing minutes of timeouts each.
+        A page whose host does not resolve steps aside for the others, and all such pages then wait
+        out their back-off together. So a brief fault loses nothing, and a run without a network
+        ends after half a minute, however many pages it has.
         """
-        unanswered = 0
-        for page in pages:
-            if unanswered >= _SILENT_AFTER_ATTEMPTS:
-                return
-            for attempt, status, body in self._try_page(*page):
-                unanswered = unanswered + 1 if status is None else 0
-                yield *page, attempt, status, body
-
-    def _try_page(
-        self, symbol: str, start_ms: int, end_ms: int
-    ) -> Iterator[tuple[int, int | None, str | None]]:
+        waiting = [(page, 1) for page in pages]
+        while waiting:
+            due, waiting = waiting, []
+            for page, attempt in due:
+                if next_attempt := (yield from self._try_page(page, attempt)):
+                    waiting.append((page, next_attempt))
+            if waiting:
+                self.sleep(2 ** max(attempt - 1 for _, attempt in waiting))
+
+    def _try_page(self, page: Page, first_attempt: int) -> Generator[Attempt, None, int | None]:
+        """Yield a page's attempts. If it has to step aside, return the number of its next one."""
+        symbol, start_ms, end_ms = page
         query = {
             "symbol": symbol,
-            "interval": "1h",
+            "interval": self.interval,
             "startTime": start_ms,
             "endTime": end_ms,
             "limit": CANDLES_PER_PAGE,
         }
         url = f"{self.url}?{urlencode(query)}"
-        for attempt in range(1, MAX_ATTEMPTS + 1):
+        for attempt in range(first_attempt, MAX_ATTEMPTS + 1):
             try:
                 status, body = self.transport(url, self.timeout_seconds)
             except UnknownHost:
-                # Back-off relieves the service. A cluster without a route to it should just fail.
-                yield attempt, None, None
-                continue
+                yield *page, attempt, None, None
+                return attempt + 1 if attempt < MAX_ATTEMPTS else None
             except (OSError, HTTPException):
                 status, body = None, None
-            yield attempt, status, body
+            yield *page, attempt, status, body
             if status == 200 and _holds_candles(body):
                 self.sleep(self.pause_seconds)
-                return
+                break
             self.sleep(2**attempt if status in (None, *EXPONENTIAL_BACKOFF_STATUSES) else 1)
+        return None

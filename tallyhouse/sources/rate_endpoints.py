@@ -59,7 +59,7 @@ class LiveEndpoint:
 
     def pages(self, scope: DataFrame) -> DataFrame:
         """Pages planned in advance, so that no request waits for the one before it."""
-        return plan_pages(scope)
+        return plan_pages(scope, self.client.interval)
 
     def attempts(self, pages: DataFrame) -> DataFrame:
         """Make the requests now and store their log."""
