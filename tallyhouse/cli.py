@@ -4,22 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.records import conform
 from tallyhouse.operators.staging import stage_rates, stage_transactions
-from tallyhouse.plans import raw_loads
+from tallyhouse.plans import data_tests, gold, raw_loads, silver
 from tallyhouse.plans.daily_run import BRONZE, Landing, run_daily
-from tallyhouse.plans.warehouse import BY_TRANSACTION_MONTH, FACTS, HISTORY, compact_facts
+from tallyhouse.plans.rate_repair import repair_rate_gaps
+from tallyhouse.plans.warehouse import build_models, snapshot_users
 from tallyhouse.queries.listing import all_queries
-from tallyhouse.schemas import ATTEMPTS, TRANSACTIONS, USERS
+from tallyhouse.schemas import ATTEMPTS, CANDLES, TRANSACTIONS, USERS
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.landing import read_records
 from tallyhouse.sources.rate_client import PUBLIC_CANDLES_URL, RateClient
-from tallyhouse.sources.rate_endpoints import LiveEndpoint, RecordedEndpoint
+from tallyhouse.sources.rate_endpoints import Endpoint, LiveEndpoint, RecordedEndpoint
 from tallyhouse.sources.tables import stream_parquet
+from tallyhouse.streaming.rate_matching import match_rates, matched_table
 from tallyhouse.streaming.running import CONTINUOUSLY, FIVE_MINUTES, await_all
 from tallyhouse.streaming.transactions import Dimensions, enrich_stream, enriched_table
 
@@ -38,6 +41,22 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse, options.prefix)
 
 
+def _instant(text: str) -> datetime:
+    """An ISO time, in UTC unless it names a zone."""
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
+def _endpoint(options: argparse.Namespace) -> Endpoint:
+    if options.replay:
+        return RecordedEndpoint(_session(options).read.schema(ATTEMPTS).parquet(options.replay))
+    return LiveEndpoint(RateClient(options.url), options.connections)
+
+
+def _transaction_stream(options: argparse.Namespace) -> DataFrame:
+    return stage_transactions(stream_parquet(_session(options), options.transactions, TRANSACTIONS))
+
+
 def _list(options: argparse.Namespace) -> int:
     """List the queries, with what each one does."""
     for name, query in all_queries().items():
@@ -56,23 +75,30 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _daily_run(options: argparse.Namespace) -> int:
-    """Land new deliveries, rebuild the marts and test them. Exits with 1 if a test is in error."""
+    """Land new deliveries, update the marts and test them. Exits with 1 if a test is in error."""
     landing = Landing(options.transactions, options.users, options.rates)
-    return 0 if run_daily(landing, _warehouse(options)) else 1
+    return 0 if run_daily(landing, _warehouse(options), options.as_of) else 1
 
 
 def _fetch_rates(options: argparse.Namespace) -> int:
     """Download the candles that landed transactions need. Exits with 1 if there are none."""
     warehouse = _warehouse(options)
-    if options.replay:
-        endpoint = RecordedEndpoint(warehouse.spark.read.schema(ATTEMPTS).parquet(options.replay))
-    else:
-        endpoint = LiveEndpoint(RateClient(options.url), options.connections)
     transactions = conform(read_records(warehouse.spark, options.transactions), TRANSACTIONS)
-    candles = raw_loads.ingest_rates(warehouse, transactions, endpoint, options.export)
+    candles = raw_loads.ingest_rates(warehouse, transactions, _endpoint(options), options.export)
     return 1 if candles.isEmpty() else 0
 
 
+def _repair_rates(options: argparse.Namespace) -> int:
+    """Download the candles that unpriced facts lack, and update rates, facts and marts."""
+    warehouse = _warehouse(options)
+    rates = warehouse.versioned(raw_loads.RAW_RATES)
+    gaps = repair_rate_gaps(rates, gold.stored_facts(warehouse), _endpoint(options))
+    warehouse.publish(raw_loads.RAW_RATES, rates)
+    gold.refresh_marts(warehouse)
+    warehouse.replace_table("raw.rate_gap_report", gaps)
+    return 0
+
+
 def _combine_rates(options: argparse.Namespace) -> int:
     """Replace the raw rates table with a folder of candle CSV files."""
     raw_loads.combine_rate_files(_warehouse(options), options.csv)
@@ -81,33 +107,65 @@ def _combine_rates(options: argparse.Namespace) -> int:
 
 def _load_export(options: argparse.Namespace) -> int:
     """Replace the managed raw users or transactions table with a CSV export."""
-    raw_loads.load_export(_warehouse(options), options.csv, *_EXPORTS[options.table])
+    name, schema = _EXPORTS[options.table]
+    raw_loads.load_export(_warehouse(options), options.csv, name, schema, options.multi_line)
     return 0
 
 
-def _compact_facts(options: argparse.Namespace) -> int:
-    """Rewrite the gold fact table in order of user and time within each month."""
+def _snapshot(options: argparse.Namespace) -> int:
+    """Merge the loaded users export into the KYC history."""
+    snapshot_users(_warehouse(options), raw_loads.LOADED)
+    return 0
+
+
+def _build(options: argparse.Namespace) -> int:
+    """Rebuild views, facts and marts from the loaded exports, the history and the raw rates."""
     warehouse = _warehouse(options)
-    facts = warehouse.versioned(FACTS, BY_TRANSACTION_MONTH)
-    compact_facts(facts)
-    warehouse.publish(FACTS, facts)
+    warehouse.publish(raw_loads.RAW_RATES, warehouse.versioned(raw_loads.RAW_RATES))
+    build_models(warehouse, raw_loads.LOADED)
+    return 0
+
+
+def _test(options: argparse.Namespace) -> int:
+    """Test a built warehouse and store the reports. Exits with 1 if a test is in error."""
+    warehouse = _warehouse(options)
+    rates = BRONZE.rates if warehouse.has(BRONZE.rates) else raw_loads.RAW_RATES
+    report = data_tests.audit_warehouse(warehouse, rates, options.as_of)
+    return 0 if data_tests.log_verdict(report) else 1
+
+
+def _export_run(options: argparse.Namespace) -> int:
+    """Load both exports, then snapshot, build and test. Exits with 1 if a test is in error."""
+    for table in _EXPORTS:
+        _load_export(argparse.Namespace(**vars(options), table=table, csv=getattr(options, table)))
+    return _snapshot(options) or _build(options) or _test(options)
+
+
+def _compact_facts(options: argparse.Namespace) -> int:
+    """Rewrite the gold fact table in order of user and time within each day."""
+    gold.compact_gold(_warehouse(options))
     return 0
 
 
 def _enrich_stream(options: argparse.Namespace) -> int:
-    """Enrich transactions as they arrive, from the history and rates that `daily-run` keeps."""
+    """Enrich transactions as they arrive, from the warehouse's current history and rates."""
     warehouse = _warehouse(options)
-    spark = warehouse.spark
-    dimensions = Dimensions(
-        history=warehouse.versioned(HISTORY).read,
-        rates=lambda: stage_rates(spark.read.parquet(warehouse.path(BRONZE.rates))),
-    )
-    stream = stage_transactions(stream_parquet(spark, options.transactions, TRANSACTIONS))
-    table = enriched_table(spark, options.output)
+    history, closes = silver.stored_history(warehouse), silver.stored_closes(warehouse)
+    dimensions = Dimensions(history=history.read, rates=closes.read)
+    stream, table = _transaction_stream(options), enriched_table(warehouse.spark, options.output)
     await_all(enrich_stream(stream, dimensions, table, _CADENCES[options.cadence]))
     return 0
 
 
+def _match_rates(options: argparse.Namespace) -> int:
+    """Store transactions as they arrive, and price each one as soon as its candle lands."""
+    spark = _session(options)
+    rates = stage_rates(stream_parquet(spark, options.rates, CANDLES[:-1]))
+    table = matched_table(spark, options.output)
+    await_all(match_rates(_transaction_stream(options), rates, table, _CADENCES[options.cadence]))
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     with_spark = argparse.ArgumentParser(add_help=False)
     with_spark.add_argument(
@@ -116,6 +174,22 @@ def _parser() -> argparse.ArgumentParser:
     with_warehouse = argparse.ArgumentParser(add_help=False, parents=[with_spark])
     with_warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     with_warehouse.add_argument("--prefix", default="", help="goes before each namespace's name")
+    with_tests = argparse.ArgumentParser(add_help=False)
+    with_tests.add_argument(
+        "--as-of", type=_instant, default=datetime.now(UTC), help="when rates must be fresh; now"
+    )
+    with_service = argparse.ArgumentParser(add_help=False)
+    with_service.add_argument("--url", default=PUBLIC_CANDLES_URL, help="the rate service")
+    with_service.add_argument("--connections", type=int, default=4, help="requests side by side")
+    with_service.add_argument("--replay", help="a Parquet log of attempts, instead of the service")
+    with_export = argparse.ArgumentParser(add_help=False)
+    with_export.add_argument(
+        "--multi-line", action="store_true", help="values hold line breaks; one task per file"
+    )
+    with_stream = argparse.ArgumentParser(add_help=False)
+    with_stream.add_argument("--transactions", required=True, help="a growing Parquet dataset")
+    with_stream.add_argument("--output", required=True, help="the folder of the table to keep")
+    with_stream.add_argument("--cadence", choices=_CADENCES, default="five-minutes")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -135,31 +209,37 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--data", required=True, help="the folder of input tables")
     command.add_argument("--output", help="a new folder for the result; else its top is shown")
 
-    command = add(_daily_run, with_warehouse)
+    command = add(_daily_run, with_warehouse, with_tests)
     command.add_argument("--transactions", required=True, help="a folder of landed CSV files")
     command.add_argument("--users", required=True, help="a folder of landed CSV files")
     command.add_argument("--rates", help="a Parquet dataset; else the warehouse's raw rates")
 
-    command = add(_fetch_rates, with_warehouse)
+    command = add(_fetch_rates, with_warehouse, with_service)
     command.add_argument("--transactions", required=True, help="a folder of landed CSV files")
     command.add_argument("--export", required=True, help="a folder to replace with per-symbol CSV")
-    command.add_argument("--url", default=PUBLIC_CANDLES_URL, help="the rate service")
-    command.add_argument("--connections", type=int, default=4, help="requests made side by side")
-    command.add_argument("--replay", help="a Parquet log of attempts to use instead of the service")
+
+    add(_repair_rates, with_warehouse, with_service)
 
     command = add(_combine_rates, with_warehouse)
     command.add_argument("--csv", required=True, help="a folder of candle CSV files")
 
-    command = add(_load_export, with_warehouse)
+    command = add(_load_export, with_warehouse, with_export)
     command.add_argument("table", choices=_EXPORTS)
     command.add_argument("--csv", required=True, help="a CSV file or folder, with headers")
 
+    add(_snapshot, with_warehouse)
+    add(_build, with_warehouse)
+    add(_test, with_warehouse, with_tests)
+
+    command = add(_export_run, with_warehouse, with_export, with_tests)
+    for table in _EXPORTS:
+        command.add_argument(f"--{table}", required=True, help="a CSV file or folder, with headers")
+
     add(_compact_facts, with_warehouse)
+    add(_enrich_stream, with_warehouse, with_stream)
 
-    command = add(_enrich_stream, with_warehouse)
-    command.add_argument("--transactions", required=True, help="a growing Parquet dataset")
-    command.add_argument("--output", required=True, help="the folder of the enriched table")
-    command.add_argument("--cadence", choices=_CADENCES, default="five-minutes")
+    command = add(_match_rates, with_spark, with_stream)
+    command.add_argument("--rates", required=True, help="a growing Parquet dataset of candles")
     return parser
 
 

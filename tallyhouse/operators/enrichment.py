@@ -78,6 +78,12 @@ def with_fact_columns(enriched: DataFrame) -> DataFrame:
     return _leading(enriched.withColumnRenamed("destination_currency", "currency"), FACT_COLUMNS)
 
 
+def as_transactions(facts: DataFrame) -> DataFrame:
+    """Stored facts without what enrichment added, ready to be enriched again."""
+    staged_names = {"currency": "destination_currency", "transaction_date": "created_at"}
+    return facts.drop(RATE, "amount_usd", LEVEL).withColumnsRenamed(staged_names)
+
+
 def to_facts(enriched: DataFrame) -> DataFrame:
     """The fact table's rows. Spark moves the status filter below the enrichment's joins."""
     return with_fact_columns(completed(enriched))

@@ -43,12 +43,11 @@ def history_from_extracts(extracts: DataFrame) -> DataFrame:
     return with_validity(first_sightings(extracts)).select(*HISTORY_COLUMNS)
 
 
-def history_from_files(users: DataFrame) -> DataFrame:
-    """Like `history_from_extracts`, for landed records. Their `file_name`s sort by delivery."""
+def first_deliveries(users: DataFrame) -> DataFrame:
+    """Like `first_sightings`, for landed records. Their `file_name`s sort by delivery."""
     details = ["kyc_level", "created_at"]
     per_file = greatest_per_key(_dated(users), [*_VERSION_KEY, "file_name"], details)
-    versions = least_per_key(per_file, _VERSION_KEY, ["file_name", *details])
-    return with_validity(versions).select(*HISTORY_COLUMNS)
+    return least_per_key(per_file, _VERSION_KEY, ["file_name", *details])
 
 
 def state_per_extract(extracts: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def state_per_extract(extracts: DataFrame) -> DataFrame:
 
 
 def history_as_snapshotted(extracts: DataFrame) -> DataFrame:
-    """In one pass, the history that `merge_export` leaves after taking the extracts in turn.
+    """In one pass, the history that the `export_changes` of one extract after another leave.
 
     A snapshot sees one record per user and extract, and takes it only if it is newer than all
     that it saw before. So this history can lack versions that `history_from_extracts` has.
@@ -82,12 +81,11 @@ def start_history(export: DataFrame) -> DataFrame:
     return opened.select(*HISTORY_COLUMNS)
 
 
-def merge_export(history: DataFrame, export: DataFrame) -> DataFrame:
-    """The whole history after an export of staged users, with what happened to each version.
+def export_changes(history: DataFrame, export: DataFrame) -> DataFrame:
+    """The versions that an export of staged users changes, with `action` 'inserted' or 'closed'.
 
     A record newer than the user's open version closes it and opens another. Other records change
-    nothing, and users missing from the export stay open. `action` is 'inserted', 'closed' or
-    'kept'.
+    nothing, and users missing from the export stay open.
     """
     version = F.struct(*HISTORY_COLUMNS[1:])
     stored = open_versions(history).select("user_id", version.alias("old"))
@@ -95,11 +93,13 @@ def merge_export(history: DataFrame, export: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     inserted = new.withField("action", F.lit("inserted"))
     closed = old.withField("valid_to", new["valid_from"]).withField("action", F.lit("closed"))
-    outcome = (
-        F.when(old.isNull(), F.array(inserted))
-        .when(new["updated_at"] > old["updated_at"], F.array(closed, inserted))
-        .otherwise(F.array(old.withField("action", F.lit("kept"))))
+    changes = F.when(old.isNull(), F.array(inserted)).when(
+        new["updated_at"] > old["updated_at"], F.array(closed, inserted)
     )
-    merged = stored.join(incoming, "user_id", "full").select("user_id", F.inline(outcome))
-    past = history.where(F.col("valid_to").isNotNull())
-    return merged.unionByName(past.select(*HISTORY_COLUMNS, F.lit("kept").alias("action")))
+    return incoming.join(stored, "user_id", "left").select("user_id", F.inline(changes))
+
+
+def with_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history in which `changes` are added, or replace the versions that start when they do."""
+    kept = history.join(changes.select(*_VERSION_KEY), list(_VERSION_KEY), "left_anti")
+    return changes.unionByName(kept)

@@ -1,5 +1,7 @@
 """The point-in-time join: give each event the version of its key that was then in force."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +21,57 @@ def in_force_at(instant: Column) -> Column:
     return (F.col("valid_from") <= instant) & (valid_to.isNull() | (instant < valid_to))
 
 
-def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Left-join each event to its key's version in force at the event's `time`.
+@dataclass(frozen=True)
+class Cells:
+    """Versions that an event can find by `keys`: the key, and then its cell in each of the `grids`.
+
+    Grid n has a row for each long group of the first n keys. `num_bytes` measures the versions.
+    """
+
+    versions: DataFrame
+    grids: list[DataFrame]
+    keys: list[str]
+    num_bytes: int | None
 
-    A key's versions must not overlap, so the join never adds or removes events. One job measures
-    the versions now, which should therefore be a stored table, and decides two things:
 
-    * Small versions are broadcast. Otherwise both sides are shuffled by key, and adaptive
-      execution splits the partitions of keys with very many events.
-    * A key with many events and also many versions would make the join quadratic. So the time
-      lines of long histories are cut into cells of a few versions, and joined by key and cell. A
-      cell that catches a burst of changes is cut again, until no group is long.
+def cut_into_cells(versions: DataFrame, key: str) -> Cells:
+    """Cut the time lines of long histories into cells of a few versions.
+
+    A cell that catches a burst of changes is cut again, until no group is long. Each cut takes a
+    job that measures the versions, which should therefore be a stored table.
     """
-    output = [*events.columns, *(name for name in versions.columns if name != key)]
     versions = versions.withColumn("_change", F.unix_micros("valid_from"))
-    keys = [key]
+    keys, grids = [key], []
     while True:
         groups = _measure_groups(versions, keys)
         num_bytes, num_long = groups.agg(F.sum("bytes"), F.count_if("is_long")).first()
         if not num_long:
-            break
-        grids = as_lookup(groups.where("is_long").select(*keys, *_GRID), "grids")
+            return Cells(versions.drop("_change"), grids, keys, num_bytes)
+        grids.append(as_lookup(groups.where("is_long").select(*keys, *_GRID), "grids"))
         cell = f"_cell_{len(keys)}"
-        versions = _spread_over_cells(versions.join(grids, keys, "left"), cell).drop(*_GRID)
-        events = events.join(grids, keys, "left")
-        events = events.withColumn(cell, _cell_of(F.unix_micros(time))).drop(*_GRID)
+        versions = _spread_over_cells(versions.join(grids[-1], keys, "left"), cell).drop(*_GRID)
         keys.append(cell)
 
-    versions = versions.withColumnsRenamed({name: f"_version_{name}" for name in keys})
-    matches = [F.col(name) == F.col(f"_version_{name}") for name in keys]
+
+def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Left-join each event to its key's version in force at the event's `time`.
+
+    A key's versions must not overlap, so the join never adds or removes events. A key with many
+    events and also many versions would make it quadratic, so it goes by key and cell. Versions that
+    measure small are broadcast. Otherwise both sides are shuffled, and adaptive execution splits
+    the partitions of keys with very many events.
+    """
+    output = [*events.columns, *(name for name in versions.columns if name != key)]
+    cells = cut_into_cells(versions, key)
+    for depth, grid in enumerate(cells.grids, start=1):
+        events = events.join(grid, cells.keys[:depth], "left")
+        events = events.withColumn(cells.keys[depth], _cell_of(F.unix_micros(time))).drop(*_GRID)
+
+    versions = cells.versions.withColumnsRenamed({name: f"_version_{name}" for name in cells.keys})
+    matches = [F.col(name) == F.col(f"_version_{name}") for name in cells.keys]
     matches.append(in_force_at(F.col(time)))
-    return events.join(broadcast_if_small(versions, num_bytes), matches, "left").select(*output)
+    versions = broadcast_if_small(versions, cells.num_bytes)
+    return events.join(versions, matches, "left").select(*output)
 
 
 def _measure_groups(versions: DataFrame, keys: list[str]) -> DataFrame:

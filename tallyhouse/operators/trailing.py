@@ -35,7 +35,8 @@ def trailing_totals(
 
     `events` has `user_id`, `instant`, `count` and `usd`, of which only `usd` may be null. The
     result has one row per user and instant, with `count_<name>` and `usd_<name>` for each named
-    window. A window includes its end and excludes its start.
+    window. A window includes its end and excludes its start. The events are read several times, and
+    should be a stored table.
     """
     totals = {
         f"{measure}_{name}": (measure, micros(length))

@@ -10,6 +10,7 @@ from tallyhouse.functions.measures import VOLUME_MEASURES, summed_volume_measure
 from tallyhouse.functions.periods import each_grain, period_start
 from tallyhouse.operators.enrichment import LEVEL, with_level_at_transaction
 from tallyhouse.operators.trailing import as_events, trailing_totals
+from tallyhouse.sources.scratch import materialize
 
 ROLLING_WINDOWS = {"24h": timedelta(hours=24), "30d": timedelta(days=30)}
 
@@ -67,7 +68,7 @@ def top_users(facts: DataFrame, count: int = 10) -> DataFrame:
 
 def rolling_by_user(priced: DataFrame, history: DataFrame) -> DataFrame:
     """At each instant when a user traded: the level held, and the volume in `ROLLING_WINDOWS`."""
-    totals = trailing_totals(as_events(priced), ROLLING_WINDOWS)
+    totals = trailing_totals(materialize(as_events(priced), "events"), ROLLING_WINDOWS)
     totals = totals.withColumnRenamed("instant", "transaction_date")
     return with_level_at_transaction(totals, history).select(
         "user_id", "transaction_date", LEVEL, *totals.columns[2:]

@@ -1,11 +1,17 @@
 """The daily job: from landed files to tested marts."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from tallyhouse.operators.history import history_from_files
-from tallyhouse.plans.data_tests import log_verdict, run_data_tests
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.history import first_deliveries
+from tallyhouse.operators.staging import stage_transactions
+from tallyhouse.plans import silver
+from tallyhouse.plans.data_tests import audit_warehouse, log_verdict
+from tallyhouse.plans.dimensions import merge_records, store_closes
+from tallyhouse.plans.gold import update_gold
 from tallyhouse.plans.raw_loads import RAW_RATES
-from tallyhouse.plans.warehouse import RawTables, build_warehouse
 from tallyhouse.schemas import CANDLES, TRANSACTIONS, USERS
 from tallyhouse.sources.batches import BATCH
 from tallyhouse.sources.catalog import Warehouse
@@ -13,8 +19,7 @@ from tallyhouse.sources.tables import stream_parquet
 from tallyhouse.streaming.bronze import bronze_table, land_csv_files, relay
 from tallyhouse.streaming.running import await_all
 
-BRONZE = RawTables("bronze.raw_transactions", "bronze.raw_users", "bronze.raw_rates")
-TEST_REPORT = "gold.data_test_report"
+BRONZE = silver.RawTables("bronze.raw_transactions", "bronze.raw_users", "bronze.raw_rates")
 
 # All but `ignore`, which means nothing, and is text in downloads but a number in exports.
 _LANDED_CANDLES = CANDLES[:-1]
@@ -22,9 +27,9 @@ _LANDED_CANDLES = CANDLES[:-1]
 
 @dataclass(frozen=True)
 class Landing:
-    """Where deliveries arrive: two folders of CSV files, and a Parquet dataset of candles.
+    """Where deliveries arrive: two folders of CSV files, and a growing Parquet dataset of candles.
 
-    Without `rates`, every version of the warehouse's raw rates table counts as a delivery.
+    Without `rates`, the candles are those of the warehouse's raw rates table as it is now.
     """
 
     transactions: str
@@ -32,30 +37,49 @@ class Landing:
     rates: str | None = None
 
 
-def run_daily(landing: Landing, warehouse: Warehouse) -> bool:
-    """Land new deliveries, rebuild silver and gold, and test them. True if no test is in error.
+def run_daily(landing: Landing, warehouse: Warehouse, as_of: datetime | None = None) -> bool:
+    """Land new deliveries, update silver and gold, and test them. True if no test is in error.
 
-    The marts are published either way, and the tests' report is stored beside them. Landing is
-    checkpointed and everything after it is derived from bronze, so the job can be run again
-    after a stop at any step.
+    Only the days that new transactions, user versions or candles touch are written again. The marts
+    are published whatever the tests say, and their reports are stored beside them. Rates must be
+    fresh at `as_of`, by default now. The job can be run again after a stop at any step.
     """
     _land_deliveries(landing, warehouse)
-    models = build_warehouse(warehouse, BRONZE, history_from_files)
-    return log_verdict(warehouse.replace_table(TEST_REPORT, run_data_tests(models)))
+    silver.publish_staging(warehouse, BRONZE)
+    _merge_landed_users(warehouse)
+    store_closes(silver.stored_closes(warehouse), warehouse.table(silver.STAGED_RATES))
+    silver.publish_silver(warehouse)
+    update_gold(warehouse, stage_transactions(warehouse.table(BRONZE.transactions)), BATCH)
+    return log_verdict(audit_warehouse(warehouse, BRONZE.rates, as_of or datetime.now(UTC)))
 
 
 def _land_deliveries(landing: Landing, warehouse: Warehouse) -> None:
-    """Drain the three sources into bronze, side by side, and register the bronze tables."""
+    """Drain the sources into bronze, side by side, and register the bronze tables."""
     spark = warehouse.spark
     transactions = bronze_table(spark, warehouse.path(BRONZE.transactions), TRANSACTIONS)
     users = bronze_table(spark, warehouse.path(BRONZE.users), USERS)
-    rates_path = landing.rates or warehouse.versioned(RAW_RATES).all_writes()
-    rates = stream_parquet(spark, rates_path, _LANDED_CANDLES)
-    await_all(
-        land_csv_files(landing.transactions, transactions),
-        land_csv_files(landing.users, users),
-        relay(rates, warehouse.path(BRONZE.rates)),
-    )
+    streams = [land_csv_files(landing.transactions, transactions)]
+    streams.append(land_csv_files(landing.users, users))
+    if landing.rates:
+        candles = stream_parquet(spark, landing.rates, _LANDED_CANDLES)
+        streams.append(relay(candles, warehouse.path(BRONZE.rates)))
+    await_all(*streams)
     warehouse.register(BRONZE.transactions, transactions.path, transactions.stored_schema(), BATCH)
     warehouse.register(BRONZE.users, users.path, users.stored_schema(), BATCH)
-    warehouse.register(BRONZE.rates, warehouse.path(BRONZE.rates), rates.schema)
+    if landing.rates:
+        warehouse.register(BRONZE.rates, warehouse.path(BRONZE.rates), _LANDED_CANDLES)
+    elif (stored_rates := warehouse.versioned(RAW_RATES)).exists():
+        warehouse.publish(BRONZE.rates, stored_rates)
+    else:
+        raise FileNotFoundError(f"no rates were delivered, and {stored_rates.path} has none")
+
+
+def _merge_landed_users(warehouse: Warehouse) -> None:
+    """Merge the bronze batches that the history has not seen."""
+    history, users = silver.stored_history(warehouse), warehouse.table(silver.STAGED_USERS)
+    if (merged_through := history.progress()) is not None:
+        users = users.where(F.col(BATCH) > merged_through)
+    (last_batch,) = users.agg(F.max(BATCH)).first()
+    if last_batch is not None or not history.exists():
+        records = users.select(*USERS.names, "file_name")
+        merge_records(history, records, first_deliveries, last_batch)

@@ -2,16 +2,29 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import STATUSES
-from tallyhouse.plans.warehouse import ENRICHED, FACTS, MARTS, STAGED_TRANSACTIONS, STAGED_USERS
+from tallyhouse.functions.cleaning import KYC_LEVELS, STATUSES
+from tallyhouse.operators import checks
+from tallyhouse.plans.gold import FACTS, MARTS
+from tallyhouse.plans.silver import (
+    ENRICHED,
+    HISTORY,
+    STAGED_RATES,
+    STAGED_TRANSACTIONS,
+    STAGED_USERS,
+)
+from tallyhouse.sources.catalog import Warehouse
+
+TEST_REPORT = "gold.data_test_report"
+CHECK_REPORT = "gold.data_check_report"
 
 logger = logging.getLogger(__name__)
 
@@ -53,39 +66,83 @@ WAREHOUSE_TESTS = (
     DataTest(STAGED_TRANSACTIONS, "status", "accepted_values", accepted=STATUSES),
 )
 
+LEVEL_TESTS = (
+    DataTest(STAGED_USERS, "kyc_level", "not_null"),
+    DataTest(STAGED_USERS, "kyc_level", "accepted_values", accepted=KYC_LEVELS),
+)
+
+
+def store_test_report(warehouse: Warehouse) -> DataFrame:
+    """Run the `WAREHOUSE_TESTS` on the published models, and store and return their report."""
+    models = {name: warehouse.table(name) for name in _KEY_COLUMNS}
+    return warehouse.replace_table(TEST_REPORT, run_data_tests(models))
+
+
+def audit_warehouse(warehouse: Warehouse, raw_rates: str, as_of: datetime) -> DataFrame:
+    """Test a built warehouse without changing its models, and return both stored reports as one.
+
+    Beside the `TEST_REPORT`, the `CHECK_REPORT` counts transactions of unknown users or without any
+    rates, symbols of the table `raw_rates` that are stale at `as_of`, and bad KYC levels.
+    """
+    transactions = warehouse.table(STAGED_TRANSACTIONS)
+    unknown = checks.unknown_users(transactions, warehouse.table(HISTORY))
+    unrated = checks.unrated_currencies(transactions, warehouse.table(STAGED_RATES))
+    stale = checks.rate_freshness(warehouse.table(raw_rates), as_of).where("is_stale")
+    offenders = {
+        (STAGED_TRANSACTIONS, "user_id", "relationships"): unknown,
+        (STAGED_TRANSACTIONS, "source_currency", "relationships"): unrated,
+        (raw_rates, "close_time", "freshness"): stale,
+    }
+    counted = _report(
+        rows.agg(F.array(_result(*check, "error", F.count("*"))).alias("results"))
+        for check, rows in offenders.items()
+    )
+    levels = run_data_tests({STAGED_USERS: warehouse.table(STAGED_USERS)}, LEVEL_TESTS)
+    further = warehouse.replace_table(CHECK_REPORT, counted.unionByName(levels))
+    return store_test_report(warehouse).unionByName(further)
+
 
 def run_data_tests(
     models: Mapping[str, DataFrame], tests: Sequence[DataTest] = WAREHOUSE_TESTS
 ) -> DataFrame:
     """One row per test, with its `failures` and its `outcome`: 'pass', or else its severity.
 
-    All tests of one column share a single pass over it.
+    All tests of one model share a single pass over it.
     """
-    tests_by_column = defaultdict(list)
+    tests_by_model = defaultdict(list)
     for test in tests:
-        tests_by_column[test.model, test.column].append(test)
-    results = [
-        models[model]
-        .groupBy(F.col(column).alias("value"))
-        .count()
-        .agg(F.array(*map(_result, column_tests)).alias("results"))
-        for (model, column), column_tests in tests_by_column.items()
-    ]
-    report = reduce(DataFrame.unionByName, results).select(F.inline("results"))
-    outcome = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
-    return report.withColumn("outcome", outcome)
+        tests_by_model[test.model].append(test)
+    return _report(_test_model(models[model], own) for model, own in tests_by_model.items())
+
+
+def _test_model(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    columns = sorted({test.column for test in tests})
+    # A grouping set counts one column's values. The counts for the other columns are null there.
+    counts = [F.when(F.grouping(name) == 0, F.count("*")).alias(f"n_{name}") for name in columns]
+    values = rows.groupingSets([[name] for name in columns], *columns).agg(*counts)
+    results = []
+    for test in tests:
+        failures = test.failures(F.col(test.column), F.col(f"n_{test.column}"))
+        results.append(_result(test.model, test.column, test.kind, test.severity, failures))
+    return values.agg(F.array(*results).alias("results"))
 
 
-def _result(test: DataTest) -> Column:
+def _result(model: str, column: str, test_name: str, severity: str, failures: Column) -> Column:
     return F.struct(
-        F.lit(test.model.rpartition(".")[2]).alias("model"),
-        F.lit(test.column).alias("column_name"),
-        F.lit(test.kind).alias("test_name"),
-        F.lit(test.severity).alias("severity"),
-        test.failures(F.col("value"), F.col("count")).alias("failures"),
+        F.lit(model.rpartition(".")[2]).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.lit(test_name).alias("test_name"),
+        F.lit(severity).alias("severity"),
+        failures.alias("failures"),
     )
 
 
+def _report(results: Iterable[DataFrame]) -> DataFrame:
+    report = reduce(DataFrame.unionByName, results).select(F.inline("results"))
+    outcome = F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity"))
+    return report.withColumn("outcome", outcome)
+
+
 def log_verdict(report: DataFrame) -> bool:
     """Log each test of a stored report that did not pass. True unless one ended in an error."""
     unmet = report.where(F.col("outcome") != "pass").collect()

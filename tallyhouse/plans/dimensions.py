@@ -1,27 +1,43 @@
-"""Keeping the two stored dimensions current: the KYC history and the hourly closes."""
+"""Keeping the two stored dimensions current: the KYC history and the hourly closes.
 
-from pyspark.sql import DataFrame
+A merge first works out what changes. If nothing does, it writes no rows.
+"""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.candles import merge_closes
-from tallyhouse.operators.history import merge_export, start_history
+from tallyhouse.operators.history import export_changes, start_history, with_changes, with_validity
 from tallyhouse.operators.pricing import hourly_closes
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.lookups import key_set
+from tallyhouse.sources.partitioning import BY_CLOSING_QUARTER
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.versioned import Progress, VersionedTable
+
+
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored form of a KYC history. Versions that closed in past quarters keep their files."""
+    return VersionedTable(spark, path, BY_CLOSING_QUARTER)
 
 
 def snapshot_export(
-    history: VersionedTable, export: DataFrame, progress: str | None = None
+    history: VersionedTable, export: DataFrame, progress: Progress = None
 ) -> DataFrame:
-    """Merge an export of staged users into the stored history, creating it on the first run.
+    """Merge an export of staged users into a `history_table`, creating it on the first run.
 
-    Returns every version with the `action` taken on it. Merging an export again changes nothing.
+    Returns every version with the `action` taken on it: 'inserted', 'closed' or 'kept'. Merging an
+    export again changes nothing.
     """
-    if history.exists():
-        merged = merge_export(history.read(), export)
-    else:
-        merged = start_history(export).withColumn("action", F.lit("inserted"))
-    history.replace(merged.drop("action"), progress)
-    return merged
+    if not history.exists():
+        history.replace(start_history(export), progress)
+        return history.read().withColumn("action", F.lit("inserted"))
+    before = history.read()
+    changes = materialize(export_changes(history.read([None]), export), "changes")
+    _store_changes(history, changes, history.partitioning.periods_of(changes), progress)
+    return with_changes(before.withColumn("action", F.lit("kept")), changes)
 
 
 def snapshot_extracts(history: VersionedTable, extracts: DataFrame) -> None:
@@ -35,15 +51,61 @@ def snapshot_extracts(history: VersionedTable, extracts: DataFrame) -> None:
         history.replace(start_history(extracts))
 
 
+def merge_records(
+    history: VersionedTable,
+    records: DataFrame,
+    versions_of: Callable[[DataFrame], DataFrame],
+    progress: Progress = None,
+) -> None:
+    """Merge user records of any age into a `history_table`, so that each takes its place in time.
+
+    `versions_of` picks one record per version. Only the histories of the records' users are
+    rebuilt.
+    """
+    if not history.exists():
+        history.replace(with_validity(versions_of(records)), progress)
+        return
+    known = history.read().join(key_set(records, "user_id"), "user_id", "left_semi")
+    known = materialize(known, "known")
+    rebuilt = with_validity(versions_of(records.unionByName(known.select(*records.columns))))
+    changes = materialize(rebuilt.select(*known.columns).exceptAll(known), "changes")
+    replaced = known.join(changes, ["user_id", "valid_from"], "left_semi")
+    periods = history.partitioning.periods_of(changes.unionByName(replaced))
+    _store_changes(history, changes, periods, progress)
+
+
+def _store_changes(
+    history: VersionedTable, changes: DataFrame, periods: set[date | None], progress: Progress
+) -> None:
+    if periods:
+        stored = history.read(periods)
+        history.add(with_changes(stored, changes.select(*stored.columns)), periods, progress)
+    else:
+        history.mark(progress)
+
+
+def store_closes(closes: VersionedTable, rates: DataFrame) -> None:
+    """Make the stored hourly closes those of the staged `rates`, unless they already are."""
+    current = hourly_closes(rates)
+    if not closes.exists() or not differing_closes(closes.read(), current).isEmpty():
+        closes.replace(current)
+
+
+def differing_closes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The hourly closes that only one of two tables has."""
+    both = old.unionByName(new).groupBy(*old.columns).count()
+    return both.where(F.col("count") == 1).drop("count")
+
+
 def upsert_closes(closes: VersionedTable, rates: DataFrame) -> DataFrame:
     """Merge staged candles into the stored hourly closes, creating them on the first run.
 
     Returns every close with the `action` taken on it. Merging the candles again changes nothing.
     """
-    incoming = hourly_closes(rates)
-    if closes.exists():
-        merged = merge_closes(closes.read(), incoming)
-    else:
-        merged = incoming.withColumn("action", F.lit("inserted"))
-    closes.replace(merged.drop("action"))
+    if not closes.exists():
+        closes.replace(hourly_closes(rates))
+        return closes.read().withColumn("action", F.lit("inserted"))
+    merged = materialize(merge_closes(closes.read(), hourly_closes(rates)), "closes")
+    if not merged.where(F.col("action") != "kept").isEmpty():
+        closes.replace(merged.drop("action"))
     return merged

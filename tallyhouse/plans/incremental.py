@@ -1,6 +1,6 @@
 """Updating time-partitioned tables with new loads, rewriting only the periods that they touch."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +10,52 @@ from tallyhouse.operators.enrichment import completed, enrich, to_facts
 from tallyhouse.operators.marts import user_mart
 from tallyhouse.operators.pricing import with_transaction_date
 from tallyhouse.operators.staging import latest_transactions
-from tallyhouse.sources.lookups import key_set
-from tallyhouse.sources.partitioning import Partitioning
+from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, within_ranges
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 
 
-def append_newer(
-    table: VersionedTable, enriched: DataFrame, run_no: int, look_back: timedelta | None = None
-) -> None:
+def append_newer(table: VersionedTable, enriched: DataFrame, run_no: int) -> None:
     """Append the enriched rows that are strictly newer than the table's latest.
 
-    This is the cheapest refresh, but it misses late rows. With a `look_back`, rows up to that much
-    older are taken too, unless their id is already stored in that span. Corrections need
-    `merge_facts`. While the table has no row with a time, all of `enriched` replaces it.
+    This is the cheapest refresh, but it misses late rows; see `append_unseen`. While the table has
+    no row with a time, all of `enriched` replaces it.
     """
     rows, time = enriched.withColumn("run_no", F.lit(run_no)), F.col("transaction_date")
-    periods = {period for period, _ in table.folders()} - {None}
+    periods = table.periods() - {None}
     if not periods:
         table.replace(rows)
         return
     (latest_micros,) = table.read([max(periods)]).agg(F.unix_micros(F.max(time))).first()
-    latest = F.timestamp_micros(F.lit(latest_micros))
-    # Spark moves these time filters below the enrichment's joins, into the scans.
-    if look_back is None:
-        table.add(rows.where(time > latest))
-    else:
-        is_recent = time >= latest - F.lit(look_back)
-        stored_ids = key_set(table.read().where(is_recent), "transaction_id")
-        table.add(rows.where(is_recent).join(stored_ids, "transaction_id", "left_anti"))
+    # Spark moves this time filter below the enrichment's joins, into the scans.
+    table.add(rows.where(time > F.timestamp_micros(F.lit(latest_micros))))
+
+
+def append_unseen(table: VersionedTable, enriched: DataFrame, run_no: int) -> None:
+    """Append the newly loaded rows whose id is not stored yet, however old their own time is.
+
+    The table remembers the last `loaded_at` that it saw. That load is looked at once more, in case
+    it was not complete. Corrections of stored ids need `merge_facts`.
+    """
+    loaded_at = F.col("loaded_at")
+    if (seen_micros := table.progress()) is not None:
+        enriched = enriched.where(loaded_at >= F.timestamp_micros(F.lit(seen_micros)))
+    load = materialize(enriched, "load")
+    (latest_micros,) = load.agg(F.unix_micros(F.max(loaded_at))).first()
+    rows = load.drop("loaded_at").withColumn("run_no", F.lit(run_no))
+    if table.exists():
+        rows = rows.join(_with_ids_of(table, rows), "transaction_id", "left_anti")
+    table.add(rows, progress=latest_micros)
+
+
+def _with_ids_of(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """The stored rows that share an id with `rows`, in whatever period.
+
+    Ids grow with time, so the ranges of them that `rows` have rule out most files unread.
+    """
+    ranges = BY_TRANSACTION_DAY.ranges_of(rows, "transaction_id").values()
+    nearby = table.read().where(within_ranges("transaction_id", ranges))
+    return nearby.join(rows.select("transaction_id"), "transaction_id", "left_semi")
 
 
 def merge_facts(
@@ -55,10 +72,9 @@ def merge_facts(
         table.replace(to_facts(enrich(versions, history, rates)))
         return
     versions = materialize(versions, "versions")
-    ids = versions.select("transaction_id")
-    leaving = table.read().join(ids, "transaction_id", "left_semi").select("transaction_date")
-    arriving = with_transaction_date(completed(versions)).select("transaction_date")
-    periods = table.partitioning.periods_of(leaving.unionByName(arriving))
+    ids, dated = versions.select("transaction_id"), with_transaction_date(versions)
+    leaving = _with_ids_of(table, dated).select("transaction_date")
+    periods = table.partitioning.periods_of(leaving.union(completed(dated).select(leaving.columns)))
     staying = table.read(periods).join(ids, "transaction_id", "left_anti")
     table.add(staying.unionByName(to_facts(enrich(versions, history, rates))), replacing=periods)
 
@@ -69,9 +85,10 @@ def refresh_days(
     """Rebuild the days of a daily mart that `new_facts` touch, and return them.
 
     `facts` must hold the new facts already. A day is totalled anew instead of being added to, so
-    repeating a refresh counts nothing twice.
+    repeating a refresh counts nothing twice. If both tables are partitioned by day, as the
+    warehouse's are, no other day is read or written.
     """
-    days = Partitioning("transaction_date", "day").periods_of(new_facts)
+    days = BY_TRANSACTION_DAY.periods_of(new_facts)
     nearby_facts = facts.read(facts.partitioning.periods_holding(days))
     rebuilt = user_mart(nearby_facts, "day").where(is_among(F.col("day"), days))
     periods = mart.partitioning.periods_holding(days)

@@ -11,6 +11,7 @@ from tallyhouse.operators.candles import decode_pages
 from tallyhouse.operators.downloads import page_outcomes, symbol_outcomes
 from tallyhouse.operators.rate_scope import SIDES, download_scope
 from tallyhouse.operators.records import conform, validate
+from tallyhouse.plans.silver import RawTables
 from tallyhouse.schemas import CANDLES
 from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.csv_exports import read_export_inferred, write_export_by_symbol
@@ -23,12 +24,18 @@ RAW_TRANSACTIONS = "raw.raw_transactions"
 RAW_RATES = "raw.raw_rates"
 RATE_REPORT = "raw.rate_ingestion_report"
 
+# The sources of a warehouse that is built from loaded exports.
+LOADED = RawTables(RAW_TRANSACTIONS, RAW_USERS, RAW_RATES)
+
 logger = logging.getLogger(__name__)
 
 
-def load_export(warehouse: Warehouse, path: str, name: str, known: StructType) -> DataFrame:
+def load_export(
+    warehouse: Warehouse, path: str, name: str, known: StructType, multi_line: bool = False
+) -> DataFrame:
     """Replace the managed table `name` with a CSV export, inferring its columns and types."""
-    return warehouse.replace_managed_table(name, read_export_inferred(warehouse.spark, path, known))
+    rows = read_export_inferred(warehouse.spark, path, known, multi_line)
+    return warehouse.replace_managed_table(name, rows)
 
 
 def load_valid_lines(

@@ -1,8 +1,8 @@
 """Correcting stored facts after a dimension turns out to have been different.
 
-Each job lists the facts that disagree with the dimension, rewrites only their periods, and
-returns the list. It compares states rather than following a change feed, so it is safe to
-repeat, and it also catches up on a change whose restatement was interrupted.
+Each job is given the rows of the dimension that changed. It reads only the periods that they can
+affect, rewrites only those in which a fact disagrees, and returns these facts. It compares states,
+so it is safe to repeat, and given the whole dimension it catches up on anything that was missed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,53 +11,62 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.enrichment import LEVEL, with_level_at_transaction
 from tallyhouse.operators.pricing import RATE, with_hourly_rate, with_usd_amount
 from tallyhouse.sources.lookups import as_lookup
+from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 
+_MOMENT = ["user_id", "transaction_date"]
 
-def restate_rates(facts: VersionedTable, closes: DataFrame) -> DataFrame:
-    """Revalue the facts for whose hour `closes` has another rate. Other facts keep theirs."""
 
-    def revalued(rows: DataFrame) -> DataFrame:
-        rows = with_hourly_rate(rows, closes, name="new_rate")
-        return with_usd_amount(rows.withColumn(RATE, F.coalesce("new_rate", RATE)))
+def rate_changes(facts: VersionedTable, closes: DataFrame, hours: DataFrame) -> DataFrame:
+    """In the periods of `hours`, the facts to which `closes` gives a `new_rate`, or none."""
+    periods = Partitioning("open_time", facts.partitioning.grain).periods_of(hours)
+    priced = with_hourly_rate(facts.read(periods), closes, name="new_rate")
+    return priced.where(~F.col("new_rate").eqNullSafe(F.col(RATE)))
 
-    stored = facts.read()
-    with_old = stored.withColumns({"old_rate": F.col(RATE), "old_amount_usd": F.col("amount_usd")})
-    differing = revalued(with_old).where(~F.col(RATE).eqNullSafe(F.col("old_rate")))
+
+def restate_rates(facts: VersionedTable, closes: DataFrame) -> DataFrame:
+    """Revalue the facts for whose hour `closes` has another rate. Other facts keep theirs."""
+    differing = rate_changes(facts, closes, closes).where(F.col("new_rate").isNotNull())
     changes = differing.select(
         "transaction_id",
         "transaction_date",
         "source_currency",
-        "old_rate",
+        F.col(RATE).alias("old_rate"),
         "new_rate",
-        "old_amount_usd",
-        F.col("amount_usd").alias("new_amount_usd"),
+        F.col("amount_usd").alias("old_amount_usd"),
+        (F.col("source_amount") * F.col("new_rate")).alias("new_amount_usd"),
     )
     changes = materialize(changes, "revalued")
     if periods := facts.partitioning.periods_of(changes):
-        facts.add(revalued(facts.read(periods)).select(*stored.columns), replacing=periods)
+        priced = with_hourly_rate(facts.read(periods), closes, name="new_rate")
+        revalued = with_usd_amount(priced.withColumn(RATE, F.coalesce("new_rate", RATE)))
+        facts.add(revalued.drop("new_rate"), replacing=periods)
     return changes
 
 
-def restate_levels(facts: VersionedTable, history: DataFrame) -> DataFrame:
-    """Give each fact the level that `history` shows for its user at its time."""
-    stored = facts.read()
-    moment = ["user_id", "transaction_date"]
-    with_old = stored.select("transaction_id", *moment, F.col(LEVEL).alias("old_level"))
-    changes = (
-        with_level_at_transaction(with_old, history)
-        .where(~F.col(LEVEL).eqNullSafe(F.col("old_level")))
-        .select(*with_old.columns, F.col(LEVEL).alias("new_level"))
+def level_changes(facts: VersionedTable, versions: DataFrame) -> DataFrame:
+    """The facts at whose time one of `versions` shows another level, with both levels."""
+    starts = Partitioning("valid_from", facts.partitioning.grain).periods_of(versions)
+    periods = {period for period in facts.periods() if period and starts and period >= min(starts)}
+    stored = facts.read(periods).select("transaction_id", *_MOMENT, F.col(LEVEL).alias("old_level"))
+    return (
+        with_level_at_transaction(stored, versions)
+        .where(F.col("kyc_valid_from").isNotNull() & ~F.col(LEVEL).eqNullSafe(F.col("old_level")))
+        .select(*stored.columns, F.col(LEVEL).alias("new_level"))
     )
-    changes = materialize(changes, "relevelled")
+
+
+def restate_levels(facts: VersionedTable, versions: DataFrame) -> DataFrame:
+    """Give each fact that falls within one of `versions` its level. Other facts keep theirs."""
+    changes = materialize(level_changes(facts, versions), "relevelled")
     if periods := facts.partitioning.periods_of(changes):
-        # Far fewer rows than the history, so this second join can usually be a broadcast.
-        corrections = changes.select(*moment, F.struct("new_level").alias("correction")).distinct()
+        corrections = changes.select(*_MOMENT, F.struct("new_level").alias("correction")).distinct()
         corrections = as_lookup(corrections, "corrections")
         level = F.when(F.col("correction").isNull(), F.col(LEVEL)).otherwise(
             F.col("correction.new_level")
         )
-        corrected = facts.read(periods).join(corrections, moment, "left").withColumn(LEVEL, level)
+        stored = facts.read(periods)
+        corrected = stored.join(corrections, _MOMENT, "left").withColumn(LEVEL, level)
         facts.add(corrected.select(*stored.columns), replacing=periods)
     return changes

@@ -4,13 +4,12 @@ A permanent catalog view can only be defined in SQL. These state the rules of th
 enrichment operators for BI tools, and the tests hold the two forms equal.
 """
 
+from collections.abc import Sequence
+
 from tallyhouse.functions.cleaning import DOLLAR_CURRENCIES, QUOTE_CURRENCY, WHITE_SPACE
 
 _WHITE_SPACE = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "'"
 
-_VERSION_IN_FORCE = """CAST(t.user_id AS STRING) = k.user_id
-        AND k.valid_from <= t.created_at AND (t.created_at < k.valid_to OR k.valid_to IS NULL)"""
-
 
 def _finite(number: str) -> str:
     return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
@@ -51,40 +50,60 @@ def staged_rates(source: str) -> str:
     WHERE symbol IS NOT NULL AND {_finite("close")} IS NOT NULL"""
 
 
-def enriched_transactions(transactions: str, history: str, rates: str) -> str:
-    """`operators.enrichment.enrich` over the staging views and the stored history."""
+def versions_by_user(history: str) -> str:
+    """The history with user ids as numbers, so that no transaction's id has to become text."""
+    return f"""
+    SELECT try_cast(user_id AS BIGINT) AS user_id, kyc_level, valid_from, valid_to FROM {history}"""
+
+
+def levelled_transactions(
+    transactions: str, versions: str, grids: Sequence[str], keys: Sequence[str]
+) -> str:
+    """`operators.intervals.join_version_in_force` over stored `Cells`; adds `kyc_level`."""
+    on_grid = "least(greatest(unix_micros(created_at), _grid_start), _grid_end)"
+    for depth, grid in enumerate(grids, start=1):
+        transactions = f"""(
+        SELECT t.*, coalesce(floor(({on_grid} - _grid_start) / _cell_width), 0) AS {keys[depth]}
+        FROM {transactions} t LEFT JOIN {grid} k ON {_same(keys[:depth])})"""
+    return f"""(
+        SELECT t.*, k.kyc_level
+        FROM {transactions} t
+        LEFT JOIN {versions} k ON {_same(keys)} AND k.valid_from <= t.created_at
+            AND (t.created_at < k.valid_to OR k.valid_to IS NULL))"""
+
+
+def _same(keys: Sequence[str]) -> str:
+    return " AND ".join(f"t.{key} = k.{key}" for key in keys)
+
+
+def enriched_transactions(levelled: str, closes: str) -> str:
+    """`operators.enrichment.enrich` over `levelled_transactions` and the stored hourly closes."""
     return f"""
-    WITH closes AS (
-        SELECT symbol, open_time, max(struct(num_trades, close_price)).close_price AS close_price
-        FROM {rates}
-        GROUP BY symbol, open_time
-    ), coded AS (
-        SELECT *, upper(btrim(source_currency, {_WHITE_SPACE})) AS code FROM {transactions}
+    WITH coded AS (
+        SELECT *, upper(btrim(source_currency, {_WHITE_SPACE})) AS code FROM {levelled}
     ), priced AS (
         SELECT t.*, if(t.code IN {DOLLAR_CURRENCIES}, 1D, c.close_price) AS rate
         FROM coded t
-        LEFT JOIN closes c
+        LEFT JOIN {closes} c
             ON c.symbol = t.code || '{QUOTE_CURRENCY}'
             AND c.open_time = date_trunc('hour', t.created_at)
     )
-    SELECT transaction_id, t.user_id, source_currency, destination_currency, source_amount,
+    SELECT transaction_id, user_id, source_currency, destination_currency, source_amount,
            destination_amount, rate AS close_rate_to_usd, source_amount * rate AS amount_usd,
-           status, t.created_at AS transaction_date, k.kyc_level AS kyc_level_at_transaction
-    FROM priced t
-    LEFT JOIN {history} k ON {_VERSION_IN_FORCE}"""
+           status, created_at AS transaction_date, kyc_level AS kyc_level_at_transaction
+    FROM priced"""
 
 
-def legacy_enriched_transactions(transactions: str, history: str, rates: str) -> str:
-    """`operators.legacy.enrich` over the staging views and the stored history."""
+def legacy_enriched_transactions(levelled: str, rates: str) -> str:
+    """`operators.legacy.enrich` over `levelled_transactions` and the staged rates."""
     given, rate = _finite("float(source_amount)"), _finite("float(close_price)")
     return f"""
-    SELECT transaction_id, t.user_id, source_currency, destination_currency,
+    SELECT transaction_id, user_id, source_currency, destination_currency,
            {given} AS source_amount,
            {_finite("float(destination_amount)")} AS destination_amount,
            {rate} AS close_rate_to_usd,
            {given} * {rate} AS amount_usd,
-           status, t.created_at AS transaction_date, k.kyc_level AS kyc_level_at_transaction
-    FROM {transactions} t
-    LEFT JOIN {history} k ON {_VERSION_IN_FORCE}
+           status, created_at AS transaction_date, kyc_level AS kyc_level_at_transaction
+    FROM {levelled} t
     LEFT JOIN {rates} r
         ON r.symbol = t.source_currency AND to_date(r.close_time) = to_date(t.created_at)"""

@@ -1,112 +1,83 @@
-"""Building the bronze, silver and gold layers from three raw tables.
-
-    bronze  stg_users, stg_transactions, stg_rates                   views
-    silver  kyc_history                                              table
-            int_transactions_enriched                                view
-    gold    fact_transactions, agg_transactions_{daily,monthly,quarterly}  tables
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
+"""Building all layers from three raw tables, in full or from what is new in them."""
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators import enrichment, legacy
+from tallyhouse.operators import legacy
 from tallyhouse.operators.history import history_as_snapshotted, history_from_extracts
-from tallyhouse.operators.marts import roll_up, stack_marts, user_mart
-from tallyhouse.plans import views
+from tallyhouse.operators.staging import stage_transactions, stage_users
+from tallyhouse.plans import gold, silver
+from tallyhouse.plans.dimensions import snapshot_export, store_closes, upsert_closes
+from tallyhouse.plans.silver import STAGED_RATES, STAGED_TRANSACTIONS, STAGED_USERS, RawTables
 from tallyhouse.sources.catalog import Warehouse
-from tallyhouse.sources.partitioning import PERIOD, Partitioning
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, PERIOD
+
 
-STAGED_USERS = "bronze.stg_users"
-STAGED_TRANSACTIONS = "bronze.stg_transactions"
-STAGED_RATES = "bronze.stg_rates"
-HISTORY = "silver.kyc_history"
-ENRICHED = "silver.int_transactions_enriched"
-FACTS = "gold.fact_transactions"
-MARTS = {
-    "day": "gold.agg_transactions_daily",
-    "month": "gold.agg_transactions_monthly",
-    "quarter": "gold.agg_transactions_quarterly",
-}
+def snapshot_users(warehouse: Warehouse, raw: RawTables) -> None:
+    """Merge the loaded export of users into the KYC history, which outlives loads and builds."""
+    history = silver.stored_history(warehouse)
+    snapshot_export(history, stage_users(warehouse.table(raw.users)))
+    warehouse.publish(silver.HISTORY, history)
 
-BY_TRANSACTION_MONTH = Partitioning("transaction_date", "month")
 
+def build_models(warehouse: Warehouse, raw: RawTables) -> None:
+    """Build or rebuild every layer on the stored KYC history. The transactions are read once."""
+    silver.publish_staging(warehouse, raw)
+    store_closes(silver.stored_closes(warehouse), warehouse.table(STAGED_RATES))
+    silver.publish_silver(warehouse)
+    gold.rebuild_gold(warehouse, warehouse.table(STAGED_TRANSACTIONS))
 
-@dataclass(frozen=True)
-class RawTables:
-    """The names of the tables that a warehouse is built from."""
 
-    transactions: str = "raw.raw_transactions"
-    users: str = "raw.user_extracts"
-    rates: str = "raw.raw_rates"
+def build_warehouse(warehouse: Warehouse, raw: RawTables) -> None:
+    """Rebuild the KYC history from dated extracts of the users, and then every other layer."""
+    _backfill_history(warehouse, raw)
+    build_models(warehouse, raw)
 
 
-def build_warehouse(
+def update_warehouse(
     warehouse: Warehouse,
     raw: RawTables,
-    history_of: Callable[[DataFrame], DataFrame] = history_from_extracts,
-) -> dict[str, DataFrame]:
-    """Build or rebuild every layer, and return the models by name, ready for the data tests.
-
-    `history_of` turns the staged users into the KYC history. The raw transactions are read once:
-    the daily mart comes from the stored facts, and each coarser mart from the one before it.
+    export: DataFrame | None = None,
+    candles: DataFrame | None = None,
+    run_no: int | None = None,
+) -> None:
+    """Build the warehouse on the first run, and later rewrite only what new input touches.
+
+    New input is the raw transactions with a later `loaded_at` than any seen before, an `export` of
+    staged users, and staged `candles`, which replace the stored ones of their hours.
     """
-    inputs = _publish_inputs(warehouse, raw, history_of, views.enriched_transactions)
-    # The operator gives the rows of the silver view, and unlike it copes with very long histories.
-    enriched = enrichment.enrich(*inputs)
-    facts = publish_facts(warehouse, enrichment.to_facts(enriched))
-    daily = warehouse.replace_table(
-        MARTS["day"], user_mart(facts, "day"), Partitioning("day", "month")
-    )
-    monthly = warehouse.replace_table(MARTS["month"], roll_up(daily, "day", "month"))
-    warehouse.replace_table(MARTS["quarter"], roll_up(monthly, "month", "quarter"))
-    stored = (STAGED_USERS, STAGED_TRANSACTIONS, STAGED_RATES, HISTORY, FACTS, *MARTS.values())
-    return {ENRICHED: enriched} | {name: warehouse.table(name) for name in stored}
+    history, closes = silver.stored_history(warehouse), silver.stored_closes(warehouse)
+    silver.publish_staging(warehouse, raw)
+    if not history.exists():
+        _backfill_history(warehouse, raw)
+    if not closes.exists():
+        store_closes(closes, warehouse.table(STAGED_RATES))
+    if export is not None:
+        snapshot_export(history, export)
+    if candles is not None:
+        upsert_closes(closes, candles)
+    silver.publish_silver(warehouse)
+    transactions = stage_transactions(warehouse.table(raw.transactions))
+    gold.update_gold(warehouse, transactions, "loaded_at", run_no)
 
 
 def build_legacy_warehouse(warehouse: Warehouse, raw: RawTables) -> None:
     """Build the same layers under the legacy rules. Give it a warehouse of its own."""
-    view = views.legacy_enriched_transactions
-    inputs = _publish_inputs(warehouse, raw, history_as_snapshotted, view)
+    silver.publish_staging(warehouse, raw)
+    history = silver.stored_history(warehouse)
+    history.replace(history_as_snapshotted(warehouse.table(STAGED_USERS)))
+    silver.publish_legacy_silver(warehouse)
+    inputs = warehouse.table(STAGED_TRANSACTIONS), history.read(), warehouse.table(STAGED_RATES)
     facts = publish_facts(warehouse, legacy.to_facts(legacy.enrich(*inputs)))
-    daily = warehouse.replace_table(MARTS["day"], legacy.daily_mart(facts))
+    daily = warehouse.replace_table(gold.MARTS["day"], legacy.daily_mart(facts))
     for grain in ("month", "quarter"):
-        warehouse.replace_table(MARTS[grain], legacy.relabel(daily, grain))
-
-
-def _publish_inputs(
-    warehouse: Warehouse,
-    raw: RawTables,
-    history_of: Callable[[DataFrame], DataFrame],
-    enriched_view: Callable[[str, str, str], str],
-) -> list[DataFrame]:
-    """Publish bronze and silver; return the staged transactions, the history and the rates."""
-    source = warehouse.catalog_name
-    users = warehouse.replace_view(STAGED_USERS, views.staged_users(source(raw.users)))
-    warehouse.replace_view(STAGED_TRANSACTIONS, views.staged_transactions(source(raw.transactions)))
-    warehouse.replace_view(STAGED_RATES, views.staged_rates(source(raw.rates)))
-    warehouse.replace_table(HISTORY, history_of(users))
-    inputs = (STAGED_TRANSACTIONS, HISTORY, STAGED_RATES)
-    warehouse.replace_view(ENRICHED, enriched_view(*map(source, inputs)))
-    return [warehouse.table(name) for name in inputs]
+        warehouse.replace_table(gold.MARTS[grain], legacy.relabel(daily, grain))
 
 
 def publish_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Replace the gold fact table, and return the rows read back from it."""
-    return warehouse.replace_table(FACTS, facts, BY_TRANSACTION_MONTH).drop(PERIOD)
-
-
-def compact_facts(table: VersionedTable) -> None:
-    """Rewrite a fact table so that, in each period, a user's rows lie together in time order.
-
-    Files then cover disjoint ranges of users, and Parquet's statistics let a search for one user
-    skip nearly all of them. The ranges are sampled, so a dominant user is cut up by time.
-    """
-    table.replace(table.read(), cluster_by=["user_id", "transaction_date"])
+    return warehouse.replace_table(gold.FACTS, facts, BY_TRANSACTION_DAY).drop(PERIOD)
 
 
-def stacked_marts(warehouse: Warehouse) -> DataFrame:
-    """The three stored marts as one table."""
-    return stack_marts({grain: warehouse.table(name).drop(PERIOD) for grain, name in MARTS.items()})
+def _backfill_history(warehouse: Warehouse, raw: RawTables) -> None:
+    extracts = stage_users(warehouse.table(raw.users))
+    silver.stored_history(warehouse).replace(history_from_extracts(extracts))

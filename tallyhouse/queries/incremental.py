@@ -1,6 +1,8 @@
 """Queries that replay the loads of the raw tables through the incremental and restating jobs."""
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +12,28 @@ from tallyhouse.functions.periods import is_among
 from tallyhouse.operators import enrichment
 from tallyhouse.operators.marts import user_mart
 from tallyhouse.plans.dimensions import snapshot_export, upsert_closes
-from tallyhouse.plans.incremental import append_newer, merge_facts, refresh_days
+from tallyhouse.plans.gold import stacked_marts
+from tallyhouse.plans.incremental import append_newer, append_unseen, merge_facts, refresh_days
+from tallyhouse.plans.rate_repair import repair_rate_gaps
 from tallyhouse.plans.restatement import restate_levels, restate_rates
-from tallyhouse.plans.warehouse import BY_TRANSACTION_MONTH
+from tallyhouse.plans.warehouse import update_warehouse
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.kyc import MERGED_HISTORY
 from tallyhouse.queries.layers_sql import (
+    BEST_CANDLE_FIRST,
     ENRICHED_COLUMNS,
     FACT_COLUMNS,
+    GRAINS,
     IS_COMPLETED,
     LAST_VERSION_FIRST,
     LAYERS,
+    VOLUME,
+    period,
 )
-from tallyhouse.queries.rates import UPSERTED_CLOSES
-from tallyhouse.sources.partitioning import Partitioning
+from tallyhouse.queries.rates import FETCHED_CANDLES, UPSERTED_CLOSES
+from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, BY_TRANSACTION_MONTH, Partitioning
+from tallyhouse.sources.rate_endpoints import RecordedEndpoint
+from tallyhouse.sources.versioned import VersionedTable
 
 # The times of the runs before the last, which sees everything.
 EARLIER_RUNS = (datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC))
@@ -36,59 +46,55 @@ def _loaded(rows: DataFrame, since: datetime | None, before: datetime | None) ->
     return rows.where(F.col("loaded_at") < F.lit(before)) if before else rows
 
 
-def _append_in_runs(inputs: Inputs, look_back: timedelta | None) -> DataFrame:
+def _append_in_runs(
+    inputs: Inputs, append: Callable[[VersionedTable, DataFrame, int], None]
+) -> DataFrame:
     table = inputs.table_for("enriched", BY_TRANSACTION_MONTH)
     enriched = enrichment.enrich(inputs.transactions(), inputs.stored_history(), inputs.rates())
     for run_no, run_time in enumerate([*EARLIER_RUNS, None], start=1):
-        append_newer(table, _loaded(enriched, None, run_time).drop("loaded_at"), run_no, look_back)
-    return table.read()
+        append(table, _loaded(enriched, None, run_time), run_no)
+    return table.read().drop("loaded_at")
 
 
-def _append_in_runs_sql(is_taken: str) -> str:
-    """`is_taken` may refer to the table so far as `stored`, and to its newest time as `latest`."""
-    later_runs = "".join(
-        f""", after_run_{run_no} AS (
+def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table after runs that each append only what is newer than its latest row."""
+    return _append_in_runs(Inputs(spark, data_dir), append_newer)
+
+
+_LATER_APPENDS = "".join(
+    f""", after_run_{run_no} AS (
     WITH stored AS (FROM after_run_{run_no - 1}),
          newest AS (SELECT max(transaction_date) AS latest FROM stored)
     SELECT stored.* FROM stored, newest WHERE latest IS NOT NULL
     UNION ALL
     SELECT e.*, {run_no} FROM enriched e, newest
-    WHERE loaded_at < '{run_time}' AND (latest IS NULL OR {is_taken})
+    WHERE loaded_at < '{run_time}' AND (latest IS NULL OR transaction_date > latest)
 )"""
-        for run_no, run_time in [(2, "2024-06-01"), (3, "infinity")]
-    )
-    return f"""{LAYERS}, after_run_1 AS (
+    for run_no, run_time in [(2, "2024-06-01"), (3, "infinity")]
+)
+INCREMENTAL_APPEND_SQL = f"""{LAYERS}, after_run_1 AS (
     SELECT *, 1 AS run_no FROM enriched WHERE loaded_at < '2024-05-01'
-){later_runs}
+){_LATER_APPENDS}
 SELECT {ENRICHED_COLUMNS}, run_no FROM after_run_3"""
 
 
-def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table after runs that each append only what is newer than its latest row."""
-    return _append_in_runs(Inputs(spark, data_dir), look_back=None)
-
-
-INCREMENTAL_APPEND_SQL = _append_in_runs_sql("transaction_date > latest")
-
-
-def incremental_append_look_back(
-    spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(days=7)
-) -> DataFrame:
-    """The enriched table after appending runs that also pick up rows up to a week late."""
-    return _append_in_runs(Inputs(spark, data_dir), look_back)
+def incremental_append_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table after runs that append every newly loaded id, however late it is."""
+    return _append_in_runs(Inputs(spark, data_dir), append_unseen)
 
 
-INCREMENTAL_APPEND_LOOK_BACK_SQL = _append_in_runs_sql(
-    """transaction_date >= latest - INTERVAL 7 DAY AND transaction_id NOT IN (
-        SELECT transaction_id FROM stored, newest
-        WHERE transaction_date >= latest - INTERVAL 7 DAY)"""
+_RUN_OF_LOAD = (
+    "CASE WHEN loaded_at < '2024-05-01' THEN 1 WHEN loaded_at < '2024-06-01' THEN 2 ELSE 3 END"
 )
+INCREMENTAL_APPEND_LOOK_BACK_SQL = f"""{LAYERS}
+SELECT {ENRICHED_COLUMNS}, {_RUN_OF_LOAD} AS run_no FROM enriched
+QUALIFY run_no = min(run_no) OVER (PARTITION BY transaction_id)"""
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after runs that each merge their late, resent and corrected rows by id."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.table_for("facts", BY_TRANSACTION_MONTH)
+    table = inputs.table_for("facts", BY_TRANSACTION_DAY)
     transactions, history, rates = inputs.transactions(), inputs.stored_history(), inputs.rates()
     for run_no, span in enumerate(pairwise([None, *EARLIER_RUNS, None]), start=1):
         merge_facts(table, _loaded(transactions, *span), history, rates, run_no)
@@ -96,9 +102,7 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCREMENTAL_FACT_MERGE_SQL = f"""{LAYERS}
-SELECT {FACT_COLUMNS},
-       CASE WHEN loaded_at < '2024-05-01' THEN 1 WHEN loaded_at < '2024-06-01' THEN 2
-            ELSE 3 END AS run_no
+SELECT {FACT_COLUMNS}, {_RUN_OF_LOAD} AS run_no
 FROM (SELECT * FROM enriched
       QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {LAST_VERSION_FIRST}) = 1)
 WHERE {IS_COMPLETED}"""
@@ -110,13 +114,13 @@ def incremental_rollup(
     """The daily mart after rebuilding only the days touched by facts loaded since `last_build`."""
     inputs = Inputs(spark, data_dir)
     enriched = enrichment.enrich(inputs.transactions(), inputs.stored_history(), inputs.rates())
-    facts = inputs.table_for("facts", BY_TRANSACTION_MONTH)
+    facts = inputs.table_for("facts", BY_TRANSACTION_DAY)
     facts.replace(
         enrichment.to_facts(enriched).select(
             "transaction_date", "user_id", enrichment.LEVEL, "amount_usd", "loaded_at"
         )
     )
-    mart = inputs.table_for("daily-mart", Partitioning("day", "month"))
+    mart = inputs.table_for("daily-mart", Partitioning("day", "day"))
     mart.replace(user_mart(_loaded(facts.read(), None, last_build), "day"))
     days = refresh_days(mart, facts, _loaded(facts.read(), last_build, None))
     return mart.read().drop("num_unpriced").withColumn("refreshed", is_among(F.col("day"), days))
@@ -134,11 +138,11 @@ GROUP BY ALL"""
 def late_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revalue the stored facts after the exported candles arrive, and list what changed."""
     inputs = Inputs(spark, data_dir)
-    facts, closes = inputs.table_for("facts", BY_TRANSACTION_MONTH), inputs.table_for("closes")
+    facts, closes = inputs.table_for("facts", BY_TRANSACTION_DAY), inputs.table_for("closes")
     facts.replace(inputs.priced_completed())
     upsert_closes(closes, inputs.rates())
-    upsert_closes(closes, inputs.exported_rates())
-    return restate_rates(facts, closes.read())
+    merged = upsert_closes(closes, inputs.exported_rates())
+    return restate_rates(facts, merged.where(F.col("action") != "kept"))
 
 
 LATE_RATE_RESTATEMENT_SQL = f"""{LAYERS}, {UPSERTED_CLOSES}
@@ -154,12 +158,12 @@ WHERE {IS_COMPLETED} AND code NOT IN ('USD', 'USDT')
 def late_kyc_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored facts' levels after the current users export, and list what changed."""
     inputs = Inputs(spark, data_dir)
-    facts, history = inputs.table_for("facts", BY_TRANSACTION_MONTH), inputs.table_for("history")
+    facts, history = inputs.table_for("facts", BY_TRANSACTION_DAY), inputs.history_table()
     history.replace(inputs.history())
     levelled = enrichment.with_level_at_transaction(inputs.dated(), history.read())
     facts.replace(enrichment.completed(levelled).drop("kyc_valid_from"))
-    snapshot_export(history, inputs.users())
-    return restate_levels(facts, history.read())
+    merged = snapshot_export(history, inputs.users())
+    return restate_levels(facts, merged.where(F.col("action") == "inserted"))
 
 
 LATE_KYC_RESTATEMENT_SQL = f"""{LAYERS}, {MERGED_HISTORY}
@@ -168,3 +172,62 @@ SELECT transaction_id, f.user_id, transaction_date, kyc_level_at_transaction AS
 FROM facts f
 ASOF LEFT JOIN merged m ON m.user_id = CAST(f.user_id AS VARCHAR) AND valid_from <= transaction_date
 WHERE kyc_level IS DISTINCT FROM kyc_level_at_transaction"""
+
+
+def incremental_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts after late transactions, a users export and revised candles update a warehouse."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    raw = inputs.register_raw_tables(warehouse)
+    earlier = replace(raw, transactions="raw.earlier_transactions")
+    warehouse.replace_view(
+        earlier.transactions,
+        f"SELECT * FROM {warehouse.catalog_name(raw.transactions)}"
+        f" WHERE loaded_at < TIMESTAMP '{LAST_MART_BUILD}'",
+    )
+    update_warehouse(warehouse, earlier, run_no=1)
+    update_warehouse(warehouse, raw, run_no=2)
+    update_warehouse(warehouse, raw, inputs.users(), inputs.exported_rates(), run_no=3)
+    return stacked_marts(warehouse)
+
+
+INCREMENTAL_WAREHOUSE_RUN_SQL = f"""{LAYERS}, {MERGED_HISTORY}, {UPSERTED_CLOSES}, restated AS (
+    SELECT f.user_id, transaction_date, kyc_level,
+           if(code IN ('USD', 'USDT'), 1, close_price) AS rate, source_amount * rate AS amount_usd,
+           CASE WHEN rate IS DISTINCT FROM close_rate_to_usd
+                  OR kyc_level IS DISTINCT FROM kyc_level_at_transaction THEN 3
+                WHEN loaded_at >= '2024-06-30' THEN 2 ELSE 1 END AS changed_in
+    FROM facts f
+    LEFT JOIN upserted
+        ON symbol = code || 'USDT' AND open_time = date_trunc('hour', transaction_date)
+    LEFT JOIN merged m ON m.user_id = CAST(f.user_id AS VARCHAR)
+        AND valid_from <= transaction_date AND transaction_date < coalesce(valid_to, 'infinity')
+)
+SELECT grain, period_start, user_id, kyc_level AS kyc_level_at_transaction, {VOLUME}, run_no
+FROM (SELECT *, {period("grain")} AS period_start,
+             max(changed_in) OVER (PARTITION BY grain, period_start) AS run_no
+      FROM restated, {GRAINS})
+GROUP BY ALL"""
+
+
+def rate_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the candles that unpriced facts lack, value those facts, and report on every gap."""
+    inputs = Inputs(spark, data_dir)
+    rates, facts = inputs.table_for("rates"), inputs.table_for("facts", BY_TRANSACTION_DAY)
+    rates.replace(inputs.read("raw_rates"))
+    facts.replace(inputs.priced_completed())
+    return repair_rate_gaps(rates, facts, RecordedEndpoint(inputs.read("rate_responses")))
+
+
+RATE_GAP_REPAIR_SQL = f"""{LAYERS}, fetched AS (
+    SELECT symbol, open_time, close AS close_price FROM ({FETCHED_CANDLES}) WHERE close IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY {BEST_CANDLE_FIRST}) = 1
+), gaps AS (
+    SELECT code || 'USDT' AS symbol, date_trunc('hour', transaction_date) AS open_time,
+           source_amount
+    FROM priced
+    WHERE {IS_COMPLETED} AND close_rate_to_usd IS NULL AND code <> '' AND open_time IS NOT NULL
+)
+SELECT symbol, open_time, close_price, count(*) AS num_transactions,
+       sum(source_amount * close_price) AS recovered_usd
+FROM gaps LEFT JOIN fetched USING (symbol, open_time) GROUP BY ALL"""

@@ -3,13 +3,17 @@
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators import enrichment, pricing, staging
 from tallyhouse.operators.history import history_as_snapshotted, history_from_extracts
 from tallyhouse.operators.records import conform
-from tallyhouse.plans.warehouse import RawTables
+from tallyhouse.plans.dimensions import history_table
+from tallyhouse.plans.raw_loads import load_export
+from tallyhouse.plans.silver import RawTables
 from tallyhouse.schemas import CANDLES, INPUT_TABLES
 from tallyhouse.sources.catalog import Warehouse
+from tallyhouse.sources.csv_exports import write_export
 from tallyhouse.sources.landing import archived_records, restore_archive
 from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -88,6 +92,10 @@ class Inputs(InputTables):
         """A new scratch table that has not been written yet."""
         return VersionedTable(self.spark, self.folder_for(label), partitioning)
 
+    def history_table(self) -> VersionedTable:
+        """A new scratch table for a KYC history."""
+        return history_table(self.spark, self.folder_for("history"))
+
     def warehouse(self) -> Warehouse:
         """A new, empty scratch warehouse with namespaces of its own."""
         return Warehouse(self.spark, self.folder_for("warehouse"), f"run_{uuid.uuid4().hex[:8]}_")
@@ -98,6 +106,14 @@ class Inputs(InputTables):
             warehouse.register(f"raw.{name}", self.path(name), INPUT_TABLES[name])
         return RawTables("raw.raw_transactions", "raw.user_extracts", "raw.raw_rates")
 
+    def load_as_export(
+        self, warehouse: Warehouse, rows: DataFrame, name: str, schema: StructType
+    ) -> DataFrame:
+        """Export rows as CSV, and load that export into a warehouse's managed table `name`."""
+        export = f"{self.folder_for('export')}/rows"
+        multi_line = write_export(rows.select(*schema.names), export)
+        return load_export(warehouse, export, name, schema, multi_line)
+
     def landing_folder(self, archive: str) -> str:
         """A new folder with the CSV files of one of the line archives."""
         folder = self.folder_for("landing")

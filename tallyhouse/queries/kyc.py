@@ -16,7 +16,7 @@ LOOK_BACK_TO = datetime(2024, 1, 1, tzinfo=UTC)
 def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging each users extract into it in turn."""
     inputs = Inputs(spark, data_dir)
-    history = inputs.table_for("history")
+    history = inputs.history_table()
     snapshot_extracts(history, inputs.extracts())
     return history.read()
 
@@ -35,7 +35,7 @@ SCD2_BACKFILL_SQL = f"{LAYERS} SELECT * FROM history"
 def scd2_merge_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current users export into the stored history, with the action per version."""
     inputs = Inputs(spark, data_dir)
-    history = inputs.table_for("history")
+    history = inputs.history_table()
     history.replace(inputs.history())
     return snapshot_export(history, inputs.users())
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import legacy
 from tallyhouse.operators.pricing import PRICED_COLUMNS
-from tallyhouse.plans.warehouse import build_legacy_warehouse, stacked_marts
+from tallyhouse.plans.gold import stacked_marts
+from tallyhouse.plans.warehouse import build_legacy_warehouse
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.layers_sql import ENRICHED_COLUMNS, GRAINS, LAYERS, month, period
 

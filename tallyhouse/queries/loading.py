@@ -8,7 +8,7 @@ from tallyhouse.plans import raw_loads
 from tallyhouse.queries.files_sql import column_list, parsed_archive
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import CANDLES, TRANSACTIONS, USERS
-from tallyhouse.sources.csv_exports import read_export, write_export, write_export_by_symbol
+from tallyhouse.sources.csv_exports import read_export, write_export_by_symbol
 from tallyhouse.sources.landing import archived_headers, archived_records
 from tallyhouse.streaming.bronze import bronze_table, land_csv_files, relay
 from tallyhouse.streaming.running import await_all
@@ -19,15 +19,11 @@ _PARSED_TRANSACTIONS = f"WITH {parsed_archive('transaction_files', TRANSACTIONS)
 _EXPECTED = str(TRANSACTIONS.names)
 
 
-def _reload(inputs: Inputs, table: str, name: str, schema: StructType) -> DataFrame:
-    export = f"{inputs.folder_for('export')}/{table}"
-    write_export(inputs.read(table).select(*schema.names), export)
-    return raw_loads.load_export(inputs.warehouse(), export, name, schema)
-
-
 def load_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a CSV export of the users, with inferred types, into the managed raw users table."""
-    return _reload(Inputs(spark, data_dir), "raw_users", raw_loads.RAW_USERS, USERS)
+    inputs = Inputs(spark, data_dir)
+    rows = inputs.read("raw_users")
+    return inputs.load_as_export(inputs.warehouse(), rows, raw_loads.RAW_USERS, USERS)
 
 
 LOAD_RAW_USERS_SQL = "SELECT * REPLACE (nullif(kyc_level, '') AS kyc_level) FROM raw_users"
@@ -36,7 +32,8 @@ LOAD_RAW_USERS_SQL = "SELECT * REPLACE (nullif(kyc_level, '') AS kyc_level) FROM
 def load_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a CSV export of the transactions, with inferred types, into their managed raw table."""
     inputs = Inputs(spark, data_dir)
-    return _reload(inputs, "raw_transactions", raw_loads.RAW_TRANSACTIONS, TRANSACTIONS)
+    rows = inputs.read("raw_transactions")
+    return inputs.load_as_export(inputs.warehouse(), rows, raw_loads.RAW_TRANSACTIONS, TRANSACTIONS)
 
 
 LOAD_RAW_TRANSACTIONS_SQL = """
@@ -61,7 +58,7 @@ def csv_sink_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     export = inputs.folder_for("export")
     write_export_by_symbol(inputs.read("raw_rates"), export)
-    return read_export(spark, export, CANDLES)
+    return read_export(spark, export, CANDLES, multi_line=True)
 
 
 _NAN_AS_NULL = ", ".join(

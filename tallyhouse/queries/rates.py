@@ -97,14 +97,17 @@ FROM tries LEFT JOIN rate_responses USING (symbol, start_ms, attempt)
 GROUP BY symbol, start_ms, num_candles"""
 
 
-def candle_fetch_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_fetch_live(
+    spark: SparkSession, data_dir: str, client: RateClient | None = None
+) -> DataFrame:
     """Download the planned pages from the public rate service: an outcome and a body per page.
 
     This makes network requests from the executors. Without a route to the service every page
     comes back 'failed'. The setting `spark.tallyhouse.rateService.url` names another service.
     """
     scope = _destination_scope(Inputs(spark, data_dir))
-    endpoint = LiveEndpoint(RateClient(spark.conf.get(RATE_SERVICE_SETTING, PUBLIC_CANDLES_URL)))
+    url = spark.conf.get(RATE_SERVICE_SETTING, PUBLIC_CANDLES_URL)
+    endpoint = LiveEndpoint(client or RateClient(url))
     pages = materialize(endpoint.pages(scope), "plan")
     return fetch_pages(endpoint, pages).drop("last_open_ms")
 
@@ -129,6 +132,10 @@ _CANDLE_VALUES = ", ".join(
 DECODE_CANDLES_SQL = f"""WITH {RESPONSES}
 SELECT symbol, {_CANDLE_VALUES} FROM (SELECT symbol, unnest(candles) AS candle FROM answers)"""
 
+# The candles of each page's first successful attempt.
+FETCHED_CANDLES = f"""WITH {RESPONSES}
+SELECT symbol, {_CANDLE_VALUES} FROM (SELECT symbol, unnest(candles) AS candle FROM pages)"""
+
 
 def _ingest(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     return ingest_rates(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import staging
 from tallyhouse.operators.history import HISTORY_COLUMNS
+from tallyhouse.plans.dimensions import store_closes
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.layers_sql import ENRICHED_COLUMNS, LAYERS, VOLUME
 from tallyhouse.streaming import dimensions, rate_matching, transactions
@@ -19,7 +20,11 @@ def _rates(inputs: Inputs) -> DataFrame:
 
 
 def _dimensions(inputs: Inputs) -> transactions.Dimensions:
-    return transactions.Dimensions(history=inputs.stored_history, rates=inputs.rates)
+    """Dimensions that are stored once. Each batch only reads their current versions."""
+    history, closes = inputs.table_for("history"), inputs.table_for("closes")
+    history.replace(inputs.history())
+    store_closes(closes, inputs.rates())
+    return transactions.Dimensions(history=history.read, rates=closes.read)
 
 
 def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ FROM facts WHERE transaction_date IS NOT NULL GROUP BY ALL"""
 def stream_kyc_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the KYC history from a stream of user records, placing late versions in time."""
     inputs = Inputs(spark, data_dir)
-    stream, table = staging.stage_users(inputs.stream("user_extracts")), inputs.table_for("history")
+    stream, table = staging.stage_users(inputs.stream("user_extracts")), inputs.history_table()
     await_all(dimensions.maintain_history(stream, table))
     return table.read().select(*HISTORY_COLUMNS)
 

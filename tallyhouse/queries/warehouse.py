@@ -1,24 +1,43 @@
 """Queries that build, test and compact the warehouse's stored tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.enrichment import LEVEL, to_facts
+from tallyhouse.operators.enrichment import LEVEL, completed
 from tallyhouse.operators.marts import user_mart
 from tallyhouse.operators.volume_reports import control_totals
-from tallyhouse.plans import warehouse as layers
-from tallyhouse.plans.daily_run import Landing, run_daily
-from tallyhouse.plans.data_tests import log_verdict, run_data_tests
+from tallyhouse.plans import data_tests, gold, silver
+from tallyhouse.plans.daily_run import BRONZE, Landing, run_daily
+from tallyhouse.plans.raw_loads import LOADED
+from tallyhouse.plans.warehouse import build_models, build_warehouse, publish_facts, snapshot_users
+from tallyhouse.queries import quality
 from tallyhouse.queries.files_sql import column_list, parsed_archive
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.queries.layers_sql import FACT_COLUMNS, GRAINS, LAYERS, VOLUME, month, period
-from tallyhouse.schemas import TRANSACTIONS, USERS
+from tallyhouse.queries.layers_sql import (
+    FACT_COLUMNS,
+    GRAINS,
+    IS_COMPLETED,
+    LAYERS,
+    VOLUME,
+    month,
+    period,
+)
+from tallyhouse.queries.loading import LOAD_RAW_TRANSACTIONS_SQL
+from tallyhouse.schemas import CANDLES, TRANSACTIONS, USERS
+from tallyhouse.sources.catalog import Warehouse
+from tallyhouse.sources.partitioning import BY_TRANSACTION_MONTH, PERIOD
 from tallyhouse.sources.scratch import materialize
 
+# When the warehouse of `exports_to_marts` is first built.
+FIRST_EXPORT_BUILD = datetime(2024, 6, 17, tzinfo=UTC)
+
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table: completed transactions with their value and historical level."""
     inputs = Inputs(spark, data_dir)
-    return layers.publish_facts(inputs.warehouse(), inputs.facts())
+    return publish_facts(inputs.warehouse(), inputs.facts())
 
 
 FACT_TRANSACTIONS_SQL = f"{LAYERS} SELECT {FACT_COLUMNS} FROM facts"
@@ -37,8 +56,8 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze, silver and gold from the raw tables, and return the three marts stacked."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    layers.build_warehouse(warehouse, inputs.register_raw_tables(warehouse))
-    return layers.stacked_marts(warehouse)
+    build_warehouse(warehouse, inputs.register_raw_tables(warehouse))
+    return gold.stacked_marts(warehouse).drop("run_no")
 
 
 BUILD_MARTS_SQL = f"""{LAYERS}
@@ -46,29 +65,75 @@ SELECT grain, {period("grain")} AS period_start, user_id, kyc_level_at_transacti
 FROM facts, {GRAINS} GROUP BY ALL"""
 
 
-def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job from landed files to tested marts, and return the monthly mart."""
+def exports_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, snapshot, build and test over successive CSV exports, and return the daily mart."""
     inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    warehouse.register(LOADED.rates, inputs.path("raw_rates"), CANDLES)
+
+    def load_and_snapshot(users: DataFrame) -> None:
+        inputs.load_as_export(warehouse, users, LOADED.users, USERS)
+        snapshot_users(warehouse, LOADED)
+
+    def load_build_and_test(transactions: DataFrame) -> None:
+        inputs.load_as_export(warehouse, transactions, LOADED.transactions, TRANSACTIONS)
+        build_models(warehouse, LOADED)
+        data_tests.log_verdict(data_tests.store_test_report(warehouse))
+
+    extracts, transactions = inputs.read("user_extracts"), inputs.read("raw_transactions")
+    days = sorted(day for (day,) in extracts.select("extract_date").distinct().collect())
+    for export in [extracts.where(F.col("extract_date") == day) for day in days] or [extracts]:
+        load_and_snapshot(export)
+    load_build_and_test(transactions.where(F.col("loaded_at") < F.lit(FIRST_EXPORT_BUILD)))
+    load_and_snapshot(inputs.read("raw_users"))
+    load_build_and_test(transactions)
+    return warehouse.table(gold.MARTS["day"]).drop(PERIOD, "run_no")
+
+
+# The current users count as one more extract, so that the usual snapshot applies to them.
+EXPORTS_TO_MARTS_SQL = f"""
+WITH exports AS (FROM user_extracts UNION ALL SELECT *, DATE 'infinity' FROM raw_users),
+     loaded AS ({LOAD_RAW_TRANSACTIONS_SQL})
+FROM (
+WITH user_extracts AS (SELECT * REPLACE (nullif(kyc_level, '') AS kyc_level) FROM exports),
+     raw_transactions AS (SELECT *, NULL AS loaded_at FROM loaded)
+FROM ({LAYERS}
+SELECT CAST(transaction_date AS DATE) AS day, p.user_id, kyc_level AS kyc_level_at_transaction,
+       {VOLUME}
+FROM priced p
+LEFT JOIN snapshotted h ON h.user_id = CAST(p.user_id AS VARCHAR)
+    AND valid_from <= transaction_date AND transaction_date < coalesce(valid_to, 'infinity')
+WHERE {IS_COMPLETED} GROUP BY ALL))"""
+
+
+def _after_daily_run(inputs: Inputs, as_of: datetime) -> Warehouse:
     landing = Landing(
         transactions=inputs.landing_folder("transaction_files"),
         users=inputs.landing_folder("user_files"),
         rates=inputs.path("raw_rates"),
     )
     warehouse = inputs.warehouse()
-    run_daily(landing, warehouse)
-    monthly = warehouse.table(layers.MARTS["month"])
+    run_daily(landing, warehouse, as_of)
+    return warehouse
+
+
+def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job from landed files to tested marts, and return the monthly mart."""
+    warehouse = _after_daily_run(Inputs(spark, data_dir), quality.FRESHNESS_CHECKED_AT)
+    monthly = warehouse.table(gold.MARTS["month"])
     return monthly.select("user_id", LEVEL, "month", "num_transactions", "total_amount_usd")
 
 
 # The landed rows take the names of the raw tables, so that the usual layers apply to them.
-DAILY_WAREHOUSE_RUN_SQL = f"""
-WITH raw_transactions AS (
+_LANDED = f"""
+WITH raw_transactions AS MATERIALIZED (
     WITH {parsed_archive("transaction_files", TRANSACTIONS)}
     SELECT {column_list(TRANSACTIONS)}, NULL AS loaded_at FROM parsed
-), user_extracts AS (
+), user_extracts AS MATERIALIZED (
     WITH {parsed_archive("user_files", USERS)}
     SELECT {column_list(USERS)}, file_name AS extract_date FROM parsed
-)
+), raw_users AS (FROM user_extracts)"""
+DAILY_WAREHOUSE_RUN_SQL = f"""{_LANDED}
 SELECT user_id, kyc_level_at_transaction, month, num_transactions, total_amount_usd
 FROM ({USER_PERIOD_ROLLUP_SQL})"""
 
@@ -76,17 +141,17 @@ FROM ({USER_PERIOD_ROLLUP_SQL})"""
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the eleven data tests on the warehouse's models, and report each one's outcome."""
     inputs = Inputs(spark, data_dir)
-    enriched = inputs.enriched()
-    facts = to_facts(enriched)
+    needed = "transaction_id", "user_id", "status", "transaction_date", LEVEL, "amount_usd"
+    enriched = materialize(inputs.enriched().select(*needed), "enriched")
     models = {
-        layers.STAGED_USERS: inputs.users(),
-        layers.STAGED_TRANSACTIONS: inputs.transactions(),
-        layers.ENRICHED: enriched,
-        layers.FACTS: facts,
-        layers.MARTS["day"]: user_mart(facts, "day"),
+        silver.STAGED_USERS: inputs.users(),
+        silver.STAGED_TRANSACTIONS: inputs.transactions(),
+        silver.ENRICHED: enriched,
+        gold.FACTS: completed(enriched),
+        gold.MARTS["day"]: user_mart(completed(enriched), "day"),
     }
-    report = materialize(run_data_tests(models), "test-report")
-    log_verdict(report)
+    report = materialize(data_tests.run_data_tests(models), "test-report")
+    data_tests.log_verdict(report)
     return report
 
 
@@ -118,12 +183,40 @@ DATA_TEST_SUITE_SQL = f"""{LAYERS}, tested(model, column_name) AS (
 SELECT *, if(failures = 0, 'pass', severity) AS outcome FROM results"""
 
 
+def warehouse_audit(
+    spark: SparkSession, data_dir: str, as_of: datetime = quality.FRESHNESS_CHECKED_AT
+) -> DataFrame:
+    """Test the daily job's stored warehouse: data tests, relationships, freshness and levels."""
+    warehouse = _after_daily_run(Inputs(spark, data_dir), as_of)
+    report = data_tests.audit_warehouse(warehouse, BRONZE.rates, as_of)
+    data_tests.log_verdict(report)
+    return report
+
+
+WAREHOUSE_AUDIT_SQL = f"""{_LANDED}, further(model, column_name, test_name, failures) AS (
+    SELECT 'stg_transactions', 'user_id', 'relationships', count(*)
+    FROM ({quality.CHECK_USER_RELATIONSHIP_SQL})
+    UNION ALL SELECT 'stg_transactions', 'source_currency', 'relationships', count(*)
+    FROM ({quality.CHECK_CURRENCY_RELATIONSHIP_SQL})
+    UNION ALL SELECT 'raw_rates', 'close_time', 'freshness', count(*)
+    FROM ({quality.CHECK_FRESHNESS_SQL}) WHERE is_stale
+    UNION ALL SELECT 'stg_users', 'kyc_level', 'not_null', count(*)
+    FROM ({quality.CHECK_KYC_LEVELS_SQL}) WHERE problem = 'missing'
+    UNION ALL SELECT 'stg_users', 'kyc_level', 'accepted_values', count(DISTINCT kyc_level)
+    FROM ({quality.CHECK_KYC_LEVELS_SQL}) WHERE problem = 'invalid'
+)
+FROM ({DATA_TEST_SUITE_SQL})
+UNION ALL
+SELECT model, column_name, test_name, 'error', failures, if(failures = 0, 'pass', 'error')
+FROM further"""
+
+
 def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, cluster them by user and time within each month, and total the result."""
     inputs = Inputs(spark, data_dir)
-    facts = inputs.table_for("facts", layers.BY_TRANSACTION_MONTH)
+    facts = inputs.table_for("facts", BY_TRANSACTION_MONTH)
     facts.replace(inputs.facts())
-    layers.compact_facts(facts)
+    gold.compact_facts(facts)
     return control_totals(facts.read())
 
 

@@ -19,12 +19,14 @@ class BatchTable:
     """An ordinary Parquet dataset, partitioned by the batch that wrote each row.
 
     A batch that is replayed after a failure overwrites its own partitions, so no row is doubled.
+    Within a period, rows are ordered by `sort_by`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning | None = None
+    sort_by: tuple[str, ...] = ()
 
     def stored_schema(self) -> StructType:
         """The table's columns followed by its partition columns."""
@@ -36,6 +38,7 @@ class BatchTable:
         rows = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH))
         if self.partitioning:
             rows = self.partitioning.arrange(rows.withColumn(PERIOD, self.partitioning.period()))
+            rows = rows.sortWithinPartitions(PERIOD, BATCH, *self.sort_by)
         writer = rows.write.partitionBy(self.stored_schema().names[len(self.schema) :])
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 

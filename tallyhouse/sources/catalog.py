@@ -1,12 +1,23 @@
-"""The warehouse's namespaces (raw, bronze, silver, gold) in the Spark catalog."""
-
+"""The warehouse's namespaces (raw, bronze, silver, gold) in the Spark catalog.
+
+Defining a table takes several statements, and nobody may see it half made. So each version of a
+table is finished under a name of its own, `<table>__<label>`, and the table's public name is a view
+that a single statement then points at it.
+"""
+
+import hashlib
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.schemas import schema_of
-from tallyhouse.sources.files import qualified
+from tallyhouse.sources.files import escape_glob, qualified
 from tallyhouse.sources.partitioning import PERIOD, Partitioning
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -31,6 +42,10 @@ class Warehouse:
         """The folder of a layer or table."""
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def has(self, name: str) -> bool:
+        """Whether the catalog knows a table or view."""
+        return self.spark.catalog.tableExists(self.catalog_name(name))
+
     def table(self, name: str) -> DataFrame:
         """Read a table or view through the catalog."""
         return self.spark.table(self.catalog_name(name))
@@ -40,10 +55,20 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(name), partitioning)
 
     def replace_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a permanent view."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._in_namespace(name)} AS {query}")
+        """Create a permanent view, or redefine it in one step."""
+        if self.has(name):
+            self.spark.sql(f"ALTER VIEW {self.catalog_name(name)} AS {query}")
+        else:
+            self.spark.sql(f"CREATE VIEW {self._in_namespace(name)} AS {query}")
         return self.table(name)
 
+    def pin(self, name: str, rows: DataFrame) -> str:
+        """Store rows for a view to read. Returns SQL for just these, whatever is stored later."""
+        table = self.versioned(name)
+        table.replace(rows)
+        ((_, folder),) = table.folders()
+        return f"parquet.`{escape_glob(qualified(self.spark, folder)).replace('`', '``')}`"
+
     def replace_table(
         self, name: str, rows: DataFrame, partitioning: Partitioning | None = None
     ) -> DataFrame:
@@ -54,11 +79,10 @@ class Warehouse:
 
     def replace_managed_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the columns and rows of a table whose files the catalog owns."""
-        target = self._in_namespace(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        # Created before it is filled, so that a stopped load leaves no files without an owner.
-        self.spark.catalog.createTable(target, source="parquet", schema=rows.schema)
-        rows.write.insertInto(target, overwrite=True)
+        with self._new_version(name) as target:
+            # Created before it is filled, so that a stopped load leaves no files without an owner.
+            self.spark.catalog.createTable(target, source="parquet", schema=rows.schema)
+            rows.write.insertInto(target)
         return self.table(name)
 
     def publish(self, name: str, table: VersionedTable) -> DataFrame:
@@ -66,37 +90,72 @@ class Warehouse:
         folders = table.folders()
         if len({period for period, _ in folders}) < len(folders):
             raise ValueError(f"{table.path} has several folders per period; compact it first")
-        if not table.partitioning:
-            return self.register(name, folders[0][1], table.schema())
-        schema = schema_of(table.schema(), **{PERIOD: DateType()})
-        self._recreate(name, table.path, schema, PERIOD)
-        partitions = " ".join(
-            f"PARTITION ({PERIOD} = {f'DATE {str(period)!r}' if period else 'NULL'})"
-            f" LOCATION {self._location(folder)}"
-            for period, folder in folders
-        )
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.catalog_name(name)} ADD {partitions}")
+        schema = table.schema()
+        label = hashlib.sha256(repr((folders, schema)).encode()).hexdigest()[:16]
+        if self._shows(name, label):
+            self._drop_other_versions(name, label)
+            return self.table(name)
+        with self._new_version(name, label) as target:
+            if table.partitioning:
+                self._create(target, table.path, schema_of(schema, **{PERIOD: DateType()}), PERIOD)
+                self._add_partitions(target, table.path, folders)
+            else:
+                self._create(target, folders[0][1], schema)
         return self.table(name)
 
     def register(
         self, name: str, path: str, schema: StructType, partitioned_by: str | None = None
     ) -> DataFrame:
-        """Drop a table and register it again over the Parquet data at `path`, without a copy."""
-        self._recreate(name, path, schema, partitioned_by)
-        if partitioned_by:
-            self.spark.catalog.recoverPartitions(self.catalog_name(name))
+        """Point a catalog name at the Parquet data at `path`, without a copy."""
+        with self._new_version(name) as target:
+            self._create(target, path, schema, partitioned_by)
+            if partitioned_by:
+                self.spark.catalog.recoverPartitions(target)
         return self.table(name)
 
-    def _recreate(self, name: str, path: str, schema: StructType, partition: str | None) -> None:
-        target = self._in_namespace(name)
-        partition_clause = f"PARTITIONED BY ({partition})" if partition else ""
+    def _shows(self, name: str, label: str) -> bool:
+        if not self.has(name):
+            return False
+        (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.catalog_name(name)}").collect()[0]
+        return f"__{label}" in definition
+
+    @contextmanager
+    def _new_version(self, name: str, label: str | None = None) -> Iterator[str]:
+        """Give the block a table name to fill, and then show that table as `name`."""
+        label = label or uuid.uuid4().hex[:16]
+        target = f"{self._in_namespace(name)}__{label}"
         self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        yield target
+        self.replace_view(name, f"SELECT * FROM {target}")
+        self._drop_other_versions(name, label)
+
+    def _drop_other_versions(self, name: str, label: str) -> None:
+        namespace, table = self.catalog_name(name).split(".")
+        for entry in self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{table}__*'").collect():
+            if re.fullmatch(f"{table}__(?!{label})[0-9a-f]{{16}}", entry.tableName):
+                self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{entry.tableName}")
+
+    def _create(
+        self, target: str, path: str, schema: StructType, partition: str | None = None
+    ) -> None:
+        partition_clause = f"PARTITIONED BY ({partition})" if partition else ""
         self.spark.sql(
             f"CREATE TABLE {target} ({schema.toNullable().toDDL()}) USING parquet"
             f" {partition_clause} LOCATION {self._location(path)}"
         )
 
+    def _add_partitions(
+        self, target: str, path: str, folders: list[tuple[date | None, str]]
+    ) -> None:
+        root = qualified(self.spark, path)
+        partitions = " ".join(
+            f"PARTITION ({PERIOD} = {f'DATE {str(period)!r}' if period else 'NULL'})"
+            f" LOCATION {_literal(root + folder.removeprefix(path))}"
+            for period, folder in folders
+        )
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {target} ADD {partitions}")
+
     def _in_namespace(self, name: str) -> str:
         """The catalog name of a table, once its layer's namespace exists."""
         layer, _ = name.split(".")
@@ -108,5 +167,9 @@ class Warehouse:
 
     def _location(self, path: str) -> str:
         """A path as an SQL literal. The catalog would resolve a relative one against its own."""
-        escaped = qualified(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
+        return _literal(qualified(self.spark, path))
+
+
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -1,6 +1,6 @@
 """Well-formed CSV exports: writing them so that every value survives, and reading them back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,19 +16,24 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "partitionOverwriteMode": "static",
 }
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "recursiveFileLookup": "true"}
+_READ_OPTIONS = {**_DIALECT, "recursiveFileLookup": "true"}
 
-_LONGEST_FOLDER_LABEL = 100
 _EXPORT_ENTRIES = ("pair=", "_SUCCESS", "_temporary")
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
-    """Export to a new folder. Nulls become empty fields and times keep their microseconds."""
-    rows.write.options(**_WRITE_OPTIONS).csv(folder)
+def write_export(rows: DataFrame, folder: str) -> bool:
+    """Export to a new folder. Nulls become empty fields and times keep their microseconds.
+
+    Returns whether some value holds a line break, so that the export must be read as `multi_line`.
+    """
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    seen, breaks = Observation(), F.count_if(F.concat_ws("", *texts).rlike("[\r\n]"))
+    rows.observe(seen, breaks.alias("breaks")).write.options(**_WRITE_OPTIONS).csv(folder)
+    return seen.get["breaks"] > 0
 
 
 def write_export_by_symbol(candles: DataFrame, folder: str) -> None:
-    """Replace an export that has one subfolder per symbol, such as `pair=BTCUSDT`.
+    """Replace an export that has one subfolder per symbol, such as `pair=BTCUSDT-<digest>`.
 
     Candles without a symbol are left out, and NaN is written as an empty field. The lines keep
     their symbol, so any file can be read on its own. A folder that holds anything but an earlier
@@ -37,10 +42,7 @@ def write_export_by_symbol(candles: DataFrame, folder: str) -> None:
     present = child_names(candles.sparkSession, folder, "*")
     if foreign := [name for name in present if not name.startswith(_EXPORT_ENTRIES)]:
         raise FileExistsError(f"{folder} is not an export of candles: it holds {foreign[0]}")
-    label = to_folder_label(F.col("symbol"))
-    folder_name = F.when(F.length(label) <= _LONGEST_FOLDER_LABEL, label).otherwise(
-        F.sha2("symbol", 256)
-    )
+    folder_name = to_folder_label(F.col("symbol"))
     without_nan = {
         name: F.when(~F.isnan(name), F.col(name))
         for name, data_type in candles.dtypes
@@ -51,20 +53,28 @@ def write_export_by_symbol(candles: DataFrame, folder: str) -> None:
     writer.options(**_WRITE_OPTIONS).csv(folder, mode="overwrite")
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export with known columns. A different header or an unfit value is an error."""
-    reader = spark.read.options(**_READ_OPTIONS)
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
+    """Read an export with known columns. A different header or an unfit value is an error.
+
+    Files are split by line among many tasks. An export with line breaks inside its values needs
+    `multi_line`, and then takes one task per file.
+    """
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
-def read_export_inferred(spark: SparkSession, path: str, known: StructType) -> DataFrame:
+def read_export_inferred(
+    spark: SparkSession, path: str, known: StructType, multi_line: bool = False
+) -> DataFrame:
     """Read an export whose columns and types are inferred from its text.
 
     Inference picks the narrowest type that fits this one export, such as int for small ids.
     Columns named in `known` are widened to their type there, so the table does not change its
     shape from load to load. If such a column holds text that does not fit, the load is refused.
     """
-    inferred = spark.read.options(**_READ_OPTIONS).csv(path, inferSchema=True)
+    inferred = spark.read.options(**_READ_OPTIONS).csv(path, inferSchema=True, multiLine=multi_line)
     declared = {field.name: field.dataType for field in known}
     fields = []
     for field in inferred.schema:
@@ -74,4 +84,4 @@ def read_export_inferred(spark: SparkSession, path: str, known: StructType) -> D
             if not inferred.where(inferred[field.name].isNotNull()).isEmpty():
                 raise ValueError(f"{field.name} in {path} is not {data_type.simpleString()}")
         fields.append(StructField(field.name, data_type))
-    return read_export(spark, path, StructType(fields))
+    return read_export(spark, path, StructType(fields), multi_line)

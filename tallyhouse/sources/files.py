@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,20 @@ def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(glob) or []]
 
 
-def last_child_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of `child_names`, without fetching the others from the JVM."""
-    file_system, glob = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    matches = file_system.globStatus(glob)
-    return matches[-1].getPath().getName() if matches else None
+def last_number(spark: SparkSession, folder: str, name_of: Callable[[int], str]) -> int:
+    """Of files that are numbered from 1 without gaps, the last one's number; 0 if there is none.
+
+    It is found by doubling and bisecting, since listing would take longer with every file.
+    """
+    file_system, location = _locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not file_system.exists(location.suffix(f"/{name_of(number)}"))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -83,11 +94,6 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def to_folder_label(text: Column) -> Column:
-    """Text in a reversible form that no file system, glob or URI needs to escape."""
-    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    return F.replace(encoded, F.lit("%"), F.lit("~"))
-
-
-def from_folder_label(label: Column) -> Column:
-    """The text behind a label made by `to_folder_label`."""
-    return F.url_decode(F.replace(label, F.lit("~"), F.lit("%")))
+    """A short name for any text that nothing needs to escape: its start, and a digest of it."""
+    readable = F.regexp_replace(F.left(text, F.lit(40)), "[^A-Za-z0-9]", "_")
+    return F.concat(readable, F.lit("-"), F.left(F.sha2(text, 256), F.lit(24)))

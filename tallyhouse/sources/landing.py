@@ -12,12 +12,14 @@ The readers here return *records* instead: one row per non-blank line after a he
 huge delivery is read by many tasks.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import csv_fields
 from tallyhouse.sources import files
-from tallyhouse.sources.lookups import as_lookup
+from tallyhouse.sources.lookups import as_lookup, measured_lookup
 from tallyhouse.sources.tables import NEVER_TOO_OLD
 
 # Plain CSV files, and the parts in which Spark writes a large one.
@@ -27,45 +29,70 @@ _CSV_FILES = {"pathGlobFilter": "{*.csv,*.CSV,*.csv.gz,part-*}", "recursiveFileL
 _WHOLE_LINES = {"schema": "line string", "sep": "\n", "quote": ""}
 
 _NOT_BLANK = r"[^\x00-\x20]"
-_RESTORED_NAME = r"/delivery=\d+-([^/]*)/[^/]+$"
+
+# A part of a restored file lies under its label. This table, beside the parts, has the names.
+_RESTORED_PART = r"/delivery=\d+-([^/]*)/[^/]+$"
+_RESTORED_NAMES = "_names"
 
 
 def _header_names(line: Column) -> Column:
     return csv_fields(F.lower(line))
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(_NOT_BLANK)
+
+
 def _as_records(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "header", "line", csv_fields(F.col("line")).alias("fields"))
 
 
-def _delivered_name(uri: Column) -> Column:
-    """The name that a restored file had in its archive, or else the file's own name."""
-    own_name = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    restored_name = files.from_folder_label(F.regexp_extract(uri, _RESTORED_NAME, 1))
-    return F.when(uri.rlike(_RESTORED_NAME), restored_name).otherwise(F.url_decode(own_name))
+def _with_delivered_name(rows: DataFrame, paths: tuple[str, ...]) -> DataFrame:
+    """Add `file_name`: the name that a restored file had in its archive, or else the file's own."""
+    spark = rows.sparkSession
+    own_name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
+    unnamed = (path for path in paths if not path.lower().endswith((".csv", ".csv.gz")))
+    tables = [
+        f"{files.escape_glob(folder)}/{name}/*.parquet"
+        for folder in {re.sub(_RESTORED_PART, "", path) for path in unnamed}
+        for name in files.child_names(spark, folder, _RESTORED_NAMES)
+    ]
+    names = spark.read.schema("label string, file_name string").parquet(*tables).distinct()
+    labelled = rows.withColumn("label", F.regexp_extract("uri", _RESTORED_PART, 1))
+    named = labelled.join(names, "label", "left").drop("label")
+    return named.withColumn("file_name", F.coalesce("file_name", own_name))
 
 
 def read_records(spark: SparkSession, *paths: str, required: bool = False) -> DataFrame:
     """The records of the given CSV files, or of all CSV files under the given folders.
 
-    If files are `required`, finding none is an error.
+    A file's first line is its header, even if it is blank. If files are `required`, finding none
+    with a line is an error.
     """
     patterns = [files.escape_glob(path) for path in paths]
-    reader = spark.read.options(**_CSV_FILES)
-    all_lines = reader.csv(patterns, header=False, **_WHOLE_LINES)
-    if required and not all_lines.inputFiles():
-        raise FileNotFoundError(f"no CSV file found in {', '.join(paths)}")
-    uri = F.col("_metadata.file_path").alias("uri")
+    uri, line = F.col("_metadata.file_path").alias("uri"), F.col("line")
     # One task reads the start of a file, and numbers its lines in order.
-    headers = (
-        all_lines.where(F.col("_metadata.file_block_start") == 0)
-        .select(uri, "line", F.monotonically_increasing_id().alias("position"))
+    openings = (
+        spark.read.options(**_CSV_FILES)
+        .schema("line string")
+        .text(patterns)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(uri, line, F.monotonically_increasing_id().alias("position"))
         .groupBy("uri")
-        .agg(_header_names(F.min_by("line", "position")).alias("header"))
-        .withColumn("file_name", _delivered_name(F.col("uri")))
+        .agg(
+            F.min_by(line, "position").alias("first"),
+            F.min_by(line, F.when(_is_filled(line), F.col("position"))).alias("first_filled"),
+        )
     )
-    later_lines = reader.csv(patterns, header=True, **_WHOLE_LINES).select(uri, "line")
-    return _as_records(later_lines.join(as_lookup(headers, "headers"), "uri"))
+    # The CSV reader skips the first line that is not blank. After a blank header, that is a record.
+    skipped = F.when(~_is_filled(F.col("first")), F.col("first_filled")).alias("skipped")
+    headers = openings.select("uri", _header_names(F.col("first")).alias("header"), skipped)
+    headers, num_bytes = measured_lookup(_with_delivered_name(headers, paths), "headers")
+    if required and not num_bytes:
+        raise FileNotFoundError(f"no CSV file found in {', '.join(paths)}")
+    later_lines = spark.read.options(**_CSV_FILES).csv(patterns, header=True, **_WHOLE_LINES)
+    records = _as_records(later_lines.select(uri, line).join(headers, "uri"))
+    return records.union(_as_records(headers.dropna().withColumnRenamed("skipped", "line")))
 
 
 def stream_file_paths(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
@@ -88,7 +115,7 @@ def archived_headers(archive: DataFrame) -> DataFrame:
 def archived_records(archive: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The records of a line archive, read in place. Pass its `archived_headers` if at hand."""
     lines = archive.join(archived_headers(archive) if headers is None else headers, "file_name")
-    is_record = (F.col("line_no") > F.col("header_no")) & F.col("line").rlike(_NOT_BLANK)
+    is_record = (F.col("line_no") > F.col("header_no")) & _is_filled(F.col("line"))
     return _as_records(lines.where(is_record))
 
 
@@ -96,10 +123,12 @@ def restore_archive(archive: DataFrame, folder: str, lines_per_part: int = 250_0
     """Lay a line archive out as CSV files in a landing folder, to have them loaded again.
 
     A long file is written in parts, each with the header, so that no task has to write it all.
-    The parts lie in subfolders `delivery=<part>-<file name>`, which the readers here understand.
+    The parts lie in subfolders `delivery=<part>-<label>`. Given this folder or its files, the
+    readers here look the delivered names up by label.
     """
     label = files.to_folder_label(F.col("file_name"))
     headers = archived_headers(archive).withColumn("label", label)
+    headers.select("label", "file_name").write.parquet(f"{folder}/{_RESTORED_NAMES}", mode="append")
     part = F.floor((F.col("line_no") - F.col("header_no")) / lines_per_part)
     delivery = F.concat_ws("-", part, "label")
     lines = archive.join(headers, "file_name").withColumn("delivery", delivery)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import first_day_of, period_start
 
@@ -26,24 +27,43 @@ class Partitioning:
         return period_start(self.column, self.grain)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows that carry their period for writing.
+        """Gather rows that carry their period, since each task writes a file per period it holds.
 
-        Each task writes a file per period that it holds. For months that is cheaper than a
-        shuffle. Days are so many that they are gathered first, by a rebalance, which unlike a
-        repartition splits a large day over many tasks.
+        A rebalance, unlike a repartition, splits a large period over many tasks.
         """
-        return rows.hint("rebalance", PERIOD) if self.grain == "day" else rows
+        return rows.hint("rebalance", PERIOD)
 
     def periods_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` fall into. The calendar bounds their number."""
         return {period for (period,) in rows.select(self.period()).distinct().collect()}
 
+    def ranges_of(self, rows: DataFrame, column: str) -> dict[date | None, tuple[int, int]]:
+        """For each of the `periods_of` rows, the least and the greatest value of a column."""
+        ranges = rows.groupBy(self.period()).agg(F.min(column), F.max(column))
+        return {period: (least, greatest) for period, least, greatest in ranges.collect()}
+
     def periods_holding(self, days: Iterable[date | None]) -> set[date | None]:
         """The partitions that some dates fall into."""
         return {day and first_day_of(day, self.grain) for day in days}
 
 
+BY_TRANSACTION_DAY = Partitioning("transaction_date", "day")
+BY_TRANSACTION_MONTH = Partitioning("transaction_date", "month")
+
+# Keeps a history's open versions, which have no period, apart from the closed ones.
+BY_CLOSING_QUARTER = Partitioning("valid_to", "quarter")
+
+
 def period_of(folder: str) -> date | None:
     """The period that a partition's folder holds; None for rows without one."""
     _, found, label = folder.rpartition(f"{PERIOD}=")
     return date.fromisoformat(label) if found and label != _NULL_PARTITION else None
+
+
+def within_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """Whether a column lies in any of some ranges, in a form that lets a Parquet scan skip data."""
+    ranges = list(ranges)
+    if len(ranges) < 2:
+        return F.col(column).between(*ranges[0]) if ranges else F.lit(False)
+    # Halving keeps the expression shallow, however many ranges there are.
+    return within_ranges(column, ranges[::2]) | within_ranges(column, ranges[1::2])

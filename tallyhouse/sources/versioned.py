@@ -23,6 +23,13 @@ from tallyhouse.sources.partitioning import PERIOD, Partitioning, period_of
 
 _WRITES = "v[0-9]*"
 
+# What a job stores with a commit to know where to resume. None keeps what was stored before.
+Progress = int | str | dict | None
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
 
 def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
@@ -38,9 +45,13 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._head()["version"] > 0
+        return self.version() > 0
 
-    def progress(self) -> int | str | None:
+    def version(self) -> int:
+        """The number of commits so far."""
+        return files.last_number(self.spark, f"{self.path}/_commits", _commit_name)
+
+    def progress(self) -> Progress:
         """The marker stored with the last commit, which tells a restarted job where to resume."""
         return self._head()["progress"]
 
@@ -54,16 +65,23 @@ class VersionedTable:
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of some. Later commits do not alter them."""
-        head = self._written_head()
-        names = head["folders"]
-        if periods is not None:
-            wanted = set(periods)
-            names = [name for name in names if period_of(name) in wanted]
-        reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
-        return reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
+        return self._rows(self._written_head(), periods)
+
+    def read_version(self, version: int, periods: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows as of an earlier commit, for a job that has to know what changed since."""
+        return self._rows(self._commit_record(version), periods)
+
+    def periods(self) -> set[date | None]:
+        """The periods that have rows."""
+        return {period for period, _ in self.folders()}
+
+    def periods_changed_since(self, version: int) -> set[date | None]:
+        """The periods that were written or dropped after a commit; after 0, all of them."""
+        before, now = self._commit_record(version)["folders"], self._head()["folders"]
+        return set(map(period_of, set(before) ^ set(now)))
 
     def replace(
-        self, rows: DataFrame, progress: int | str | None = None, cluster_by: Sequence[str] = ()
+        self, rows: DataFrame, progress: Progress = None, cluster_by: Sequence[str] = ()
     ) -> None:
         """Make `rows` the whole table, sorted by `cluster_by` across each partition's files."""
         self._commit(self._head(), rows, [], progress, cluster_by)
@@ -72,7 +90,7 @@ class VersionedTable:
         self,
         rows: DataFrame,
         replacing: Iterable[date | None] = (),
-        progress: int | str | None = None,
+        progress: Progress = None,
     ) -> None:
         """Add `rows`, and in the same step drop the stored rows of the periods in `replacing`."""
         head, dropped = self._head(), set(replacing)
@@ -83,9 +101,11 @@ class VersionedTable:
             raise ValueError(f"{self.path} is partitioned differently: {head['partitioning']}")
         self._commit(head, rows, kept, progress, ())
 
-    def all_writes(self) -> str:
-        """A glob over the folders of all writes, by which a file stream can follow the table."""
-        return f"{files.escape_glob(self.path)}/{_WRITES}"
+    def mark(self, progress: Progress) -> None:
+        """Record progress that changes no row."""
+        head = self._written_head()
+        if progress not in (None, head["progress"]):
+            self._record(head | {"version": head["version"] + 1, "progress": progress})
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use, for a retention job to remove later."""
@@ -95,11 +115,26 @@ class VersionedTable:
         written = {folder for name in finished for folder in self._folders_in(name)}
         return [f"{self.path}/{name}" for name in sorted(written - set(head["folders"]))]
 
+    def _rows(self, head: dict, periods: Iterable[date | None] | None) -> DataFrame:
+        names = head["folders"]
+        if periods is not None:
+            wanted = set(periods)
+            names = [name for name in names if period_of(name) in wanted]
+        reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
+        return reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
+
     def _head(self) -> dict:
-        name = files.last_child_name(self.spark, f"{self.path}/_commits", "*.json")
-        if name is None:
+        return self._commit_record(self.version())
+
+    def _commit_record(self, version: int) -> dict:
+        if not version:
             return {"version": 0, "progress": None, "folders": []}
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{name}"))
+        path = f"{self.path}/_commits/{_commit_name(version)}"
+        return json.loads(files.read_text(self.spark, path))
+
+    def _record(self, commit: dict) -> None:
+        path = f"{self.path}/_commits/{_commit_name(commit['version'])}"
+        files.create_text(self.spark, path, json.dumps(commit))
 
     def _written_head(self) -> dict:
         head = self._head()
@@ -115,7 +150,7 @@ class VersionedTable:
         head: dict,
         rows: DataFrame,
         kept: list[str],
-        progress: int | str | None,
+        progress: Progress,
         cluster_by: Sequence[str],
     ) -> None:
         version = head["version"] + 1
@@ -128,8 +163,7 @@ class VersionedTable:
             "partitioning": self._partitioning_record(),
             "schema": rows.schema.jsonValue(),
         }
-        commit_path = f"{self.path}/_commits/{version:012d}.json"
-        files.create_text(self.spark, commit_path, json.dumps(commit))
+        self._record(commit)
 
     def _write(self, rows: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
         partition_columns = [PERIOD] if self.partitioning else []
@@ -137,9 +171,9 @@ class VersionedTable:
             rows = rows.withColumn(PERIOD, self.partitioning.period())
         if cluster_by:
             order = [*partition_columns, *cluster_by]
-            # The input task is the last range key, so that even equal rows can be split.
-            spread = rows.withColumn("_task", F.spark_partition_id())
-            rows = spread.repartitionByRange(*order, "_task").drop("_task")
+            # A row's place in the input is the last range key, so even equal rows can be split.
+            spread = rows.withColumn("_place", F.monotonically_increasing_id())
+            rows = spread.repartitionByRange(*order, "_place").drop("_place")
             rows = rows.sortWithinPartitions(*order)
         elif self.partitioning:
             rows = self.partitioning.arrange(rows)

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.history import first_sightings, with_validity
+from tallyhouse.operators.history import first_sightings
 from tallyhouse.operators.pricing import latest_closes
-from tallyhouse.sources.lookups import key_set
+from tallyhouse.plans.dimensions import merge_records
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.running import start_updating
 
@@ -17,19 +17,12 @@ def maintain_history(
 ) -> StreamingQuery:
     """Keep the KYC history from a stream of staged extract rows, in whatever order they come.
 
-    A batch rebuilds the versions of its own users, so a late version takes its place in time.
-    The table also keeps each version's `extract_date`, as an earlier sighting may yet arrive.
+    `table` is a `plans.dimensions.history_table`. It also keeps each version's `extract_date`, as
+    an earlier sighting may yet arrive.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.replace(with_validity(first_sightings(batch)), progress=batch_id)
-            return
-        stored, users = table.read(), key_set(batch, "user_id")
-        known = stored.join(users, "user_id", "left_semi").select(*batch.columns)
-        rebuilt = with_validity(first_sightings(batch.unionByName(known)))
-        untouched = stored.join(users, "user_id", "left_anti")
-        table.replace(rebuilt.unionByName(untouched), progress=batch_id)
+        merge_records(table, batch, first_sightings, progress=batch_id)
 
     sightings = extracts.select("user_id", "kyc_level", "created_at", "updated_at", "extract_date")
     return start_updating(sightings, table, update, every)

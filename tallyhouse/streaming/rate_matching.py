@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.pricing import (
     RATE,
-    hourly_closes,
     with_hourly_rate,
     with_transaction_date,
     with_usd_amount,
 )
+from tallyhouse.plans.dimensions import store_closes
+from tallyhouse.plans.restatement import rate_changes
 from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.running import start_updating
@@ -22,7 +23,7 @@ _CANDLE = ("symbol", "open_time", "close_price", "num_trades")
 
 
 def matched_table(spark: SparkSession, path: str, grain: str = "day") -> VersionedTable:
-    """The table that `match_rates` keeps. A candle makes it rewrite one period of this grain."""
+    """The table that `match_rates` keeps. A new rate makes it rewrite a period of this grain."""
     return VersionedTable(spark, path, Partitioning("transaction_date", grain))
 
 
@@ -34,21 +35,18 @@ def match_rates(
     A stream-to-stream join would not do: it hides a waiting row until a watermark passes, and it
     cannot take a price back when a better candle comes. So both streams feed one query, under one
     checkpoint. Each batch updates the stored closes, appends its transactions, and prices again
-    only those periods for which it brought a candle.
+    only those periods in which one of its candles changes the rate of a stored row.
     """
     closes = VersionedTable(table.spark, f"{table.path}/closes")
-    candle_periods = Partitioning("open_time", table.partitioning.grain)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         trades = batch.where(F.col("trade").isNotNull()).select("trade.*")
         candles = batch.where(F.col("candle.open_time").isNotNull()).select("candle.*")
-        periods = candle_periods.periods_of(candles)
         # Taking the preferred candle is idempotent, so this commit may safely be replayed.
-        if not closes.exists():
-            closes.replace(hourly_closes(candles))
-        elif periods:
-            closes.replace(hourly_closes(candles.unionByName(closes.read())))
+        store_closes(closes, candles.unionByName(closes.read()) if closes.exists() else candles)
+        periods = set()
         if table.exists():
+            periods = table.partitioning.periods_of(rate_changes(table, closes.read(), candles))
             trades = trades.unionByName(table.read(periods).select(*_TRADE))
         state = F.when(F.col(RATE).isNull(), "pending").otherwise("priced")
         priced = with_usd_amount(with_hourly_rate(trades, closes.read()))

@@ -18,7 +18,7 @@ from tallyhouse.operators.enrichment import LEVEL, completed, enrich
 from tallyhouse.schemas import ENRICHED_TRANSACTIONS, STAGED_TRANSACTIONS
 from tallyhouse.sources.batches import BatchTable
 from tallyhouse.sources.lookups import key_set
-from tallyhouse.sources.partitioning import Partitioning
+from tallyhouse.sources.partitioning import Partitioning, within_ranges
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.running import start_batches, start_updating
 
@@ -59,7 +59,8 @@ def enrich_stream(
 
 def deliveries_table(spark: SparkSession, path: str, grain: str = "day") -> BatchTable:
     """The table that `drop_redeliveries` fills."""
-    return BatchTable(spark, path, STAGED_TRANSACTIONS, Partitioning("created_at", grain))
+    partitioning = Partitioning("created_at", grain)
+    return BatchTable(spark, path, STAGED_TRANSACTIONS, partitioning, sort_by=("transaction_id",))
 
 
 def drop_redeliveries(
@@ -67,18 +68,18 @@ def drop_redeliveries(
 ) -> StreamingQuery:
     """Append each distinct delivery once. A correction differs somewhere, and so gets through.
 
-    A repeat has the time of its original, so a batch is compared only with the stored periods that
-    it falls into. Their rows are sifted by a hash first, and only the matches compared in full.
+    A repeat has the time and the id of its original. So only the batch's periods are listed, only
+    its ranges of ids are read there, and only rows with one of its ids are compared in full.
     """
     columns = table.schema.names
-    row_hash = F.xxhash64(*columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if batch_id > 0:
-            stored = table.read_before(batch_id, table.partitioning.periods_of(batch))
-            hashes = key_set(batch, row_hash.alias("hash"))
-            seen = stored.join(hashes, row_hash == F.col("hash"), "left_semi")
+            ranges = table.partitioning.ranges_of(batch, "transaction_id")
+            stored = table.read_before(batch_id, set(ranges))
+            nearby = stored.where(within_ranges("transaction_id", ranges.values()))
+            seen = nearby.join(key_set(batch, "transaction_id"), "transaction_id", "left_semi")
             same = [fresh[name].eqNullSafe(seen[name]) for name in columns]
             fresh = fresh.join(seen, same, "left_anti")
         table.write(fresh, batch_id)

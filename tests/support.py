@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_TABLES
 from tallyhouse.sources.lookups import BROADCAST_LIMIT_SETTING
+from tallyhouse.sources.versioned import VersionedTable
 
 # Makes every table count as too large to broadcast.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
@@ -90,6 +92,14 @@ def raw(spark: SparkSession, table: str, *rows: dict) -> DataFrame:
     return frame_of(spark, INPUT_TABLES[table], list(rows))
 
 
+def write_inputs(folder: Path, **rows_by_table: list[dict]) -> str:
+    """Write all input tables to a folder, empty unless their rows are given."""
+    for name, schema in INPUT_TABLES.items():
+        table = pa.Table.from_pylist(rows_by_table.get(name, []), to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def trade(txn_id, time: str | None, amount=1.0, currency="USD", **others) -> dict:
     """A raw transaction, by default a completed one of user 1."""
     usual = {"user_id": 1, "status": "completed", "loaded_at": at("2024-07-01")}
@@ -109,6 +119,11 @@ def candle(opens: str, close: float | None, num_trades=1, symbol="BTCUSDT") -> d
     return {"symbol": symbol, "close": close, "num_trades": num_trades, **times}
 
 
+def rewritten(table: VersionedTable, folders_before: list) -> set:
+    """The periods of a table whose folders are no longer the same."""
+    return {period for period, _ in set(table.folders()) ^ set(folders_before)}
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but any job that computes them stops with an error."""
     return rows.where(F.when(F.rand() < 2, F.raise_error("stopped")).cast("boolean"))

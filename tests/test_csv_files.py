@@ -19,7 +19,12 @@ from tallyhouse.plans.raw_loads import RAW_RATES, RAW_USERS, combine_rate_files,
 from tallyhouse.queries.files_sql import column_list, parsed_archive
 from tallyhouse.queries.loading import bronze_transactions_stream, bronze_users_stream
 from tallyhouse.schemas import CANDLES, FILE_ARCHIVE, TRANSACTIONS, USERS
-from tallyhouse.sources.csv_exports import read_export, write_export, write_export_by_symbol
+from tallyhouse.sources.csv_exports import (
+    read_export,
+    read_export_inferred,
+    write_export,
+    write_export_by_symbol,
+)
 from tallyhouse.sources.landing import archived_records, read_records, restore_archive
 from tests.support import (
     assert_matches_sql,
@@ -30,6 +35,7 @@ from tests.support import (
     rows_of,
     settings,
     user,
+    write_inputs,
 )
 
 HEADER = "user_id,kyc_level,created_at,updated_at"
@@ -124,7 +130,7 @@ def test_a_long_archived_file_is_restored_in_parts_with_headers(spark, tmp_path)
     Random(0).shuffle(lines)
     archive = spark.createDataFrame(lines, FILE_ARCHIVE)
     restore_archive(archive, str(tmp_path), lines_per_part=100)
-    parts = list(tmp_path.glob("*/part-*"))
+    parts = list(tmp_path.glob("delivery=*/part-*"))
     assert len(parts) == 11
     assert all(part.read_text().startswith(HEADER) for part in parts)
     restored, archived = read_records(spark, str(tmp_path)), archived_records(archive)
@@ -146,17 +152,44 @@ def test_bronze_holds_every_delivered_value(spark, awkward_dir, query, archive,
     assert_matches_sql(landed.select("*", kept).drop("rescued_data"), statement, awkward_dir)
 
 
+def test_blank_headers_and_long_names_lose_no_line(spark, tmp_path):
+    long_name = "字" * 200 + ".csv"
+    deliveries = {"blank.csv": ["", " ", "1,L0", "2,L1"], long_name: [HEADER, "3"], "no.csv": [""]}
+    archive = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, lines in deliveries.items()
+        for number, line in enumerate(lines, start=1)
+    ]
+    landed = bronze_users_stream(spark, write_inputs(tmp_path, user_files=archive))
+    expected = [("blank.csv", None, 2), ("blank.csv", None, 2), (long_name, 3, 0)]
+    assert rows_of(landed, "file_name", "user_id", "num_rescued") == expected
+
+
 def test_an_export_comes_back_unchanged_and_a_reload_leaves_one_copy(spark, warehouse, tmp_path):
     levels = [" a ", "\t", '"', "a,b", "\\", '\\"', "a\nb", "a\r\nb\r", "#x", "null", None]
     levels.append("é" * 9000)
     records = [user(n, level, "2024-01-01 00:00:00.000001") for n, level in enumerate(levels)]
     users, export = raw(spark, "raw_users", *records, {}), str(tmp_path / "export")
-    write_export(users, export)
+    assert write_export(users, export), "some values hold line breaks"
     for _ in range(2):
-        loaded = load_export(warehouse, export, RAW_USERS, USERS)
+        loaded = load_export(warehouse, export, RAW_USERS, USERS, multi_line=True)
     assert loaded.schema == USERS
     assert_same_rows(loaded, users)
-    assert spark.catalog.getTable(warehouse.catalog_name(RAW_USERS)).tableType == "MANAGED"
+    entries = spark.catalog.listTables(warehouse.catalog_name("raw"))
+    assert sorted(entry.tableType for entry in entries) == ["MANAGED", "VIEW"]
+    with pytest.raises(ValueError, match="user_id"):
+        load_export(warehouse, export, RAW_USERS, USERS)
+
+
+def test_one_large_export_is_read_by_several_tasks_unchanged(spark, tmp_path):
+    levels = [" a ", "\t", '"', "a,b", "\\", '\\"', "#x", "null", None, "é\u2028\x85" * 50] * 100
+    records = [user(n, level, "2024-01-01 00:00:00.000001") for n, level in enumerate(levels)]
+    users, export = raw(spark, "raw_users", *records, {}), str(tmp_path / "export")
+    assert not write_export(users.coalesce(1), export)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        loaded = read_export_inferred(spark, export, USERS)
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 3
+        assert_same_rows(loaded, users)
 
 
 def test_a_load_infers_new_columns_and_refuses_unfit_known_ones(warehouse, tmp_path):

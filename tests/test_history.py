@@ -1,5 +1,6 @@
 """The KYC history: its rules, and keeping it in a stored table."""
 
+from datetime import date
 from itertools import groupby, pairwise
 
 import pytest
@@ -7,12 +8,20 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tallyhouse.operators.history import history_as_snapshotted, history_from_extracts
+from tallyhouse.operators.history import (
+    first_sightings,
+    history_as_snapshotted,
+    history_from_extracts,
+)
 from tallyhouse.operators.staging import stage_users
 from tallyhouse.plans import dimensions
-from tallyhouse.plans.dimensions import snapshot_export, snapshot_extracts
-from tallyhouse.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, at, failing, raw, rows_of, user
+from tallyhouse.plans.dimensions import (
+    history_table,
+    merge_records,
+    snapshot_export,
+    snapshot_extracts,
+)
+from tests.support import assert_same_rows, at, failing, raw, rewritten, rows_of, user
 
 VERSION = ("user_id", "kyc_level", "valid_from", "valid_to")
 DAYS = [f"2024-01-0{day}" for day in range(1, 6)]
@@ -32,7 +41,7 @@ def staged(spark, *users):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "history"))
+    return history_table(spark, str(tmp_path / "history"))
 
 
 def test_only_a_newer_record_makes_a_version(spark, table):
@@ -58,6 +67,32 @@ def test_only_a_newer_record_makes_a_version(spark, table):
     assert_same_rows(table.read(), merged_once)
 
 
+def test_versions_that_closed_earlier_keep_their_files(spark, table):
+    for level, updated in [("L0", "2023-01-01"), ("L1", "2023-05-01")]:
+        snapshot_export(table, staged(spark, user(1, level, updated)))
+    before, export = table.folders(), staged(spark, user(1, "L2", "2024-02-01"))
+    snapshot_export(table, export)
+    assert rewritten(table, before) == {None, date(2024, 1, 1)}
+    version = table.version()
+    snapshot_export(table, export)
+    assert table.version() == version
+
+
+def test_a_late_record_rewrites_only_where_its_neighbours_lie(spark, table):
+    records = [user(1, "L0", "2023-01-01"), user(1, "L2", "2023-08-01")]
+    records.append(user(2, "L0", "2024-01-01"))
+    merge_records(table, staged(spark, *records), first_sightings, progress=0)
+    before = table.folders()
+    merge_records(table, staged(spark, *records), first_sightings, progress=1)
+    assert (table.folders(), table.progress()) == (before, 1)
+
+    late = user(1, "L1", "2023-05-01")
+    merge_records(table, staged(spark, late), first_sightings, progress=2)
+    assert rewritten(table, before) == {date(2023, 4, 1), date(2023, 7, 1)}
+    rebuilt = history_from_extracts(staged(spark, *records, late))
+    assert rows_of(table.read(), *VERSION) == rows_of(rebuilt, *VERSION)
+
+
 def test_a_merge_that_stops_leaves_the_earlier_history(spark, table):
     snapshot_export(table, staged(spark, user(1, "L0", "2024-01-01")))
     with pytest.raises(Exception, match="stopped"):

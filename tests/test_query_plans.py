@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyhouse.queries import enrichment, kyc, quality, rates, reports, staging
+from tallyhouse.queries import enrichment, kyc, quality, rates, reports, staging, warehouse
+from tallyhouse.queries.inputs import Inputs
+from tallyhouse.sources.partitioning import within_ranges
 from tests.support import NO_BROADCAST, physical_plan, settings
 
 
@@ -65,3 +68,32 @@ def test_repeats_are_reduced_before_the_shuffle(plan_of):
 
 def test_the_top_users_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(reports.top_users_by_month))
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [
+        (warehouse.data_test_suite, "raw_transactions", 2),
+        (reports.user_rolling_volume, "raw_transactions", 1),
+        (kyc.scd2_merge_current, "raw_users", 1),
+    ],
+)
+def test_jobs_in_several_steps_do_not_scan_their_input_again(
+    plan_of, monkeypatch, query, table, scans
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(query))
+    assert len(re.findall(rf"FileScan .*/{table}\.parquet", "\n".join(plans))) == scans
+
+
+def test_ranges_of_ids_reach_the_scan(spark, data_root):
+    rows = Inputs(spark, str(data_root / "sf0.001")).read("raw_transactions")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(rows.where(within_ranges("txn_id", [(1, 5), (70, 70), (90, 99)])))
+    assert plan.split("PushedFilters: ")[1].count("LessThanOrEqual(txn_id") == 3

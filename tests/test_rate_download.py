@@ -4,6 +4,7 @@ import io
 import json
 import socket
 import sys
+from collections import Counter
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
@@ -11,13 +12,18 @@ import pytest
 from pyspark import cloudpickle
 
 from tallyhouse.operators.downloads import page_outcomes, walk_cursors
+from tallyhouse.operators.pricing import price_hourly
 from tallyhouse.operators.rate_scope import download_scope, plan_pages
+from tallyhouse.operators.staging import stage_rates, stage_transactions
+from tallyhouse.plans.rate_repair import repair_rate_gaps
 from tallyhouse.plans.raw_loads import RATE_REPORT, RAW_RATES, ingest_rates
+from tallyhouse.queries.rates import candle_fetch_live
 from tallyhouse.schemas import ATTEMPTS
 from tallyhouse.sources import rate_client
+from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY
 from tallyhouse.sources.rate_client import RateClient, UnknownHost, http_get
 from tallyhouse.sources.rate_endpoints import LiveEndpoint
-from tests.support import raw, rows_of, trade
+from tests.support import candle, raw, rows_of, trade, write_inputs
 
 HOUR_MS = 3_600_000
 
@@ -29,6 +35,8 @@ def service(url: str, timeout: float) -> tuple[int, str]:
     """Serves BTCUSDT in full, ETHUSDT only on its first page, and no candle of NEWUSDT."""
     query = dict(parse_qsl(urlsplit(url).query))
     symbol, start, end = query["symbol"], int(query["startTime"]), int(query["endTime"])
+    if symbol.startswith("SILENT"):
+        raise TimeoutError
     if symbol == "NEWUSDT":
         return 200, "[]"
     if symbol == "BTCUSDT" or (symbol, start) == ("ETHUSDT", 0):
@@ -85,7 +93,7 @@ def test_the_client_waits_what_its_log_says_it_owes(spark, answers, outcome, bac
 def test_a_refusal_is_an_answer_and_an_unknown_host_is_not(monkeypatch):
     errors = [
         HTTPError("https://rates.invalid", 429, "slow down", None, io.BytesIO(b"later")),
-        *[URLError(socket.gaierror())] * 6,
+        *[URLError(socket.gaierror())] * 11,
     ]
 
     def urlopen(url, timeout):
@@ -95,20 +103,73 @@ def test_a_refusal_is_an_answer_and_an_unknown_host_is_not(monkeypatch):
     assert http_get("https://rates.invalid", 1) == (429, "later")
     with pytest.raises(UnknownHost):
         http_get("https://rates.invalid", 1)
-    attempts = RateClient(sleep=pytest.fail).fetch([("BTCUSDT", 0, 1)])
-    assert [attempt[3:] for attempt in attempts] == [(number, None, None) for number in range(1, 6)]
+    slept = []
+    attempts = RateClient(sleep=slept.append).fetch([("BTCUSDT", 0, 1), ("ETHUSDT", 0, 1)])
+    assert [attempt[3:] for attempt in attempts] == [(n // 2, None, None) for n in range(2, 12)]
+    assert slept == [2, 4, 8, 16]
+
 
+def test_a_brief_resolver_fault_loses_no_page():
+    slept = []
 
-def test_one_silent_page_spares_the_others_but_a_silent_service_ends_the_download():
     def transport(url, timeout):
-        if "SILENT" in url:
-            raise TimeoutError
+        if sum(slept) < 5:
+            raise UnknownHost(url)
         return 200, "[]"
 
-    symbols = ["SILENT1", "BTCUSDT", "SILENT2", "SILENT3", "ETHUSDT"]
-    client = RateClient(transport=transport, sleep=lambda seconds: None)
-    attempts = client.fetch((symbol, 0, 1) for symbol in symbols)
-    assert {attempt[0] for attempt in attempts} == set(symbols[:-1])
+    pages = [("BTCUSDT", start, start) for start in range(20)]
+    attempts = RateClient(transport=transport, sleep=slept.append).fetch(pages)
+    assert [attempt[:3] for attempt in attempts if attempt[4] == 200] == pages
+
+
+def test_silent_pages_spare_all_the_others():
+    symbols = ["SILENT1", "BTCUSDT", "SILENT2", "SILENT3", "SILENT4", "ETHUSDT"]
+    client = RateClient(transport=service, sleep=lambda seconds: None)
+    made = Counter(attempt[0] for attempt in client.fetch((symbol, 0, 1) for symbol in symbols))
+    assert made == {symbol: 5 if "SILENT" in symbol else 1 for symbol in symbols}
+
+
+def test_the_live_download_reports_the_requests_that_it_made(spark, tmp_path):
+    trades = [buying(1, "1970-01-01", "SILENT"), buying(2, "1970-05-01", "BTC")]
+    folder = write_inputs(tmp_path, raw_transactions=trades)
+    client = RateClient(transport=service, sleep=lambda seconds: None)
+    pages = candle_fetch_live(spark, folder, client)
+    assert rows_of(pages, "symbol", "attempts", "outcome", "num_candles") == [
+        *(("BTCUSDT", 1, "ok", size) for size in (881, 1000, 1000)),
+        *[("SILENTUSDT", 5, "failed", None)] * 3,
+    ]
+
+
+def test_pages_and_requests_follow_the_interval(spark):
+    asked = []
+
+    def transport(url, timeout):
+        asked.append(dict(parse_qsl(urlsplit(url).query))["interval"])
+        return 200, "[]"
+
+    client = RateClient(interval="15m", transport=transport, sleep=lambda seconds: None)
+    scope = spark.createDataFrame([("BTCUSDT", 0, 300 * HOUR_MS)], ["symbol", "start_ms", "end_ms"])
+    pages = rows_of(LiveEndpoint(client).pages(scope), "symbol", "start_ms", "end_ms")
+    assert [attempt[1] for attempt in client.fetch(pages)] == [0, 250 * HOUR_MS]
+    assert asked == ["15m", "15m"]
+
+
+def test_a_repair_fills_the_gaps_that_it_can_and_only_once(spark, warehouse):
+    rates, facts = warehouse.versioned(RAW_RATES), warehouse.versioned("gold.f", BY_TRANSACTION_DAY)
+    rates.replace(raw(spark, "raw_rates", candle("1970-01-01 01:00", 7.0)))
+    times = {1: "1970-01-01 00:30", 2: "1970-01-01 01:30", 3: "1971-01-01"}
+    trades = [trade(txn_id, time, 2.0, "BTC") for txn_id, time in times.items()]
+    trades = raw(spark, "raw_transactions", *trades, trade(4, "1970-01-02", 2.0, "SILENT"))
+    facts.replace(price_hourly(stage_transactions(trades), stage_rates(rates.read())))
+    endpoint = LiveEndpoint(RateClient(transport=service, sleep=lambda seconds: None))
+
+    gaps = rows_of(repair_rate_gaps(rates, facts, endpoint), "symbol", "recovered_usd")
+    assert gaps == [("BTCUSDT", 5.0), ("BTCUSDT", 5.0), ("SILENTUSDT", None)]
+    values = rows_of(facts.read(), "transaction_id", "amount_usd")
+    assert (values, rates.read().count()) == ([(1, 5.0), (2, 14.0), (3, 5.0), (4, None)], 3)
+    versions = rates.version(), facts.version()
+    assert rows_of(repair_rate_gaps(rates, facts, endpoint), "symbol") == [("SILENTUSDT",)]
+    assert (rates.version(), facts.version()) == versions
 
 
 def test_ingestion_skips_incomplete_symbols_and_never_empties_the_table(spark, warehouse, tmp_path):
@@ -133,7 +194,7 @@ def test_ingestion_skips_incomplete_symbols_and_never_empties_the_table(spark, w
 
     assert ingest(buying(1, "1970-01-01", "GONE")).isEmpty()
     assert rows_of(warehouse.table(RAW_RATES), "symbol", "close") == [("BTCUSDT", 2.5)] * num_hours
-    assert [folder.name for folder in export.glob("pair=*")] == ["pair=BTCUSDT"]
+    assert [folder.name.split("-")[0] for folder in export.glob("pair=*")] == ["pair=BTCUSDT"]
 
 
 def test_a_long_chain_of_pages_is_followed_to_its_gap(spark):

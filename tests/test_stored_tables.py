@@ -1,7 +1,8 @@
 """Versioned tables, their catalog entries, and the jobs that change them in place."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,11 +15,12 @@ from tallyhouse.operators.marts import user_mart
 from tallyhouse.operators.pricing import hourly_closes
 from tallyhouse.operators.staging import stage_rates, stage_transactions, stage_users
 from tallyhouse.plans.dimensions import upsert_closes
-from tallyhouse.plans.incremental import append_newer, merge_facts, refresh_days
-from tallyhouse.plans.restatement import restate_levels, restate_rates
-from tallyhouse.plans.warehouse import BY_TRANSACTION_MONTH, FACTS, compact_facts
+from tallyhouse.plans.gold import FACTS, compact_facts
+from tallyhouse.plans.incremental import append_newer, append_unseen, merge_facts, refresh_days
+from tallyhouse.plans.restatement import level_changes, rate_changes, restate_levels, restate_rates
+from tallyhouse.sources import scratch
 from tallyhouse.sources.files import child_names
-from tallyhouse.sources.partitioning import PERIOD, Partitioning
+from tallyhouse.sources.partitioning import BY_TRANSACTION_MONTH, PERIOD, Partitioning
 from tallyhouse.sources.scratch import (
     CHECKPOINT_SETTING,
     materialize,
@@ -26,7 +28,18 @@ from tallyhouse.sources.scratch import (
     scratch_scope,
 )
 from tallyhouse.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, candle, failing, raw, rows_of, settings, trade, user
+from tests.support import (
+    assert_same_rows,
+    at,
+    candle,
+    failing,
+    raw,
+    rewritten,
+    rows_of,
+    settings,
+    trade,
+    user,
+)
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -63,11 +76,6 @@ def ids(frame) -> list[int]:
     return [row[0] for row in rows_of(frame, "transaction_id")]
 
 
-def rewritten(table, folders_before) -> set:
-    """The periods whose folders are no longer the same."""
-    return {period for period, _ in set(table.folders()) ^ set(folders_before)}
-
-
 def test_a_change_touches_only_its_periods_and_spares_earlier_readers(warehouse, table, facts_of):
     table.replace(facts_of(trade(1, "2024-01-01"), trade(2, "2024-02-01"), trade(3, None)))
     earlier, before = table.read(), table.folders()
@@ -125,10 +133,47 @@ def test_a_scope_releases_only_its_own_scratch_folders(spark):
     assert outer.count() == 1
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "example")
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse(monkeypatch):
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "hdfs://cluster/warehouse"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    monkeypatch.setattr(scratch, "TemporaryFolder", lambda _, path, __: SimpleNamespace(path=path))
+    assert scratch_folder(session, "example").startswith("hdfs://cluster/warehouse/")
+
+
+@pytest.mark.parametrize("managed", [False, True], ids=["published", "managed"])
+def test_a_stop_after_any_catalog_statement_leaves_old_or_new_rows(
+    spark, warehouse, table, facts_of, monkeypatch, managed
+):
+    old, new = (materialize(facts_of(trade(n, f"2024-0{n}-01")), "facts") for n in (1, 2))
+
+    def publish(rows):
+        if managed:
+            return warehouse.replace_managed_table(FACTS, rows)
+        return warehouse.publish(FACTS, table)
+
+    table.replace(old)
+    publish(old)
+    table.replace(new)
+    run_statement = spark.sql
+    for allowed in count():
+        budget = iter(range(allowed))
+
+        def run_then_stop(statement):
+            result = run_statement(statement)
+            if not statement.startswith("SHOW") and next(budget, None) is None:
+                raise InterruptedError
+            return result
+
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", run_then_stop)
+            try:
+                assert ids(publish(new)) == [2]
+                break
+            except InterruptedError:
+                assert ids(warehouse.table(FACTS)) in ([1], [2])
+    assert len(spark.catalog.listTables(warehouse.catalog_name("gold"))) == 2
 
 
 def test_appending_takes_only_newer_rows_and_rewrites_nothing(table, facts_of):
@@ -144,13 +189,18 @@ def test_appending_takes_only_newer_rows_and_rewrites_nothing(table, facts_of):
     assert set(before) < set(table.folders())
 
 
-def test_a_look_back_picks_up_late_rows_once(table, facts_of):
+def test_every_late_id_is_appended_once(spark, table, dimensions):
+    def run(run_no):
+        append_unseen(table, enrich(load(spark, *trades), *dimensions), run_no)
+
     trades = [trade(1, "2024-02-01")]
-    append_newer(table, facts_of(*trades), run_no=1)
-    trades += [trade(2, "2024-02-01"), trade(3, "2024-01-30"), trade(4, "2024-01-29 23:59")]
-    for run_no in (2, 3):
-        append_newer(table, facts_of(*trades), run_no, look_back=timedelta(days=2))
-    assert rows_of(table.read(), "transaction_id", "run_no") == [(1, 1), (2, 2), (3, 2)]
+    run(1)
+    later = {"loaded_at": at("2024-07-02")}
+    trades += [trade(2, "2024-02-01"), trade(3, "2019-01-01", **later), trade(4, None, **later)]
+    trades.append(trade(1, "2024-03-01", **later))
+    run(2)
+    run(3)
+    assert rows_of(table.read(), "transaction_id", "run_no") == [(1, 1), (2, 2), (3, 2), (4, 2)]
 
 
 def test_merging_inserts_moves_and_deletes_by_id(spark, table, dimensions):
@@ -214,6 +264,19 @@ def test_a_late_version_relevels_only_its_facts(spark, table, facts_of):
     assert restate_levels(table, history).isEmpty()
 
 
+def test_restatements_read_only_the_periods_that_a_change_can_affect(spark, table, facts_of):
+    table.replace(facts_of(*(trade(n, f"2024-0{n}-05") for n in (1, 2, 3)), trade(4, None)))
+
+    def periods_read(rows) -> set:
+        files = " ".join(rows.inputFiles())
+        return {period for period, folder in table.folders() if folder in files}
+
+    closes = hourly_closes(rates_of(spark, candle("2024-02-05", 7.0)))
+    assert periods_read(rate_changes(table, closes, closes)) == {FEBRUARY}
+    versions = history_of(spark, user(1, "L1", "2024-02-20"))
+    assert periods_read(level_changes(table, versions)) == {FEBRUARY, MARCH}
+
+
 def test_compaction_orders_each_month_by_user_and_splits_a_heap_of_copies(spark, table):
     is_copy = F.col("id") % 3 == 0
     seconds = F.when(is_copy, 0).otherwise(F.pmod(F.hash("id"), F.lit(5_000_000)))

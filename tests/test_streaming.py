@@ -12,7 +12,7 @@ import pytest
 from tallyhouse.operators import staging
 from tallyhouse.operators.enrichment import LEVEL
 from tallyhouse.operators.history import HISTORY_COLUMNS
-from tallyhouse.plans.dimensions import snapshot_export
+from tallyhouse.plans.dimensions import history_table, snapshot_export
 from tallyhouse.queries import loading, streams
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import CANDLES, INPUT_TABLES, USERS
@@ -128,7 +128,7 @@ def test_hourly_totals_count_nothing_twice(spark, awkward_dir, trades, stored, p
 
 
 def test_late_versions_take_their_place_in_the_history(spark, awkward_dir, tmp_path, path):
-    extracts, table = Feed(spark, tmp_path, "user_extracts"), VersionedTable(spark, path)
+    extracts, table = Feed(spark, tmp_path, "user_extracts"), history_table(spark, path)
 
     def start():
         return dimensions.maintain_history(staging.stage_users(extracts.stream()), table)
@@ -174,9 +174,14 @@ def test_a_transaction_is_pending_until_its_candle_comes(spark, trades, candles,
     candles.deliver(candle("2024-01-01 10:00", 4.0, 3), candle("2024-01-01 10:00", 9.0, 1))
     assert state_now() == [("priced", 8.0)]
 
+    before = table.folders()
+    candles.deliver(candle("2024-01-01 10:00", 4.0, 3), candle("2024-01-01 11:00", 6.0))
+    assert state_now() == [("priced", 8.0)]
+    assert table.folders() == before
+
 
 def test_a_running_stream_sees_changes_to_the_history(spark, tmp_path, trades, path):
-    history = VersionedTable(spark, str(tmp_path / "history"))
+    history = history_table(spark, str(tmp_path / "history"))
     rates = staging.stage_rates(raw(spark, "raw_rates"))
     table = transactions.enriched_table(spark, path)
     current = transactions.Dimensions(history.read, lambda: rates)

@@ -4,20 +4,27 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli
 from tallyhouse.operators import legacy
 from tallyhouse.operators.enrichment import LEVEL
-from tallyhouse.plans import warehouse as layers
-from tallyhouse.plans.daily_run import BRONZE, TEST_REPORT, Landing, run_daily
+from tallyhouse.plans import gold, silver
+from tallyhouse.plans.daily_run import BRONZE, Landing, run_daily
+from tallyhouse.plans.data_tests import CHECK_REPORT, TEST_REPORT
+from tallyhouse.plans.dimensions import store_closes
+from tallyhouse.plans.raw_loads import RAW_RATES
+from tallyhouse.plans.warehouse import build_legacy_warehouse, build_warehouse
 from tallyhouse.queries.inputs import Inputs
-from tallyhouse.schemas import ATTEMPTS
+from tallyhouse.schemas import ATTEMPTS, TRANSACTIONS, USERS
 from tallyhouse.sources.catalog import Warehouse
-from tests.support import assert_same_rows, candle, raw, rows_of, trade
+from tallyhouse.streaming.rate_matching import matched_table
+from tests.support import assert_same_rows, at, candle, raw, rewritten, rows_of, trade
 
 TRANSACTION_HEADER = "txn_id,user_id,source_currency,source_amount,created_at,status"
 USER_HEADER = "user_id,kyc_level,updated_at"
 JANUARY = date(2024, 1, 1)
+TODAY = at("2024-01-06")
 
 
 @pytest.fixture
@@ -43,12 +50,12 @@ def monthly(mart):
 
 def test_the_views_state_the_same_rules_as_the_operators(spark, awkward_dir, warehouse):
     inputs = Inputs(spark, awkward_dir)
-    layers.build_warehouse(warehouse, inputs.register_raw_tables(warehouse))
+    build_warehouse(warehouse, inputs.register_raw_tables(warehouse))
     views = {
-        layers.STAGED_USERS: inputs.extracts(),
-        layers.STAGED_TRANSACTIONS: inputs.transactions().drop("loaded_at"),
-        layers.STAGED_RATES: inputs.rates(),
-        layers.ENRICHED: inputs.enriched(),
+        silver.STAGED_USERS: inputs.extracts(),
+        silver.STAGED_TRANSACTIONS: inputs.transactions().drop("loaded_at"),
+        silver.STAGED_RATES: inputs.rates(),
+        silver.ENRICHED: inputs.enriched(),
     }
     for name, expected in views.items():
         assert spark.catalog.getTable(warehouse.catalog_name(name)).tableType == "VIEW"
@@ -58,11 +65,11 @@ def test_the_views_state_the_same_rules_as_the_operators(spark, awkward_dir, war
 
 def test_the_legacy_view_states_the_legacy_rules(spark, awkward_dir, warehouse):
     inputs = Inputs(spark, awkward_dir)
-    layers.build_legacy_warehouse(warehouse, inputs.register_raw_tables(warehouse))
+    build_legacy_warehouse(warehouse, inputs.register_raw_tables(warehouse))
     expected = legacy.enrich(inputs.transactions(), inputs.stored_snapshot(), inputs.rates())
-    assert warehouse.table(layers.ENRICHED).dtypes == expected.dtypes
-    assert_same_rows(warehouse.table(layers.ENRICHED), expected)
-    assert dict(warehouse.table(layers.FACTS).dtypes)["amount_usd"] == "float"
+    assert warehouse.table(silver.ENRICHED).dtypes == expected.dtypes
+    assert_same_rows(warehouse.table(silver.ENRICHED), expected)
+    assert dict(warehouse.table(gold.FACTS).dtypes)["amount_usd"] == "float"
 
 
 def test_a_daily_run_survives_a_stop_and_takes_new_files(landing, warehouse, deliver, monkeypatch):
@@ -70,11 +77,11 @@ def test_a_daily_run_survives_a_stop_and_takes_new_files(landing, warehouse, del
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(layers, "roll_up", stop)
+        patch.setattr(gold, "roll_up", stop)
         with pytest.raises(InterruptedError):
-            run_daily(landing, warehouse)
-    assert run_daily(landing, warehouse)
-    assert monthly(warehouse.table(layers.MARTS["month"])) == [(JANUARY, "L0", 1, 100.0)]
+            run_daily(landing, warehouse, TODAY)
+    assert run_daily(landing, warehouse, TODAY)
+    assert monthly(warehouse.table(gold.MARTS["month"])) == [(JANUARY, "L0", 1, 100.0)]
 
     deliver("users/2.csv", USER_HEADER, "1,L2,2024-01-01 00:00:00", "1,L1,2024-01-06 00:00:00")
     deliver(
@@ -85,18 +92,103 @@ def test_a_daily_run_survives_a_stop_and_takes_new_files(landing, warehouse, del
     )
     # Other namespaces over the same folders stand for a new session with an empty catalog.
     next_day = replace(warehouse, prefix=f"next_{warehouse.prefix}")
-    assert not run_daily(landing, next_day)
+    assert not run_daily(landing, next_day, TODAY)
     assert next_day.table(BRONZE.transactions).count() == 3
     assert next_day.table(BRONZE.rates).count() == 1
     expected = [(JANUARY, "L0", 1, 100.0), (JANUARY, "L1", 1, 7.0)]
-    assert monthly(next_day.table(layers.MARTS["month"])) == expected
+    assert monthly(next_day.table(gold.MARTS["month"])) == expected
     errors = next_day.table(TEST_REPORT).where("outcome = 'error'")
     assert rows_of(errors, "test_name", "failures") == [("accepted_values", 1)]
 
 
+def test_a_daily_run_rewrites_only_touched_days_and_equals_a_rebuild(
+    spark, landing, warehouse, deliver
+):
+    def line(txn_id: int, user_id: int, currency: str, day: str) -> str:
+        return f"{txn_id},{user_id},{currency},2,2024-{day} 10:30:00,completed"
+
+    earlier = line(2, 2, "USD", "02-05"), line(3, 1, "USD", "04-05"), line(4, 2, "USD", "08-05")
+    deliver("transactions/2.csv", TRANSACTION_HEADER, *earlier)
+    run_daily(landing, warehouse, TODAY)
+    tables = [gold.stored_facts(warehouse), *(gold.stored_mart(warehouse, g) for g in gold.MARTS)]
+    before = [table.folders() for table in tables]
+
+    deliver("transactions/3.csv", TRANSACTION_HEADER, line(5, 1, "USD", "01-20"))
+    deliver("users/2.csv", USER_HEADER, "1,L1,2024-03-01 00:00:00")
+    revised = raw(spark, "raw_rates", candle("2024-01-05 10:00", 40.0, num_trades=2))
+    revised.write.parquet(landing.rates, mode="append")
+    run_daily(landing, warehouse, TODAY)
+    days = {date(2024, 1, 5), date(2024, 1, 20), date(2024, 4, 5)}
+    months = {JANUARY, date(2024, 4, 1)}
+    assert list(map(rewritten, tables, before)) == [days, days, months, months]
+
+    tables += [silver.stored_history(warehouse), silver.stored_closes(warehouse)]
+    versions = [table.version() for table in tables]
+    run_daily(landing, warehouse, TODAY)
+    assert [table.version() for table in tables] == versions
+
+    rebuilt = Warehouse(spark, f"{warehouse.root}-again", f"again_{warehouse.prefix}")
+    run_daily(landing, rebuilt, TODAY)
+    assert_same_rows(warehouse.table(gold.FACTS), rebuilt.table(gold.FACTS))
+    assert_same_rows(*(gold.stacked_marts(each).drop("run_no") for each in (warehouse, rebuilt)))
+
+
+def test_only_the_current_version_of_the_raw_rates_prices_facts(spark, landing, warehouse):
+    landing, rates = replace(landing, rates=None), warehouse.versioned(RAW_RATES)
+    for close in (999.0, 100.0):
+        rates.replace(raw(spark, "raw_rates", candle("2024-01-05 10:00", close)))
+        uncommitted = raw(spark, "raw_rates", candle("2024-01-05 10:00", 5555.0, num_trades=9))
+        uncommitted.write.parquet(f"{rates.path}/v{rates.version() + 1}-stopped")
+        run_daily(landing, warehouse, TODAY)
+        assert monthly(warehouse.table(gold.MARTS["month"])) == [(JANUARY, "L0", 1, 2 * close)]
+
+
+def test_exports_lead_to_marts_and_old_facts_keep_their_level(spark, landing, warehouse, deliver):
+    warehouse.versioned(RAW_RATES).replace(spark.read.parquet(landing.rates))
+    where = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    exports = ["--users", landing.users, "--transactions", landing.transactions]
+    trades = [",".join(TRANSACTIONS.names), "1,1,BTC,USD,2,100,2024-01-05 10:30:00,completed"]
+    deliver("transactions/1.csv", *trades)
+    deliver("users/1.csv", ",".join(USERS.names), "1,L0,,2024-01-01 00:00:00")
+    assert cli.main(["export-run", *where, *exports, "--as-of", "2024-01-06"]) == 0
+
+    deliver("transactions/1.csv", *trades, "2,1,USD,BTC,7,0.1,2024-01-07 00:00:00,completed")
+    deliver("users/1.csv", ",".join(USERS.names), "1,L2,,2024-01-06 00:00:00")
+    for table in ("users", "transactions"):
+        assert cli.main(["load-export", table, *where, "--csv", getattr(landing, table)]) == 0
+    for step in (["snapshot"], ["build"], ["test", "--as-of", "2024-01-06"]):
+        assert cli.main([*step, *where]) == 0
+    expected = [(JANUARY, "L0", 1, 100.0), (JANUARY, "L2", 1, 7.0)]
+    assert monthly(warehouse.table(gold.MARTS["month"])) == expected
+
+
+def test_the_enriched_view_copes_with_a_burst_of_one_user(spark, warehouse):
+    # All but the first version, and all transactions, fall within two seconds.
+    number, raw_tables = F.col("id"), silver.RawTables()
+    start = F.when(number == 0, -(10**15)).otherwise(number * 10)
+    versions = spark.range(200_000).select(
+        F.lit("1").alias("user_id"),
+        number.cast("string").alias("kyc_level"),
+        F.timestamp_micros(start).alias("valid_from"),
+        F.timestamp_micros(number * 10 + 10).alias("valid_to"),
+    )
+    given = {"txn_id": number, "user_id": F.lit(1), "created_at": F.timestamp_micros(number)}
+    trades = spark.range(2_000_000).withColumns(given).drop("id")
+    trades = raw(spark, "raw_transactions").unionByName(trades, allowMissingColumns=True)
+    warehouse.replace_table(raw_tables.transactions, trades)
+    warehouse.replace_table(raw_tables.users, raw(spark, "user_extracts"))
+    warehouse.replace_table(raw_tables.rates, raw(spark, "raw_rates"))
+    silver.publish_staging(warehouse, raw_tables)
+    silver.stored_history(warehouse).replace(versions)
+    store_closes(silver.stored_closes(warehouse), warehouse.table(silver.STAGED_RATES))
+    silver.publish_silver(warehouse)
+    is_right = F.col(LEVEL) == F.floor(F.col("transaction_id") / 10)
+    assert warehouse.table(silver.ENRICHED).where(is_right).count() == 2_000_000
+
+
 def test_the_commands_lead_from_a_download_to_compact_facts(spark, landing, warehouse, tmp_path):
     hour_ms = 1_704_448_800_000
-    log = [("BTCUSDT", hour_ms, hour_ms, 1, 200, f'[[{hour_ms},"1","1","1","30"]]')]
+    log = [("BTCUSDT", hour_ms, hour_ms, 1, 200, f'[[{hour_ms},"1","1","1","30","1",{hour_ms}]]')]
     spark.createDataFrame(log, ATTEMPTS).write.parquet(str(tmp_path / "log"))
     where = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
     transactions = ["--transactions", landing.transactions]
@@ -104,17 +196,24 @@ def test_the_commands_lead_from_a_download_to_compact_facts(spark, landing, ware
 
     assert cli.main(["fetch-rates", *where, *transactions, *download]) == 0
     assert cli.main(["combine-rates", *where, "--csv", str(tmp_path / "export")]) == 0
-    assert cli.main(["daily-run", *where, *transactions, "--users", landing.users]) == 0
+    users = ["--users", landing.users, "--as-of", "2024-01-06"]
+    assert cli.main(["daily-run", *where, *transactions, *users]) == 0
+    daily_mart = gold.stored_mart(warehouse, "day").folders()
     assert cli.main(["compact-facts", *where]) == 0
+    assert cli.main(["repair-rates", *where, *download[:2]]) == 0
+    assert gold.stored_mart(warehouse, "day").folders() == daily_mart
+    assert cli.main(["test", *where, "--as-of", "2024-02-01"]) == 1
+    stale = warehouse.table(CHECK_REPORT).where("outcome = 'error'")
+    assert rows_of(stale, "model", "test_name", "failures") == [("raw_rates", "freshness", 1)]
     assert cli.main(["load-export", "users", *where, "--csv", landing.users]) == 0
 
-    by_path = Warehouse(spark, warehouse.root).versioned(layers.MARTS["month"]).read()
+    by_path = Warehouse(spark, warehouse.root).versioned(gold.MARTS["month"]).read()
     assert monthly(by_path) == [(JANUARY, "L0", 1, 60.0)]
-    assert rows_of(warehouse.table(layers.FACTS), "amount_usd") == [(60.0,)]
+    assert rows_of(warehouse.table(gold.FACTS), "amount_usd") == [(60.0,)]
 
 
 def test_the_stream_command_enriches_from_the_daily_runs_dimensions(spark, landing, warehouse):
-    run_daily(landing, warehouse)
+    run_daily(landing, warehouse, TODAY)
     feed, output = (f"{warehouse.root}-{name}" for name in ("feed", "enriched"))
     raw(spark, "raw_transactions", trade(5, "2024-01-05 10:59", 3.0, "BTC")).write.parquet(feed)
     folders = ["--warehouse", warehouse.root, "--transactions", feed, "--output", output]
@@ -122,6 +221,16 @@ def test_the_stream_command_enriches_from_the_daily_runs_dimensions(spark, landi
     assert rows_of(spark.read.parquet(output), LEVEL, "amount_usd") == [("L0", 150.0)]
 
 
+def test_the_matching_command_prices_a_trade_once_its_candle_lands(spark, tmp_path):
+    feed, rates, output = (str(tmp_path / name) for name in ("feed", "rates", "matched"))
+    raw(spark, "raw_transactions", trade(5, "2024-01-05 10:59", 3.0, "BTC")).write.parquet(feed)
+    folders = ["--transactions", feed, "--rates", rates, "--output", output]
+    for opens, state in [("09:00", ("pending", None)), ("10:00", ("priced", 6.0))]:
+        raw(spark, "raw_rates", candle(f"2024-01-05 {opens}", 2.0)).write.parquet(rates, "append")
+        assert cli.main(["match-rates", *folders, "--cadence", "until-done"]) == 0
+        assert rows_of(matched_table(spark, output).read(), "rate_state", "amount_usd") == [state]
+
+
 def test_queries_can_be_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "completed_by_kyc" in capsys.readouterr().out
