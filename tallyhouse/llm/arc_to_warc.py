@@ -41,7 +41,8 @@ def convert(
     twice.
 
     A cut-off record is kept and marked as truncated, and an impossible date becomes the start of
-    1970. Returns what was wrong with the input, as (archive, offset, problem) rows.
+    1970. Returns what was wrong with the input, as (archive, offset, problem) rows. Null and empty
+    files, like an empty table, give no records. Other columns are ignored.
     """
     records = _described(parse_arc(files), min_revisit_bytes)
     order = F.col("date") if precedence is None else precedence

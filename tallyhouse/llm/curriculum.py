@@ -85,6 +85,9 @@ def mix(
 
     Null is a source like any other. A source without a schedule, and a null or negative weight,
     weigh nothing. Documents without text or words have size 0 and are never placed.
+
+    Rows without an id take no part, and rows that share one count once. Other columns are ignored,
+    and an empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     documents = one_row_per_id(docs).select("doc_id", "source", size.alias("size"))

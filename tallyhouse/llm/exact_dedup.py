@@ -46,6 +46,9 @@ def exact_duplicates(
 
     Of equal texts, the one with the largest id is kept. With `fold_case`, A to Z equal a to z. A
     null text equals the empty one, and a very long text only takes more levels.
+
+    Rows without an id take no part, and rows that share one count once. Other columns are ignored,
+    and an empty table gives no rows.
     """
     identities = document_identities(docs, fold_case, block_bytes)
     groups = identities.groupBy("level", "name").agg(

@@ -45,6 +45,9 @@ class JaccardJoin:
     words is a single n-gram. A null text, or one without words, has none and links with nothing.
     The threshold is applied in exact arithmetic, so a pair right on it links.
 
+    Long texts are taken whole. Rows without an id take no part, and rows that share one count once.
+    Other columns are ignored, and an empty table gives no rows.
+
     A tile holds about `tile_rows` rows and `tile_entries` n-grams at most. These bound a task's
     memory and do not affect results.
     """

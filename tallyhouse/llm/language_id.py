@@ -86,6 +86,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The whole text counts, and nothing else does. Ties go to the first language by name. If the text
     is null or has no letter, or the model knows no language, the answer is `und` with score 0.
+    Every row gets an answer, also if it is repeated or has no id. Other columns are ignored.
     """
     return docs.select("doc_id", _prediction(docs, model).alias("best")).select("doc_id", "best.*")
 

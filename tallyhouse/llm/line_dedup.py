@@ -22,6 +22,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
 
     See `repeated_runs` for what goes. A null text stays null and has no lines; the empty text has
     one. A document that is a repeat throughout is left with an empty text.
+
+    Long texts are taken whole. Rows without an id take no part, and rows that share one count once.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     marked = with_spans(texts, repeated_runs(texts, min_run)).withColumn("lines", _lines())

@@ -42,6 +42,9 @@ class PiiFinder:
     reaches `min_confidence`. Reliability counts `doubt` unknown instances more than there are, so
     that little evidence gives little trust. A pattern must also introduce an identifier in at least
     `min_density` of its uses in the corpus, which rules out ordinary words such as "the".
+
+    Rows without an id take no part, and rows that share one count once. Other columns are ignored,
+    and an empty table gives no rows.
     """
 
     min_support: int = 3

@@ -35,6 +35,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     A span of `duplicate_spans` goes together with the white space after it, and the rest keeps its
     layout. A null text stays null and has no words.
+
+    Long texts are taken whole. Rows without an id take no part, and rows that share one count once.
+    Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     marked = with_spans(texts, duplicate_spans(texts, min_words))

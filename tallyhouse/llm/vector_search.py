@@ -62,6 +62,9 @@ def top_k(
     query finds its own id. Scores are exact integers if both sides are, and doubles otherwise.
     Vectors that are null, or hold a null or non-finite component, take no part. A shorter vector
     counts as padded with zeros. `cells` (at most 256) and `block_rows` do not affect the result.
+
+    Rows without an id take no part, and rows that share one count once. Other columns are ignored,
+    and an empty table gives no rows.
     """
     queries, num_queries = materialize_counted(_usable(queries), "queries")
     # Equal vectors tie for every query, so only the first few of them can be among its results.
