@@ -5,6 +5,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,7 @@ from tallyhouse.sources.tables import stream_parquet
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import bronze, dimensions, rate_matching, transactions
 from tallyhouse.streaming.running import CONTINUOUSLY, await_all
-from tests.support import assert_matches_sql, candle, raw, rows_of, trade, user
+from tests.support import assert_matches_sql, candle, raw, rows_of, trade, user, write_inputs
 
 NUM_DELIVERIES = 3
 
@@ -117,6 +118,33 @@ def test_repeats_are_recognized_across_batches(spark, awkward_dir, trades, path)
     assert_matches_sql(table.read(), streams.STREAM_DEDUP_TRANSACTIONS_SQL, awkward_dir)
 
 
+def test_deduplication_reads_no_unrelated_day(spark, trades, path):
+    table = transactions.deliveries_table(spark, path)
+    trades.deliver(trade(1, "2024-01-01"), trade(2, "2024-02-01"))
+    await_all(transactions.drop_redeliveries(staged(trades), table))
+    # January's file is spoilt for the length of the next batch, which would fail on reading it.
+    (january,) = Path(path).glob("period=2024-01-01/*/part-*")
+    content = january.read_bytes()
+    january.write_bytes(content[::-1])
+    trades.deliver(trade(2, "2024-02-01"), trade(3, "2024-02-01"))
+    await_all(transactions.drop_redeliveries(staged(trades), table))
+    january.write_bytes(content)
+    assert rows_of(table.read(), "transaction_id") == [(1,), (2,), (3,)]
+
+
+def test_the_history_is_built_once_for_all_batches(spark, tmp_path, trades, monkeypatch):
+    folder = write_inputs(tmp_path, user_extracts=[user(1, "L1", "2024-01-01")])
+    for txn_id in range(NUM_DELIVERIES):
+        trades.deliver(trade(txn_id, "2024-02-01"))
+    file_by_file = stream_parquet(spark, str(trades.folder), INPUT_TABLES[trades.name], 1)
+    monkeypatch.setattr(Inputs, "stream", lambda inputs, name: file_by_file)
+    with patch.object(Inputs, "read", autospec=True, side_effect=Inputs.read) as read:
+        enriched = streams.stream_transactions(spark, folder)
+    assert len({Path(file).parent for file in enriched.inputFiles()}) == NUM_DELIVERIES
+    assert rows_of(enriched, LEVEL) == [("L1",)] * NUM_DELIVERIES
+    assert [call.args[1] for call in read.call_args_list] == ["user_extracts", "raw_rates"]
+
+
 def test_hourly_totals_count_nothing_twice(spark, awkward_dir, trades, stored, path):
     table = VersionedTable(spark, path)
 
