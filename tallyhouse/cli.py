@@ -12,7 +12,7 @@ from tallyhouse.operators.records import conform
 from tallyhouse.operators.staging import stage_rates, stage_transactions
 from tallyhouse.plans import data_tests, gold, raw_loads, silver
 from tallyhouse.plans.daily_run import BRONZE, Landing, run_daily
-from tallyhouse.plans.rate_repair import repair_rate_gaps
+from tallyhouse.plans.rate_repair import repair_warehouse
 from tallyhouse.plans.warehouse import build_models, snapshot_users
 from tallyhouse.queries.listing import all_queries
 from tallyhouse.schemas import ATTEMPTS, CANDLES, TRANSACTIONS, USERS
@@ -90,12 +90,7 @@ def _fetch_rates(options: argparse.Namespace) -> int:
 
 def _repair_rates(options: argparse.Namespace) -> int:
     """Download the candles that unpriced facts lack, and update rates, facts and marts."""
-    warehouse = _warehouse(options)
-    rates = warehouse.versioned(raw_loads.RAW_RATES)
-    gaps = repair_rate_gaps(rates, gold.stored_facts(warehouse), _endpoint(options))
-    warehouse.publish(raw_loads.RAW_RATES, rates)
-    gold.refresh_marts(warehouse)
-    warehouse.replace_table("raw.rate_gap_report", gaps)
+    repair_warehouse(_warehouse(options), _endpoint(options))
     return 0
 
 

@@ -8,15 +8,32 @@ from tallyhouse.operators.candles import decode_pages
 from tallyhouse.operators.pricing import hourly_closes
 from tallyhouse.operators.rate_scope import rate_gaps, scope_of_hours
 from tallyhouse.operators.staging import stage_rates
-from tallyhouse.plans.raw_loads import fetch_pages
+from tallyhouse.plans.dimensions import store_closes
+from tallyhouse.plans.gold import refresh_marts, stored_facts
+from tallyhouse.plans.raw_loads import RAW_RATES, fetch_pages
 from tallyhouse.plans.restatement import restate_rates
+from tallyhouse.plans.silver import CLOSES, stored_closes
+from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.sources.rate_endpoints import Endpoint
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 
+GAP_REPORT = "raw.rate_gap_report"
+
 _HOUR = ["symbol", "open_time"]
 
 
+def repair_warehouse(warehouse: Warehouse, endpoint: Endpoint) -> DataFrame:
+    """Repair a warehouse that is priced from its raw rates table, and publish the `GAP_REPORT`."""
+    rates, closes = warehouse.versioned(RAW_RATES), stored_closes(warehouse)
+    gaps = repair_rate_gaps(rates, stored_facts(warehouse), endpoint)
+    warehouse.publish(RAW_RATES, rates)
+    store_closes(closes, stage_rates(rates.read()))
+    warehouse.publish(CLOSES, closes)
+    refresh_marts(warehouse)
+    return warehouse.replace_table(GAP_REPORT, gaps)
+
+
 def repair_rate_gaps(rates: VersionedTable, facts: VersionedTable, endpoint: Endpoint) -> DataFrame:
     """Add the candles that unpriced facts need to the stored raw `rates`, and value those facts.
 

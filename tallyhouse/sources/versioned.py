@@ -61,15 +61,21 @@ class VersionedTable:
 
     def schema(self) -> StructType:
         """The columns of the current table."""
-        return StructType.fromJson(self._written_head()["schema"])
+        return StructType.fromJson(self._written_record(self.version())["schema"])
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of some. Later commits do not alter them."""
-        return self._rows(self._written_head(), periods)
+        return self.read_version(self.version(), periods)
 
     def read_version(self, version: int, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The rows as of an earlier commit, for a job that has to know what changed since."""
-        return self._rows(self._commit_record(version), periods)
+        commit = self._written_record(version)
+        names = commit["folders"]
+        if periods is not None:
+            wanted = set(periods)
+            names = [name for name in names if period_of(name) in wanted]
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
 
     def periods(self) -> set[date | None]:
         """The periods that have rows."""
@@ -103,7 +109,7 @@ class VersionedTable:
 
     def mark(self, progress: Progress) -> None:
         """Record progress that changes no row."""
-        head = self._written_head()
+        head = self._written_record(self.version())
         if progress not in (None, head["progress"]):
             self._record(head | {"version": head["version"] + 1, "progress": progress})
 
@@ -115,14 +121,6 @@ class VersionedTable:
         written = {folder for name in finished for folder in self._folders_in(name)}
         return [f"{self.path}/{name}" for name in sorted(written - set(head["folders"]))]
 
-    def _rows(self, head: dict, periods: Iterable[date | None] | None) -> DataFrame:
-        names = head["folders"]
-        if periods is not None:
-            wanted = set(periods)
-            names = [name for name in names if period_of(name) in wanted]
-        reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
-        return reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
-
     def _head(self) -> dict:
         return self._commit_record(self.version())
 
@@ -136,11 +134,10 @@ class VersionedTable:
         path = f"{self.path}/_commits/{_commit_name(commit['version'])}"
         files.create_text(self.spark, path, json.dumps(commit))
 
-    def _written_head(self) -> dict:
-        head = self._head()
-        if head["version"] == 0:
+    def _written_record(self, version: int) -> dict:
+        if not version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return head
+        return self._commit_record(version)
 
     def _partitioning_record(self) -> dict | None:
         return asdict(self.partitioning) if self.partitioning else None

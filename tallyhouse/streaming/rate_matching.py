@@ -1,6 +1,7 @@
 """Pricing a stream of transactions from a second stream of candles."""
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,37 +23,69 @@ _TRADE = ("transaction_id", "transaction_date", "source_currency", "source_amoun
 _CANDLE = ("symbol", "open_time", "close_price", "num_trades")
 
 
-def matched_table(spark: SparkSession, path: str, grain: str = "day") -> VersionedTable:
-    """The table that `match_rates` keeps. A new rate makes it rewrite a period of this grain."""
-    return VersionedTable(spark, path, Partitioning("transaction_date", grain))
+@dataclass(frozen=True)
+class MatchedTable:
+    """What `match_rates` keeps. Pending rows lie apart, so a new candle rewrites no priced ones.
+
+    Every batch commits once to `priced` and then once to `pending`, so equal versions go together.
+    """
+
+    closes: VersionedTable
+    priced: VersionedTable
+    pending: VersionedTable
+
+    def read(self) -> DataFrame:
+        """Each transaction once, with its `rate_state`, as of the last complete batch."""
+        version = self.pending.version()
+        rows = self.priced.read_version(version).unionByName(self.pending.read_version(version))
+        state = F.when(F.col(RATE).isNull(), "pending").otherwise("priced")
+        return rows.withColumn("rate_state", state)
+
+
+def matched_table(spark: SparkSession, path: str, grain: str = "day") -> MatchedTable:
+    """The table at `path`. A changed rate makes `match_rates` rewrite a period of this grain."""
+    partitioning = Partitioning("transaction_date", grain)
+    return MatchedTable(
+        closes=VersionedTable(spark, f"{path}/closes"),
+        priced=VersionedTable(spark, f"{path}/priced", partitioning),
+        pending=VersionedTable(spark, path, partitioning),
+    )
 
 
 def match_rates(
-    transactions: DataFrame, rates: DataFrame, table: VersionedTable, every: timedelta | None = None
+    transactions: DataFrame, rates: DataFrame, table: MatchedTable, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Store every staged transaction at once, with `rate_state` 'pending' until it has a rate.
+    """Store every staged transaction at once, as 'pending' until it has a rate.
 
     A stream-to-stream join would not do: it hides a waiting row until a watermark passes, and it
     cannot take a price back when a better candle comes. So both streams feed one query, under one
     checkpoint. Each batch updates the stored closes, appends its transactions, and prices again
     only those periods in which one of its candles changes the rate of a stored row.
     """
-    closes = VersionedTable(table.spark, f"{table.path}/closes")
+    closes = table.closes
 
     def update(batch: DataFrame, batch_id: int) -> None:
         trades = batch.where(F.col("trade").isNotNull()).select("trade.*")
         candles = batch.where(F.col("candle.open_time").isNotNull()).select("candle.*")
         # Taking the preferred candle is idempotent, so this commit may safely be replayed.
         store_closes(closes, candles.unionByName(closes.read()) if closes.exists() else candles)
-        periods = set()
-        if table.exists():
-            periods = table.partitioning.periods_of(rate_changes(table, closes.read(), candles))
-            trades = trades.unionByName(table.read(periods).select(*_TRADE))
-        state = F.when(F.col(RATE).isNull(), "pending").otherwise("priced")
-        priced = with_usd_amount(with_hourly_rate(trades, closes.read()))
-        table.add(priced.withColumn("rate_state", state), replacing=periods, progress=batch_id)
+
+        def with_affected(rows: DataFrame, stored: VersionedTable) -> tuple[DataFrame, set[date]]:
+            if not stored.exists():
+                return rows, set()
+            periods = stored.partitioning.periods_of(rate_changes(stored, closes.read(), candles))
+            return rows.unionByName(stored.read(periods).select(*_TRADE)), periods
+
+        def valued(rows: DataFrame) -> DataFrame:
+            return with_usd_amount(with_hourly_rate(rows, closes.read()))
+
+        waiting, filled = with_affected(trades, table.pending)
+        if table.priced.progress() != batch_id:
+            rows, revised = with_affected(waiting, table.priced)
+            table.priced.add(valued(rows).where(F.col(RATE).isNotNull()), revised, batch_id)
+        table.pending.add(valued(waiting).where(F.col(RATE).isNull()), filled, batch_id)
 
     trades = with_transaction_date(transactions).select(F.struct(*_TRADE).alias("trade"))
     candles = rates.select(F.struct(*_CANDLE).alias("candle"))
     both = trades.unionByName(candles, allowMissingColumns=True)
-    return start_updating(both, table, update, every)
+    return start_updating(both, table.pending, update, every)

@@ -202,10 +202,27 @@ def test_a_transaction_is_pending_until_its_candle_comes(spark, trades, candles,
     candles.deliver(candle("2024-01-01 10:00", 4.0, 3), candle("2024-01-01 10:00", 9.0, 1))
     assert state_now() == [("priced", 8.0)]
 
-    before = table.folders()
+    before = table.priced.folders()
     candles.deliver(candle("2024-01-01 10:00", 4.0, 3), candle("2024-01-01 11:00", 6.0))
     assert state_now() == [("priced", 8.0)]
-    assert table.folders() == before
+    assert table.priced.folders() == before
+
+    trades.deliver(trade(2, "2024-01-01 12:30", 1.0, "BTC"))
+    assert state_now() == [("pending", None), ("priced", 8.0)]
+    candles.deliver(candle("2024-01-01 12:00", 9.0))
+    add = VersionedTable.add
+
+    def add_unless_pending(stored, rows, *arguments):
+        if stored is table.pending:
+            raise InterruptedError("stopped")
+        add(stored, rows, *arguments)
+
+    with patch.object(VersionedTable, "add", add_unless_pending):
+        with pytest.raises(Exception, match="stopped"):
+            state_now()
+    assert rows_of(table.read(), "rate_state") == [("pending",), ("priced",)]
+    assert state_now() == [("priced", 8.0), ("priced", 9.0)]
+    assert set(before) < set(table.priced.folders())
 
 
 def test_a_running_stream_sees_changes_to_the_history(spark, tmp_path, trades, path):
