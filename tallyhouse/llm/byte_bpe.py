@@ -58,8 +58,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, offsets: bool = False
     """
     task = partial(_encode_slices, definition=_shipped(docs, vocabulary), offsets=offsets)
     schema = "doc_id long, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_partitions(texts, task, schema)
+    return map_partitions(_valid_texts(docs), task, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -74,6 +73,19 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
 
 
+def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """`encode` and then `decode` within one task, to show that tokenizing a corpus loses nothing.
+
+    Per row: doc_id, `packed_ids` (little-endian, four bytes each) and the decoded `bytes`.
+    """
+    task = partial(_round_trip_slices, definition=_shipped(docs, vocabulary))
+    return map_partitions(_valid_texts(docs), task, "doc_id long, packed_ids binary, bytes binary")
+
+
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+
 def _shipped(rows: DataFrame, vocabulary: str | None) -> Broadcast:
     """The tokenizer's definition on every executor, which need not have the file."""
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
@@ -129,7 +141,8 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_lengths = np.diff(flat_bytes(_token_bytes(definition))[1])
+        self.tokens = _token_bytes(definition)
+        self._token_lengths = np.diff(flat_bytes(self.tokens)[1])
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +201,23 @@ def _decode_slices(batches: Iterator[pa.RecordBatch], definition: Broadcast) ->
     tokens = None
     for batch in batches:
         tokens = tokens or _token_bytes(definition.value)
-        unknown = len(tokens) - 1
-        ids, id_bounds = flat_values(batch["ids"])
-        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-        data, token_bounds = flat_bytes(tokens.take(ids))
-        yield batch["doc_id"], batch["ids"], binaries(data, token_bounds[id_bounds])
+        yield batch["doc_id"], batch["ids"], _decoded(tokens, *flat_values(batch["ids"]))
+
+
+def _round_trip_slices(
+    batches: Iterator[pa.RecordBatch], definition: Broadcast
+) -> Iterator[Columns]:
+    encoder = None
+    for batch in batches:
+        encoder = encoder or _Encoder(definition.value)
+        ids, id_bounds = encoder.encode(*flat_bytes(batch["text"]))
+        packed = binaries(ids.astype("<u4"), 4 * id_bounds)
+        yield batch["doc_id"], packed, _decoded(encoder.tokens, ids, id_bounds)
+
+
+def _decoded(tokens: pa.Array, ids: np.ndarray, id_bounds: np.ndarray) -> pa.Array:
+    """The joined bytes of each row's tokens."""
+    unknown = len(tokens) - 1
+    ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+    data, token_bounds = flat_bytes(tokens.take(ids))
+    return binaries(data, token_bounds[id_bounds])

@@ -7,14 +7,13 @@ independently in DuckDB's dialect, and the tests compare the two.
 """
 
 import hashlib
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import byte_bpe, curriculum, language_id, vector_search
-from tallyhouse.llm.batches import Columns, flat_values, map_batches
+from tallyhouse.llm.batches import Columns, map_batches
 from tallyhouse.llm.corpus import WORD, one_row_per_id
 from tallyhouse.llm.exact_dedup import exact_duplicates
 from tallyhouse.llm.jaccard_join import JaccardJoin
@@ -127,17 +126,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of what they decode to."""
-
-    def digests(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = flat_values(batch["ids"])
-        packed = (ids[start:end].astype("<u4") for start, end in pairwise(bounds))
-        of_ids = [hashlib.sha256(row).hexdigest() for row in packed]
-        return batch["doc_id"], bounds[1:] - bounds[:-1], of_ids, batch["decoded_sha256"]
-
-    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, data_dir, "documents")))
-    decoded = decoded.select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256"))
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_batches(decoded, digests, schema)
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
