@@ -67,7 +67,7 @@ def duplicate_spans(
     holders = at_boundaries.groupBy("window").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
-    shared = lookup(holders.where("first_doc < last_doc").drop("last_doc"), "boundary_windows")
+    shared = materialize(holders.where("first_doc < last_doc").drop("last_doc"), "boundary_windows")
     repeated = at_boundaries.join(shared, "window").where("doc_id > first_doc")
     spans = parsed.where(F.col("window").isNull()).unionByName(repeated.drop("first_doc"))
     return merge_spans(spans.drop("window"))
@@ -82,10 +82,10 @@ def _links_to_references(texts: DataFrame, parser: "_BlockParser") -> DataFrame:
     index = map_batches(texts, parser.seeds, "seed long, doc_id long, block int, at int")
     index = materialize(index, "seeds")
     holders = index.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
-    places = index.join(lookup(holders.where("shared").select("seed"), "shared"), "seed")
+    places = index.join(materialize(holders.where("shared").select("seed"), "shared"), "seed")
     places = materialize(places, "places")
     place = F.struct("doc_id", "block", "at")
-    references = lookup(places.groupBy("seed").agg(F.min(place).alias("ref")), "references")
+    references = materialize(places.groupBy("seed").agg(F.min(place).alias("ref")), "references")
     links = places.join(references, "seed").where(place > F.col("ref"))
     ref_block = F.col("ref.doc_id").alias("ref_doc"), F.col("ref.block").alias("ref_block")
     seeds = F.collect_list(F.struct("at", F.col("ref.at").alias("ref_at"))).alias("seeds")
