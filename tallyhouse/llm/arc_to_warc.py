@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.archive_formats import ARC_DESCRIPTION_SCHEME, ARC_FIELDS
 from tallyhouse.llm.archives import parse_arc, write_records
-from tallyhouse.llm.corpus import lookup
+from tallyhouse.llm.corpus import join_few
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 MIN_REVISIT_BYTES = 100
@@ -52,10 +52,11 @@ def convert(
         first = F.min(F.struct("order", "archive", "offset", "record_id", "url", "date"))
         groups = catalogue.dropna(subset="dedup_key").groupBy("dedup_key")
         groups = groups.agg(first.alias("original"), F.count("*").alias("captures"))
-        originals = lookup(groups.where("captures > 1").drop("captures"), "originals")
+        originals = groups.where("captures > 1").drop("captures")
         # Records without a key of their own would all be shuffled to one task.
         records = records.withColumn("dedup_key", F.coalesce("dedup_key", "record_id"))
-        records = records.where(F.col("headers").isNotNull()).join(originals, "dedup_key", "left")
+        records = records.where(F.col("headers").isNotNull())
+        records = join_few(records, originals, "dedup_key", "left", "originals")
         write_records(records.select(_warc_record().alias("record")), folder, ".warc.gz")
     return catalogue.select("archive", "offset", "problem").dropna(subset="problem")
 

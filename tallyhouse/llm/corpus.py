@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.lookups import broadcast_if_small, materialize_measured
+from tallyhouse.llm.sieve import Sieve
+from tallyhouse.sources.lookups import BROADCAST_LIMIT_SETTING, materialize_measured
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,7 +30,44 @@ def lookup_if_any(rows: DataFrame, label: str) -> DataFrame | None:
 
 
 def _broadcast_within_limit(stored: DataFrame, num_bytes: int) -> DataFrame:
-    return broadcast_if_small(stored, num_bytes) if num_bytes <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _may_broadcast(stored, num_bytes) else stored
+
+
+def _may_broadcast(stored: DataFrame, num_bytes: int) -> bool:
+    allowed = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(MAX_BROADCAST_BYTES))
+    return num_bytes <= min(int(allowed), MAX_BROADCAST_BYTES)
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str, label: str) -> DataFrame:
+    """Join heavy `rows` with a result that concerns only some of them, and move as few as can be.
+
+    A result that measures small is broadcast. Of a larger one only a `Sieve` is, and just the rows
+    that pass it are shuffled. All are shuffled only if there are too many keys even for that. `how`
+    is inner, left, left_semi or left_anti, and the columns of `rows` keep their order.
+    """
+    stored, num_bytes = materialize_measured(few, label)
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, rows[key] == stored[key], how).drop(stored[key])
+
+    if _may_broadcast(stored, num_bytes):
+        return joined(rows, F.broadcast(stored))
+    sieve = Sieve.of(stored, key)
+    if sieve is None:
+        return joined(rows, stored)
+    result = joined(sieve.passed(rows), stored)
+    if how in ("left", "left_anti"):
+        return result.unionByName(sieve.held_back(rows), allowMissingColumns=True)
+    return result
+
+
+def sifted(rows: DataFrame, keys: DataFrame, key: str, label: str) -> DataFrame:
+    """All rows whose `key` is among `keys`, without a shuffle. The more keys, the more others."""
+    stored, num_bytes = materialize_measured(keys.select(key), label)
+    if _may_broadcast(stored, num_bytes):
+        return rows.join(F.broadcast(stored), key, "left_semi")
+    sieve = Sieve.of(stored, key)
+    return rows if sieve is None else sieve.passed(rows)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -51,8 +89,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not among `ids`, with their columns as they were."""
-    dropped = lookup(ids.select("doc_id"), "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return join_few(docs, ids.select("doc_id"), "doc_id", "left_anti", "dropped")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
@@ -68,4 +105,4 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Add each document's (start, end) spans as the sorted array `spans`; null if it has none."""
     listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    return docs.join(lookup(spans.groupBy("doc_id").agg(listed), "spans"), "doc_id", "left")
+    return join_few(docs, spans.groupBy("doc_id").agg(listed), "doc_id", "left", "spans")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_batches, run_starts, spread
-from tallyhouse.llm.corpus import lookup, merge_spans, one_row_per_id, with_spans
+from tallyhouse.llm.corpus import join_few, merge_spans, one_row_per_id, with_spans
 from tallyhouse.llm.words import Words, gram_hashes, window_minima
 from tallyhouse.sources.scratch import keeps_only_its_result, materialize
 
@@ -99,7 +99,7 @@ def _with_references(texts: DataFrame, links: DataFrame, parser: "_BlockParser")
     links = links.where("ref_doc < doc_id")
     wanted = targets.select("doc_id", "block").union(links.select("ref_doc", "ref_block"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
-    blocks = texts.join(lookup(wanted, "wanted_blocks"), "doc_id")
+    blocks = join_few(texts, wanted, "doc_id", "inner", "wanted_blocks")
     blocks = map_batches(blocks, parser.blocks, "doc_id long, block int, text binary")
     blocks = materialize(blocks, "blocks")
 
