@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import lookup, lookup_if_any, merge_spans, one_row_per_id, with_spans
+from tallyhouse.llm.corpus import (
+    lookup,
+    lookup_if_any,
+    merge_spans,
+    one_row_per_id,
+    sifted,
+    with_spans,
+)
 from tallyhouse.llm.pii_rules import RULES, Rule, find_matches
 from tallyhouse.sources.scratch import keeps_only_its_result, materialize
 
@@ -138,14 +145,14 @@ def _each_pattern(before: Column, last: Column) -> Column:
 
 
 def _uses_in_corpus(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often the texts use each word that ends a pattern, alone and after each other word."""
+    """How often the texts use each pattern, and perhaps other words. Only counts are shuffled."""
     endings = patterns.select(F.substring_index("pattern", " ", -1).alias("last")).distinct()
     worded = texts.select(_context_words("text").alias("last"))
     before = F.array_prepend("last", F.lit(None).cast("string")).alias("before")
     pairs = worded.select(F.inline_outer(F.arrays_zip(before, "last")))
-    pairs = pairs.join(lookup(endings, "pattern_endings"), "last", "left_semi")
+    pairs = sifted(pairs, endings, "last", "pattern_endings")
     uses = pairs.select(_each_pattern(F.col("before"), F.col("last")))
-    uses = uses.join(lookup(patterns.select("pattern"), "candidates"), "pattern", "left_semi")
+    uses = sifted(uses, patterns, "pattern", "candidates")
     return uses.groupBy("pattern").agg(F.count("*").alias("uses"))
 
 
