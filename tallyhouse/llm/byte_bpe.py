@@ -7,13 +7,14 @@ row's bytes before it reads them as UTF-8.
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +49,27 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None, offsets: bool = False) -> DataFrame:
-    """Per (doc_id, text) row: doc_id and its token `ids`, without special tokens.
+def encode(
+    docs: DataFrame,
+    vocabulary: str | None = None,
+    offsets: bool = False,
+    verify: bool = False,
+    keys: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Per row: its integer `keys`, and the token `ids` of its text, without special tokens.
 
     `vocabulary` is the path of a byte-level tokenizer file, by default the one in TOKENIZER_DIR.
     With `offsets`, `starts` and `ends` give each token's code points in the text; tokens that share
     a split character each cover all of it. Null and empty texts have no tokens. Long texts are
     encoded whole, the spelling of a special token is ordinary text, and broken UTF-8 is U+FFFD.
+
+    With `verify`, the ids are decoded again, and `lossless` tells whether that gave the text back.
     """
-    task = partial(_encode_slices, definition=_shipped(docs, vocabulary), offsets=offsets)
-    schema = "doc_id long, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
-    return map_partitions(_valid_texts(docs), task, schema)
+    definition = _shipped(docs, vocabulary)
+    task = partial(_encode_slices, definition=definition, offsets=offsets, verify=verify)
+    columns = [*(f"`{key}` long" for key in keys), "ids array<int>"]
+    columns += ["starts array<int>", "ends array<int>"] * offsets + ["lossless boolean"] * verify
+    return map_partitions(_valid_texts(docs, keys), task, ", ".join(columns))
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -82,8 +93,8 @@ def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return map_partitions(_valid_texts(docs), task, "doc_id long, packed_ids binary, bytes binary")
 
 
-def _valid_texts(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+def _valid_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    return docs.select(*keys, F.make_valid_utf8("text").alias("text"))
 
 
 def _shipped(rows: DataFrame, vocabulary: str | None) -> Broadcast:
@@ -97,6 +108,8 @@ def _shipped(rows: DataFrame, vocabulary: str | None) -> Broadcast:
     plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
     if parts.get("normalizer") or splitter.get("type") != "ByteLevel" or not plain:
         raise ValueError(f"{path} is not a byte-level tokenizer that leaves texts unchanged")
+    if not byte_table().keys() <= set(parts["model"]["vocab"]):
+        raise ValueError(f"{path} lacks a token for some bytes, which would be dropped")
     return rows.sparkSession.sparkContext.broadcast(definition)
 
 
@@ -186,7 +199,7 @@ class _Encoder:
 
 
 def _encode_slices(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, offsets: bool
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, offsets: bool, verify: bool
 ) -> Iterator[Columns]:
     encoder = None
     for batch in batches:
@@ -194,7 +207,11 @@ def _encode_slices(
         data, text_bounds = flat_bytes(batch["text"])
         ids, id_bounds = encoder.encode(data, text_bounds)
         spans = encoder.offsets(data, text_bounds, ids, id_bounds) if offsets else ()
-        yield batch["doc_id"], *(lists(values, id_bounds) for values in (ids, *spans))
+        columns = [*batch.columns[:-1], *(lists(values, id_bounds) for values in (ids, *spans))]
+        if verify:
+            decoded = _decoded(encoder.tokens, ids, id_bounds)
+            columns.append(pc.equal(decoded, binaries(data, text_bounds)))
+        yield columns
 
 
 def _decode_slices(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[Columns]:

@@ -1,6 +1,7 @@
 """Byte-level BPE against tiktoken, against the library's own offsets, and there and back."""
 
 import base64
+import json
 import os
 import random
 import struct
@@ -71,6 +72,21 @@ def test_tables_without_words(spark, texts):
     assert rows_of(decoded, "text") == [(text or "",) for text in texts.values()]
 
 
+def test_verified_rows_keep_the_keys_asked_for(spark, ranks):
+    rows = [(1, 7, "a😀 b"), (1, 8, ""), (None, 9, None)]
+    docs = table(spark, "doc_id long, turn int, text string", rows)
+    expected = [(turn, ranks.encode_ordinary(text or ""), True) for _, turn, text in rows]
+    assert rows_of(byte_bpe.encode(docs, verify=True, keys=["turn"])) == expected
+
+
+def test_a_vocabulary_that_lacks_a_byte_is_refused(spark, tmp_path):
+    definition = json.loads(vocabulary_file("byte_bpe_50k.json").read_text(encoding="utf-8"))
+    definition["model"] |= {"vocab": {"a": 0, "b": 1}, "merges": []}
+    (tmp_path / "two_letters.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="lacks a token"):
+        byte_bpe.encode(documents(spark, {1: "abc"}), str(tmp_path / "two_letters.json"))
+
+
 def test_a_tokenizer_that_changes_texts_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         byte_bpe.encode(documents(spark, {}), str(vocabulary_file("word_bpe_49k.json")))
