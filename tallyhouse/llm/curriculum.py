@@ -11,11 +11,13 @@ scheduled. Everything here is built-in Spark SQL.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD, lookup, one_row_per_id
 from tallyhouse.operators.ordering import with_sort_order
+from tallyhouse.sources.lookups import as_lookup
 from tallyhouse.sources.scratch import materialize
 
 MAX_EPOCHS = 3
@@ -58,6 +60,26 @@ class Curriculum:
         return rows.join(steps, "doc_id").orderBy("step").select("row.*")
 
 
+def with_steps(ordered: DataFrame, *columns: str) -> DataFrame:
+    """Some `columns` of rows that were stored in training order, and each row's `step` from 1.
+
+    Spark reads a table's files back by size, not in turn, so their order has to be recovered from
+    the files' numbers and lengths. Rows that do not come straight from files are stored first.
+    """
+    try:
+        origin = ordered.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_steps(materialize(ordered.select(*columns), "ordered"), *columns)
+    rows = ordered.select(F.struct(*columns).alias("row"), origin.file_path, origin.row_index)
+    rows = rows.toDF("row", "path", "index").withColumn("file", F.xxhash64("path"))
+    part = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    # This window has one row per file.
+    start = F.sum("count").over(Window.orderBy(part, F.length("path"), "path")) - F.col("count")
+    starts = rows.groupBy("path", "file").count().select("file", start.alias("start"))
+    placed = rows.join(as_lookup(starts, "file_starts"), "file")
+    return placed.select("row.*", (F.col("start") + F.col("index") + 1).alias("step"))
+
+
 def cycle_schedules(
     docs: DataFrame, schedules: Sequence[Sequence[float]] = FADE_PEAK_RAMP
 ) -> DataFrame:

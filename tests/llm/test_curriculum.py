@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.curriculum import cycle_schedules, mix
+from tallyhouse.llm.curriculum import cycle_schedules, mix, with_steps
 from tests.llm.corpora import table, words_of
 from tests.support import NO_BROADCAST, rows_of, settings
 
@@ -79,6 +79,17 @@ def test_the_training_order_follows_the_schedules(spark):
         assert [seen[name] for name in names] == pytest.approx([400 * d for d in demand], abs=1)
 
 
+def test_steps_are_recovered_from_files_that_are_read_out_of_turn(spark, tmp_path):
+    # Later files are larger, and Spark reads the largest first.
+    text = "array_join(transform(sequence(0, id), n -> hex(xxhash64(id, n))), '') AS text"
+    ordered = spark.range(1, 121, numPartitions=12).selectExpr("id AS doc_id", text, "0 AS step")
+    ordered.write.option("maxRecordsPerFile", 4).parquet(str(tmp_path / "mix"))
+    stored = spark.read.parquet(str(tmp_path / "mix"))
+    assert [row.doc_id for row in stored.collect()] != list(range(1, 121))
+    for rows in (stored, ordered):
+        assert rows_of(with_steps(rows, "doc_id")) == [(step, step) for step in range(1, 121)]
+
+
 def test_a_budget_beyond_all_ceilings_takes_every_epoch(spark):
     docs = table(spark, SOURCED, [(1, "a b", "x"), (2, "c", "y")])
     curriculum = mix(docs, cycle_schedules(docs, [[1], [5]]), budget=10, max_epochs=2)
