@@ -40,9 +40,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The doc_id, token `ids` and `n_tokens` of every row of the mix."""
+    """Per row of the mix: doc_id, token `ids`, `n_tokens`, its `step` in training, and `lossless`.
+
+    The last tells whether the ids decode to the text. A null text has no tokens.
+    """
     configure(spark)
-    return byte_bpe.encode(docs).selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens")
+    texts = curriculum.with_steps(docs, "doc_id", "text")
+    tokens = byte_bpe.encode(texts, verify=True, keys=("doc_id", "step"))
+    return tokens.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "step", "lossless")
 
 
 STAGES = [
