@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tallyhouse.llm import byte_bpe
+from tallyhouse.llm import byte_bpe, curriculum
 from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import table
 from tests.llm.test_language_id import sentence
@@ -40,6 +40,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert ids["byte_bpe"] == ids["source_mix"]
     decoded = rows_of(byte_bpe.decode(results["byte_bpe"]), "doc_id", "text")
     assert all(text == texts[doc_id] for doc_id, text in decoded)
+    mixed = results["jaccard_join"]
+    planned = curriculum.mix(mixed, curriculum.cycle_schedules(mixed)).placements
+    assert rows_of(results["byte_bpe"], "step", "doc_id") == rows_of(planned, "step", "doc_id")
+    assert set(rows_of(results["byte_bpe"], "lossless")) == {(True,)}
 
 
 def test_an_empty_table_passes_through(spark):
