@@ -13,6 +13,10 @@ that bound discards most of the product before it is formed:
 4. Rows that look alike form a family, cut into tiles of bounded size. A row travels to the tiles
    that its lead meets, and each pair of tiles is multiplied by one task, column block by block.
 
+Three exact shortcuts keep large families, such as pages from one template, from being multiplied
+out. *Twins* differ only in n-grams that nobody else has, so one row stands for them all. The rows
+of a *core* are proved to link with each other, and *loose* rows are proved not to.
+
 N-grams are compared by 64-bit hashes. Nothing is sampled, capped or estimated.
 """
 
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import tile_product
 from tallyhouse.llm.batches import Columns, bounds_of, lists, map_batches, run_starts
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.corpus import lookup, lookup_if_any, one_row_per_id, without
+from tallyhouse.llm.corpus import join_few, lookup, lookup_if_any, one_row_per_id, without
 from tallyhouse.llm.words import Words, gram_hashes, lower_ascii
 from tallyhouse.sources.scratch import keeps_only_its_result, materialize
 
@@ -70,9 +74,12 @@ class JaccardJoin:
         the near copies at the core of a large family are not even multiplied with each other.
         """
         classes, matrix = self._classes_and_matrix(docs)
-        matrix = self._with_cores(matrix)
+        twins = _twins(matrix)
+        matrix = self._with_cores(matrix if twins is None else _one_of_twins(matrix, twins))
         links = self._multiply(matrix, tile_product.link_summary, tile_product.LINK_SUMMARY)
         links = materialize(links.unionByName(_core_links(matrix)), "links")
+        if twins is not None:
+            links = links.unionByName(_twin_links(twins, links))
         edges = links.where("parent < class_id").select(F.col("class_id").alias("node"), "parent")
         roots = connected_components(edges).withColumnRenamed("node", "class_id")
         linked = links.groupBy("class_id").agg(F.sum("links").alias("links"))
@@ -120,7 +127,8 @@ class JaccardJoin:
         within_reach = F.col("size") - F.coalesce("private", F.lit(0)) >= self._least_overlap()
         rows = lookup(rows.where(within_reach).select("class_id", "size", "copies"), "rows")
 
-        texts = texts.withColumnRenamed("doc_id", "class_id").join(rows, "class_id", "left_semi")
+        ids = rows.select(F.col("class_id").alias("doc_id"))
+        texts = join_few(texts, ids, "doc_id", "left_semi", "within_reach")
         sets = map_batches(texts, shingler.whole_sets, "class_id long, grams array<long>")
         return classes, self._shared_columns(materialize(sets, "sets"), rows)
 
@@ -140,7 +148,17 @@ class JaccardJoin:
         head = F.array_min(F.slice("shared.first", 1, F.col("lead")))
         matrix = matrix.withColumn("lead", lead).where("lead > 0")
         columns = "class_id", "size", "copies", F.col("shared.gram").alias("grams"), "lead"
-        return materialize(matrix.select(*columns, _family(head, F.lit(False))), "matrix")
+        family = F.struct(head.alias("head"), F.lit(False).alias("core"), self._is_loose())
+        return materialize(matrix.select(*columns, family.alias("family")), "matrix")
+
+    def _is_loose(self) -> Column:
+        """Whether a row shares too few columns to link with any row that is at least as large.
+
+        So no two loose rows link, and twins link exactly if they are not loose.
+        """
+        above, below = self._ratio.as_integer_ratio()
+        shared = F.size("shared").cast("long")
+        return (shared * (below + above) < 2 * above * F.col("size")).alias("loose")
 
     def _tile_counts(self, matrix: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / self.tile_rows, F.sum(F.size("grams")) / self.tile_entries)
@@ -169,7 +187,7 @@ class JaccardJoin:
         used = below * (F.col("width") - F.col("held")) + above * (F.col("size") - F.col("held"))
         core = held.where(2 * used <= (below - above) * F.col("width"))
         core = lookup(core.select("class_id", F.lit(True).alias("core")), "cores")
-        family = _family(F.col("family.head"), F.col("core").isNotNull())
+        family = F.col("family").withField("core", F.col("core").isNotNull())
         return matrix.join(core, "class_id", "left").withColumn("family", family).drop("core")
 
     def _multiply(
@@ -185,6 +203,7 @@ class JaccardJoin:
         )
         met = leads.join(materialize(holders, "holders"), "gram")
         met = met.where("NOT family.core OR family != other_family")
+        met = met.where("NOT (family.loose AND other_family.loose)")
         met = met.select("class_id", "other_family", "first_part", "last_part").distinct()
         met = met.withColumn("other_part", F.explode(F.sequence("first_part", "last_part")))
         met = met.select("class_id", "other_family", "other_part").distinct()
@@ -203,8 +222,40 @@ class JaccardJoin:
         return tile_pairs.applyInArrow(lambda rows: report(rows, ratio), schema)
 
 
-def _family(head: Column, core: Column) -> Column:
-    return F.struct(head.alias("head"), core.alias("core")).alias("family")
+def _twins(matrix: DataFrame) -> DataFrame | None:
+    """The rows whose size and shared columns another row has too, or None if there are none.
+
+    Besides class_id, copies and `loose`, each has its group's `least_twin` and total `documents`.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "size", "grams") for seed in (0, 1)))
+    rows = matrix.select("class_id", "copies", "family.loose", digest.alias("digest"))
+    groups = rows.groupBy("digest").agg(
+        F.min("class_id").alias("least_twin"),
+        F.sum("copies").alias("documents"),
+        F.count("*").alias("rows"),
+    )
+    groups = lookup_if_any(groups.where("rows > 1").drop("rows"), "twin_groups")
+    if groups is None:
+        return None
+    return materialize(rows.join(groups, "digest").drop("digest"), "twins")
+
+
+def _one_of_twins(matrix: DataFrame, twins: DataFrame) -> DataFrame:
+    """The matrix in which the least of each group of twins stands for all their documents."""
+    groups = lookup(twins.select("class_id", "least_twin", "documents"), "least_twins")
+    kept = matrix.join(groups, "class_id", "left").where("class_id = nvl(least_twin, class_id)")
+    return kept.withColumn("copies", F.coalesce("documents", "copies")).select(*matrix.columns)
+
+
+def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """What a link summary lacks: links among twins, and those that only the least one was given."""
+    outward = links.groupBy(F.col("class_id").alias("least_twin"))
+    outward = lookup(outward.agg(F.sum("links").alias("outward")), "outward_links")
+    among = F.when(~F.col("loose"), F.col("documents") - F.col("copies"))
+    inherited = F.when(F.col("class_id") != F.col("least_twin"), F.col("outward"))
+    total = (F.zeroifnull(among) + F.zeroifnull(inherited)).alias("links")
+    summary = twins.join(outward, "least_twin", "left")
+    return summary.select("class_id", F.col("least_twin").alias("parent"), total).where("links > 0")
 
 
 def _core_links(matrix: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, tile_product
 from tallyhouse.llm.jaccard_join import JaccardJoin
 from tests.llm.corpora import documents, edited, prose, with_odd_ids
 from tests.support import NO_BROADCAST, assert_same_rows, rows_of, settings
@@ -63,6 +63,39 @@ def test_components_and_link_counts_are_exact(spark, join):
         assert rows_of(join.components(with_odd_ids(spark, texts))) == brute_force(texts)
 
 
+def test_twins_link_with_each_other_through_a_third_or_not_at_all(spark):
+    rng = random.Random(4)
+    with_bare_page, without_one = prose(rng, 64), prose(rng, 64)
+    lists = [with_bare_page] * 2
+    for template in (with_bare_page, without_one):
+        # On the threshold are two pages with 10 own words each, or one with 20 and a bare one.
+        lists += [template + prose(rng, own) for own in (9, 10, 11, 20, 21) for _ in range(3)]
+    lists += lists[::4]
+    rng.shuffle(lists)
+    texts = dict(enumerate(map(" ".join, lists)))
+    found = JaccardJoin(tile_rows=2).components(documents(spark, texts))
+    assert rows_of(found) == brute_force(texts)
+
+
+def test_a_large_template_family_is_not_multiplied_out(spark, monkeypatch):
+    rng = random.Random(8)
+    template, sidebars = prose(rng, 104), [prose(rng, 5, 10**12) for _ in range(500)]
+    close = [template + prose(rng, rng.randrange(1, 9), 10**12) for _ in range(2000)]
+    other = prose(rng, 104)
+    apart = [other + sidebars[i % 500] + prose(rng, 20 + i % 7, 10**12) for i in range(2000)]
+    texts = dict(enumerate(map(" ".join, close + apart)))
+    multiplied, summary = spark.sparkContext.accumulator(0), tile_product.link_summary
+
+    def counting(rows, threshold):
+        multiplied.add(len(rows))
+        return summary(rows, threshold)
+
+    monkeypatch.setattr(tile_product, "link_summary", counting)
+    found = rows_of(JaccardJoin().components(documents(spark, texts)), "component_id", "n_links")
+    assert found == [(0, 1999)] * 2000 + [(i, 0) for i in range(2000, 4000)]
+    assert 0 < multiplied.value <= 8
+
+
 def test_pairs_link_the_representatives_of_different_sets(spark):
     rng = random.Random(5)
     texts = {i: " ".join(prose(rng, rng.randrange(1, 14), vocabulary=4)) for i in range(150)}
