@@ -1,5 +1,8 @@
 """Spark session settings that the jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied unless the session already has a value of its own.
@@ -25,12 +28,28 @@ def configure(spark: SparkSession) -> SparkSession:
     # Spark would list landed files and day partitions with one task each, up to ten thousand.
     listing_tasks = max(32, spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for name, value in (DEFAULT_SETTINGS | listing).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, DEFAULT_SETTINGS | listing)
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply further defaults for the length of a block. They must not affect any result."""
+    applied = _set_where_unset(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _set_where_unset(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Master and memory come from `settings` or spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=settings or {})

@@ -18,11 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import tuned
 from tallyhouse.sources import files
 from tallyhouse.sources.partitioning import PERIOD, Partitioning, period_of
 
 _WRITES = "v[0-9]*"
 
+# Opening a file costs more than a small period's rows do. Spark goes by bytes alone, and would
+# leave hundreds of such periods to one task.
+_SPREAD_PERIODS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 # What a job stores with a commit to know where to resume. None keeps what was stored before.
 Progress = int | str | dict | None
 
@@ -163,7 +168,7 @@ class VersionedTable:
         self._record(commit)
 
     def _write(self, rows: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
-        partition_columns = [PERIOD] if self.partitioning else []
+        partition_columns, tuning = [PERIOD] if self.partitioning else [], {}
         if self.partitioning:
             rows = rows.withColumn(PERIOD, self.partitioning.period())
         if cluster_by:
@@ -173,8 +178,9 @@ class VersionedTable:
             rows = spread.repartitionByRange(*order, "_place").drop("_place")
             rows = rows.sortWithinPartitions(*order)
         elif self.partitioning:
-            rows = self.partitioning.arrange(rows)
-        rows.write.partitionBy(*partition_columns).parquet(path)
+            rows, tuning = self.partitioning.arrange(rows), _SPREAD_PERIODS
+        with tuned(rows.sparkSession, tuning):
+            rows.write.partitionBy(*partition_columns).parquet(path)
 
     def _folders_in(self, write: str) -> list[str]:
         if not self.partitioning:
