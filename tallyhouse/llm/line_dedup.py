@@ -6,6 +6,8 @@ line. Only fingerprints selected more than once are looked at further. Their pos
 and extended to both sides, and wherever a position grows into the same run as an earlier one, that
 run is deleted. Positions meet in an aggregate, never in pairs, so boilerplate that a third of the
 corpus carries costs no more than any other line.
+
+A line that is repeated on its own fills no window, so single lines are all compared directly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +19,19 @@ from tallyhouse.sources.scratch import keeps_only_its_result, materialize
 MIN_RUN = 3
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int | None = None) -> DataFrame:
     """Per (doc_id, text) document: doc_id, n_lines, n_removed, and the `text` that is left.
 
-    See `repeated_runs` for what goes. A null text stays null and has no lines; the empty text has
-    one. A document that is a repeat throughout is left with an empty text.
+    `all_repeats` go, or with `min_run` only the `repeated_runs` of that length or more. A null text
+    stays null and has no lines; the empty text has one. A document that is a repeat throughout is
+    left with an empty text.
 
     Long texts are taken whole. Rows without an id take no part, and rows that share one count once.
     Other columns are ignored, and an empty table gives no rows.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    marked = with_spans(texts, repeated_runs(texts, min_run)).withColumn("lines", _lines())
+    repeats = all_repeats(texts) if min_run is None else repeated_runs(texts, min_run)
+    marked = with_spans(texts, repeats).withColumn("lines", _lines())
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
     between_runs = F.zip_with(
         F.array_prepend("spans.end", 0),
@@ -54,11 +58,35 @@ def repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")
-    positions = _fingerprints(_line_hashes(one_row_per_id(docs)), min_run)
+    return _after_the_first(_winnowed_runs(_line_hashes(one_row_per_id(docs)), min_run))
+
+
+@keeps_only_its_result
+def all_repeats(docs: DataFrame) -> DataFrame:
+    """Like `repeated_runs`, but of any length: every non-blank line that also occurs earlier.
+
+    Runs of two lines or more are still found as runs, so that the blank lines in them go too.
+    """
+    hashes = _line_hashes(one_row_per_id(docs))
+    single_lines = hashes.select("doc_id", F.inline("lines")).select(
+        "doc_id",
+        F.array("hash").alias("run"),
+        F.col("number").alias("start"),
+        (F.col("number") + 1).alias("end"),
+    )
+    return _after_the_first(_winnowed_runs(hashes, 2).unionByName(single_lines))
+
+
+def _winnowed_runs(hashes: DataFrame, min_run: int) -> DataFrame:
+    """The runs of `min_run` lines whose fingerprint recurs, as (doc_id, run, start, end)."""
+    positions = _fingerprints(hashes, min_run)
     selected = positions.groupBy("fingerprint").agg(F.count("*").alias("times"))
     recurring = lookup(selected.where("times > 1").select("fingerprint"), "fingerprints")
-    runs = _extended(positions.join(recurring, "fingerprint", "left_semi"), min_run)
+    return _extended(positions.join(recurring, "fingerprint", "left_semi"), min_run)
+
 
+def _after_the_first(runs: DataFrame) -> DataFrame:
+    """The merged spans of all `runs` but the first of each that are equal."""
     place = F.struct("doc_id", "start")
     firsts = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     firsts = lookup(firsts.where("times > 1").select("run", "first"), "first_runs")

@@ -36,7 +36,7 @@ def is_held_out() -> Column:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
+    """Every document without the lines that occurred before, on their own or in a run."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -11,13 +11,12 @@ from tests.llm.corpora import documents, with_odd_ids
 from tests.support import NO_BROADCAST, rows_of, settings
 
 
-def brute_force(texts: dict, min_run: int) -> list[tuple]:
+def brute_force(texts: dict, *lengths: int) -> list[tuple]:
     seen, rows = set(), []
     for doc_id, text in sorted(texts.items()):
         lines, removed = [] if text is None else text.split("\n"), set()
         filled = [at for at, line in enumerate(lines) if line.strip(WHITE_SPACE)]
-        for start in range(len(filled) - min_run + 1):
-            numbers = filled[start : start + min_run]
+        for numbers in (filled[at : at + n] for n in lengths for at in range(len(filled) - n + 1)):
             run = tuple(lines[at].strip(WHITE_SPACE) for at in numbers)
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
@@ -38,6 +37,16 @@ def test_every_repeated_run_is_found(spark, min_run):
     assert cleaned == brute_force(texts, min_run)
 
 
+def test_by_default_repeats_of_every_length_go(spark):
+    rng = random.Random(0)
+    lines = [*map(str, range(60)), *["a", " a\r", "é", "", " \t"] * 12]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randrange(12))) for i in range(-3, 80)}
+    texts[99] = None
+    with settings(spark, NO_BROADCAST):
+        cleaned = rows_of(remove_repeated_lines(with_odd_ids(spark, texts)))
+    assert cleaned == brute_force(texts, *range(1, 12))
+
+
 def test_a_match_grows_to_the_whole_run_of_a_very_long_text(spark):
     lines = [f"line {number}" for number in range(40_000)]
     texts = {1: "\n".join(lines), 2: "\n".join(["new", *lines[100:30_100], "newer", *lines[:2]])}
@@ -49,4 +58,25 @@ def test_an_empty_table_has_no_runs(spark):
 
 
 def test_the_report_equals_brute_force(spark, sample_dir, sample_texts):
-    assert rows_of(queries.deduplicated_lines(spark, sample_dir)) == brute_force(sample_texts, 3)
+    expected = brute_force(sample_texts, 1, 2, 3)
+    assert rows_of(queries.deduplicated_lines(spark, sample_dir)) == expected
+
+
+def test_the_report_removes_repeats_of_one_and_two_lines(spark, tmp_path):
+    # These texts are made up for the test.
+    long_line = " ".join(f"word{number}" for number in range(60))
+    cases = [
+        ("one line", 0, "one line"),
+        ("one line", 1, ""),
+        (f"a\n{long_line}\nb", 0, f"a\n{long_line}\nb"),
+        (f"c\n{long_line}\nd", 1, "c\nd"),
+        ("e\nboilerplate\nf", 0, "e\nboilerplate\nf"),
+        ("g\nboilerplate\nh", 1, "g\nh"),
+        ("i\n\n\nj", 0, "i\n\n\nj"),
+        ("i\n\n\nj", 4, ""),
+    ]
+    texts = {doc_id: text for doc_id, (text, _, _) in enumerate(cases)}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = queries.deduplicated_lines(spark, str(tmp_path))
+    expected = [(doc_id, removed, kept) for doc_id, (_, removed, kept) in enumerate(cases)]
+    assert rows_of(cleaned, "doc_id", "n_removed", "text") == expected
