@@ -87,10 +87,12 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
 def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """`encode` and then `decode` within one task, to show that tokenizing a corpus loses nothing.
 
-    Per row: doc_id, `packed_ids` (little-endian, four bytes each) and the decoded `bytes`.
+    Per row: doc_id, `packed_ids` (little-endian, four bytes each), the decoded `bytes`, and
+    `packed_offsets`: each token's start and then its end, as in `encode` and packed like the ids.
     """
     task = partial(_round_trip_slices, definition=_shipped(docs, vocabulary))
-    return map_partitions(_valid_texts(docs), task, "doc_id long, packed_ids binary, bytes binary")
+    schema = "doc_id long, packed_ids binary, bytes binary, packed_offsets binary"
+    return map_partitions(_valid_texts(docs), task, schema)
 
 
 def _valid_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -227,9 +229,12 @@ def _round_trip_slices(
     encoder = None
     for batch in batches:
         encoder = encoder or _Encoder(definition.value)
-        ids, id_bounds = encoder.encode(*flat_bytes(batch["text"]))
-        packed = binaries(ids.astype("<u4"), 4 * id_bounds)
-        yield batch["doc_id"], packed, _decoded(encoder.tokens, ids, id_bounds)
+        data, text_bounds = flat_bytes(batch["text"])
+        ids, id_bounds = encoder.encode(data, text_bounds)
+        spans = np.column_stack(encoder.offsets(data, text_bounds, ids, id_bounds))
+        packed_ids = binaries(ids.astype("<u4"), 4 * id_bounds)
+        packed_offsets = binaries(spans.astype("<u4").ravel(), 8 * id_bounds)
+        yield batch["doc_id"], packed_ids, _decoded(encoder.tokens, ids, id_bounds), packed_offsets
 
 
 def _decoded(tokens: pa.Array, ids: np.ndarray, id_bounds: np.ndarray) -> pa.Array:

@@ -125,12 +125,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its number of tokens, and digests of their ids and of what they decode to."""
+    """Per document: its number of tokens, and digests of their ids, decoded text and offsets."""
     return byte_bpe.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.expr("length(packed_ids) div 4").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.sha2("packed_offsets", 256).alias("offsets_sha256"),
     )
 
 

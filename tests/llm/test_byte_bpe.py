@@ -31,6 +31,18 @@ def ranks() -> tiktoken.Encoding:
     )
 
 
+@pytest.fixture(scope="module")
+def tokenizer() -> Tokenizer:
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def offsets_digest(tokenizer: Tokenizer, text: str | None) -> str:
+    offsets = tokenizer.encode(text or "").offsets
+    return sha256(b"".join(struct.pack("<2I", *span) for span in offsets))
+
+
 def awkward_texts() -> dict:
     rng = random.Random(3)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b"]
@@ -48,9 +60,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
     assert decoded == [(i, ranks.encode_ordinary(text), text.encode(), text) for i, text in whole]
 
 
-def test_offsets_are_those_of_the_library(spark):
-    tokenizer = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
-    tokenizer.encode_special_tokens = True
+def test_offsets_are_those_of_the_library(spark, tokenizer):
     texts = {i: text for i, text in awkward_texts().items() if len(text or "") < 1000}
     for doc_id, _, starts, ends in rows_of(byte_bpe.encode(documents(spark, texts), offsets=True)):
         assert list(zip(starts, ends, strict=True)) == tokenizer.encode(texts[doc_id] or "").offsets
@@ -92,10 +102,19 @@ def test_a_tokenizer_that_changes_texts_is_refused(spark):
         byte_bpe.encode(documents(spark, {}), str(vocabulary_file("word_bpe_49k.json")))
 
 
-def test_the_report_has_the_digests_of_tiktoken(spark, ranks, sample_dir, sample_texts):
+def test_the_report_has_the_digests_of_tiktoken(spark, ranks, tokenizer, sample_dir, sample_texts):
     expected = []
     for doc_id, text in sorted(sample_texts.items()):
         ids = ranks.encode_ordinary(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        expected.append((doc_id, len(ids), sha256(packed), sha256(text)))
+        digests = sha256(packed), sha256(text), offsets_digest(tokenizer, text)
+        expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_digests(spark, sample_dir)) == expected
+
+
+def test_the_report_covers_the_offsets_of_awkward_texts(spark, tokenizer, tmp_path):
+    texts = awkward_texts()
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.token_digests(spark, str(tmp_path))
+    expected = [(doc_id, offsets_digest(tokenizer, text)) for doc_id, text in texts.items()]
+    assert rows_of(report, "doc_id", "offsets_sha256") == expected
