@@ -1,6 +1,7 @@
 """Keeping the two stored dimensions current: the KYC history and the hourly closes.
 
-A merge first works out what changes. If nothing does, it writes no rows.
+A merge first works out what changes. If nothing does, it writes no rows. The keys of what it
+does change are recorded, for the gold update to read.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.candles import merge_closes
 from tallyhouse.operators.history import export_changes, start_history, with_changes, with_validity
 from tallyhouse.operators.pricing import hourly_closes
+from tallyhouse.plans.changes import record_changes
 from tallyhouse.sources.lookups import key_set
 from tallyhouse.sources.partitioning import BY_CLOSING_QUARTER
 from tallyhouse.sources.scratch import materialize
@@ -77,18 +79,26 @@ def merge_records(
 def _store_changes(
     history: VersionedTable, changes: DataFrame, periods: set[date | None], progress: Progress
 ) -> None:
-    if periods:
+    if periods or progress not in (None, history.progress()):
         stored = history.read(periods)
         history.add(with_changes(stored, changes.select(*stored.columns)), periods, progress)
-    else:
-        history.mark(progress)
+        record_changes(history, changes.select("user_id", "valid_from"))
 
 
 def store_closes(closes: VersionedTable, rates: DataFrame) -> None:
     """Make the stored hourly closes those of the staged `rates`, unless they already are."""
     current = hourly_closes(rates)
-    if not closes.exists() or not differing_closes(closes.read(), current).isEmpty():
+    if closes.exists():
+        changes = materialize(differing_closes(closes.read(), current), "changes")
+        _replace_closes(closes, current, changes)
+    else:
+        closes.replace(current)
+
+
+def _replace_closes(closes: VersionedTable, current: DataFrame, changes: DataFrame) -> None:
+    if not changes.isEmpty():
         closes.replace(current)
+        record_changes(closes, changes.select("symbol", "open_time"))
 
 
 def differing_closes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -106,6 +116,5 @@ def upsert_closes(closes: VersionedTable, rates: DataFrame) -> DataFrame:
         closes.replace(hourly_closes(rates))
         return closes.read().withColumn("action", F.lit("inserted"))
     merged = materialize(merge_closes(closes.read(), hourly_closes(rates)), "closes")
-    if not merged.where(F.col("action") != "kept").isEmpty():
-        closes.replace(merged.drop("action"))
+    _replace_closes(closes, merged.drop("action"), merged.where(F.col("action") != "kept"))
     return merged

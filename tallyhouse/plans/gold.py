@@ -1,7 +1,7 @@
 """The gold layer: the fact table, and the daily, monthly and quarterly marts.
 
 Every table is partitioned by its own grain, and each commit records how far it has followed its
-sources. An update compares that with where the sources are now, and rewrites only the periods in
+sources. An update reads the changes recorded since then, and rewrites only the periods in
 which something differs. So a run that stopped anywhere is finished by simply running again.
 """
 
@@ -15,7 +15,7 @@ from tallyhouse.functions.periods import GRAINS
 from tallyhouse.operators import enrichment
 from tallyhouse.operators.marts import roll_up, stack_marts, user_mart
 from tallyhouse.operators.pricing import with_transaction_date
-from tallyhouse.plans.dimensions import differing_closes
+from tallyhouse.plans.changes import changes_since, days_since, record_days
 from tallyhouse.plans.restatement import level_changes, rate_changes
 from tallyhouse.plans.silver import stored_closes, stored_history
 from tallyhouse.schemas import STAGED_TRANSACTIONS
@@ -102,27 +102,29 @@ def update_gold(
     if days:
         rows = new.unionByName(enrichment.as_transactions(facts.read(days)))
         facts.add(_as_facts(warehouse, rows), replacing=days, progress=progress)
-        refresh_marts(warehouse)
     else:
-        facts.mark(progress)
+        facts.add(facts.read(days), progress=progress)
+    record_days(facts, days)
+    refresh_marts(warehouse)
 
 
 def refresh_marts(warehouse: Warehouse) -> None:
-    """Publish the stored facts, and total anew the periods in which a mart's source has changed.
+    """Publish the stored facts, and total anew the periods of each mart in which facts have changed.
 
     The daily mart comes from the facts, and each coarser mart from the one before it.
     """
-    source = stored_facts(warehouse)
-    warehouse.publish(FACTS, source)
-    run_no = F.lit(_Sources(**source.progress()).run_no)
+    source = facts = stored_facts(warehouse)
+    warehouse.publish(FACTS, facts)
+    run_no = F.lit(_Sources(**facts.progress()).run_no)
     for finer, grain in zip((None, *GRAINS), GRAINS, strict=False):
         mart = stored_mart(warehouse, grain)
         holding = mart.partitioning.periods_holding
-        stale = holding(source.periods_changed_since(mart.progress() or 0))
+        days = days_since(facts, mart.progress() or 0)
+        stale = holding(source.periods() | mart.periods() if days is None else days)
         if stale or not mart.exists():
             rows = source.read(period for period in source.periods() if holding([period]) <= stale)
             totals = roll_up(rows, finer, grain) if finer else user_mart(rows, grain)
-            mart.add(totals.withColumn("run_no", run_no), stale, progress=source.version())
+            mart.add(totals.withColumn("run_no", run_no), stale, progress=facts.version())
         warehouse.publish(MARTS[grain], mart)
         source = mart
 
@@ -141,7 +143,7 @@ def compact_gold(warehouse: Warehouse) -> None:
     refresh_marts(warehouse)
     facts = stored_facts(warehouse)
     compact_facts(facts)
-    stored_mart(warehouse, "day").mark(facts.version())
+    record_days(facts, [])
     warehouse.publish(FACTS, facts)
 
 
@@ -165,12 +167,15 @@ def _days_to_restate(warehouse: Warehouse, done: _Sources, now: _Sources) -> set
     facts, days = stored_facts(warehouse), set()
     if now.history != done.history:
         history = stored_history(warehouse)
-        periods = history.periods_changed_since(done.history)
-        versions = history.read(periods).exceptAll(history.read_version(done.history, periods))
+        versions, keys = history.read(), changes_since(history, done.history)
+        if keys is not None:
+            versions = versions.join(keys, ["user_id", "valid_from"], "left_semi")
         changes = level_changes(facts, materialize(versions, "new-versions"))
         days |= BY_TRANSACTION_DAY.periods_of(changes)
     if now.closes != done.closes:
         closes = stored_closes(warehouse)
-        hours = differing_closes(closes.read_version(done.closes), closes.read())
+        hours = changes_since(closes, done.closes)
+        if hours is None:
+            hours = facts.read().select(F.col("transaction_date").alias("open_time"))
         days |= BY_TRANSACTION_DAY.periods_of(rate_changes(facts, closes.read(), hours))
     return days

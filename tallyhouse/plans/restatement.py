@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.enrichment import LEVEL, with_level_at_transaction
 from tallyhouse.operators.pricing import RATE, with_hourly_rate, with_usd_amount
+from tallyhouse.plans.changes import record_days
 from tallyhouse.sources.lookups import as_lookup
 from tallyhouse.sources.partitioning import Partitioning
 from tallyhouse.sources.scratch import materialize
@@ -42,6 +43,7 @@ def restate_rates(facts: VersionedTable, closes: DataFrame) -> DataFrame:
         priced = with_hourly_rate(facts.read(periods), closes, name="new_rate")
         revalued = with_usd_amount(priced.withColumn(RATE, F.coalesce("new_rate", RATE)))
         facts.add(revalued.drop("new_rate"), replacing=periods)
+        record_days(facts, periods)
     return changes
 
 
@@ -69,4 +71,5 @@ def restate_levels(facts: VersionedTable, versions: DataFrame) -> DataFrame:
         stored = facts.read(periods)
         corrected = stored.join(corrections, _MOMENT, "left").withColumn(LEVEL, level)
         facts.add(corrected.select(*stored.columns), replacing=periods)
+        record_days(facts, periods)
     return changes

@@ -66,31 +66,29 @@ class VersionedTable:
 
     def schema(self) -> StructType:
         """The columns of the current table."""
-        return StructType.fromJson(self._written_record(self.version())["schema"])
+        return StructType.fromJson(self._written_head()["schema"])
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of some. Later commits do not alter them."""
-        return self.read_version(self.version(), periods)
+        return self.read_with_progress(periods)[0]
 
-    def read_version(self, version: int, periods: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows as of an earlier commit, for a job that has to know what changed since."""
-        commit = self._written_record(version)
+    def read_with_progress(
+        self, periods: Iterable[date | None] | None = None
+    ) -> tuple[DataFrame, Progress]:
+        """`read` and `progress` in one step, so that they agree even while a job is writing."""
+        commit = self._written_head()
         names = commit["folders"]
         if periods is not None:
             wanted = set(periods)
             names = [name for name in names if period_of(name) in wanted]
         reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
+        rows = reader.parquet(*(files.escape_glob(f"{self.path}/{name}") for name in names))
+        return rows, commit["progress"]
 
     def periods(self) -> set[date | None]:
         """The periods that have rows."""
         return {period for period, _ in self.folders()}
 
-    def periods_changed_since(self, version: int) -> set[date | None]:
-        """The periods that were written or dropped after a commit; after 0, all of them."""
-        before, now = self._commit_record(version)["folders"], self._head()["folders"]
-        return set(map(period_of, set(before) ^ set(now)))
-
     def replace(
         self, rows: DataFrame, progress: Progress = None, cluster_by: Sequence[str] = ()
     ) -> None:
@@ -112,12 +110,6 @@ class VersionedTable:
             raise ValueError(f"{self.path} is partitioned differently: {head['partitioning']}")
         self._commit(head, rows, kept, progress, ())
 
-    def mark(self, progress: Progress) -> None:
-        """Record progress that changes no row."""
-        head = self._written_record(self.version())
-        if progress not in (None, head["progress"]):
-            self._record(head | {"version": head["version"] + 1, "progress": progress})
-
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use, for a retention job to remove later."""
         head = self._head()
@@ -127,9 +119,7 @@ class VersionedTable:
         return [f"{self.path}/{name}" for name in sorted(written - set(head["folders"]))]
 
     def _head(self) -> dict:
-        return self._commit_record(self.version())
-
-    def _commit_record(self, version: int) -> dict:
+        version = self.version()
         if not version:
             return {"version": 0, "progress": None, "folders": []}
         path = f"{self.path}/_commits/{_commit_name(version)}"
@@ -139,10 +129,11 @@ class VersionedTable:
         path = f"{self.path}/_commits/{_commit_name(commit['version'])}"
         files.create_text(self.spark, path, json.dumps(commit))
 
-    def _written_record(self, version: int) -> dict:
-        if not version:
+    def _written_head(self) -> dict:
+        head = self._head()
+        if not head["version"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._commit_record(version)
+        return head
 
     def _partitioning_record(self) -> dict | None:
         return asdict(self.partitioning) if self.partitioning else None

@@ -15,9 +15,10 @@ from tallyhouse.operators.pricing import (
 )
 from tallyhouse.plans.dimensions import store_closes
 from tallyhouse.plans.restatement import rate_changes
+from tallyhouse.sources.files import escape_glob
 from tallyhouse.sources.partitioning import Partitioning
-from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.running import start_updating
+from tallyhouse.sources.versioned import Progress, VersionedTable
+from tallyhouse.streaming.running import start_batches
 
 _TRADE = ("transaction_id", "transaction_date", "source_currency", "source_amount")
 _CANDLE = ("symbol", "open_time", "close_price", "num_trades")
@@ -27,7 +28,8 @@ _CANDLE = ("symbol", "open_time", "close_price", "num_trades")
 class MatchedTable:
     """What `match_rates` keeps. Pending rows lie apart, so a new candle rewrites no priced ones.
 
-    Every batch commits once to `priced` and then once to `pending`, so equal versions go together.
+    Every batch commits to `priced` and then to `pending`, whose progress names the priced folders
+    that go with it. So that last commit switches readers to both parts at once.
     """
 
     closes: VersionedTable
@@ -36,10 +38,24 @@ class MatchedTable:
 
     def read(self) -> DataFrame:
         """Each transaction once, with its `rate_state`, as of the last complete batch."""
-        version = self.pending.version()
-        rows = self.priced.read_version(version).unionByName(self.pending.read_version(version))
+        pending, progress = self.pending.read_with_progress()
+        folders = (escape_glob(self.priced.path + name) for name in self._batch(progress)["priced"])
+        priced = self.priced.spark.read.schema(self.priced.schema()).parquet(*folders)
         state = F.when(F.col(RATE).isNull(), "pending").otherwise("priced")
-        return rows.withColumn("rate_state", state)
+        return priced.unionByName(pending).withColumn("rate_state", state)
+
+    def last_batch_id(self) -> int | None:
+        """The id of the last complete batch."""
+        return self._batch(self.pending.progress())["batch_id"]
+
+    def progress_after(self, batch_id: int | None) -> dict:
+        """What to store with the pending rows of a batch whose priced rows are committed."""
+        names = [folder.removeprefix(self.priced.path) for _, folder in self.priced.folders()]
+        return {"batch_id": batch_id, "priced": names}
+
+    def _batch(self, progress: Progress) -> dict:
+        # A new table has no progress, and an older one may have only a batch id.
+        return progress if isinstance(progress, dict) else self.progress_after(progress)
 
 
 def matched_table(spark: SparkSession, path: str, grain: str = "day") -> MatchedTable:
@@ -65,6 +81,8 @@ def match_rates(
     closes = table.closes
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if table.last_batch_id() == batch_id:
+            return
         trades = batch.where(F.col("trade").isNotNull()).select("trade.*")
         candles = batch.where(F.col("candle.open_time").isNotNull()).select("candle.*")
         # Taking the preferred candle is idempotent, so this commit may safely be replayed.
@@ -83,9 +101,10 @@ def match_rates(
         if table.priced.progress() != batch_id:
             rows, revised = with_affected(waiting, table.priced)
             table.priced.add(valued(rows).where(F.col(RATE).isNotNull()), revised, batch_id)
-        table.pending.add(valued(waiting).where(F.col(RATE).isNull()), filled, batch_id)
+        unpriced = valued(waiting).where(F.col(RATE).isNull())
+        table.pending.add(unpriced, filled, table.progress_after(batch_id))
 
     trades = with_transaction_date(transactions).select(F.struct(*_TRADE).alias("trade"))
     candles = rates.select(F.struct(*_CANDLE).alias("candle"))
     both = trades.unionByName(candles, allowMissingColumns=True)
-    return start_updating(both, table.pending, update, every)
+    return start_batches(both, table.pending.path, update, every)

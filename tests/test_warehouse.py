@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,17 +10,18 @@ from pyspark.sql import functions as F
 from tallyhouse import cli
 from tallyhouse.operators import legacy
 from tallyhouse.operators.enrichment import LEVEL
-from tallyhouse.plans import gold, silver
+from tallyhouse.operators.staging import stage_rates, stage_transactions, stage_users
+from tallyhouse.plans import dimensions, gold, silver
 from tallyhouse.plans.daily_run import BRONZE, Landing, run_daily
 from tallyhouse.plans.data_tests import CHECK_REPORT, TEST_REPORT
-from tallyhouse.plans.dimensions import store_closes
+from tallyhouse.plans.dimensions import snapshot_export, store_closes
 from tallyhouse.plans.raw_loads import RAW_RATES
 from tallyhouse.plans.warehouse import build_legacy_warehouse, build_warehouse
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.schemas import ATTEMPTS, TRANSACTIONS, USERS
 from tallyhouse.sources.catalog import Warehouse
 from tallyhouse.streaming.rate_matching import matched_table
-from tests.support import assert_same_rows, at, candle, raw, rewritten, rows_of, trade
+from tests.support import assert_same_rows, at, candle, raw, rewritten, rows_of, trade, user
 
 TRANSACTION_HEADER = "txn_id,user_id,source_currency,source_amount,created_at,status"
 USER_HEADER = "user_id,kyc_level,updated_at"
@@ -133,6 +135,35 @@ def test_a_daily_run_rewrites_only_touched_days_and_equals_a_rebuild(
     assert_same_rows(*(gold.stacked_marts(each).drop("run_no") for each in (warehouse, rebuilt)))
 
 
+@pytest.mark.parametrize("recorded", [True, False])
+def test_an_update_needs_no_earlier_commit(spark, warehouse, monkeypatch, recorded):
+    history, closes = silver.stored_history(warehouse), silver.stored_closes(warehouse)
+    trades = (trade(month, f"2024-0{month}-05 10:30", 2.0, "BTC") for month in (1, 2, 3))
+    transactions = stage_transactions(raw(spark, "raw_transactions", *trades))
+
+    def merge(level: str, since: str, *candles) -> None:
+        snapshot_export(history, stage_users(raw(spark, "user_extracts", user(1, level, since))))
+        store_closes(closes, stage_rates(raw(spark, "raw_rates", *candles)))
+
+    unchanged = candle("2024-02-05 10:00", 5.0)
+    merge("L0", "2024-01-01", candle("2024-01-05 10:00", 50.0), unchanged)
+    gold.update_gold(warehouse, transactions, "transaction_id")
+    if not recorded:
+        monkeypatch.setattr(dimensions, "record_changes", lambda *_: None)
+        monkeypatch.setattr(gold, "record_days", lambda *_: None)
+    merge("L1", "2024-03-01", unchanged)
+    for table in (history, closes):
+        min(Path(table.path, "_commits").glob("*.json")).write_text("")
+    facts = gold.stored_facts(warehouse)
+    before = facts.folders()
+    gold.update_gold(warehouse, transactions, "transaction_id")
+
+    february, march = date(2024, 2, 1), date(2024, 3, 1)
+    expected = [(JANUARY, "L0", 1), (february, "L0", 0), (march, "L1", 1)]
+    assert rows_of(warehouse.table(gold.MARTS["month"]), "month", LEVEL, "num_unpriced") == expected
+    assert rewritten(facts, before) == {date(2024, 1, 5), date(2024, 3, 5)}
+
+
 def test_only_the_current_version_of_the_raw_rates_prices_facts(spark, landing, warehouse):
     landing, rates = replace(landing, rates=None), warehouse.versioned(RAW_RATES)
     for close in (999.0, 100.0):
