@@ -5,15 +5,17 @@ them gets an integer name. Adjacent names are then paired and the pairs named in
 by level, until one name is left of each text. Two texts are equal exactly if they end on the same
 name at the same level. Names follow from comparing contents, so no hash collision can merge texts.
 
-The texts are shuffled once. Every later level moves only integers, and half as many as the last.
+A block whose hash occurs once is a run of its own and is named where it lies, so only texts that
+may share a block are shuffled. Every later level moves only integers, and half as many as the last.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from tallyhouse.llm.batches import (
     map_partitions,
     spread,
 )
-from tallyhouse.llm.corpus import lookup, one_row_per_id, without
+from tallyhouse.llm.corpus import lookup, one_row_per_id, sifted, without
 from tallyhouse.llm.words import lower_ascii
 from tallyhouse.sources.scratch import keeps_only_its_result, materialize
 
@@ -38,19 +40,26 @@ _NAMES_PER_PARTITION = 2**36
 # A piece is a block, or a pair of names. `pieces` is how many its text has at this level.
 _PLACE = "doc_id long, position int, pieces int"
 
+# Makes a short label, such as a checksum, from the bytes of a text as it is compared.
+Labeller = Callable[[bytes], str]
+
 
 def exact_duplicates(
-    docs: DataFrame, fold_case: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    fold_case: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    label: Labeller | None = None,
 ) -> DataFrame:
     """Per (doc_id, text) document: doc_id, keep_id, group_size and kept.
 
     Of equal texts, the one with the largest id is kept. With `fold_case`, A to Z equal a to z. A
-    null text equals the empty one, and a very long text only takes more levels.
+    null text equals the empty one, and a very long text only takes more levels. With `label`, a
+    column of that name is added, which costs no further pass over the texts.
 
     Rows without an id take no part, and rows that share one count once. Other columns are ignored,
     and an empty table gives no rows.
     """
-    identities = document_identities(docs, fold_case, block_bytes)
+    identities = document_identities(docs, fold_case, block_bytes, label)
     groups = identities.groupBy("level", "name").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -61,6 +70,7 @@ def exact_duplicates(
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keep_id == F.col("doc_id")).alias("kept"),
+        *(["label"] if label else []),
     )
 
 
@@ -72,12 +82,19 @@ def drop_exact_duplicates(docs: DataFrame, fold_case: bool = True) -> DataFrame:
 
 @keeps_only_its_result
 def document_identities(
-    docs: DataFrame, fold_case: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    fold_case: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    label: Labeller | None = None,
 ) -> DataFrame:
-    """Per document: doc_id, level and name. Identities are comparable within one result only."""
+    """Per document: doc_id, level, name and any `label`. Identities hold within one result only."""
     cut = partial(_blocks, fold_case=fold_case, block_bytes=block_bytes)
     texts = one_row_per_id(docs.select("doc_id", "text"))
-    levels = [_named(map_batches(texts, cut, f"{_PLACE}, content binary"))]
+    hash_blocks = partial(_hashed_blocks, cut=cut, label=label)
+    hashed = map_batches(texts, hash_blocks, f"{_PLACE}, hash long, label string")
+    # Negative, unlike the names that sorting hands out.
+    hashed = materialize(hashed.withColumn("own", -1 - F.monotonically_increasing_id()), "hashed")
+    levels = [_named_blocks(texts, hashed, cut)]
     most_blocks = levels[0].agg(F.max("pieces")).first()[0] or 1
     for _ in range((most_blocks - 1).bit_length()):
         levels.append(_named(_adjacent_pairs(levels[-1].where("pieces > 1"))))
@@ -85,7 +102,24 @@ def document_identities(
         names.where("pieces = 1").select("doc_id", F.lit(level).alias("level"), "name")
         for level, names in enumerate(levels)
     )
-    return reduce(DataFrame.union, finished)
+    identities = reduce(DataFrame.union, finished)
+    if label is None:
+        return identities
+    return identities.join(hashed.where("position = 0").select("doc_id", "label"), "doc_id")
+
+
+def _named_blocks(
+    texts: DataFrame, hashed: DataFrame, cut: Callable[[pa.RecordBatch], Columns]
+) -> DataFrame:
+    """The first level. Texts with a repeated hash are sorted; other blocks keep their `own` name."""
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    contested = hashed.join(lookup(repeated, "repeated_hashes"), "hash", "left_semi")
+    texts = sifted(texts, contested, "doc_id", "contested")
+    # Stored, since the sort reads its input a second time to choose its ranges.
+    blocks = materialize(map_batches(texts, cut, f"{_PLACE}, content binary"), "blocks")
+    place = ["doc_id", "position", "pieces"]
+    named = hashed.join(_named(blocks), place, "left")
+    return materialize(named.select(*place, F.coalesce("name", "own").alias("name")), "first_level")
 
 
 def _blocks(batch: pa.RecordBatch, fold_case: bool, block_bytes: int) -> Columns:
@@ -96,6 +130,19 @@ def _blocks(batch: pa.RecordBatch, fold_case: bool, block_bytes: int) -> Columns
     return batch["doc_id"].take(row), position, counts[row], binaries(data, cuts)
 
 
+def _hashed_blocks(
+    batch: pa.RecordBatch, cut: Callable[[pa.RecordBatch], Columns], label: Labeller | None
+) -> Columns:
+    """Each block's place and hash. A text's first block carries its label."""
+    doc_id, position, pieces, contents = cut(batch)
+    contents, labels = contents.to_pylist(), [None] * len(position)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+    if label:
+        for first in np.flatnonzero(position == 0).tolist():
+            labels[first] = label(b"".join(contents[first : first + pieces[first]]))
+    return doc_id, position, pieces, hashes.view(np.int64), labels
+
+
 def _adjacent_pairs(names: DataFrame) -> DataFrame:
     """The next level's pieces. The last name of an odd number stands alone."""
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))

@@ -8,12 +8,10 @@ independently in DuckDB's dialect, and the tests compare the two.
 
 import hashlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import byte_bpe, curriculum, language_id, vector_search
-from tallyhouse.llm.batches import Columns, map_batches
 from tallyhouse.llm.corpus import WORD, one_row_per_id
 from tallyhouse.llm.exact_dedup import exact_duplicates
 from tallyhouse.llm.jaccard_join import JaccardJoin
@@ -21,7 +19,6 @@ from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.pii import PiiFinder
 from tallyhouse.llm.pii_rules import RULES
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
-from tallyhouse.llm.words import lower_ascii
 from tallyhouse.session import configure
 
 
@@ -82,14 +79,9 @@ QUALIFY rank <= 5
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its copies stays, and a digest of its case-folded text."""
-
-    def digests(batch: pa.RecordBatch) -> Columns:
-        folded = lower_ascii(batch["text"]).to_pylist()
-        return batch["doc_id"], [hashlib.sha256(text).hexdigest() for text in folded]
-
-    docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    digested = map_batches(docs, digests, "doc_id long, text_sha256 string")
-    return exact_duplicates(docs).join(digested, "doc_id")
+    docs = read_table(spark, data_dir, "documents")
+    groups = exact_duplicates(docs, label=lambda folded: hashlib.sha256(folded).hexdigest())
+    return groups.withColumnRenamed("label", "text_sha256")
 
 
 EXACT_DUPLICATE_GROUPS_SQL = """

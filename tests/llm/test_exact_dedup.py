@@ -42,6 +42,34 @@ def test_colliding_sort_keys_neither_merge_nor_split_texts(spark, monkeypatch):
     assert rows_of(found) == brute_force(texts, fold_case=False)
 
 
+def test_only_texts_that_may_share_a_block_are_sorted(spark, monkeypatch):
+    texts = {i: f"text {i}" for i in range(200)} | {200: "TEXT 7"}
+    sorted_ids, name = [], exact_dedup._named
+
+    def note_and_name(pieces):
+        sorted_ids.extend(rows_of(pieces, "doc_id"))
+        return name(pieces)
+
+    monkeypatch.setattr(exact_dedup, "_named", note_and_name)
+    assert rows_of(exact_duplicates(documents(spark, texts))) == brute_force(texts)
+    assert sorted_ids == [(7,), (200,)]
+
+
+def test_colliding_block_hashes_merge_nothing_and_labels_see_whole_texts(spark, monkeypatch):
+    hash_blocks = exact_dedup._hashed_blocks
+
+    def colliding(batch, **options):
+        *place, hashes, labels = hash_blocks(batch, **options)
+        return *place, hashes % 2, labels
+
+    monkeypatch.setattr(exact_dedup, "_hashed_blocks", colliding)
+    texts = {1: "abcDÉ", 2: "ABCdÉ", 3: "abcdé", 4: None, 5: "x", 6: "y"}
+    found = exact_duplicates(documents(spark, texts), block_bytes=5, label=bytes.decode)
+    assert rows_of(found.drop("label")) == brute_force(texts)
+    labels = ["abcdÉ", "abcdÉ", "abcdé", "", "x", "y"]
+    assert rows_of(found, "doc_id", "label") == list(enumerate(labels, start=1))
+
+
 def test_very_long_texts_are_compared_to_their_last_byte(spark):
     body = "long text " * 30_000
     docs = documents(spark, {1: body + "a", 2: body.upper() + "A", 3: body + "b", 4: body})
