@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cleaning import is_completed
 from tallyhouse.operators.history import open_versions
 from tallyhouse.operators.intervals import join_version_in_force
-from tallyhouse.operators.pricing import RATE, price_hourly
+from tallyhouse.operators.pricing import RATE, hourly_closes, price_hourly, with_transaction_date
 from tallyhouse.schemas import ENRICHED_TRANSACTIONS
-from tallyhouse.sources.lookups import as_lookup
+from tallyhouse.sources.lookups import as_lookup, is_small, measured_lookup
+from tallyhouse.sources.partitioning import Partitioning
 
 LEVEL = "kyc_level_at_transaction"
 
@@ -67,10 +68,25 @@ def _leading(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return rows.select(*columns, *(name for name in rows.columns if name not in columns))
 
 
-def enrich(transactions: DataFrame, history: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per staged transaction, of any status. Further input columns come last."""
-    with_level = with_level_at_transaction(price_hourly(transactions, rates), history)
-    return _leading(with_level.drop("kyc_valid_from"), ENRICHED_COLUMNS)
+def enrich(
+    transactions: DataFrame,
+    history: DataFrame,
+    rates: DataFrame,
+    gather_by: Partitioning | None = None,
+) -> DataFrame:
+    """One row per staged transaction, of any status. Further input columns come last.
+
+    With `gather_by`, the rows come gathered for a table of that partitioning. Rates and dollar
+    amounts hardly compress, so they are added after as many of the shuffles as can be.
+    """
+    rows = with_level_at_transaction(with_transaction_date(transactions), history)
+    rows = rows.drop("kyc_valid_from")
+    if gather_by is None:
+        return _leading(price_hourly(rows, rates), ENRICHED_COLUMNS)
+    closes, num_bytes = measured_lookup(hourly_closes(rates), "closes")
+    if is_small(closes, num_bytes):
+        return _leading(price_hourly(gather_by.gather(rows), closes), ENRICHED_COLUMNS)
+    return _leading(gather_by.gather(price_hourly(rows, closes)), ENRICHED_COLUMNS)
 
 
 def with_fact_columns(enriched: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.plans.restatement import level_changes, rate_changes
 from tallyhouse.plans.silver import stored_closes, stored_history
 from tallyhouse.schemas import STAGED_TRANSACTIONS
 from tallyhouse.sources.catalog import Warehouse
-from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, PERIOD, Partitioning
+from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, FEW_PERIODS, PERIOD, Partitioning
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -63,7 +63,8 @@ def rebuild_gold(
     history, closes = stored_history(warehouse), stored_closes(warehouse)
     latest = arrival and _last_arrival(transactions, arrival)
     sources = _Sources(run_no, history.version(), closes.version(), arrival, latest)
-    stored_facts(warehouse).replace(_as_facts(warehouse, transactions), asdict(sources))
+    rows = _as_facts(warehouse, transactions)
+    stored_facts(warehouse).replace(rows, asdict(sources), gathered=True)
     refresh_marts(warehouse)
 
 
@@ -124,7 +125,8 @@ def refresh_marts(warehouse: Warehouse) -> None:
         if stale or not mart.exists():
             rows = source.read(period for period in source.periods() if holding([period]) <= stale)
             totals = roll_up(rows, finer, grain) if finer else user_mart(rows, grain)
-            mart.add(totals.withColumn("run_no", run_no), stale, progress=facts.version())
+            totals = totals.withColumn("run_no", run_no)
+            mart.add(totals, stale, progress=facts.version(), gathered=len(stale) <= FEW_PERIODS)
         warehouse.publish(MARTS[grain], mart)
         source = mart
 
@@ -157,9 +159,10 @@ def _last_arrival(transactions: DataFrame, arrival: str) -> str | None:
 
 
 def _as_facts(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """The facts of staged transactions, gathered by day."""
     dimensions = stored_history(warehouse).read(), stored_closes(warehouse).read()
     staged = transactions.select(*STAGED_TRANSACTIONS.names)
-    return enrichment.to_facts(enrichment.enrich(staged, *dimensions))
+    return enrichment.to_facts(enrichment.enrich(staged, *dimensions, BY_TRANSACTION_DAY))
 
 
 def _days_to_restate(warehouse: Warehouse, done: _Sources, now: _Sources) -> set[date | None]:

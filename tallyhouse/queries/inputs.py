@@ -111,7 +111,7 @@ class Inputs(InputTables):
     ) -> DataFrame:
         """Export rows as CSV, and load that export into a warehouse's managed table `name`."""
         export = f"{self.folder_for('export')}/rows"
-        multi_line = write_export(rows.select(*schema.names), export)
+        multi_line = write_export(rows.select(*schema.names), export, compressed=True)
         return load_export(warehouse, export, name, schema, multi_line)
 
     def landing_folder(self, archive: str) -> str:

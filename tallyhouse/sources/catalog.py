@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 from tallyhouse.schemas import schema_of
 from tallyhouse.sources.files import escape_glob, qualified
 from tallyhouse.sources.partitioning import PERIOD, Partitioning
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import COMPRESSION, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,9 @@ class Warehouse:
         """Replace the columns and rows of a table whose files the catalog owns."""
         with self._new_version(name) as target:
             # Created before it is filled, so that a stopped load leaves no files without an owner.
-            self.spark.catalog.createTable(target, source="parquet", schema=rows.schema)
+            self.spark.catalog.createTable(
+                target, source="parquet", schema=rows.schema, compression=COMPRESSION
+            )
             rows.write.insertInto(target)
         return self.table(name)
 

@@ -18,17 +18,25 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {**_DIALECT, "recursiveFileLookup": "true"}
 
+# A compressed file is read by one task, so none may be long.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "250000",
+}
+
 _EXPORT_ENTRIES = ("pair=", "_SUCCESS", "_temporary")
 
 
-def write_export(rows: DataFrame, folder: str) -> bool:
+def write_export(rows: DataFrame, folder: str, compressed: bool = False) -> bool:
     """Export to a new folder. Nulls become empty fields and times keep their microseconds.
 
     Returns whether some value holds a line break, so that the export must be read as `multi_line`.
     """
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     seen, breaks = Observation(), F.count_if(F.concat_ws("", *texts).rlike("[\r\n]"))
-    rows.observe(seen, breaks.alias("breaks")).write.options(**_WRITE_OPTIONS).csv(folder)
+    options = _WRITE_OPTIONS | _COMPRESSED if compressed else _WRITE_OPTIONS
+    rows.observe(seen, breaks.alias("breaks")).write.options(**options).csv(folder)
     return seen.get["breaks"] > 0
 
 

@@ -18,10 +18,15 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.sum(F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 1))
 
 
+def is_small(rows: DataFrame, num_bytes: int | None) -> bool:
+    """Whether the rows' measured `total_bytes` allow a broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (num_bytes or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, num_bytes: int | None) -> DataFrame:
     """Ask for a broadcast if the rows' measured `total_bytes` allow one."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(rows) if (num_bytes or 0) <= limit else rows
+    return F.broadcast(rows) if is_small(rows, num_bytes) else rows
 
 
 def materialize_measured(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -11,6 +11,9 @@ from tallyhouse.functions.periods import first_day_of, period_start
 
 PERIOD = "period"
 
+# Up to this many periods, a file for each of them from every task costs less than a shuffle.
+FEW_PERIODS = 12
+
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,6 +36,10 @@ class Partitioning:
         """
         return rows.hint("rebalance", PERIOD)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """`arrange` for rows that do not carry their period."""
+        return self.arrange(rows.withColumn(PERIOD, self.period())).drop(PERIOD)
+
     def periods_of(self, rows: DataFrame) -> set[date | None]:
         """The partitions that `rows` fall into. The calendar bounds their number."""
         return {period for (period,) in rows.select(self.period()).distinct().collect()}

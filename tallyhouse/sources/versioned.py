@@ -24,10 +24,16 @@ from tallyhouse.sources.partitioning import PERIOD, Partitioning, period_of
 
 _WRITES = "v[0-9]*"
 
+# Stored tables are kept and rewritten, so their size matters more than the time to compress them.
+COMPRESSION = "zstd"
+
 # Opening a file costs more than a small period's rows do. Spark goes by bytes alone, and would
 # leave hundreds of such periods to one task.
 _SPREAD_PERIODS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
+# Each writing task sorts its rows by period. Where no shuffle sizes the tasks, their scans must.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 # What a job stores with a commit to know where to resume. None keeps what was stored before.
 Progress = int | str | dict | None
 
@@ -90,16 +96,24 @@ class VersionedTable:
         return {period for period, _ in self.folders()}
 
     def replace(
-        self, rows: DataFrame, progress: Progress = None, cluster_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        progress: Progress = None,
+        cluster_by: Sequence[str] = (),
+        gathered: bool = False,
     ) -> None:
-        """Make `rows` the whole table, sorted by `cluster_by` across each partition's files."""
-        self._commit(self._head(), rows, [], progress, cluster_by)
+        """Make `rows` the whole table, sorted by `cluster_by` across each partition's files.
+
+        Rows are `gathered` if each task holds few periods. They are written without a shuffle.
+        """
+        self._commit(self._head(), rows, [], progress, cluster_by, gathered)
 
     def add(
         self,
         rows: DataFrame,
         replacing: Iterable[date | None] = (),
         progress: Progress = None,
+        gathered: bool = False,
     ) -> None:
         """Add `rows`, and in the same step drop the stored rows of the periods in `replacing`."""
         head, dropped = self._head(), set(replacing)
@@ -108,7 +122,7 @@ class VersionedTable:
             raise ValueError(f"the rows to add do not have the columns of {self.path}")
         if head["folders"] and head["partitioning"] != self._partitioning_record():
             raise ValueError(f"{self.path} is partitioned differently: {head['partitioning']}")
-        self._commit(head, rows, kept, progress, ())
+        self._commit(head, rows, kept, progress, (), gathered)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table does not use, for a retention job to remove later."""
@@ -145,10 +159,11 @@ class VersionedTable:
         kept: list[str],
         progress: Progress,
         cluster_by: Sequence[str],
+        gathered: bool,
     ) -> None:
         version = head["version"] + 1
         name = f"v{version}-{uuid.uuid4().hex[:8]}"
-        self._write(rows, f"{self.path}/{name}", cluster_by)
+        self._write(rows, f"{self.path}/{name}", cluster_by, gathered)
         commit = {
             "version": version,
             "progress": head["progress"] if progress is None else progress,
@@ -158,7 +173,7 @@ class VersionedTable:
         }
         self._record(commit)
 
-    def _write(self, rows: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, path: str, cluster_by: Sequence[str], gathered: bool) -> None:
         partition_columns, tuning = [PERIOD] if self.partitioning else [], {}
         if self.partitioning:
             rows = rows.withColumn(PERIOD, self.partitioning.period())
@@ -168,10 +183,12 @@ class VersionedTable:
             spread = rows.withColumn("_place", F.monotonically_increasing_id())
             rows = spread.repartitionByRange(*order, "_place").drop("_place")
             rows = rows.sortWithinPartitions(*order)
+        elif gathered:
+            tuning = _SPREAD_PERIODS | _SMALL_SCANS
         elif self.partitioning:
             rows, tuning = self.partitioning.arrange(rows), _SPREAD_PERIODS
         with tuned(rows.sparkSession, tuning):
-            rows.write.partitionBy(*partition_columns).parquet(path)
+            rows.write.partitionBy(*partition_columns).parquet(path, compression=COMPRESSION)
 
     def _folders_in(self, write: str) -> list[str]:
         if not self.partitioning:
