@@ -9,7 +9,9 @@ from tallyhouse.functions.periods import is_among
 from tallyhouse.operators.enrichment import completed, enrich, to_facts
 from tallyhouse.operators.marts import user_mart
 from tallyhouse.operators.pricing import with_transaction_date
-from tallyhouse.operators.staging import latest_transactions
+from tallyhouse.operators.skew import split_by_group_size
+from tallyhouse.operators.staging import TRANSACTION_DETAILS, latest_transactions
+from tallyhouse.sources.lookups import broadcast_if_small, is_small, materialize_measured
 from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, within_ranges
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
@@ -65,18 +67,33 @@ def merge_facts(
 
     An id's last version in the load replaces its stored row if it is completed, and deletes it
     otherwise. A correction may move a transaction to another period, so the stored ids and times
-    are searched first, and only the periods with a row to remove or add are rewritten.
+    are searched first, and only the periods with a row to remove or add are rewritten. Their other
+    rows are copied without a shuffle. The load is read several times, and should be a stored table.
     """
-    versions = latest_transactions(load).drop("loaded_at").withColumn("run_no", F.lit(run_no))
+    versions = _last_versions(load).withColumn("run_no", F.lit(run_no))
+    arriving = to_facts(enrich(versions, history, rates, table.partitioning))
     if not table.exists():
-        table.replace(to_facts(enrich(versions, history, rates)))
+        table.replace(arriving, gathered=True)
         return
-    versions = materialize(versions, "versions")
-    ids, dated = versions.select("transaction_id"), with_transaction_date(versions)
-    leaving = _with_ids_of(table, dated).select("transaction_date")
+    dated = with_transaction_date(versions)
+    leaving = _with_ids_of(table, dated).select("transaction_id", "transaction_date")
+    leaving, num_bytes = materialize_measured(leaving, "leaving")
     periods = table.partitioning.periods_of(leaving.union(completed(dated).select(leaving.columns)))
+    ids = broadcast_if_small(leaving.select("transaction_id"), num_bytes)
     staying = table.read(periods).join(ids, "transaction_id", "left_anti")
-    table.add(staying.unionByName(to_facts(enrich(versions, history, rates))), replacing=periods)
+    if not is_small(leaving, num_bytes):
+        staying = table.partitioning.gather(staying)
+    table.add(staying.unionByName(arriving), replacing=periods, gathered=True)
+
+
+def _last_versions(load: DataFrame) -> DataFrame:
+    """The last version of each id in a load. Only the rows of repeated ids are shuffled whole."""
+    versions, repeated = split_by_group_size(load, "transaction_id", 1)
+    columns = "transaction_id", *TRANSACTION_DETAILS
+    if repeated is None:
+        return versions.select(*columns)
+    chosen = materialize(latest_transactions(repeated).select(*columns), "versions")
+    return versions.select(*columns).union(chosen)
 
 
 def refresh_days(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import enrichment
 from tallyhouse.operators.staging import stage_rates, stage_transactions, stage_users
-from tallyhouse.plans import gold, silver
+from tallyhouse.plans import gold, incremental, silver
 from tallyhouse.plans.dimensions import snapshot_export, store_closes
 from tallyhouse.sources.csv_exports import read_export, write_export
 from tests.support import (
@@ -83,3 +83,16 @@ def test_a_compressed_export_is_cut_into_files_and_read_back_whole(spark, tmp_pa
     assert len(list(folder.glob("*.csv.gz"))) == 2
     back = read_export(spark, str(folder), rows.schema)
     assert (back.count(), rows.exceptAll(back).count()) == (300_000, 0)
+
+
+@pytest.mark.parametrize("small", [True, False], ids=["broadcast", "shuffled"])
+def test_a_merge_copies_the_facts_that_stay_without_a_shuffle(spark, warehouse, last_write, small):
+    dimensions, facts = merge_dimensions(warehouse), gold.stored_facts(warehouse)
+    incremental.merge_facts(facts, staged(spark, *TRADES), *dimensions, run_no=1)
+    assert "SortAggregate(key=[transaction_id" not in last_write(facts)
+    load = trade(2, "2024-01-05", 3.0), trade(2, "2024-01-05", 4.0), trade(3, "2024-01-05")
+    with settings(spark, {} if small else NO_BROADCAST):
+        incremental.merge_facts(facts, staged(spark, *load), *dimensions, run_no=2)
+    merged = rows_of(facts.read(), "transaction_id", "amount_usd", "run_no")
+    assert merged == [(1, 100.0, 1), (2, 4.0, 2), (3, 1.0, 2)]
+    assert ("amount_usd" in shuffled(last_write(facts))) != small
