@@ -16,10 +16,17 @@ from tallyhouse.operators import enrichment
 from tallyhouse.operators.marts import roll_up, stack_marts, user_mart
 from tallyhouse.operators.pricing import with_transaction_date
 from tallyhouse.plans.changes import changes_since, days_since, record_days
-from tallyhouse.plans.restatement import level_changes, rate_changes
+from tallyhouse.plans.restatement import (
+    level_changes,
+    level_corrections,
+    rate_changes,
+    repriced,
+    with_corrected_levels,
+)
 from tallyhouse.plans.silver import stored_closes, stored_history
 from tallyhouse.schemas import STAGED_TRANSACTIONS
 from tallyhouse.sources.catalog import Warehouse
+from tallyhouse.sources.lookups import is_small, measured_lookup
 from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, FEW_PERIODS, PERIOD, Partitioning
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
@@ -97,14 +104,12 @@ def update_gold(
     if now == done:
         return
     new = enrichment.completed(transactions).select(*STAGED_TRANSACTIONS.names)
-    days = BY_TRANSACTION_DAY.periods_of(with_transaction_date(new))
-    days |= _days_to_restate(warehouse, done, now)
+    new_days = BY_TRANSACTION_DAY.periods_of(with_transaction_date(new))
+    days, rows = _restated(warehouse, done, now, new_days)
+    if new_days:
+        rows = _as_facts(warehouse, new).unionByName(rows)
     progress = asdict(replace(now, run_no=run_no or done.run_no + 1))
-    if days:
-        rows = new.unionByName(enrichment.as_transactions(facts.read(days)))
-        facts.add(_as_facts(warehouse, rows), replacing=days, progress=progress)
-    else:
-        facts.add(facts.read(days), progress=progress)
+    facts.add(rows, replacing=days, progress=progress, gathered=True)
     record_days(facts, days)
     refresh_marts(warehouse)
 
@@ -165,20 +170,38 @@ def _as_facts(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     return enrichment.to_facts(enrichment.enrich(staged, *dimensions, BY_TRANSACTION_DAY))
 
 
-def _days_to_restate(warehouse: Warehouse, done: _Sources, now: _Sources) -> set[date | None]:
-    """The days with a stored fact whose level or rate is no longer right."""
-    facts, days = stored_facts(warehouse), set()
+def _restated(
+    warehouse: Warehouse, done: _Sources, now: _Sources, new_days: set[date | None]
+) -> tuple[set[date | None], DataFrame]:
+    """The days to rewrite, and their stored facts brought up to date and gathered by day.
+
+    These are `new_days` and the days with a fact whose level or rate is no longer right. Stored
+    facts already lie by day, so they are shuffled only if what changed is unknown or very large.
+    """
+    facts, days, fixes, levels_known = stored_facts(warehouse), set(new_days), [], True
     if now.history != done.history:
         history = stored_history(warehouse)
         versions, keys = history.read(), changes_since(history, done.history)
-        if keys is not None:
+        if levels_known := keys is not None:
             versions = versions.join(keys, ["user_id", "valid_from"], "left_semi")
         changes = level_changes(facts, materialize(versions, "new-versions"))
+        changes = materialize(changes, "relevelled")
         days |= BY_TRANSACTION_DAY.periods_of(changes)
+        fixes.append((with_corrected_levels, level_corrections(changes)))
     if now.closes != done.closes:
         closes = stored_closes(warehouse)
         hours = changes_since(closes, done.closes)
         if hours is None:
             hours = facts.read().select(F.col("transaction_date").alias("open_time"))
         days |= BY_TRANSACTION_DAY.periods_of(rate_changes(facts, closes.read(), hours))
-    return days
+        fixes.append((repriced, closes.read()))
+
+    rows, in_place = facts.read(days), True
+    if not days:
+        return days, rows
+    if not levels_known:
+        return days, _as_facts(warehouse, enrichment.as_transactions(rows))
+    for fix, source in fixes:
+        lookup, num_bytes = measured_lookup(source, "fixes")
+        rows, in_place = fix(rows, lookup), in_place and is_small(lookup, num_bytes)
+    return days, rows if in_place else BY_TRANSACTION_DAY.gather(rows)

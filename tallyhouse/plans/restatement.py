@@ -26,6 +26,11 @@ def rate_changes(facts: VersionedTable, closes: DataFrame, hours: DataFrame) ->
     return priced.where(~F.col("new_rate").eqNullSafe(F.col(RATE)))
 
 
+def repriced(stored: DataFrame, closes: DataFrame) -> DataFrame:
+    """Stored facts valued anew from all hourly `closes`."""
+    return with_usd_amount(with_hourly_rate(stored, closes))
+
+
 def restate_rates(facts: VersionedTable, closes: DataFrame) -> DataFrame:
     """Revalue the facts for whose hour `closes` has another rate. Other facts keep theirs."""
     differing = rate_changes(facts, closes, closes).where(F.col("new_rate").isNotNull())
@@ -59,17 +64,24 @@ def level_changes(facts: VersionedTable, versions: DataFrame) -> DataFrame:
     )
 
 
+def level_corrections(changes: DataFrame) -> DataFrame:
+    """`level_changes` reduced to one `correction` per user and instant."""
+    return changes.select(*_MOMENT, F.struct("new_level").alias("correction")).distinct()
+
+
+def with_corrected_levels(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Stored facts with the levels that `level_corrections` give. Other facts keep theirs."""
+    correction = F.col("correction")
+    level = F.when(correction.isNull(), F.col(LEVEL)).otherwise(correction["new_level"])
+    corrected = stored.join(corrections, _MOMENT, "left").withColumn(LEVEL, level)
+    return corrected.select(*stored.columns)
+
+
 def restate_levels(facts: VersionedTable, versions: DataFrame) -> DataFrame:
     """Give each fact that falls within one of `versions` its level. Other facts keep theirs."""
     changes = materialize(level_changes(facts, versions), "relevelled")
     if periods := facts.partitioning.periods_of(changes):
-        corrections = changes.select(*_MOMENT, F.struct("new_level").alias("correction")).distinct()
-        corrections = as_lookup(corrections, "corrections")
-        level = F.when(F.col("correction").isNull(), F.col(LEVEL)).otherwise(
-            F.col("correction.new_level")
-        )
-        stored = facts.read(periods)
-        corrected = stored.join(corrections, _MOMENT, "left").withColumn(LEVEL, level)
-        facts.add(corrected.select(*stored.columns), replacing=periods)
+        corrections = as_lookup(level_corrections(changes), "corrections")
+        facts.add(with_corrected_levels(facts.read(periods), corrections), replacing=periods)
         record_days(facts, periods)
     return changes

@@ -96,3 +96,17 @@ def test_a_merge_copies_the_facts_that_stay_without_a_shuffle(spark, warehouse,
     merged = rows_of(facts.read(), "transaction_id", "amount_usd", "run_no")
     assert merged == [(1, 100.0, 1), (2, 4.0, 2), (3, 1.0, 2)]
     assert ("amount_usd" in shuffled(last_write(facts))) != small
+
+
+@pytest.mark.parametrize("small", [True, False], ids=["broadcast", "shuffled"])
+def test_an_update_restates_stored_facts_without_a_shuffle(spark, warehouse, last_write, small):
+    merge_dimensions(warehouse)
+    gold.update_gold(warehouse, staged(spark, *TRADES), "transaction_id")
+    merge_dimensions(warehouse, "L1", "2024-01-05 11:00", 40.0)
+    transactions = staged(spark, *TRADES, trade(3, "2024-01-05 12:00"))
+    with settings(spark, {} if small else NO_BROADCAST):
+        gold.update_gold(warehouse, transactions, "transaction_id")
+    facts = gold.stored_facts(warehouse)
+    updated = rows_of(facts.read(), "transaction_id", enrichment.LEVEL, "amount_usd")
+    assert updated == [(1, "L0", 80.0), (2, "L1", 1.0), (3, "L1", 1.0)]
+    assert ("amount_usd" in shuffled(last_write(facts))) != small
