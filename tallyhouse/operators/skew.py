@@ -1,10 +1,24 @@
-"""Setting the few very large groups aside, so that they can take a path made for them."""
+"""Keeping tasks small: very large groups are set aside, and many small ones are spread out."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.lookups import measured_lookup
 
+ROWS_PER_TASK = 2**18
+
+
+def spread_by(rows: DataFrame, num_rows: int, *keys: str) -> DataFrame:
+    """Deal up to `num_rows` rows out by `keys`, to tasks of at most about `ROWS_PER_TASK` rows.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's shuffle
+    partitions. That can leave a task with millions of narrow rows to hash or sort.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(num_rows / ROWS_PER_TASK)), *keys)
+
 
 def split_by_group_size(
     rows: DataFrame, key: str, limit: int

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import micros
-from tallyhouse.operators.skew import split_by_group_size
+from tallyhouse.operators.skew import split_by_group_size, spread_by
 
 _MEASURES = ("count", "usd")
 _BLOCKS = (timedelta(minutes=1), timedelta(days=1))
@@ -46,7 +46,8 @@ def trailing_totals(
     timed = events.withColumn("at", F.unix_micros("instant"))
     ordinary, busy = split_by_group_size(timed, "user_id", busy_events)
     # For ordinary users, one shuffle serves both the grouping and the frames.
-    earlier = _with_earlier(_sum_per(ordinary.repartition("user_id"), F.col("at")), totals, [])
+    ordinary = spread_by(ordinary, events.count(), "user_id")
+    earlier = _with_earlier(_sum_per(ordinary, F.col("at")), totals, [])
     if busy is not None:
         blocks = [gcd(micros(block), *map(micros, windows.values())) for block in _BLOCKS]
         earlier = earlier.unionByName(_with_earlier(_sum_per(busy, F.col("at")), totals, blocks))
