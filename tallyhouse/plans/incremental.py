@@ -11,8 +11,8 @@ from tallyhouse.operators.marts import user_mart
 from tallyhouse.operators.pricing import with_transaction_date
 from tallyhouse.operators.skew import split_by_group_size
 from tallyhouse.operators.staging import TRANSACTION_DETAILS, latest_transactions
-from tallyhouse.sources.lookups import broadcast_if_small, is_small, materialize_measured
-from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, within_ranges
+from tallyhouse.sources.lookups import broadcast_if_small, is_small, key_set, materialize_measured
+from tallyhouse.sources.partitioning import BY_TRANSACTION_DAY, FEW_PERIODS, within_ranges
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -46,8 +46,10 @@ def append_unseen(table: VersionedTable, enriched: DataFrame, run_no: int) -> No
     (latest_micros,) = load.agg(F.unix_micros(F.max(loaded_at))).first()
     rows = load.drop("loaded_at").withColumn("run_no", F.lit(run_no))
     if table.exists():
-        rows = rows.join(_with_ids_of(table, rows), "transaction_id", "left_anti")
-    table.add(rows, progress=latest_micros)
+        seen = key_set(_with_ids_of(table, rows), "transaction_id")
+        rows = rows.join(seen, "transaction_id", "left_anti")
+    periods = table.partitioning.periods_of(load) if table.partitioning else ()
+    table.add(rows, progress=latest_micros, gathered=len(periods) <= FEW_PERIODS)
 
 
 def _with_ids_of(table: VersionedTable, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.operators.staging import stage_rates, stage_transactions, stage_
 from tallyhouse.plans import gold, incremental, silver
 from tallyhouse.plans.dimensions import snapshot_export, store_closes
 from tallyhouse.sources.csv_exports import read_export, write_export
+from tallyhouse.sources.partitioning import BY_TRANSACTION_MONTH
 from tests.support import (
     NO_BROADCAST,
     candle,
@@ -110,3 +111,13 @@ def test_an_update_restates_stored_facts_without_a_shuffle(spark, warehouse, las
     updated = rows_of(facts.read(), "transaction_id", enrichment.LEVEL, "amount_usd")
     assert updated == [(1, "L0", 80.0), (2, "L1", 1.0), (3, "L1", 1.0)]
     assert ("amount_usd" in shuffled(last_write(facts))) != small
+
+
+def test_a_load_of_few_periods_is_appended_without_a_shuffle(spark, warehouse, last_write):
+    dimensions = merge_dimensions(warehouse)
+    table = warehouse.versioned("silver.enriched", BY_TRANSACTION_MONTH)
+    for run_no in (1, 2):
+        enriched = enrichment.enrich(staged(spark, *TRADES[:run_no]), *dimensions)
+        incremental.append_unseen(table, enriched, run_no)
+        assert not shuffled(last_write(table))
+    assert rows_of(table.read(), "transaction_id", "run_no") == [(1, 1), (2, 2)]
