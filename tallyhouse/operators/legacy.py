@@ -21,6 +21,10 @@ from tallyhouse.operators.enrichment import (
     with_level_at_transaction,
 )
 from tallyhouse.operators.pricing import RATE, with_transaction_date, with_usd_amount
+from tallyhouse.operators.skew import spread_by
+
+# All that the marts need of a fact.
+MART_INPUTS = ("user_id", LEVEL, "transaction_date", "amount_usd")
 
 
 def _as_float(name: str) -> Column:
@@ -57,7 +61,12 @@ def to_facts(enriched: DataFrame) -> DataFrame:
 
 
 def daily_mart(facts: DataFrame) -> DataFrame:
-    """One row per user, level and exact timestamp, labelled with its date."""
+    """One row per user, level and exact timestamp, labelled with its date.
+
+    Nearly every transaction is a group of its own, so the facts are counted and dealt out to small
+    tasks before they are grouped. They should be a stored table.
+    """
+    facts = spread_by(facts.select(*MART_INPUTS), facts.count(), "user_id", "transaction_date")
     totals = facts.groupBy("user_id", LEVEL, "transaction_date").agg(
         F.count("*").alias("num_transactions"), F.sum("amount_usd").alias("total_amount_usd")
     )

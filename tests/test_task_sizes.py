@@ -5,6 +5,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import legacy
+from tallyhouse.operators.enrichment import LEVEL
 from tallyhouse.operators.trailing import trailing_totals
 from tests.support import settings
 
@@ -29,3 +31,13 @@ def assert_spread(rows, count: str) -> None:
 def test_trailing_totals_of_many_users_are_spread_over_tasks(moments):
     events = moments.withColumns({"count": F.lit(1), "usd": F.lit(2.0)})
     assert_spread(trailing_totals(events, {"day": timedelta(days=1)}), "count_day")
+
+
+@pytest.fixture
+def facts_of_one_user(moments):
+    details = {"user_id": F.col("user_id") * 0, LEVEL: F.lit("L1"), "amount_usd": F.lit(2.0)}
+    return moments.withColumnRenamed("instant", "transaction_date").withColumns(details)
+
+
+def test_the_legacy_daily_mart_is_spread_over_tasks(facts_of_one_user):
+    assert_spread(legacy.daily_mart(facts_of_one_user), "num_transactions")
