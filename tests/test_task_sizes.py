@@ -41,3 +41,8 @@ def facts_of_one_user(moments):
 
 def test_the_legacy_daily_mart_is_spread_over_tasks(facts_of_one_user):
     assert_spread(legacy.daily_mart(facts_of_one_user), "num_transactions")
+
+
+def test_the_legacy_monthly_mart_is_spread_over_tasks(facts_of_one_user):
+    monthly = legacy.relabel(legacy.daily_mart(facts_of_one_user), "month")
+    assert_spread(monthly, "num_transactions")
