@@ -46,3 +46,8 @@ def test_the_legacy_daily_mart_is_spread_over_tasks(facts_of_one_user):
 def test_the_legacy_monthly_mart_is_spread_over_tasks(facts_of_one_user):
     monthly = legacy.relabel(legacy.daily_mart(facts_of_one_user), "month")
     assert_spread(monthly, "num_transactions")
+
+
+def test_the_legacy_quarterly_mart_is_spread_over_tasks(facts_of_one_user):
+    quarterly = legacy.relabel(legacy.daily_mart(facts_of_one_user), "quarter")
+    assert_spread(quarterly, "num_transactions")
