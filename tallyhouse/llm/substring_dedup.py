@@ -7,7 +7,8 @@ same seed at the same offset. A seed's *reference* is the place where it first o
 1. Each block is factored greedily, from left to right, against the reference blocks of its seeds.
    Factors are found by comparing the words themselves. Those of at least `min_words` are repeats.
 2. That leaves windows which have a shared seed but cross a factor's boundary. Such a window can
-   only repeat another one that was left too, so these few are compared with each other.
+   only repeat another one that was left too, so these are compared with each other: first within
+   each task, which passes on just its earliest holder of a common window, and then across tasks.
 
 The result is exact. A block meets one reference per seed, however many documents share the passage.
 """
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, map_batches, run_starts, spread
+from tallyhouse.llm.batches import Columns, map_batches, map_partitions, run_starts, spread
 from tallyhouse.llm.corpus import join_few, merge_spans, one_row_per_id, with_spans
 from tallyhouse.llm.words import Words, gram_hashes, window_minima
 from tallyhouse.sources.scratch import keeps_only_its_result, materialize
@@ -29,6 +30,9 @@ from tallyhouse.sources.scratch import keeps_only_its_result, materialize
 MIN_WORDS = 50
 BLOCK_WORDS = 2048
 
+# Bounds a task's memory. Windows that it has forgotten still meet in the comparison across tasks.
+_REMEMBERED_WINDOWS = 2**17
+
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per (doc_id, text) document: doc_id, n_words, n_removed, and the `text` that is left.
@@ -60,7 +64,7 @@ def duplicate_spans(
     parser = _BlockParser(min_words, block_words)
     links = _links_to_references(texts, parser)
     schema = "doc_id long, start int, end int, window binary"
-    parsed = map_batches(_with_references(texts, links, parser), parser.parse, schema)
+    parsed = map_partitions(_with_references(texts, links, parser), parser.parse, schema)
     parsed = materialize(parsed, "factors")
 
     at_boundaries = parsed.where(F.col("window").isNotNull())
@@ -153,7 +157,24 @@ class _BlockParser:
             positions.append([at - first for at in ref_at])
         return batch["doc_id"], batch["block"], texts, batch["at"], positions
 
-    def parse(self, batch: pa.RecordBatch) -> Columns:
+    def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The spans that one task can prove repeated, and with a digest, the windows left open."""
+        first_doc = {}
+        for batch in batches:
+            if len(first_doc) > _REMEMBERED_WINDOWS:
+                first_doc.clear()
+            repeats, left_open = [], []
+            for doc_id, start, end, digest in sorted(self._spans(batch), key=lambda span: span[:2]):
+                if digest is not None and doc_id <= first_doc.get(digest, doc_id):
+                    first_doc[digest] = doc_id
+                    left_open.append((doc_id, start, end, digest))
+                elif repeats and repeats[-1][0] == doc_id and start <= repeats[-1][2]:
+                    repeats[-1][2] = max(repeats[-1][2], end)
+                else:
+                    repeats.append([doc_id, start, end, None])
+            yield list(zip(*repeats, *left_open, strict=True)) or [[]] * 4
+
+    def _spans(self, batch: pa.RecordBatch) -> list[tuple[int, int, int, bytes | None]]:
         """Each block's long factors, and with a digest, the windows at their boundaries."""
         words = Words.of(batch["text"])
         _, seed_of_window = self._seeds_of(words)
@@ -164,7 +185,7 @@ class _BlockParser:
             origin = block["block"] * self.block_words
             for start, end, digest in self._parse_block(own, seeds, block):
                 spans.append((block["doc_id"], origin + start, origin + end, digest))
-        return list(zip(*spans, strict=True)) or [[]] * 4
+        return spans
 
     def _seeds_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the n-gram at each word, and where the window from there has its seed."""

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, substring_dedup
 from tallyhouse.llm.substring_dedup import duplicate_spans, remove_repeated_passages
 from tests.llm.corpora import documents, edited, prose, sha256, with_odd_ids, words_of
 from tests.support import NO_BROADCAST, rows_of, settings
@@ -53,6 +53,22 @@ def test_copies_of_copies_and_a_passage_in_most_documents(spark):
     assert_spans_are_exact(duplicate_spans(documents(spark, texts)), texts, 50)
 
 
+def test_a_common_passage_that_no_reference_holds_is_settled_within_tasks(spark, monkeypatch):
+    passage = prose(random.Random(4), 80)
+    fragments = [[*passage[start : start + 49], f"end{start}"] for start in range(32)]
+    texts = dict(enumerate(map(" ".join, fragments + [passage] * 1000)))
+    stored, materialize = {}, substring_dedup.materialize
+
+    def count_and_store(rows, label):
+        rows = materialize(rows, label)
+        stored[label] = rows.count()
+        return rows
+
+    monkeypatch.setattr(substring_dedup, "materialize", count_and_store)
+    assert_spans_are_exact(duplicate_spans(documents(spark, texts)), texts, 50)
+    assert stored["factors"] < 2 * len(texts)
+
+
 def test_the_rest_keeps_its_layout(spark):
     texts = {1: "a b c a b c", 2: " é\n\na  b\tc d\n", 3: "a b c", 4: None, 5: "", 6: "A b c a b"}
     assert rows_of(remove_repeated_passages(documents(spark, texts), min_words=3)) == [
