@@ -1,11 +1,19 @@
 """Connected components: of a graph that fits in a task, and of one that is spread over many."""
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import Columns, map_partitions
 from tallyhouse.llm.corpus import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_counted
+
+EDGES_PER_TASK = 2**19
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -19,19 +27,47 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return root
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Turn (node, parent) edges, each with `parent < node`, into one star per component.
 
     In the result every node but the least of its component appears once, with that least node as
     its parent. Large-star and small-star steps alternate (Kiveris et al., 2014), so a chain takes a
     number of passes logarithmic in its length. No node's neighbours are ever gathered in a list.
+
+    A pass takes several shuffles however few the edges are. So first each task turns its own edges
+    into stars, about `edges_per_task` at a time, and a graph within that bound needs no pass.
     """
-    edges = materialize(edges.select("node", "parent").distinct(), "edges")
+    edges, num_edges = materialize_counted(edges.select("node", "parent"), "edges")
+    num_tasks = max(1, ceil(num_edges / edges_per_task))
+    contract = partial(_local_stars, most_edges=edges_per_task)
+    edges = map_partitions(edges.coalesce(num_tasks), contract, "node long, parent long")
+    if num_tasks == 1:
+        return materialize(edges, "edges")
+    edges = materialize(edges.distinct(), "edges")
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch], most_edges: int) -> Iterator[Columns]:
+    """Stars that connect the same nodes as one partition's edges do."""
+    held, num_held = [], 0
+    for batch in batches:
+        held.append(np.array([batch["node"].to_numpy(), batch["parent"].to_numpy()], np.int64))
+        num_held += len(batch)
+        if num_held > most_edges:
+            yield _stars(np.hstack(held))
+            held, num_held = [], 0
+    if held:
+        yield _stars(np.hstack(held))
+
+
+def _stars(ends: np.ndarray) -> Columns:
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    roots = nodes[local_components(len(nodes), *numbers.reshape(ends.shape))]
+    return nodes[roots < nodes], roots[roots < nodes]
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     as_child = edges.select("node", F.lit(1).alias("parents"), F.lit(0).alias("children"))

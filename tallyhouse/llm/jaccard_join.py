@@ -82,8 +82,9 @@ class JaccardJoin:
             links = links.unionByName(_twin_links(twins, links))
         edges = links.where("parent < class_id").select(F.col("class_id").alias("node"), "parent")
         roots = connected_components(edges).withColumnRenamed("node", "class_id")
-        linked = links.groupBy("class_id").agg(F.sum("links").alias("links"))
-        linked = lookup(linked.join(roots, "class_id", "left"), "linked")
+        linked = links.drop("parent").unionByName(roots, allowMissingColumns=True)
+        totals = F.sum("links").alias("links"), F.min("parent").alias("parent")
+        linked = lookup(_packed(linked.groupBy("class_id").agg(*totals)), "linked")
         return classes.join(linked, "class_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
@@ -162,7 +163,8 @@ class JaccardJoin:
 
     def _tile_counts(self, matrix: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / self.tile_rows, F.sum(F.size("grams")) / self.tile_entries)
-        return matrix.groupBy("family").agg(F.ceil(load).alias("tiles"))
+        counts = F.ceil(load).alias("tiles"), F.count("*").alias("members")
+        return _packed(matrix.groupBy("family").agg(*counts))
 
     def _with_cores(self, matrix: DataFrame) -> DataFrame:
         """Split off, from each family of several tiles, a core of rows that all link together.
@@ -177,12 +179,11 @@ class JaccardJoin:
         members = matrix.join(large, "family", "left_semi")
         entries = members.select("family", "class_id", "size", F.explode("grams").alias("gram"))
         holders = entries.groupBy("family", "gram").agg(F.count("*").alias("holders"))
-        sizes = members.groupBy("family").agg(F.count("*").alias("members"))
-        usual = holders.join(sizes, "family").where("2 * holders > members")
+        usual = _packed(holders).join(large, "family").where("2 * holders > members")
         usual = lookup(usual.select("family", "gram"), "usual_columns")
         held = entries.join(usual, ["family", "gram"]).groupBy("family", "class_id", "size")
-        widths = lookup(usual.groupBy("family").agg(F.count("*").alias("width")), "widths")
-        held = held.agg(F.count("*").alias("held")).join(widths, "family")
+        widths = lookup(_packed(usual.groupBy("family").agg(F.count("*").alias("width"))), "widths")
+        held = _packed(held.agg(F.count("*").alias("held"))).join(widths, "family")
         above, below = self._ratio.as_integer_ratio()
         used = below * (F.col("width") - F.col("held")) + above * (F.col("size") - F.col("held"))
         core = held.where(2 * used <= (below - above) * F.col("width"))
@@ -222,6 +223,15 @@ class JaccardJoin:
         return tile_pairs.applyInArrow(lambda rows: report(rows, ratio), schema)
 
 
+def _packed(totals: DataFrame) -> DataFrame:
+    """Totals in one partition per core, before they are stored.
+
+    A session's shuffle partitions are sized for all n-grams. For these far smaller tables, writing
+    and reading a file per partition would take longer than computing them.
+    """
+    return totals.coalesce(totals.sparkSession.sparkContext.defaultParallelism)
+
+
 def _twins(matrix: DataFrame) -> DataFrame | None:
     """The rows whose size and shared columns another row has too, or None if there are none.
 
@@ -234,7 +244,7 @@ def _twins(matrix: DataFrame) -> DataFrame | None:
         F.sum("copies").alias("documents"),
         F.count("*").alias("rows"),
     )
-    groups = lookup_if_any(groups.where("rows > 1").drop("rows"), "twin_groups")
+    groups = lookup_if_any(_packed(groups).where("rows > 1").drop("rows"), "twin_groups")
     if groups is None:
         return None
     return materialize(rows.join(groups, "digest").drop("digest"), "twins")
@@ -250,7 +260,7 @@ def _one_of_twins(matrix: DataFrame, twins: DataFrame) -> DataFrame:
 def _twin_links(twins: DataFrame, links: DataFrame) -> DataFrame:
     """What a link summary lacks: links among twins, and those that only the least one was given."""
     outward = links.groupBy(F.col("class_id").alias("least_twin"))
-    outward = lookup(outward.agg(F.sum("links").alias("outward")), "outward_links")
+    outward = lookup(_packed(outward.agg(F.sum("links").alias("outward"))), "outward_links")
     among = F.when(~F.col("loose"), F.col("documents") - F.col("copies"))
     inherited = F.when(F.col("class_id") != F.col("least_twin"), F.col("outward"))
     total = (F.zeroifnull(among) + F.zeroifnull(inherited)).alias("links")
@@ -265,7 +275,8 @@ def _core_links(matrix: DataFrame) -> DataFrame:
         F.min("class_id").alias("parent"), F.sum("copies").alias("documents")
     )
     links = (F.col("documents") - F.col("copies")).alias("links")
-    return core.join(lookup(totals, "core_totals"), "family").select("class_id", "parent", links)
+    totals = lookup(_packed(totals), "core_totals")
+    return core.join(totals, "family").select("class_id", "parent", links)
 
 
 def _classes(texts: DataFrame, shingler: "_Shingler") -> DataFrame:
@@ -273,7 +284,7 @@ def _classes(texts: DataFrame, shingler: "_Shingler") -> DataFrame:
     digests = map_batches(texts, shingler.digests, "doc_id long, size long, digest binary")
     digests = materialize(digests, "digests")
     groups = digests.where("size > 0").groupBy("digest")
-    groups = groups.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
+    groups = _packed(groups.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")))
     return digests.join(lookup(groups.where("copies > 1"), "classes"), "digest", "left").select(
         "doc_id",
         "size",

@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyhouse.llm import components
 from tallyhouse.llm.batches import SLICE_ROWS, sliced
 from tallyhouse.llm.components import connected_components, local_components
 from tallyhouse.llm.corpus import merge_spans, one_row_per_id
@@ -61,6 +62,20 @@ def test_components_of_long_shuffled_chains(spark):
     assert rows_of(stars) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_a_small_graph_takes_no_distributed_pass(spark, monkeypatch):
+    monkeypatch.delattr(components, "_large_star")
+    chain = table(spark, "node long, parent long", [(node + 1, node) for node in range(500)])
+    assert rows_of(connected_components(chain)) == [(node + 1, 0) for node in range(500)]
+
+
+def test_chains_that_cross_many_tasks_become_stars(spark):
+    edges = [(node + 2, node) for node in range(-2, 30)] * 2
+    random.Random(2).shuffle(edges)
+    spread = table(spark, "node long, parent long", edges).repartition(6)
+    stars = connected_components(spread, edges_per_task=5)
+    assert rows_of(stars) == [(node, node % 2 - 2) for node in range(32)]
+
+
 def test_one_row_stays_of_each_id(spark):
     chosen = one_row_per_id(with_odd_ids(spark, {1: "a", 2: None}))
     assert chosen.columns == ["doc_id", "text", *CLASHING_NAMES]
