@@ -8,7 +8,7 @@ from tallyhouse.plans.gold import stacked_marts
 from tallyhouse.plans.warehouse import build_legacy_warehouse
 from tallyhouse.queries.inputs import Inputs
 from tallyhouse.queries.layers_sql import ENRICHED_COLUMNS, GRAINS, LAYERS, month, period
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_narrow
 
 _LEGACY_LAYERS = f"""{LAYERS}, legacy_priced AS (
     SELECT *, source_amount * close_rate_to_usd AS amount_usd
@@ -52,7 +52,7 @@ ENRICH_LITERAL_SQL = f"{_LEGACY_LAYERS} SELECT {ENRICHED_COLUMNS} FROM legacy_en
 def agg_daily_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy daily mart: a row per user, level and exact timestamp, labelled with its date."""
     facts = legacy.to_facts(enrich_literal(spark, data_dir))
-    return legacy.daily_mart(materialize(facts.select(*legacy.MART_INPUTS), "facts"))
+    return legacy.daily_mart(materialize_narrow(facts.select(*legacy.MART_INPUTS), "facts"))
 
 
 AGG_DAILY_LITERAL_SQL = f"{_LEGACY_LAYERS} SELECT CAST(transaction_date AS DATE) AS day, {_TOTALS}"

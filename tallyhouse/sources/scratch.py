@@ -12,6 +12,8 @@ from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+NARROW_ROWS_PER_FILE = 2**17
+
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,8 +48,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, label))
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def materialize_narrow(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, for rows that take far more room in memory than in a file.
+
+    Spark fills a reading task by compressed bytes, plus a fixed cost per file that by default
+    allows it 32 files. Short files therefore bound a task's rows, however well they compress.
+    """
+    folder = scratch_folder(rows.sparkSession, label)
+    return _stored(rows, folder, maxRecordsPerFile=NARROW_ROWS_PER_FILE)
+
+
+def _stored(rows: DataFrame, folder: str, **options: int) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import legacy
 from tallyhouse.operators.enrichment import LEVEL
 from tallyhouse.operators.trailing import trailing_totals
-from tests.support import settings
+from tallyhouse.queries.legacy import agg_monthly_literal
+from tests.support import at, candle, rows_of, settings, trade, user, write_inputs
 
 NUM_ROWS = 600_000
+NUM_TRADES = NUM_ROWS // 24
 
 
 @pytest.fixture
@@ -51,3 +53,25 @@ def test_the_legacy_monthly_mart_is_spread_over_tasks(facts_of_one_user):
 def test_the_legacy_quarterly_mart_is_spread_over_tasks(facts_of_one_user):
     quarterly = legacy.relabel(legacy.daily_mart(facts_of_one_user), "quarter")
     assert_spread(quarterly, "num_transactions")
+
+
+@pytest.fixture
+def repeated_trades(spark, tmp_path):
+    """Trades that each match 24 candles. Compressed, all their facts would fit one reading task."""
+    trades = [trade(n, "2024-05-15 12:00", 2.0, "BTCUSDT", user_id=n) for n in range(NUM_TRADES)]
+    users = [user(n, "L1", "2024-01-01") for n in range(NUM_TRADES)]
+    candles = [candle(f"2024-05-15 {hour:02}:00", 3.0) for hour in range(24)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        yield write_inputs(
+            tmp_path, raw_transactions=trades, user_extracts=users, raw_rates=candles
+        )
+
+
+def assert_totalled_from_small_reads(mart, label: str) -> None:
+    assert rows_of(mart) == [(at(label), n, "L1", 24, 144.0) for n in range(NUM_TRADES)]
+    facts = mart.sparkSession.read.parquet(*mart.inputFiles())
+    assert_spread(facts.withColumn("count", F.lit(1)), "count")
+
+
+def test_the_legacy_monthly_mart_reads_its_facts_in_small_tasks(spark, repeated_trades):
+    assert_totalled_from_small_reads(agg_monthly_literal(spark, repeated_trades), "2024-05-01")
