@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import legacy
 from tallyhouse.operators.enrichment import LEVEL
 from tallyhouse.operators.trailing import trailing_totals
-from tallyhouse.queries.legacy import agg_monthly_literal
+from tallyhouse.queries.legacy import agg_monthly_literal, agg_quarterly_literal
 from tests.support import at, candle, rows_of, settings, trade, user, write_inputs
 
 NUM_ROWS = 600_000
@@ -75,3 +75,7 @@ def assert_totalled_from_small_reads(mart, label: str) -> None:
 
 def test_the_legacy_monthly_mart_reads_its_facts_in_small_tasks(spark, repeated_trades):
     assert_totalled_from_small_reads(agg_monthly_literal(spark, repeated_trades), "2024-05-01")
+
+
+def test_the_legacy_quarterly_mart_reads_its_facts_in_small_tasks(spark, repeated_trades):
+    assert_totalled_from_small_reads(agg_quarterly_literal(spark, repeated_trades), "2024-04-01")
